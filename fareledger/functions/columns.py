@@ -59,3 +59,11 @@ def pick(constants: Sequence[int] | Sequence[float], position: Column) -> Column
     """The constant at `position`. They travel as one JSON text, where `lit` makes a call for each."""
     element = "int" if all(isinstance(constant, int) for constant in constants) else "double"
     return F.from_json(F.lit(json.dumps(constants)), f"array<{element}>")[position]
+
+
+def computed_once(*columns: Column) -> Column:
+    """Costly columns behind a one-row generator, to be used in `select`.
+
+    Spark would otherwise copy their expressions into every later filter that uses them.
+    """
+    return F.inline(F.array(F.struct(*columns)))

@@ -1,16 +1,14 @@
 """A fraud detector learned from labelled transactions."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareledger.functions.columns import aliased
 from fareledger.functions.wallet import is_flagged, is_fraud, is_labelled
 from fareledger.models import traits
-from fareledger.models.traits import LAST_TRAINING_STEP
+from fareledger.models.traits import LAST_TRAINING_STEP, Trait
 from fareledger.operators.profiling import figures_as_rows
 from fareledger.sources.literal import literal_table
 from fareledger.sources.parquet import write_parquet
@@ -19,62 +17,62 @@ from fareledger.workspace import checkpoint
 
 REPORTED_THRESHOLDS = (0.1, 0.25, 0.5)
 
-_HASH_SLOTS = 2**14
-# The penalty on the weights, counted in transactions, so that it fades as the data grows.
-_PRIOR_STRENGTH = 1.0
+_PENALTY = 1e-4
+_MAX_ITERATIONS = 20
 
 
-def _features() -> dict[str, Column]:
+def _traits() -> dict[str, Trait]:
     """Only what is known before a transaction is carried out."""
     kind, depletion = traits.kind(), traits.depletion()
     return {
-        "_kind": kind.code,
-        "_hour": traits.hour().code,
-        "_amount": traits.amount_size().code,
-        "_depletion": depletion.code,
-        "_depletion_by_kind": depletion.within(kind).code,
-        "_recipient_by_kind": traits.recipient().within(kind).code,
+        "_kind": kind,
+        "_hour": traits.hour(),
+        "_amount": traits.amount_size(),
+        "_depletion": depletion,
+        "_depletion_by_kind": depletion.within(kind),
+        "_recipient_by_kind": traits.recipient().within(kind),
     }
 
 
-def train(log: DataFrame) -> PipelineModel:
+def _categories(described: dict[str, Trait]) -> list[Column]:
+    """The codes with their range as metadata, so that encoding them does not depend on the data."""
+    return [
+        trait.code.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": trait.size}})
+        for name, trait in described.items()
+    ]
+
+
+def _with_features(coded: DataFrame, names: list[str]) -> DataFrame:
+    one_hot = [f"{name}_one_hot" for name in names]
+    encoder = OneHotEncoder(inputCols=names, outputCols=one_hot, dropLast=False).fit(coded)
+    assembler = VectorAssembler(inputCols=one_hot, outputCol="features")
+    return assembler.transform(encoder.transform(coded))
+
+
+def train(log: DataFrame) -> LogisticRegressionModel:
     """A logistic regression on the labelled rows of `log`.
 
-    The log is read once, to count its rows per combination of features and label. The optimiser
+    The log is read once, to count its rows per combination of traits and label. The optimiser
     then iterates over those weighted combinations, which gives the same fit as the rows would.
     """
-    features = _features()
+    described = _traits()
     counted = (
         log.where(is_labelled())
-        .groupBy(*aliased(features), is_fraud().cast("double").alias("label"))
+        .groupBy(*_categories(described), is_fraud().cast("double").alias("label"))
         .agg(F.count("*").cast("double").alias("weight"))
     )
-    # Half a featureless case of each label keeps the fit defined when a label never occurs.
-    prior = literal_table(
-        log.sparkSession,
-        [{"label": label, "weight": 0.5} for label in (0.0, 1.0)],
-        "label double, weight double",
-    )
-    cases = checkpoint(counted.unionByName(prior, allowMissingColumns=True))
-    hasher = FeatureHasher(
-        numFeatures=_HASH_SLOTS,
-        inputCols=list(features),
-        categoricalCols=list(features),
-        outputCol="features",
-    )
-    regression = LogisticRegression(
-        weightCol="weight",
-        regParam=_PRIOR_STRENGTH / cases.agg(F.sum("weight")).first()[0],
-        standardization=False,
-        maxIter=40,
-        tol=1e-5,
-    )
-    return PipelineModel([hasher, regression.fit(hasher.transform(cases))])
+    # Half a case of each label keeps the fit defined when a label never occurs.
+    prior = [{**dict.fromkeys(described, 0), "label": label, "weight": 0.5} for label in (0.0, 1.0)]
+    cases = counted.union(literal_table(log.sparkSession, prior, counted.schema))
+    regression = LogisticRegression(weightCol="weight", regParam=_PENALTY, maxIter=_MAX_ITERATIONS)
+    return regression.fit(_with_features(checkpoint(cases), list(described)))
 
 
-def score(model: PipelineModel, log: DataFrame) -> DataFrame:
+def score(model: LogisticRegressionModel, log: DataFrame) -> DataFrame:
     """Add `fraud_score`, the model's probability of fraud."""
-    scored = model.transform(log.withColumns(_features()))
+    described = _traits()
+    coded = log.select("*", *_categories(described))
+    scored = model.transform(_with_features(coded, list(described)))
     return scored.select(*log.columns, vector_to_array("probability")[1].alias("fraud_score"))
 
 
@@ -97,6 +95,7 @@ def train_and_score(
     """
     model_path = f"{folder}/fraud_model"
     train(log.where(F.col("step") <= last_training_step)).write().overwrite().save(model_path)
-    scored = score(PipelineModel.load(model_path), log.where(F.col("step") > last_training_step))
+    later = log.where(F.col("step") > last_training_step)
+    scored = score(LogisticRegressionModel.load(model_path), later)
     write_parquet(compare_with_flag(scored), f"{folder}/fraud_model_evaluation")
     return scored

@@ -30,19 +30,18 @@ def _hours(first: int, count: int) -> str:
 
 
 # The conditions that rules are made of, as Spark SQL, by what they test.
-_TOPICS = (
-    [*(f"type = '{name}'" for name in TRANSACTION_TYPES), "type IN ('TRANSFER', 'CASH_OUT')"],
-    [f"amount > {digit * 10**zeros}" for zeros in (4, 5, 6) for digit in (1, 2, 5)],
-    [_hours(first, count) for count in (3, 6, 9, 12) for first in range(0, 24, 3)],
-    [
-        "oldbalanceOrg = 0",
-        "amount < oldbalanceOrg / 2",
-        "amount BETWEEN oldbalanceOrg / 2 AND oldbalanceOrg",
-        "amount = oldbalanceOrg",
-        "amount <= oldbalanceOrg",
-        "amount > oldbalanceOrg",
-    ],
-)
+_TYPE = [*(f"type = '{name}'" for name in TRANSACTION_TYPES), "type IN ('TRANSFER', 'CASH_OUT')"]
+_AMOUNT = [f"amount > {digit * 10**zeros}" for zeros in (4, 5, 6) for digit in (1, 2, 5)]
+_HOUR = [_hours(first, count) for count in (3, 6, 9, 12) for first in range(0, 24, 3)]
+_DEPLETION = [
+    "oldbalanceOrg = 0",
+    "amount < oldbalanceOrg / 2",
+    "amount BETWEEN oldbalanceOrg / 2 AND oldbalanceOrg",
+    "amount = oldbalanceOrg",
+    "amount <= oldbalanceOrg",
+    "amount > oldbalanceOrg",
+]
+_TOPICS = (_TYPE, _AMOUNT, _DEPLETION, _HOUR)
 _BITS = {text: 1 << i for i, text in enumerate(text for topic in _TOPICS for text in topic)}
 
 
@@ -54,17 +53,26 @@ def _meets(rule: Column | int) -> Column:
     return F.col("met").bitwiseAND(rule) == rule
 
 
+def _bits_met(conditions: list[str]) -> Column:
+    return F.expr(" | ".join(f"if({text}, {_BITS[text]}L, 0L)" for text in conditions))
+
+
 def _count_cases(log: DataFrame, last_training_step: int) -> DataFrame:
-    met = F.expr(" + ".join(f"if({text}, {bit}L, 0L)" for text, bit in _BITS.items()))
-    return (
+    """Rows and frauds per set of conditions `met`. The many on the hour are tested per step."""
+    per_step = (
         log.where(is_labelled() & present("step"))
         .groupBy(
-            met.alias("met"),
-            (F.col("step") <= last_training_step).alias("training"),
+            "step",
+            _bits_met(_TYPE + _AMOUNT + _DEPLETION).alias("met"),
             is_true(is_flagged()).alias("upstream"),
         )
         .agg(F.count("*").alias("rows"), F.count_if(is_fraud()).alias("frauds"))
     )
+    return per_step.groupBy(
+        F.col("met").bitwiseOR(_bits_met(_HOUR)).alias("met"),
+        (F.col("step") <= last_training_step).alias("training"),
+        "upstream",
+    ).agg(*sums(["rows", "frauds"]))
 
 
 def _best_rule(cases: DataFrame, frauds_left: int) -> Row | None:

@@ -34,13 +34,12 @@ def usage_mix(log: DataFrame) -> DataFrame:
 
 def _centres(points: DataFrame, k: int) -> list[list[float]]:
     """Up to `k` centres for distinct points weighted by their `senders`."""
-    if points.isEmpty():
-        return [[0.0] * len(SHARES)]
+    few = points.select(*SHARES).take(k + 1)
+    if len(few) <= k:
+        return sorted(map(list, few)) or [[0.0] * len(SHARES)]
     vectors = points.select(array_to_vector(F.array(*SHARES)).alias("features"), "senders")
-    starts = {
-        seed: partial(KMeans(k=k, seed=seed, weightCol="senders", tol=0, maxIter=200).fit, vectors)
-        for seed in range(_STARTS)
-    }
+    settings = {"k": k, "initSteps": k - 1, "weightCol": "senders", "tol": 0, "maxIter": 200}
+    starts = {seed: partial(KMeans(seed=seed, **settings).fit, vectors) for seed in range(_STARTS)}
     models = side_by_side(points.sparkSession, starts).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

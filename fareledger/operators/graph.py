@@ -9,87 +9,99 @@ import itertools
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareledger.operators.joins import SALT, Lookup, Salting
+from fareledger.operators.joins import SALT, Lookup, Salting, salted_join
+from fareledger.sources.literal import literal_table
 from fareledger.workspace import cached, checkpoint, stage
 
-# A lost executor costs at most this many iterations.
+# This many iterations run as one job, and a lost executor costs no more than these.
 ITERATIONS_PER_CHECKPOINT = 5
 
-Step = Callable[[DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class _Adjacency:
+    """Edges from `node` to `dst`, laid out to be followed many times."""
+
+    edges: DataFrame
+    salting: Salting
+
+    def follow(self, nodes: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a table with one row per `node` to those nodes' outgoing edges."""
+        copies = self.salting.replicate(nodes)
+        return copies.join(self.edges, self.salting.join_keys, how).drop(SALT)
 
-@contextmanager
-def _edge_follower(edges: DataFrame) -> Iterator[Step]:
-    """A function that joins a table with one row per `node` to those nodes' outgoing edges.
 
-    Edges that are too large to broadcast are shuffled and sorted once and then kept, so that an
+@contextmanager
+def _adjacency(edges: Lookup) -> Iterator[_Adjacency]:
+    """Small edges are broadcast. Others are shuffled and sorted once and then kept, so that an
     iteration moves only the nodes' values.
     """
-    stored = Lookup.of(edges.withColumnRenamed("src", "node"))
-    if stored.fits_broadcast:
-        yield lambda nodes: stored.join(nodes, ["node"])
+    table = edges.table.withColumnRenamed("src", "node")
+    if edges.fits_broadcast:
+        yield _Adjacency(F.broadcast(table), Salting(("node",)))
         return
-    salting = Salting.measure(stored.table, ["node"])
+    salting = Salting.measure(table, ["node"])
     keys = salting.join_keys
-    with cached(salting.scatter(stored.table).repartition(*keys).sortWithinPartitions(*keys)) as kept:
-        yield lambda nodes: kept.join(salting.replicate(nodes), keys).drop(SALT)
+    with cached(salting.scatter(table).repartition(*keys).sortWithinPartitions(*keys)) as kept:
+        yield _Adjacency(kept, salting)
 
 
-def _repeat(step: Step, state: DataFrame, iterations: int) -> DataFrame:
-    for done in range(1, iterations + 1):
+def _repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
+    for done in range(1, times + 1):
         state = step(state)
-        if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+        if done % ITERATIONS_PER_CHECKPOINT == 0 or done == times:
             state = checkpoint(state)
     return state
 
 
-def _checkpoint_and_test(df: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
-    """The checkpointed table, and whether any of its rows meets `condition`, from one job."""
-    seen = Observation()
-    return checkpoint(df.observe(seen, F.count_if(condition).alias("n"))), seen.get["n"] > 0
+def _receiver() -> Column:
+    return F.col("dst").alias("node")
+
 
+def _neighbourhoods(edges: DataFrame) -> Lookup:
+    """One edge from every node to each of its neighbours, in either direction, and to itself."""
+    pairs = [
+        F.struct(F.col(one).alias("src"), F.col(other).alias("dst"))
+        for one, other in itertools.product(("src", "dst"), repeat=2)
+    ]
+    return Lookup.of(edges.select(F.inline(F.array(*pairs))).distinct())
 
-def _as_edges(*pairs: tuple[str, str]) -> Column:
-    """A generator of one edge per pair of column names."""
-    return F.inline(F.array(*(F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in pairs)))
+
+def _own_names(neighbourhoods: Lookup) -> DataFrame:
+    return neighbourhoods.table.where(F.col("src") == F.col("dst")).toDF("node", "label")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with its `component`, named after one of its members. Direction is ignored.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the node with
-    the lowest hash in its neighbourhood. The graph shrinks by a constant factor each time, so even
-    a long chain takes a logarithmic number of iterations.
+    Randomised contraction (after Boegeholz, Brand and Todor, 2020): every node merges into the node
+    with the lowest hash within a few hops, and the smaller graph is treated likewise. It shrinks by
+    a constant factor each time, so even a long chain takes a logarithmic number of iterations.
     """
-    merges = []
-    for seed in itertools.count():
-        neighbours = edges.select(_as_edges(("src", "dst"), ("dst", "src")))
-        candidates = [
-            F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-            for end in ("src", "dst")
-        ]
-        lowest = F.min(F.least(*candidates))["node"]
-        merge = Lookup.of(neighbours.groupBy("src").agg(lowest.alias("into")))
-        merges.append(merge)
-        for end in ("src", "dst"):
-            edges = merge.with_names(end, "into").join(edges, [end])
-            edges = edges.withColumn(end, F.col("into")).drop("into")
-        crossing = edges.where(F.col("src") != F.col("dst")).distinct()
-        edges, any_left = _checkpoint_and_test(crossing, F.lit(True))
-        if not any_left:
-            break
-
-    components = merges.pop().with_names("node", "component")
-    for merge in reversed(merges):
-        later = components.with_names("into", "component").join(merge.table, ["into"], "left")
-        components = Lookup.of(
-            later.select(F.col("src").alias("node"), F.coalesce("component", "into").alias("component"))
+    return _contract(_neighbourhoods(edges), depth=0).toDF("node", "component")
+
+
+def _contract(neighbourhoods: Lookup, depth: int) -> DataFrame:
+    lowest = F.min(F.struct(F.xxhash64(F.lit(depth), "label"), "label"))["label"].alias("label")
+    with _adjacency(neighbourhoods) as graph:
+        merged = _repeat(
+            lambda labels: graph.follow(labels).groupBy(_receiver()).agg(lowest),
+            _own_names(neighbourhoods),
+            ITERATIONS_PER_CHECKPOINT,
         )
-    return components.table
+        adjacent = graph.follow(merged).select(_receiver(), F.col("label").alias("src"))
+        between = graph.salting.join(adjacent, merged.toDF("node", "dst"))
+        smaller = _neighbourhoods(between.where(F.col("src") < F.col("dst")))
+    if smaller.n_rows == 0:
+        return merged
+    components = _contract(smaller, depth + 1).toDF("label", "component")
+    return salted_join(merged, components, ["label"], "left").select(
+        "node", F.coalesce("component", "label")
+    )
 
 
 def label_propagation(edges: DataFrame, iterations: int) -> DataFrame:
@@ -98,17 +110,43 @@ def label_propagation(edges: DataFrame, iterations: int) -> DataFrame:
     A node starts with its own name. In each iteration all nodes at once take the most frequent
     label among their neighbours and themselves; ties go to the smallest.
     """
-    voters = edges.select(_as_edges(*itertools.product(("src", "dst"), repeat=2))).distinct()
-    voters = stage(voters, "voters")
-    start = voters.where(F.col("src") == F.col("dst")).toDF("node", "label")
-    winner = F.min_by("label", F.struct(-F.col("count"), "label"))
-    with _edge_follower(voters) as follow:
+    voters = _neighbourhoods(edges)
+    winner = F.min_by("label", F.struct(-F.col("count"), "label")).alias("label")
+    with _adjacency(voters) as graph:
 
         def vote(labels: DataFrame) -> DataFrame:
-            votes = follow(labels).groupBy(F.col("dst").alias("node"), "label").count()
-            return votes.groupBy("node").agg(winner.alias("label"))
+            votes = graph.follow(labels).groupBy(_receiver(), "label").count()
+            return votes.groupBy("node").agg(winner)
+
+        return _repeat(vote, _own_names(voters), iterations)
 
-        return _repeat(vote, start, iterations)
+
+def _weighted_nodes(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each `node`, the weight it has `sent` (null if it has no edges), and `is_seed`."""
+    mentions = (
+        edges.select(F.col("src").alias("node"), "weight")
+        .unionByName(edges.select(_receiver()), allowMissingColumns=True)
+        .unionByName(seeds.select("node", F.lit(1).alias("seed")), allowMissingColumns=True)
+    )
+    return mentions.groupBy("node").agg(
+        F.sum("weight").alias("sent"), (F.count("seed") > 0).alias("is_seed")
+    )
+
+
+def _rank_flows(edges: DataFrame, nodes: Lookup, pool: str, seed_share: float) -> DataFrame:
+    """The `share` of its rank that `src` passes to `dst`, with the pool standing for all seeds."""
+    onward = nodes.with_names("src", "sent", "is_seed").join(edges, ["src"])
+    dead_ends = nodes.table.where(F.col("sent").isNull())
+    flows = onward.select(
+        "src", "dst", (F.col("weight") / F.col("sent")).alias("share"), "is_seed"
+    ).union(dead_ends.select("node", F.lit(pool), F.lit(1.0), "is_seed"))
+    from_pool = flows.where("is_seed").select(F.lit(pool), "dst", F.col("share") * seed_share)
+    keep_pool = literal_table(
+        edges.sparkSession,
+        [{"src": pool, "dst": pool, "share": 0.0}],
+        "src string, dst string, share double",
+    )
+    return flows.drop("is_seed").union(from_pool).union(keep_pool)
 
 
 def personalized_pagerank(
@@ -120,37 +158,25 @@ def personalized_pagerank(
     proportion to their positive `weight`. The part lost to damping, and the rank of nodes without
     outgoing edges, returns to the seeds. Without seeds every rank is 0.
 
-    The returning rank is held by one extra node that has the seeds' edges. So an iteration needs no
-    grand total, and several run as one job.
+    The returning rank is held by one extra node, the pool, that has the seeds' edges. So an
+    iteration needs no grand total, and several run as one job.
     """
-    pool = F.lit(f"seeds-{uuid.uuid4()}")
     edges = stage(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "edges")
-    mentions = (
-        edges.select(F.col("src").alias("node"), "weight")
-        .unionByName(edges.select(F.col("dst").alias("node")), allowMissingColumns=True)
-        .unionByName(seeds.select("node", F.lit(True).alias("is_seed")), allowMissingColumns=True)
-    )
-    nodes = Lookup.of(
-        mentions.groupBy("node").agg(
-            F.sum("weight").alias("sent"), (F.count("is_seed") > 0).alias("is_seed")
-        )
-    )
+    nodes = Lookup.of(_weighted_nodes(edges, seeds))
     seed_share = 1 / max(nodes.table.where("is_seed").count(), 1)
+    pool = f"pool-{uuid.uuid4()}"
 
-    onward = nodes.with_names("src", "sent", "is_seed").join(edges, ["src"])
-    flows = onward.select("src", "dst", (F.col("weight") / F.col("sent")).alias("share"), "is_seed").union(
-        nodes.table.where(F.col("sent").isNull()).select("node", pool, F.lit(1.0), "is_seed")
-    )
-    start = edges.sparkSession.range(0, 1, 1, 1).select(pool.alias("node"), F.lit(1.0).alias("rank"))
-    flows = (
-        flows.drop("is_seed")
-        .union(flows.where("is_seed").select(pool, "dst", F.col("share") * seed_share))
-        .union(start.select(pool, pool, F.lit(0.0)))
+    start = literal_table(
+        edges.sparkSession, [{"node": pool, "rank": 1.0}], "node string, rank double"
     )
     restart = F.when(F.col("dst") == pool, 1 - damping).otherwise(0.0)
-    rank = restart + damping * F.sum(F.col("rank") * F.col("share"))
-    with _edge_follower(flows) as follow:
-        ranks = _repeat(lambda now: follow(now).groupBy("dst").agg(rank).toDF("node", "rank"), start, iterations)
+    received = restart + damping * F.sum(F.col("rank") * F.col("share"))
+    with _adjacency(Lookup.of(_rank_flows(edges, nodes, pool, seed_share))) as graph:
+
+        def pass_on(ranks: DataFrame) -> DataFrame:
+            return graph.follow(ranks).groupBy("dst").agg(received).toDF("node", "rank")
+
+        ranks = _repeat(pass_on, start, iterations)
 
     pooled = ranks.where(F.col("node") == pool).select("rank").scalar()
     own_part = F.when(F.col("is_seed"), pooled * seed_share).otherwise(0.0)
@@ -159,30 +185,53 @@ def personalized_pagerank(
     )
 
 
+def _improve(reached: DataFrame) -> DataFrame:
+    """One row per node from its known arrival and any new ones, which are marked `improved`."""
+    known = F.min(F.when(~F.col("improved"), F.col("arrival")))
+    best = F.min("arrival")
+    return reached.groupBy("node").agg(
+        best.alias("arrival"), (~known.eqNullSafe(best)).alias("improved")
+    )
+
+
+def _shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """Tables of ever longer trails, one into each node: 2 edges, then 4, then 8 and so on.
+
+    A trail must be entered at `node` by `time`, and arrives at `dst` at `end`.
+    """
+    first_in = edges.groupBy("dst").agg(F.min(F.struct("time", "src")).alias("edge"))
+    trails = first_in.selectExpr("edge.src AS node", "edge.time", "dst", "edge.time AS end")
+    while True:
+        before = trails.toDF("origin", "departure", "node", "handover")
+        longer = salted_join(trails, before, ["node"]).where(F.col("handover") <= F.col("time"))
+        trails = stage(longer.select("origin", "departure", "dst", "end").toDF(*trails.columns))
+        yield trails
+
+
 def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each `node` that can be reached from the seeds going forward in time, with its `arrival`.
 
     Seeds are rows of `node` and `arrival`. An edge can be taken if its `time` is not before the
-    arrival at its source. Only nodes whose arrival just improved are followed, until there are none.
+    arrival at its source. Nodes whose arrival just improved are followed until there are none. If
+    that takes long, trails of doubling length are followed too, which runs through a plain chain
+    in a logarithmic number of iterations.
     """
-    first = F.min("arrival").alias("arrival")
-    reached, unfinished = _checkpoint_and_test(
-        seeds.groupBy("node").agg(first, F.lit(True).alias("improved")), F.col("improved")
-    )
-    known = F.min(F.when(~F.col("improved"), F.col("arrival")))
-    improved = ~known.eqNullSafe(F.min("arrival"))
-    with _edge_follower(edges) as follow:
-        while unfinished:
-            offers = (
-                follow(reached.where("improved"))
-                .where(F.col("time") >= F.col("arrival"))
-                .select("dst", "time", F.lit(True))
-            )
-            merged = (
-                reached.withColumn("improved", F.lit(False))
-                .union(offers)
-                .groupBy("node")
-                .agg(first, improved.alias("improved"))
-            )
-            reached, unfinished = _checkpoint_and_test(merged, F.col("improved"))
-    return reached.drop("improved")
+    stored = Lookup.of(edges)
+    shortcuts = _shortcuts(stored.table)
+    in_time = F.col("time") >= F.col("arrival")
+    stays = F.struct("node", "arrival", F.lit(False).alias("improved"))
+    moves = F.struct(_receiver(), F.col("time").alias("arrival"), F.lit(True).alias("improved"))
+    outcomes = F.when(F.col("improved") & in_time, F.array(stays, moves)).otherwise(F.array(stays))
+    reached = _improve(seeds.select("node", "arrival", F.lit(True).alias("improved")))
+    with _adjacency(stored) as graph:
+
+        def hop(nodes: DataFrame) -> DataFrame:
+            return _improve(graph.follow(nodes, "left").select(F.inline(outcomes)))
+
+        for blocks in itertools.count(1):
+            reached = _repeat(hop, reached, ITERATIONS_PER_CHECKPOINT)
+            if reached.where("improved").isEmpty():
+                return reached.drop("improved")
+            if blocks >= 2:
+                leaps = graph.salting.join(next(shortcuts), reached).where(in_time)
+                reached = _improve(reached.union(leaps.select("dst", "end", F.lit(True))))

@@ -6,9 +6,9 @@ side and may be "inner", "left", "left_semi" or "left_anti".
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -53,7 +53,7 @@ class Salting:
     """
 
     keys: tuple[str, ...]
-    parts_by_slot: dict[int, int]
+    parts_by_slot: dict[int, int] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
@@ -84,24 +84,26 @@ class Salting:
             return lookup
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts() - 1)))
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        joined = join_on_equal(self.scatter(rows), self.replicate(lookup), self.join_keys, how)
+        return joined.drop(SALT)
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join with a lookup of any size, spreading the hot keys of `rows` over many tasks."""
-    salting = Salting.measure(rows, keys)
-    joined = join_on_equal(salting.scatter(rows), salting.replicate(lookup), salting.join_keys, how)
-    return joined.drop(SALT)
+    return Salting.measure(rows, keys).join(rows, lookup, how)
 
 
 def _row_bytes(schema: StructType) -> Column:
     """A generous estimate of the room that a row takes in a broadcast hash table."""
     size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, ArrayType | MapType | StructType):
-            raise TypeError(f"cannot measure the nested column {field.name}; use salted_join")
-        if isinstance(field.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+    for column in schema:
+        if isinstance(column.dataType, ArrayType | MapType | StructType):
+            raise TypeError(f"cannot measure the nested column {column.name}; use salted_join")
+        if isinstance(column.dataType, StringType | BinaryType):
+            size += F.coalesce(F.octet_length(column.name), F.lit(0))
     return size
 
 
@@ -115,11 +117,10 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        """Compute `table` once, measuring it on the way."""
-        size = Observation()
+        """Compute `table` now, store it and measure it."""
         n_bytes = sum_or_zero(_row_bytes(table.schema))
-        measured = table.observe(size, F.count("*").alias("n_rows"), n_bytes.alias("n_bytes"))
-        return cls(stage(measured, "lookup"), **size.get)
+        stored = stage(table, "lookup")
+        return cls(stored, *stored.agg(F.count("*"), n_bytes).first())
 
     @property
     def fits_broadcast(self) -> bool:

@@ -5,10 +5,21 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import NumericType, StringType
 
 from fareledger.functions.columns import aliased, named
 from fareledger.functions.numbers import percentage
+from fareledger.sources.literal import literal_table
+
+_NUMBER_FIGURES = {
+    "count": F.count,
+    "mean": F.avg,
+    "stddev": F.stddev_samp,
+    "min": F.min,
+    "max": F.max,
+}
+_SUMMARY_SCHEMA = """column_name string, count long, mean double, stddev double,
+    min double, max double, min_text string, max_text string"""
 
 
 def figures_as_rows(
@@ -59,36 +70,36 @@ def null_column_count(df: DataFrame) -> DataFrame:
     return df.agg(count_columns_with_nulls(df.columns).alias("n_columns"))
 
 
-def _column_summary(field: StructField) -> dict[str, Column]:
-    column = named(field.name)
-    number = column.cast("double")
-    numeric = {
-        "mean": F.avg(number),
-        "stddev": F.stddev_samp(number),
-        "min": F.min(number),
-        "max": F.max(number),
-    }
-    text = {"min_text": F.min(column), "max_text": F.max(column)}
-    if isinstance(field.dataType, StringType):
-        numeric = dict.fromkeys(numeric, F.lit(None).cast("double"))
-    else:
-        text = dict.fromkeys(text, F.lit(None).cast("string"))
-    return {"count": F.count(column), **numeric, **text}
+def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, mean, sample standard deviation and range of each of the numeric `columns`."""
 
+    def figures(number: Column) -> dict[str, Column]:
+        return {name: aggregate(number) for name, aggregate in _NUMBER_FIGURES.items()}
 
-def table_summary(df: DataFrame) -> DataFrame:
-    """A typed row for each numeric or text column.
+    numbers = {name: figures(named(name).cast("double")) for name in columns}
+    return figures_as_rows(df, "column_name", numbers)
 
-    Numbers get their count, mean, sample standard deviation and range. Text gets its count and its
-    first and last value in code point order.
-    """
-    fields = [field for field in df.schema if isinstance(field.dataType, NumericType | StringType)]
-    return figures_as_rows(df, "column_name", {f.name: _column_summary(f) for f in fields})
 
+def text_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, and first and last value in code point order, of each of the text `columns`."""
 
-def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample standard deviation and range of each of the numeric `columns`."""
-    return table_summary(df.select(*map(named, columns))).drop("min_text", "max_text")
+    def figures(text: Column) -> dict[str, Column]:
+        return {"count": F.count(text), "min_text": F.min(text), "max_text": F.max(text)}
+
+    return figures_as_rows(df, "column_name", {name: figures(named(name)) for name in columns})
+
+
+def table_summary(df: DataFrame) -> DataFrame:
+    """The `numeric_summary` of all numeric columns and the `text_summary` of all text columns.
+
+    The two read different columns. In one aggregation, the text would keep Spark from generating
+    code for the numbers.
+    """
+    summary = literal_table(df.sparkSession, [], _SUMMARY_SCHEMA)
+    for data_type, summarise in ((NumericType, numeric_summary), (StringType, text_summary)):
+        if columns := [field.name for field in df.schema if isinstance(field.dataType, data_type)]:
+            summary = summary.unionByName(summarise(df, columns), allowMissingColumns=True)
+    return summary
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,15 +9,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
-from fareledger.functions.columns import all_of
+from fareledger.functions.columns import all_of, computed_once, first_match, is_true, present
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# A cast forgives padding, "NaN" and "5d". On text made of these characters alone it is strict.
+_INTEGER_CHARACTERS = "[-+0-9]*+"
+_DECIMAL_CHARACTERS = "[-+0-9.eE]*+"
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD = r'(?:[^,"]*+|"[^"]*+(?:""[^"]*+)*+")'
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -47,39 +47,36 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
+
+
 def split_fields(line: Column) -> Column:
     """A line's unquoted fields, or null if its quotes are not balanced around whole fields."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(quoted, _unquote)
+        _matches(line, f"(?:{_FIELD},)*+{_FIELD}"), F.transform(quoted, _unquote)
     )
 
 
-def _parse(field: Column, data_type: DataType) -> Column:
-    """The field's value, or null if it is empty or not strictly of that type."""
+def _field_pattern(data_type: DataType) -> str:
     if isinstance(data_type, StringType):
-        return F.when(field != "", field)
-    value = field.try_cast(data_type)
+        return _FIELD
     if isinstance(data_type, IntegralType):
-        return F.when(field.rlike(_INTEGER), value)
+        return f'(?:{_INTEGER_CHARACTERS}|"{_INTEGER_CHARACTERS}")'
     if isinstance(data_type, DoubleType):
-        return F.when(field.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
+        return f'(?:{_DECIMAL_CHARACTERS}|"{_DECIMAL_CHARACTERS}")'
     raise TypeError(f"no strict CSV parsing for {data_type.simpleString()}")
 
 
-def _once(*columns: Column) -> Column:
-    """The columns behind a one-row generator.
+def _is_finite(number: Column) -> Column:
+    return is_true(F.abs(number.cast("double")) < float("inf"))
 
-    Spark would otherwise copy their expressions into every later filter that uses them.
-    """
-    return F.inline(F.array(F.struct(*columns)))
 
-
-def _records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+def _records(lines: DataFrame, names: Sequence[str], fields: Column) -> DataFrame:
     """The lines that are neither empty nor a header, with their `fields`."""
-    line = F.col("line")
-    records = lines.where(~line.isin("", ",".join(names)))
-    return records.select("line_no", "line", _once(split_fields(line).alias("fields")))
+    records = lines.where(~F.col("line").isin("", ",".join(names)))
+    return records.select("line_no", "line", computed_once(fields.alias("fields")))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -89,17 +86,21 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     value of the column's type. Otherwise all its columns are null and `rejected_line` holds its
     text. Empty lines and repeats of the header give no row.
     """
-    fields = {name: F.get("fields", position) for position, name in enumerate(schema.names)}
-    values = [_parse(fields[field.name], field.dataType).alias(field.name) for field in schema]
-    accepted = [F.col(name).isNotNull() | (field == "") for name, field in fields.items()]
-    complete = F.size("fields").eqNullSafe(len(schema))
-    parsed = _records(lines, schema.names).select("*", _once(*values))
-    well_formed = F.col("well_formed")
-    return parsed.withColumn("well_formed", all_of([complete, *accepted])).select(
+    line, well_formed = F.col("line"), F.col("well_formed")
+    right_shape = _matches(line, ",".join(_field_pattern(column.dataType) for column in schema))
+    records = _records(lines, schema.names, F.when(right_shape, split_fields(line)))
+    values, accepted = [], [present("fields")]
+    for position, column in enumerate(schema):
+        field = F.get("fields", position)
+        values.append(F.when(field != "", field.try_cast(column.dataType)).alias(column.name))
+        if not isinstance(column.dataType, StringType):
+            accepted.append(_is_finite(F.col(column.name)) | (field == ""))
+    parsed = records.select("*", computed_once(*values)).withColumn("well_formed", all_of(accepted))
+    return parsed.select(
         "line_no",
         "well_formed",
         *(F.when(well_formed, F.col(name)).alias(name) for name in schema.names),
-        F.when(~well_formed, F.col("line")).alias("rejected_line"),
+        F.when(~well_formed, line).alias("rejected_line"),
     )
 
 
@@ -110,19 +111,19 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     damaged values force a column to be wider.
     """
     field = F.col("field")
-    integer = _parse(field, LongType())
-    kind = (
-        F.when(field == "", "empty")
-        .when(integer.try_cast("int").isNotNull(), "int")
-        .when(integer.isNotNull(), "bigint")
-        .when(_parse(field, DoubleType()).isNotNull(), "double")
-        .otherwise("string")
-    )
+    whole = ~(field.contains(".") | field.contains("e") | field.contains("E"))
+    kinds = {
+        "empty": field == "",
+        "string": ~_matches(field, _DECIMAL_CHARACTERS),
+        "int": whole & field.try_cast("int").isNotNull(),
+        "bigint": whole & field.try_cast("long").isNotNull(),
+        "double": _is_finite(field.try_cast("double")),
+    }
     seen = (
-        _records(lines, names)
+        _records(lines, names, split_fields(F.col("line")))
         .where(F.size("fields") == len(names))
         .select(F.posexplode("fields").alias("index", "field"))
-        .groupBy("index", kind.alias("kind"))
+        .groupBy("index", first_match(kinds, otherwise="string").alias("kind"))
         .count()
     )
     # A column gets its row even if there is no record at all.
@@ -130,8 +131,8 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         F.col("id").cast("int").alias("index")
     )
 
-    def fields_of(*kinds: str) -> Column:
-        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("count")).otherwise(0))
+    def fields_of(*wanted: str) -> Column:
+        return F.sum(F.when(F.col("kind").isin(*wanted), F.col("count")).otherwise(0))
 
     widest_first = ("string", "double", "bigint", "int")
     inferred = F.coalesce(*(F.when(fields_of(k) > 0, k) for k in widest_first), F.lit("string"))

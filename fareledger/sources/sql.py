@@ -1,7 +1,10 @@
 """SQL text over tables that the caller names."""
 
 import threading
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +12,23 @@ from pyspark.sql import functions as F
 _BINDING = threading.Lock()
 
 
-def _temp_view(spark: SparkSession, name: str) -> DataFrame | None:
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary:
-        return spark.table(name)
-    return None
+@contextmanager
+def _bound(spark: SparkSession, name: str, table: DataFrame) -> Iterator[None]:
+    """Let `name` stand for `table` inside the block, and then for what it stood for before."""
+    catalog = spark.catalog
+    is_view = catalog.tableExists(name) and catalog.getTable(name).isTemporary
+    earlier = spark.table(name) if is_view else None
+    cache_level = earlier.storageLevel if is_view else StorageLevel.NONE
+    # Replacing or dropping a view uncaches its plan, so this view gets a plan of its own.
+    table.where(F.lit(True)).createOrReplaceTempView(name)
+    try:
+        yield
+    finally:
+        catalog.dropTempView(name)
+        if is_view:
+            earlier.createTempView(name)
+        if cache_level != StorageLevel.NONE:
+            catalog.cacheTable(name, cache_level)
 
 
 def run_sql(spark: SparkSession, text: str, /, **tables: DataFrame) -> DataFrame:
@@ -21,16 +37,7 @@ def run_sql(spark: SparkSession, text: str, /, **tables: DataFrame) -> DataFrame
     The names exist only while the statement is resolved. A later call does not see them, and a
     view of the same name that the session already had is put back.
     """
-    with _BINDING:
-        shadowed = {name: _temp_view(spark, name) for name in tables}
-        try:
-            for name, table in tables.items():
-                # Dropping a view also uncaches its plan, so the view gets a plan of its own.
-                table.where(F.lit(True)).createOrReplaceTempView(name)
-            return spark.sql(text)
-        finally:
-            for name, earlier in shadowed.items():
-                if earlier is None:
-                    spark.catalog.dropTempView(name)
-                else:
-                    earlier.createOrReplaceTempView(name)
+    with _BINDING, ExitStack() as names:
+        for name, table in tables.items():
+            names.enter_context(_bound(spark, name, table))
+        return spark.sql(text)

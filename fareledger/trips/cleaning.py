@@ -25,6 +25,10 @@ CLEAN_TYPES = {
 }
 
 
+def _has_plausible_duration(max_minutes: int) -> Column:
+    return duration_seconds().between(1, max_minutes * 60 - 1)
+
+
 def validity_rules(max_passengers: int = MAX_PASSENGERS) -> dict[str, Column]:
     """What the recorded values must meet, each under the name of its failure."""
     return {
@@ -40,8 +44,7 @@ def cleaning_rules(
     max_passengers: int = MAX_PASSENGERS, max_minutes: int = MAX_MINUTES
 ) -> dict[str, Column]:
     """The validity rules, followed by the rule on duration."""
-    plausible = duration_seconds().between(1, max_minutes * 60 - 1)
-    return {**validity_rules(max_passengers), "bad_duration": plausible}
+    return {**validity_rules(max_passengers), "bad_duration": _has_plausible_duration(max_minutes)}
 
 
 def is_clean(max_passengers: int = MAX_PASSENGERS, max_minutes: int = MAX_MINUTES) -> Column:
@@ -75,9 +78,8 @@ def trip_features(trips: DataFrame) -> DataFrame:
 
 
 def plausible_durations(trips: DataFrame, max_minutes: int = MAX_MINUTES) -> DataFrame:
-    """Of trips with `trip_features`, those that took some time but less than `max_minutes`."""
-    minutes = F.col("trip_duration_min")
-    return trips.where((minutes > 0) & (minutes < max_minutes))
+    """Trips that took some time but less than `max_minutes`."""
+    return trips.where(_has_plausible_duration(max_minutes))
 
 
 def clean_trips(

@@ -20,7 +20,7 @@ def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def sql_result(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
-    return pa.table(_database(data_dir).sql(sql))
+    return pa.table(_database(data_dir).cursor().sql(sql))
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -29,6 +29,16 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def column(result: DataFrame, name: str) -> list:
+    """One column's values in the order in which they come."""
+    return result.toArrow()[name].to_pylist()
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan as it ran if `df` has been collected, or else as it would start."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def sorted_rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows ordered by their exact columns and then by the others, nulls first."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -1,0 +1,77 @@
+"""Joins stay right, and balanced, when one key holds a third of the rows."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from fareledger.operators import joins
+from fareledger.operators.joins import SALT, Lookup, Salting, join_on_equal, salted_join
+from tests.compare import assert_same, column, physical_plan, sorted_rows
+
+ROWS = 900_000
+
+
+def skewed(spark, hot_key, copies=False, rows=ROWS):
+    is_hot = F.col("id") % 3 == 0
+    return spark.range(0, rows, 1, 64).select(
+        F.when(is_hot, F.lit(hot_key)).otherwise(F.col("id").cast("string")).alias("key"),
+        F.when(is_hot & F.lit(copies), -1).otherwise(F.col("id")).alias("value"),
+    )
+
+
+@pytest.mark.parametrize("hot_key, copies", [("bulk", False), (None, False), ("bulk", True)])
+def test_a_hot_key_is_cut_into_small_parts(spark, hot_key, copies):
+    rows = skewed(spark, hot_key, copies)
+    parts = Salting.measure(rows, ["key"]).scatter(rows).where(F.col("key").eqNullSafe(hot_key))
+    sizes = column(parts.groupBy(SALT).count(), "count")
+    assert sum(sizes) == ROWS / 3
+    assert max(sizes) < ROWS / 15
+
+
+def test_only_hot_keys_are_copied(spark):
+    rows = skewed(spark, "bulk")
+    keys = rows.where("value < 30000").select("key").distinct()
+    assert keys.count() < Salting.measure(rows, ["key"]).replicate(keys).count() < keys.count() * 1.01
+
+
+def test_even_keys_get_no_salt(spark):
+    assert Salting.measure(spark.range(ROWS), ["id"]).join_keys == ["id"]
+
+
+def test_recomputed_rows_get_the_same_salt(spark):
+    rows = skewed(spark, "bulk", rows=150_000)
+    salting = Salting.measure(rows, ["key"])
+    reordered = rows.sortWithinPartitions(F.desc("value"))
+    assert salting.parts_by_slot
+    assert salting.scatter(rows).exceptAll(salting.scatter(reordered)).isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_the_plain_one(spark, how):
+    rows = skewed(spark, None, rows=300)
+    lookup = rows.where("value < 100").groupBy("key").count()
+    assert_same(salted_join(rows, lookup, ["key"], how), join_on_equal(rows, lookup, ["key"], how))
+
+
+def test_null_matches_null_but_not_empty_text(spark):
+    rows = spark.sql("VALUES (NULL, 1), ('', 2) AS rows(key, value)")
+    lookup = spark.sql("VALUES (CAST(NULL AS STRING), 'found') AS lookup(key, note)")
+    assert sorted_rows(join_on_equal(rows, lookup, ["key"], "left")) == [
+        (None, 1, "found"),
+        ("", 2, None),
+    ]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name_length, is_broadcast", [(10, True), (5000, False)])
+def test_a_lookup_is_broadcast_by_its_bytes(spark, monkeypatch, name_length, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    lookup = Lookup.of(spark.range(20).withColumn("name", F.repeat(F.lit("C"), name_length)))
+    joined = lookup.join(spark.range(100), ["id"])
+    assert len(joined.collect()) == lookup.n_rows == 20
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+
+
+def test_a_lookup_of_unmeasurable_size_is_refused(spark):
+    with pytest.raises(TypeError, match="members"):
+        Lookup.of(spark.range(3).select(F.array("id").alias("members")))
