@@ -27,7 +27,7 @@ def wall_clock(moment: datetime) -> Column:
 def epoch_seconds(time: Column | str) -> Column:
     """Seconds since 1970-01-01 00:00 on the wall clock, with the fraction cut off."""
     time = as_column(time)
-    # unix_timestamp rounds towards 1970, which for earlier times is up rather than down.
+    # unix_timestamp cuts towards 1970, which for earlier times is up rather than down.
     earlier = F.timestamp_diff("SECOND", wall_clock(datetime.min), time) - _SECONDS_BEFORE_EPOCH
     return F.when(time >= wall_clock(_EPOCH), F.unix_timestamp(time)).otherwise(earlier)
 

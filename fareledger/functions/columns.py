@@ -56,7 +56,7 @@ def first_match(tests: Mapping[str | int, Column], otherwise: str | int) -> Colu
 
 
 def pick(constants: Sequence[int] | Sequence[float], position: Column) -> Column:
-    """The constant at `position`. They travel as one JSON text, where `lit` makes a call for each."""
+    """The constant at `position`. They go to Spark as one text; `lit` makes a call for each."""
     element = "int" if all(isinstance(constant, int) for constant in constants) else "double"
     return F.from_json(F.lit(json.dumps(constants)), f"array<{element}>")[position]
 

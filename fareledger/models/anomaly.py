@@ -1,4 +1,4 @@
-"""How unusual a transaction is, judged without labels.
+"""How unusual a transaction is, measured without labels.
 
 This is a histogram-based outlier score (Goldstein and Dengel, 2012): the negative log of how
 likely the transaction's type is, and each of its traits given that type.

@@ -1,5 +1,7 @@
 """A fraud detector learned from labelled transactions."""
 
+from datetime import datetime, timezone
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -91,11 +93,12 @@ def train_and_score(
 ) -> DataFrame:
     """Learn from the earlier steps and score all later transactions with the saved model.
 
-    `folder` gets the model, and a table that compares it with the upstream flag.
+    Each call adds a folder to `folder`, with the model and a table that compares it with the
+    upstream flag. Earlier models stay.
     """
-    model_path = f"{folder}/fraud_model"
-    train(log.where(F.col("step") <= last_training_step)).write().overwrite().save(model_path)
+    version = f"{folder}/fraud_model-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    train(log.where(F.col("step") <= last_training_step)).save(f"{version}/model")
     later = log.where(F.col("step") > last_training_step)
-    scored = score(LogisticRegressionModel.load(model_path), later)
-    write_parquet(compare_with_flag(scored), f"{folder}/fraud_model_evaluation")
+    scored = score(LogisticRegressionModel.load(f"{version}/model"), later)
+    write_parquet(compare_with_flag(scored), f"{version}/evaluation")
     return scored

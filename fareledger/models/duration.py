@@ -43,7 +43,7 @@ def _situation() -> Column:
 
 @dataclass(frozen=True)
 class DurationModel:
-    """Log durations per situation, and per route its `trips` and their summed `excess` over those."""
+    """A log duration per situation, and per route its `trips` and their total `excess` over it."""
 
     baselines: list[float]
     routes: DataFrame

@@ -51,7 +51,8 @@ def _days_of_history(past: DataFrame, cut_off: datetime) -> DataFrame:
     A day counts by its trips, so outages and days reached only by stray timestamps do not pass for
     days of low demand.
     """
-    days = past.groupBy(F.col("hour_start").cast("date").alias("day")).agg(F.sum("count").alias("n"))
+    day = F.col("hour_start").cast("date").alias("day")
+    days = past.groupBy(day).agg(F.sum("count").alias("n"))
     weighted = _recency(F.col("day"), cut_off) * F.col("n")
     ordinary_day = F.sum(weighted * F.col("n")) / F.sum(weighted)
     return days.groupBy(F.weekday("day").alias("weekday")).agg(
@@ -76,7 +77,9 @@ def forecast_week(trips: DataFrame, cut_off: datetime = CUT_OFF) -> DataFrame:
     folded = (
         counts.withColumns(place_in_week)
         .groupBy(_ZONE, *place_in_week)
-        .agg(sum_where(is_past, weighted).alias("seen"), sum_where(~is_past, "count").alias("actual"))
+        .agg(
+            sum_where(is_past, weighted).alias("seen"), sum_where(~is_past, "count").alias("actual")
+        )
     )
     week = (
         counts.where(is_past)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.concurrency import side_by_side
-from fareledger.functions.columns import present
+from fareledger.functions.columns import aliased, present
 from fareledger.schemas import TRANSACTION_TYPES
 from fareledger.sources.parquet import write_parquet
 from fareledger.workspace import checkpoint, stage
@@ -64,8 +64,7 @@ def segment_senders(log: DataFrame, folder: str, k: int = 4) -> DataFrame:
     )
     segment = _nearest(_centres(points, k)).alias("segment")
     size = F.sum("senders")
-    centres = points.groupBy(segment).agg(
-        size.alias("senders"), *((F.sum(F.col(s) * F.col("senders")) / size).alias(s) for s in SHARES)
-    )
+    means = {share: F.sum(F.col(share) * F.col("senders")) / size for share in SHARES}
+    centres = points.groupBy(segment).agg(size.alias("senders"), *aliased(means))
     write_parquet(centres, f"{folder}/segment_centres")
     return senders.select("*", segment)

@@ -10,17 +10,21 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareledger.operators.joins import SALT, Lookup, Salting, salted_join
+from fareledger.operators.joins import Lookup, salted_join
+from fareledger.operators.skew import SALT, Salting
 from fareledger.sources.literal import literal_table
 from fareledger.workspace import cached, checkpoint, stage
 
 # This many iterations run as one job, and a lost executor costs no more than these.
 ITERATIONS_PER_CHECKPOINT = 5
 
+_SHORTCUTS_FROM_DEPTH = 10
+
 
 @dataclass(frozen=True)
 class _Adjacency:
@@ -32,20 +36,21 @@ class _Adjacency:
     def follow(self, nodes: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with one row per `node` to those nodes' outgoing edges."""
         copies = self.salting.replicate(nodes)
-        return copies.join(self.edges, self.salting.join_keys, how).drop(SALT)
+        return copies.join(self.edges, self.salting.salted_keys, how).drop(SALT)
 
 
 @contextmanager
 def _adjacency(edges: Lookup) -> Iterator[_Adjacency]:
-    """Small edges are broadcast. Others are shuffled and sorted once and then kept, so that an
-    iteration moves only the nodes' values.
+    """Lay the edges out for the block, so that an iteration moves only the nodes' values.
+
+    Few edges are broadcast. Many are shuffled and sorted once, and then kept.
     """
     table = edges.table.withColumnRenamed("src", "node")
     if edges.fits_broadcast:
         yield _Adjacency(F.broadcast(table), Salting(("node",)))
         return
     salting = Salting.measure(table, ["node"])
-    keys = salting.join_keys
+    keys = salting.salted_keys
     with cached(salting.scatter(table).repartition(*keys).sortWithinPartitions(*keys)) as kept:
         yield _Adjacency(kept, salting)
 
@@ -94,14 +99,13 @@ def _contract(neighbourhoods: Lookup, depth: int) -> DataFrame:
             ITERATIONS_PER_CHECKPOINT,
         )
         adjacent = graph.follow(merged).select(_receiver(), F.col("label").alias("src"))
-        between = graph.salting.join(adjacent, merged.toDF("node", "dst"))
+        between = salted_join(adjacent, merged.toDF("node", "dst"), ["node"], salting=graph.salting)
         smaller = _neighbourhoods(between.where(F.col("src") < F.col("dst")))
     if smaller.n_rows == 0:
         return merged
     components = _contract(smaller, depth + 1).toDF("label", "component")
-    return salted_join(merged, components, ["label"], "left").select(
-        "node", F.coalesce("component", "label")
-    )
+    members = salted_join(merged, components, ["label"], "left")
+    return checkpoint(members.select("node", F.coalesce("component", "label")))
 
 
 def label_propagation(edges: DataFrame, iterations: int) -> DataFrame:
@@ -185,26 +189,32 @@ def personalized_pagerank(
     )
 
 
-def _improve(reached: DataFrame) -> DataFrame:
+def _earliest(arrivals: DataFrame) -> DataFrame:
     """One row per node from its known arrival and any new ones, which are marked `improved`."""
     known = F.min(F.when(~F.col("improved"), F.col("arrival")))
     best = F.min("arrival")
-    return reached.groupBy("node").agg(
+    return arrivals.groupBy("node").agg(
         best.alias("arrival"), (~known.eqNullSafe(best)).alias("improved")
     )
 
 
-def _shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
-    """Tables of ever longer trails, one into each node: 2 edges, then 4, then 8 and so on.
-
-    A trail must be entered at `node` by `time`, and arrives at `dst` at `end`.
-    """
-    first_in = edges.groupBy("dst").agg(F.min(F.struct("time", "src")).alias("edge"))
-    trails = first_in.selectExpr("edge.src AS node", "edge.time", "dst", "edge.time AS end")
-    while True:
-        before = trails.toDF("origin", "departure", "node", "handover")
-        longer = salted_join(trails, before, ["node"]).where(F.col("handover") <= F.col("time"))
-        trails = stage(longer.select("origin", "departure", "dst", "end").toDF(*trails.columns))
+def _hop(graph: _Adjacency, reached: DataFrame) -> DataFrame:
+    """Follow one more trail from every node whose arrival has just improved."""
+    stays = F.struct("node", "arrival", F.lit(False).alias("improved"))
+    moves = F.struct(_receiver(), F.col("end").alias("arrival"), F.lit(True).alias("improved"))
+    can_move = F.col("improved") & (F.col("time") >= F.col("arrival"))
+    outcomes = F.when(can_move, F.array(stays, moves)).otherwise(F.array(stays))
+    return _earliest(graph.follow(reached, "left").select(F.inline(outcomes)))
+
+
+def _shortcuts(edges: Lookup) -> Iterator[DataFrame]:
+    """Tables of ever longer trails, at most one into each node: 2 edges, then 4, then 8."""
+    first_in = F.min(F.struct("time", "src", "end")).alias("edge")
+    trails = edges.table.groupBy("dst").agg(first_in).select("dst", "edge.*")
+    for _ in range(edges.n_rows.bit_length()):
+        before = trails.toDF("src", "departure", "origin", "handover")
+        longer = salted_join(trails, before, ["src"]).where(F.col("handover") <= F.col("time"))
+        trails = stage(longer.select("dst", "departure", "origin", "end").toDF(*trails.columns))
         yield trails
 
 
@@ -212,26 +222,19 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each `node` that can be reached from the seeds going forward in time, with its `arrival`.
 
     Seeds are rows of `node` and `arrival`. An edge can be taken if its `time` is not before the
-    arrival at its source. Nodes whose arrival just improved are followed until there are none. If
-    that takes long, trails of doubling length are followed too, which runs through a plain chain
-    in a logarithmic number of iterations.
+    arrival at its source. Nodes whose arrival just improved are followed until there are none.
+
+    An edge is the shortest kind of trail, which leaves `src` at `time` and gets to `dst` at `end`.
+    If the search goes deep, trails of doubling length are added, so that a chain takes a
+    logarithmic number of iterations.
     """
-    stored = Lookup.of(edges)
-    shortcuts = _shortcuts(stored.table)
-    in_time = F.col("time") >= F.col("arrival")
-    stays = F.struct("node", "arrival", F.lit(False).alias("improved"))
-    moves = F.struct(_receiver(), F.col("time").alias("arrival"), F.lit(True).alias("improved"))
-    outcomes = F.when(F.col("improved") & in_time, F.array(stays, moves)).otherwise(F.array(stays))
-    reached = _improve(seeds.select("node", "arrival", F.lit(True).alias("improved")))
-    with _adjacency(stored) as graph:
-
-        def hop(nodes: DataFrame) -> DataFrame:
-            return _improve(graph.follow(nodes, "left").select(F.inline(outcomes)))
-
-        for blocks in itertools.count(1):
-            reached = _repeat(hop, reached, ITERATIONS_PER_CHECKPOINT)
-            if reached.where("improved").isEmpty():
-                return reached.drop("improved")
-            if blocks >= 2:
-                leaps = graph.salting.join(next(shortcuts), reached).where(in_time)
-                reached = _improve(reached.union(leaps.select("dst", "end", F.lit(True))))
+    trails = Lookup.of(edges.select("src", "dst", "time", F.col("time").alias("end")))
+    shortcuts = _shortcuts(trails)
+    reached = _earliest(seeds.select("node", "arrival", F.lit(True).alias("improved")))
+    for depth in itertools.count(ITERATIONS_PER_CHECKPOINT, ITERATIONS_PER_CHECKPOINT):
+        with _adjacency(trails) as graph:
+            reached = _repeat(partial(_hop, graph), reached, ITERATIONS_PER_CHECKPOINT)
+        if reached.where("improved").isEmpty():
+            return reached.drop("improved")
+        if depth >= _SHORTCUTS_FROM_DEPTH and (longer := next(shortcuts, None)) is not None:
+            trails = Lookup.of(trails.table.unionByName(longer))

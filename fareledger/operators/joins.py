@@ -4,28 +4,19 @@ Null keys equal each other here, as they do in `groupBy`. Every join keeps the c
 side and may be "inner", "left", "left_semi" or "left_anti".
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from fareledger.functions.columns import pick
 from fareledger.functions.numbers import sum_or_zero
+from fareledger.operators.skew import SALT, Salting
 from fareledger.workspace import stage
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-# Keys are counted by hash slot, so that the counts have a fixed size however many keys there are.
-KEY_SLOTS = 16384
-# A crowded slot is cut into parts of 1 / TABLE_PARTS of the table, but of no fewer rows than this.
-TABLE_PARTS = 4096
-MIN_PART_ROWS = 20_000
-
-SALT = "_salt"
-
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
 
@@ -39,61 +30,22 @@ def join_on_equal(
     return rows.join(lookup.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def _slot(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS)).cast("int")
-
-
-@dataclass(frozen=True)
-class Salting:
-    """Says into how many parts the rows of each hot key are cut.
-
-    `scatter` deals the rows of the large side over their key's parts and `replicate` copies the
-    other side once per part. Other keys have one part, so the copies add at most a quarter
-    (`TABLE_PARTS / KEY_SLOTS`) to that side. Both sides need the same key types.
-    """
-
-    keys: tuple[str, ...]
-    parts_by_slot: dict[int, int] = field(default_factory=dict)
-
-    @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Find the hot keys in one pass over the key columns, fetching at most `KEY_SLOTS` rows."""
-        slots = rows.groupBy(_slot(keys)).count()
-        crowded = dict(slots.where(F.col("count") > MIN_PART_ROWS).collect())
-        part_rows = max(MIN_PART_ROWS, sum(crowded.values()) / TABLE_PARTS)
-        parts = {slot: math.ceil(n / part_rows) for slot, n in crowded.items() if n > part_rows}
-        return cls(tuple(keys), parts)
-
-    @property
-    def join_keys(self) -> list[str]:
-        return [*self.keys, SALT] if self.parts_by_slot else list(self.keys)
-
-    def _parts(self) -> Column:
-        parts = [self.parts_by_slot.get(slot, 1) for slot in range(KEY_SLOTS)]
-        return pick(parts, _slot(self.keys))
-
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        if not self.parts_by_slot:
-            return rows
-        # The partition id parts exact copies. Unlike a random salt it is the same on a retry.
-        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return rows.withColumn(SALT, F.pmod(spread, self._parts()).cast("int"))
-
-    def replicate(self, lookup: DataFrame) -> DataFrame:
-        if not self.parts_by_slot:
-            return lookup
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts() - 1)))
-
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        joined = join_on_equal(self.scatter(rows), self.replicate(lookup), self.join_keys, how)
-        return joined.drop(SALT)
-
-
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salting: Salting | None = None,
 ) -> DataFrame:
-    """Join with a lookup of any size, spreading the hot keys of `rows` over many tasks."""
-    return Salting.measure(rows, keys).join(rows, lookup, how)
+    """Join with a lookup of any size, spreading the hot keys of `rows` over many tasks.
+
+    They are measured first, unless a `salting` is already known.
+    """
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"both sides need the same types in {keys}, or their hashes differ")
+    salting = salting or Salting.measure(rows, keys)
+    rows, lookup = salting.scatter(rows), salting.replicate(lookup)
+    return join_on_equal(rows, lookup, salting.salted_keys, how).drop(SALT)
 
 
 def _row_bytes(schema: StructType) -> Column:

@@ -9,7 +9,7 @@ less busy than one of its ends, so no path has to be built through a hub.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareledger.functions.columns import is_true
+from fareledger.functions.columns import aliased, is_true, present
 from fareledger.operators.joins import Lookup, salted_join
 from fareledger.workspace import stage
 
@@ -40,7 +40,7 @@ def _edge_ends(edges: DataFrame) -> DataFrame:
 
 
 def _two_edge_paths(edges: DataFrame, span: int) -> DataFrame:
-    """Pairs of edges `src` to `via` at `first` and `via` to `dst` at `last`, in either time order."""
+    """Edges `src` to `via` at `first` and `via` to `dst` at `last`, in either order of time."""
     ends = _edge_ends(edges)
     period = _period("time", span)
     to_busier = ends.where("busier").select(
@@ -57,7 +57,8 @@ def _two_edge_paths(edges: DataFrame, span: int) -> DataFrame:
 
     found_twice = F.col("busier") & F.col("incoming")
     close_in_time = F.abs(F.col("time") - F.col("busy_time")) <= span
-    return pairs.where(close_in_time & (F.col("other") != F.col("busy_node")) & ~found_twice).select(
+    leads_on = F.col("other") != F.col("busy_node")
+    return pairs.where(close_in_time & leads_on & ~found_twice).select(
         along("other", "busy_node").alias("src"),
         "via",
         along("busy_node", "other").alias("dst"),
@@ -67,21 +68,24 @@ def _two_edge_paths(edges: DataFrame, span: int) -> DataFrame:
 
 
 def _openings(paths: DataFrame, span: int) -> DataFrame:
-    """The loops that a path would be part of, given a way back between `ready` and `deadline`."""
+    """The loops that a path would be part of, given a way back between `ready` and `deadline`.
+
+    A path that runs forward in time opens a loop at its source. One whose second edge is the
+    earlier holds both the first and the last edge of a loop that starts at its middle node.
+    """
     first, last = F.col("first"), F.col("last")
 
     def opening(node: str, start: Column, deadline: Column, end: Column) -> Column:
-        return F.struct(
-            F.col(node).alias("node"), start.alias("start"), deadline.alias("deadline"), end.alias("end")
-        )
+        fields = {"node": F.col(node), "start": start, "deadline": deadline, "end": end}
+        return F.struct(*aliased(fields))
 
-    from_its_source = F.when(first <= last, opening("src", first, first + span, last))
-    from_its_middle = F.when(
-        F.col("via").isNotNull() & (last <= first), opening("via", last, first, first)
+    openings = F.array(
+        F.when(first <= last, opening("src", first, first + span, last)),
+        F.when(present("via") & (last <= first), opening("via", last, first, first)),
     )
     return (
-        paths.select("src", "via", "dst", last.alias("ready"), F.inline(F.array(from_its_source, from_its_middle)))
-        .where(F.col("node").isNotNull())
+        paths.select("src", "via", "dst", last.alias("ready"), F.inline(openings))
+        .where(present("node"))
         .withColumn("period", _period("start", span))
     )
 
@@ -119,16 +123,17 @@ def short_loops(edges: DataFrame, span: int) -> DataFrame:
     never fall, and the last is at most `span` after the first. `hops` is the fewest edges of any
     such loop and `end` the earliest last time.
     """
-    edges = edges.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("time").cast("long"))
-    edges = stage(edges.distinct(), "edges")
+    edges = edges.select("src", "dst", F.col("time").cast("long"))
+    edges = stage(edges.where(F.col("src") != F.col("dst")).distinct(), "edges")
     direct = edges.select("src", "dst", F.col("time").alias("first"), F.col("time").alias("last"))
-    paths = stage(_two_edge_paths(edges, span), "paths").unionByName(direct, allowMissingColumns=True)
-    loops = salted_join(_openings(paths, span), _ways_back(paths, span), ["src", "dst", "period"]).where(
+    paths = direct.unionByName(stage(_two_edge_paths(edges, span)), allowMissingColumns=True)
+    halves = salted_join(_openings(paths, span), _ways_back(paths, span), ["src", "dst", "period"])
+    loops = halves.where(
         (F.col("first") >= F.col("ready"))
         & (F.col("last") <= F.col("deadline"))
         & ~is_true(F.col("via") == F.col("back_via"))
     )
-    hops = 2 + F.col("via").isNotNull().cast("int") + F.col("back_via").isNotNull().cast("int")
+    hops = 2 + present("via").cast("int") + present("back_via").cast("int")
     return loops.groupBy("node", "start").agg(
         F.min(hops).alias("hops"), F.min(F.greatest("end", "last")).alias("end")
     )

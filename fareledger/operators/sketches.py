@@ -47,9 +47,10 @@ def approx_quantiles(
     estimated = sketches.withColumns(
         {"n": n, "estimates": F.when(n > 0, F.kll_sketch_get_quantile_double("sketch", ranks))}
     )
-    return estimated.select(
-        "*", F.posexplode(F.lit(list(percentiles))).alias("position", "percentile")
-    ).select(*keys, "column_name", "percentile", "n", F.get("estimates", "position").alias("estimate"))
+    each = F.posexplode(F.lit(list(percentiles))).alias("position", "percentile")
+    return estimated.select("*", each).select(
+        *keys, "column_name", "percentile", "n", F.get("estimates", "position").alias("estimate")
+    )
 
 
 def approx_rolling_distinct(

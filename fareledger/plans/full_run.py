@@ -4,61 +4,65 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareledger.concurrency import side_by_side
-from fareledger.operators.profiling import dataset_shapes
 from fareledger.plans import publish, reports
 from fareledger.plans.progress import Facts, Progress, fingerprint
 from fareledger.schemas import LINE_SCHEMA, TRIP_SCHEMA
+from fareledger.sources import files
 from fareledger.sources.csv import read_lines
-from fareledger.sources.files import escape_glob
+from fareledger.sources.literal import literal_table
 from fareledger.sources.parquet import read_parquet, read_parquet_set
 
-Stage = Callable[[DataFrame, str], DataFrame]
+Stage = Callable[[], DataFrame]
 
-PROGRESS = "progress"
+_SUMMARY_SCHEMA = "dataset string, rows_in long, rows_out long, n_cols int"
 
 
-def _run_stages(progress: Progress, raw: DataFrame, stages: Mapping[str, tuple[Stage, str]]) -> None:
-    """Run the unfinished ones of independent stages, each on `raw` and into its own folder."""
+def _run_stages(progress: Progress, stages: Mapping[str, Stage]) -> dict[str, Facts]:
+    """Run those of some independent stages that have not finished, and give each one's shape."""
 
-    def run(stage: Stage, folder: str) -> Facts:
-        return {"columns": stage(raw, folder).columns}
+    def shape_after(stage: Stage) -> Facts:
+        written = stage()
+        return {"rows_out": written.count(), "n_cols": len(written.columns)}
 
     actions = {
-        name: partial(progress.run_once, name, partial(run, *stage)) for name, stage in stages.items()
+        name: partial(progress.run_once, name, partial(shape_after, stage))
+        for name, stage in stages.items()
     }
-    side_by_side(progress.spark, actions)
+    return side_by_side(progress.spark, actions)
 
 
-def _run_trips(spark: SparkSession, source: str, folder: str) -> int:
-    progress = Progress(spark, f"{folder}/{PROGRESS}", fingerprint(spark, source))
+def _run_trips(spark: SparkSession, source: str, folder: str) -> Facts:
+    progress = Progress(spark, f"{folder}/progress", fingerprint(spark, source))
     trips = read_parquet_set(spark, source, TRIP_SCHEMA)
     stages = {
-        "trips_clean": (publish.publish_clean_trips, folder),
-        "trips_quality": (reports.trip_quality_report, f"{folder}/reports/trips_quality"),
-        "trips_analysis": (reports.trip_analysis_report, f"{folder}/reports/trips_analysis"),
+        "trips_clean": partial(publish.publish_clean_trips, trips, folder),
+        "trips_quality": partial(reports.trip_quality_report, trips, f"{folder}/trips_quality"),
+        "trips_analysis": partial(reports.trip_analysis_report, trips, f"{folder}/trips_analysis"),
     }
-    _run_stages(progress, trips, stages)
-    return trips.count()
+    written = _run_stages(progress, stages)["trips_clean"]
+    audit = files.read_json(spark, f"{folder}/{publish.CLEANING_AUDIT}")
+    return {"rows_in": audit["rows_before"], **written}
 
 
-def _run_wallet(spark: SparkSession, source: str, folder: str) -> int:
-    progress = Progress(spark, f"{folder}/{PROGRESS}", fingerprint(spark, source))
+def _run_wallet(spark: SparkSession, source: str, folder: str) -> Facts:
+    progress = Progress(spark, f"{folder}/progress", fingerprint(spark, source))
     if source.rstrip("/").endswith(".parquet"):
         lines = read_parquet(spark, source, LINE_SCHEMA)
     else:
         lines = read_lines(spark, source)
-    _run_stages(progress, lines, {"wallet_load": (publish.load_wallet_csv, folder)})
-    records = read_parquet(spark, f"{escape_glob(folder)}/{publish.WALLET_RECORDS}")
+    loaded = _run_stages(progress, {"wallet_load": partial(publish.load_wallet_csv, lines, folder)})
+
+    records = read_parquet(spark, f"{files.escape_glob(folder)}/{publish.WALLET_RECORDS}")
+    log = publish.well_formed_transactions(records)
     stages = {
-        "wallet_clean": (publish.publish_clean_wallet, folder),
-        "wallet_quality": (reports.wallet_quality_report, f"{folder}/reports/wallet_quality"),
-        "wallet_fraud": (reports.fraud_report, f"{folder}/reports/wallet_fraud"),
+        "wallet_clean": partial(publish.publish_clean_wallet, log, folder),
+        "wallet_quality": partial(reports.wallet_quality_report, log, f"{folder}/wallet_quality"),
+        "wallet_fraud": partial(reports.fraud_report, log, f"{folder}/wallet_fraud"),
     }
-    _run_stages(progress, publish.well_formed_transactions(records), stages)
-    return records.count()
+    written = _run_stages(progress, stages)["wallet_clean"]
+    return {"rows_in": loaded["wallet_load"]["rows_out"], **written}
 
 
 def full_run(spark: SparkSession, trips_source: str, wallet_source: str, folder: str) -> DataFrame:
@@ -71,18 +75,9 @@ def full_run(spark: SparkSession, trips_source: str, wallet_source: str, folder:
     changed since, that data set is redone and its earlier output replaced. Returns the rows read
     and the rows and columns written per data set.
     """
-    rows_in = side_by_side(
-        spark,
-        {
-            "trips": partial(_run_trips, spark, trips_source, folder),
-            "wallet": partial(_run_wallet, spark, wallet_source, folder),
-        },
-    )
-    written = {
-        "trips": read_parquet(spark, f"{escape_glob(folder)}/{publish.CLEAN_TRIPS}"),
-        "wallet": read_parquet(spark, f"{escape_glob(folder)}/{publish.CLEAN_WALLET}"),
+    runs = {
+        "trips": partial(_run_trips, spark, trips_source, folder),
+        "wallet": partial(_run_wallet, spark, wallet_source, folder),
     }
-    read = F.when(F.col("dataset") == "trips", rows_in["trips"]).otherwise(rows_in["wallet"])
-    return dataset_shapes(written).select(
-        "dataset", read.cast("long").alias("rows_in"), F.col("n_rows").alias("rows_out"), "n_cols"
-    )
+    rows = [{"dataset": name, **facts} for name, facts in side_by_side(spark, runs).items()]
+    return literal_table(spark, rows, _SUMMARY_SCHEMA)

@@ -10,13 +10,16 @@ from fareledger.functions.numbers import sum_or_zero
 from fareledger.plans.progress import Facts, Progress
 from fareledger.schemas import TRIP_SCHEMA
 from fareledger.sources.drift import conform
-from fareledger.sources.files import escape_glob
 from fareledger.sources.literal import empty_table, literal_table
 from fareledger.sources.monthly import MonthlyTripFiles
-from fareledger.sources.parquet import write_parquet
+from fareledger.sources.parquet import read_partitions, write_parquet
 from fareledger.trips.cleaning import clean_trips
 
 
+def _first_day(month: str) -> str:
+    return f"{month}-01"
+
+
 class IncrementalTripLoad:
     """Keeps one table of clean trips, partitioned by `file_month`, in step with a monthly source.
 
@@ -30,12 +33,9 @@ class IncrementalTripLoad:
         self.table = table
         self.progress = Progress(self.spark, f"{table}/_loaded")
 
-    def _partition(self, month: str) -> str:
-        return f"{self.table}/file_month={month}-01"
-
     def _publish(self, month: str) -> Facts:
         raw = conform(self.source.read_month(month), TRIP_SCHEMA)
-        write_parquet(clean_trips(raw), self._partition(month))
+        write_parquet(clean_trips(raw), f"{self.table}/file_month={_first_day(month)}")
         return {"rows_read": raw.count()}
 
     def pending(self) -> list[str]:
@@ -58,16 +58,14 @@ class IncrementalTripLoad:
     def read(self) -> DataFrame:
         """The clean trips of all finished months, with their `file_month`."""
         no_trips = clean_trips(empty_table(self.spark, TRIP_SCHEMA))
-        no_trips = no_trips.withColumn("file_month", F.lit(None).cast("date"))
-        partitions = [escape_glob(self._partition(month)) for month in self.progress.finished()]
-        if not partitions:
-            return no_trips
-        reader = self.spark.read.schema(no_trips.schema).option("basePath", self.table)
-        return reader.parquet(*partitions)
+        schema = no_trips.withColumn("file_month", F.lit(None).cast("date")).schema
+        first_days = map(_first_day, self.progress.finished())
+        return read_partitions(self.spark, self.table, schema, "file_month", first_days)
 
     def summary(self) -> DataFrame:
         """Per finished month: the raw rows read, and the rows and revenue now in the table."""
-        notes = [{"file_month": f"{m}-01", **facts} for m, facts in self.progress.finished().items()]
+        finished = self.progress.finished()
+        notes = [{"file_month": _first_day(month), **facts} for month, facts in finished.items()]
         months = literal_table(self.spark, notes, "file_month date, rows_read long")
         published = (
             self.read()

@@ -24,7 +24,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 @dataclass(frozen=True)
 class Progress:
-    """One small file per stage in `folder`. A note counts only for the `inputs` it was made from."""
+    """One small file per stage in `folder`. A note counts only for the same `inputs`."""
 
     spark: SparkSession
     folder: str

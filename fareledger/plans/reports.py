@@ -4,11 +4,18 @@ Each writes its tables below a folder, replacing those of an earlier run, and re
 called "summary" as read back.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fareledger.functions.columns import aliased, present
+from fareledger.functions.numbers import sum_or_zero, sum_where
 from fareledger.operators import profiling
 from fareledger.plans.outputs import deliver
 from fareledger.schemas import ACCOUNT_NAMES, TRIP_COLUMNS, WALLET_COLUMNS, WALLET_FLAGS
+from fareledger.sources.literal import literal_table
+from fareledger.sources.parquet import write_parquet
 from fareledger.trips import analysis
 from fareledger.trips import quality as trip_quality
 from fareledger.wallet import detection, exposure, fraud
@@ -18,14 +25,19 @@ from fareledger.workspace import cached
 SUMMARY = "summary"
 
 
+def _some(rows: DataFrame, n: int) -> DataFrame:
+    """Any `n` example rows. Fetching them stops early, where writing a limit opens every file."""
+    return literal_table(rows.sparkSession, [row.asDict() for row in rows.take(n)], rows.schema)
+
+
 def trip_quality_report(trips: DataFrame, folder: str, examples: int = 10) -> DataFrame:
     """How common each trip anomaly is, with example rows and two breakdowns."""
     tables = {
         SUMMARY: trip_quality.anomaly_shares(trips),
-        "zero_distance_examples": trip_quality.zero_distance_trips(trips).limit(examples),
-        "zero_fare_examples": trip_quality.zero_fare_trips(trips).limit(examples),
+        "zero_distance_examples": _some(trip_quality.zero_distance_trips(trips), examples),
+        "zero_fare_examples": _some(trip_quality.zero_fare_trips(trips), examples),
         "under_a_minute_examples": trip_quality.shortest_trips(trips, k=examples),
-        "stationary_examples": trip_quality.stationary_trips(trips).limit(examples),
+        "stationary_examples": _some(trip_quality.stationary_trips(trips), examples),
         "zero_passenger_by_vendor": trip_quality.zero_passenger_by_vendor(trips),
         "no_surcharge_by_hour": trip_quality.no_surcharge_by_hour(trips),
     }
@@ -40,7 +52,6 @@ def trip_analysis_report(trips: DataFrame, folder: str) -> DataFrame:
     """
     trips = trips.select(*TRIP_COLUMNS)
     tables = {
-        SUMMARY: analysis.headline_figures(trips),
         "null_counts": profiling.null_counts(trips),
         "numeric_summary": analysis.trip_summary(trips),
         "fare_per_mile_by_vendor": analysis.fare_per_mile_by_vendor(trips),
@@ -51,7 +62,30 @@ def trip_analysis_report(trips: DataFrame, folder: str) -> DataFrame:
         "monthly_trend": analysis.monthly_trend(trips),
         "top_fare_hours": analysis.top_fare_hours(trips),
     }
-    return deliver(tables, folder)[SUMMARY]
+    return write_parquet(_trip_headline(trips, deliver(tables, folder)), f"{folder}/{SUMMARY}")
+
+
+def _trip_headline(trips: DataFrame, delivered: Mapping[str, DataFrame]) -> DataFrame:
+    """One row of key figures, taken from the delivered tables wherever they hold them."""
+
+    def figure(table: str, aggregate: Column) -> Column:
+        return delivered[table].agg(aggregate).scalar()
+
+    def most_frequent(key: str) -> Column:
+        return F.min_by(key, F.when(present(key), F.struct(-F.col("count"), key)))
+
+    has_nulls = F.col("null_count") > 0
+    figures = {
+        "trips": figure("trips_by_vendor", sum_or_zero("count")),
+        "columns_with_nulls": figure("null_counts", F.count_if(has_nulls).cast("int")),
+        "fare_per_mile": F.col("fare_per_mile"),
+        "top_payment_type": figure("payment_mix", most_frequent("payment_type")),
+        "busiest_hour": figure("trips_by_hour", most_frequent("hour")),
+    }
+    for year in analysis.COMPARED_YEARS:
+        in_january = sum_where(F.col("year") == year, "total_trips")
+        figures[f"trips_jan_{year}"] = figure("year_over_year", in_january)
+    return analysis.overall_fare_per_mile(trips).select(*aliased(figures))
 
 
 def wallet_quality_report(log: DataFrame, folder: str, examples: int = 15) -> DataFrame:
@@ -64,14 +98,14 @@ def wallet_quality_report(log: DataFrame, folder: str, examples: int = 15) -> Da
         "distinct_flag_pairs": profiling.distinct_values(log, WALLET_FLAGS),
         "prefix_counts": profiling.prefix_counts(log, ACCOUNT_NAMES),
         "length_counts": profiling.length_counts(log, ACCOUNT_NAMES),
-        "short_name_examples": wallet_quality.short_account_names(log).limit(examples),
-        "zero_amount_examples": wallet_quality.zero_amount_transactions(log).limit(examples),
+        "short_name_examples": _some(wallet_quality.short_account_names(log), examples),
+        "zero_amount_examples": _some(wallet_quality.zero_amount_transactions(log), examples),
     }
     return deliver(tables, folder)[SUMMARY]
 
 
 def fraud_report(log: DataFrame, folder: str) -> DataFrame:
-    """The whole fraud analysis on one load of the columns it needs, which is released afterwards."""
+    """The whole fraud analysis on one load of the columns it needs, released afterwards."""
     needed = log.select("step", "type", "amount", "oldbalanceOrg", *ACCOUNT_NAMES, *WALLET_FLAGS)
     with cached(needed) as loaded:
         tables = {

@@ -1,19 +1,21 @@
 """A stored trip table that takes late deliveries of new, resent and corrected trips."""
 
-from collections import defaultdict
+import uuid
+from collections.abc import Collection
+from dataclasses import asdict, dataclass
 from functools import reduce
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fareledger.operators.joins import Lookup
-from fareledger.plans.progress import Progress
+from fareledger.plans.progress import Facts, Progress
 from fareledger.schemas import FILED_TRIP_SCHEMA, TRIP_IDENTITY
-from fareledger.sources import files
 from fareledger.sources.drift import conform
 from fareledger.sources.literal import empty_table
-from fareledger.sources.parquet import write_parquet
+from fareledger.sources.parquet import partition_values, read_partitions, write_parquet
 from fareledger.workspace import stage
 
 ACTION = "merge_action"
@@ -22,61 +24,72 @@ KEPT, REPLACED, INSERTED = "kept", "replaced", "inserted"
 _STORED_SCHEMA = StructType([*FILED_TRIP_SCHEMA.fields, StructField(ACTION, StringType())])
 
 
+@dataclass(frozen=True)
+class _Version:
+    """A state of the table: the folder its change wrote, and the one that holds each month."""
+
+    number: int
+    name: str
+    holders: dict[str, str]
+
+
+def _filed(trips: DataFrame) -> DataFrame:
+    """The trips in the stored schema. One without a `file_month` has no place and fails the job."""
+    month = F.coalesce("file_month", F.raise_error("a trip has no file_month"))
+    return conform(trips, FILED_TRIP_SCHEMA).withColumn("file_month", month)
+
+
 class TripStore:
     """Raw trips as Parquet partitioned by `file_month`, for one writer at a time.
 
-    A change writes only the months it touches, into a new numbered folder, and then notes which
-    folder now holds each month. Until that note is written readers see the table as it was, so a
-    stopped change is simply made again.
+    A change writes only the months it touches, into a new folder, and then notes which folder now
+    holds each month. Until that note is written readers see the table as it was, so a stopped
+    change is simply made again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._notes = Progress(spark, f"{folder}/_versions")
-
-    def _current(self) -> tuple[int, dict[str, int]]:
-        """The latest version, 0 for a new store, and the version that holds each month."""
-        notes = self._notes.finished()
-        latest = max(map(int, notes), default=0)
-        return latest, notes.get(str(latest), {})
+        self._versions = Progress(spark, f"{folder}/_versions")
 
-    def _version_folder(self, version: int) -> str:
-        return f"{self.folder}/v{version}"
+    def _latest(self) -> _Version:
+        versions = [_Version(**facts) for facts in self._versions.finished().values()]
+        return max(versions, key=attrgetter("number"), default=_Version(0, "", {}))
 
-    def _commit(self, rows: DataFrame, unchanged: dict[str, int]) -> None:
-        version = self._current()[0] + 1
-        folder = self._version_folder(version)
+    def _commit(self, rows: DataFrame, after: _Version, unchanged: Collection[str]) -> None:
+        """Make `rows` and the `unchanged` months of the version `after` the next version."""
+        number = after.number + 1
+        name = f"v{number}-{uuid.uuid4().hex}"
 
-        def write() -> dict[str, int]:
+        def write() -> Facts:
+            folder = f"{self.folder}/{name}"
             write_parquet(rows, folder, partition_by=["file_month"])
-            written = files.glob(self.spark, f"{files.escape_glob(folder)}/file_month=*")
-            return unchanged | {path.rpartition("=")[2]: version for path in written}
+            holders = {month: after.holders[month] for month in unchanged}
+            holders |= dict.fromkeys(partition_values(self.spark, folder, "file_month"), name)
+            return asdict(_Version(number, name, holders))
 
-        self._notes.run(str(version), write)
+        self._versions.run(str(number), write)
 
-    def _read_months(self, holders: dict[str, int], latest: int | None = None) -> DataFrame:
-        months_by_version = defaultdict(list)
-        for month, version in holders.items():
-            months_by_version[version].append(month)
-        parts = []
-        for version, months in months_by_version.items():
-            folder = self._version_folder(version)
-            paths = [f"{files.escape_glob(folder)}/file_month={month}" for month in months]
-            part = self.spark.read.schema(_STORED_SCHEMA).option("basePath", folder).parquet(*paths)
-            parts.append(part if version == latest else part.withColumn(ACTION, F.lit(KEPT)))
-        if not parts:
+    def _read_months(self, version: _Version, months: Collection[str]) -> DataFrame:
+        if not months:
             return empty_table(self.spark, _STORED_SCHEMA)
-        return reduce(DataFrame.unionByName, parts).select(*_STORED_SCHEMA.names)
+        parts = []
+        for name in sorted({version.holders[month] for month in months}):
+            folder = f"{self.folder}/{name}"
+            held = [month for month in months if version.holders[month] == name]
+            part = read_partitions(self.spark, folder, _STORED_SCHEMA, "file_month", held)
+            parts.append(part if name == version.name else part.withColumn(ACTION, F.lit(KEPT)))
+        return reduce(DataFrame.union, parts)
 
     def read(self) -> DataFrame:
         """The whole table, with the `merge_action` that the latest change took on each row."""
-        latest, holders = self._current()
-        return self._read_months(holders, latest)
+        latest = self._latest()
+        return self._read_months(latest, latest.holders)
 
     def replace(self, trips: DataFrame) -> None:
         """Make `trips` the whole table."""
-        self._commit(conform(trips, FILED_TRIP_SCHEMA).withColumn(ACTION, F.lit(KEPT)), {})
+        rows = _filed(trips).withColumn(ACTION, F.lit(KEPT))
+        self._commit(rows, self._latest(), unchanged=())
 
     def upsert(self, delivery: DataFrame) -> None:
         """Let the delivery's distinct rows take the place of all stored rows of the same rides.
@@ -84,19 +97,18 @@ class TripStore:
         Delivered rows of one ride that differ all stay, since nothing says which is newer. Applying
         a delivery twice leaves the same trips.
         """
-        _, holders = self._current()
-        delivered = stage(conform(delivery, FILED_TRIP_SCHEMA).distinct(), "delivery")
-        delivered_rides = Lookup.of(delivered.select(*TRIP_IDENTITY).distinct())
+        latest, ride = self._latest(), TRIP_IDENTITY
+        delivered = _filed(delivery)
 
         # A ride may be stored under any month. Finding out takes only the identifying columns.
-        stored_rides = self._read_months(holders).select(*TRIP_IDENTITY, "file_month")
-        hits = stage(delivered_rides.join(stored_rides, TRIP_IDENTITY, "left_semi").distinct(), "hits")
-        known_rides = Lookup.of(hits.select(*TRIP_IDENTITY, F.lit(REPLACED).alias(ACTION)).distinct())
+        stored = self._read_months(latest, latest.holders).select(*ride, "file_month")
+        hits = Lookup.of(delivered.select(*ride).distinct()).join(stored, ride, "left_semi")
+        hits = stage(hits.distinct(), "hits")
+        known = Lookup.of(hits.select(*ride, F.lit(REPLACED).alias(ACTION)).distinct())
 
         months = hits.select("file_month").union(delivered.select("file_month")).distinct()
-        touched = {str(row.file_month) for row in months.collect()}
-        rewritten = self._read_months({m: v for m, v in holders.items() if m in touched})
-        survivors = known_rides.join(rewritten, TRIP_IDENTITY, "left_anti")
-        arrivals = known_rides.join(delivered, TRIP_IDENTITY, "left").fillna({ACTION: INSERTED})
-        unchanged = {m: v for m, v in holders.items() if m not in touched}
-        self._commit(survivors.unionByName(arrivals), unchanged)
+        touched = {str(month) for (month,) in months.collect()}
+        rewritten = self._read_months(latest, latest.holders.keys() & touched)
+        survivors = known.join(rewritten, ride, "left_anti").withColumn(ACTION, F.lit(KEPT))
+        arrivals = known.join(delivered.distinct(), ride, "left").fillna({ACTION: INSERTED})
+        self._commit(survivors.unionByName(arrivals), latest, latest.holders.keys() - touched)

@@ -18,7 +18,7 @@ def fraud_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each transaction is, judged without labels, to surface unmarked fraud."""
+    """How unusual each transaction is, whatever its label, to surface unmarked fraud."""
     scored = anomaly.anomaly_scores(tables.wallet_log(spark, data_dir))
     return scored.select(*_SHOWN_WITH_A_SCORE, "anomaly_score")
 

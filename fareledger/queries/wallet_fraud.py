@@ -107,8 +107,8 @@ def fraud_rate_by_depletion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DETECTOR_METRICS_SQL = f"""
     SELECT unnest({[detection.PRECISION, detection.MISS_RATE, detection.RECALL]}) AS metric,
-        round(100 * unnest([caught, missed, caught]) / nullif(unnest([flagged, fraud, fraud]), 0), 2)
-            AS percentage
+        round(100 * unnest([caught, missed, caught])
+            / nullif(unnest([flagged, fraud, fraud]), 0), 2) AS percentage
     FROM (
         SELECT count(*) FILTER (isFraud = 1) AS fraud,
             count(*) FILTER (isFlaggedFraud = 1) AS flagged,

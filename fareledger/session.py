@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs more than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The reports and loops cycle through more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

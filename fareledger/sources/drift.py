@@ -4,10 +4,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
+from pyspark.sql.types import (
+    FractionalType,
+    IntegralType,
+    NullType,
+    NumericType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from fareledger.functions.columns import named
 
+# A column may drift within one of these. Any other change of type means the wrong data.
+_TYPE_FAMILIES = (NumericType, TimestampType | TimestampNTZType)
+
 
 class SchemaError(ValueError):
     """A table does not have the columns that a job needs."""
@@ -54,6 +66,10 @@ def require_schema(df: DataFrame, expected: StructType) -> DataFrame:
 
 
 def _convert(stored: StructField, expected: StructField) -> Column:
+    kinds = (stored.dataType, expected.dataType)
+    related = any(all(isinstance(kind, family) for kind in kinds) for family in _TYPE_FAMILIES)
+    if not (related or stored.dataType in (expected.dataType, NullType())):
+        raise SchemaError(str(*schema_drift(StructType([stored]), StructType([expected]))))
     column = named(stored.name)
     if isinstance(stored.dataType, FractionalType) and isinstance(expected.dataType, IntegralType):
         # The cast alone would turn 2 ** 63 into the largest bigint.
@@ -65,7 +81,7 @@ def conform(df: DataFrame, expected: StructType) -> DataFrame:
     """`df` under the expected names, types and order, without any other columns.
 
     A fraction bound for an integer column is cut off, and a value that does not fit becomes null.
-    A missing column is an error.
+    A missing column, or one of an unrelated type, is an error.
     """
     missing = [drift for drift in schema_drift(df.schema, expected) if drift.stored_name is None]
     if missing:

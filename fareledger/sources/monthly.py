@@ -43,7 +43,8 @@ class MonthlyTripFiles:
         """The months that have a file, earliest first."""
         before, _, after = map(re.escape, self.name.partition("{month}"))
         naming = re.compile(f"{before}({_ANY_MONTH}){after}$")
-        return [naming.search(path)[1] for path in files.glob(self.spark, self._pattern(_ANY_MONTH))]
+        paths = files.glob(self.spark, self._pattern(_ANY_MONTH))
+        return [naming.search(path)[1] for path in paths]
 
     def read_month(self, month: str) -> DataFrame:
         """One month with its stored schema."""

@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from fareledger.sources import files
 from fareledger.sources.drift import conform, schema_drift
+from fareledger.sources.literal import empty_table
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +47,23 @@ def read_parquet_set(
     return reduce(DataFrame.unionByName, tables)
 
 
+def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
+    """The values of `column` that have a folder in a partitioned table."""
+    folders = files.glob(spark, f"{files.escape_glob(table)}/{column}=*")
+    return [folder.rpartition("=")[2] for folder in folders]
+
+
+def read_partitions(
+    spark: SparkSession, table: str, schema: StructType, column: str, values: Iterable[str | int]
+) -> DataFrame:
+    """Some partitions of a table, possibly none, without listing the files of the others."""
+    folders = [f"{files.escape_glob(table)}/{column}={value}" for value in values]
+    if not folders:
+        return empty_table(spark, schema)
+    rows = spark.read.schema(schema).option("basePath", table).parquet(*folders)
+    return rows.select(*schema.names)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Save `df` in place of the table that an earlier run wrote there, and read it back.
 

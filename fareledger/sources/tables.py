@@ -1,4 +1,4 @@
-"""The tables of a data folder, each stored as `<name>.parquet` and read with its declared schema."""
+"""The tables of a data folder, each stored as `<name>.parquet` with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 

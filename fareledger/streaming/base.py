@@ -12,6 +12,9 @@ from fareledger.sources.literal import empty_table
 # Keeps a backlog from becoming one batch that a failure would make Spark redo as a whole.
 MAX_BATCH_BYTES = 256 * 2**30
 
+# By default Spark skips an arriving file whose modification time is over a week behind.
+_ANY_AGE = "36500d"
+
 
 def read_parquet_stream(
     spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None
@@ -25,7 +28,7 @@ def read_parquet_stream(
         limit = {"maxFilesPerTrigger": files_per_batch}
     else:
         limit = {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    return spark.readStream.schema(schema).options(**limit).parquet(source)
+    return spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **limit).parquet(source)
 
 
 class FileStream(ABC):

@@ -12,8 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from fareledger.operators.joins import join_on_equal
 from fareledger.sources import files
-from fareledger.sources.literal import empty_table
-from fareledger.sources.parquet import write_parquet
+from fareledger.sources.parquet import read_partitions, write_parquet
 
 BATCH = "batch"
 
@@ -36,10 +35,7 @@ class AppendTable:
     def read_batches(self, batch_ids: range) -> DataFrame:
         """What the given batches wrote, with each row's `batch`."""
         schema = StructType([*self.schema.fields, StructField(BATCH, LongType())])
-        if not batch_ids:
-            return empty_table(self.spark, schema)
-        folders = [f"{files.escape_glob(self.path)}/{BATCH}={batch_id}" for batch_id in batch_ids]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return read_partitions(self.spark, self.path, schema, BATCH, batch_ids)
 
     def before(self, batch_id: int) -> DataFrame:
         """The table as that batch finds it, on its first attempt or a later one."""

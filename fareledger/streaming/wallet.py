@@ -5,17 +5,20 @@ The two streams that are keyed by account therefore sum up each batch first and
 tables.
 """
 
+import math
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from fareledger.functions.clock import HOURS_PER_DAY
 from fareledger.functions.columns import present, sums
-from fareledger.functions.wallet import is_transfer, wide_step
+from fareledger.functions.wallet import day_of_step, is_transfer, wide_step
 from fareledger.operators.joins import salted_join
 from fareledger.schemas import WALLET_SCHEMA
+from fareledger.sources.parquet import partition_values, read_partitions
 from fareledger.streaming.base import FileStream
 from fareledger.streaming.sinks import BATCH, AppendTable, UpsertTable
 from fareledger.wallet.detection import daily_detector_metrics
@@ -24,6 +27,8 @@ from fareledger.wallet.patterns import CASHOUT_HOURS, cashout_legs
 # Decimal sums do not depend on the order of their terms, and so not on the order of arrival.
 _EXACT_MONEY = "decimal(38,12)"
 
+_ALERT_SCHEMA = "sender string, account string, amount double, transfer_step int, cashout_step int"
+
 
 class DetectorMetricsStream(FileStream):
     """Keeps the upstream flag's precision and recall per day."""
@@ -98,8 +103,9 @@ class SenderExposureStream(FileStream):
 class CashoutAlertStream(FileStream):
     """Appends an alert once a transfer and its recipient's matching cash-out have both arrived.
 
-    Either may come first, by any delay, so every distinct one of these legs is remembered. An alert
-    is raised by the batch that brings the second of its legs, and so only once.
+    Either of these legs may come first, by any delay, so every distinct one is stored with the
+    batch that first brought it. They are filed by day, and a batch reads only the days near its own
+    rows. An alert is raised by the batch that brings its second leg, and so only once.
     """
 
     schema = WALLET_SCHEMA
@@ -107,55 +113,64 @@ class CashoutAlertStream(FileStream):
     def __init__(self, spark: SparkSession, source: str, folder: str, hours: int = CASHOUT_HOURS):
         super().__init__(spark, source, folder)
         self.hours = hours
-        self.legs = AppendTable(spark, f"{folder}/legs", self._legs(self.no_rows()).schema)
-        alert = "sender string, account string, amount double, transfer_step int, cashout_step int"
-        self.alerts = AppendTable(spark, f"{folder}/alerts", StructType.fromDDL(alert))
+        self.legs_folder = f"{folder}/legs"
+        self.alerts = AppendTable(spark, f"{folder}/alerts", StructType.fromDDL(_ALERT_SCHEMA))
 
     @staticmethod
-    def _legs(log: DataFrame) -> DataFrame:
+    def _legs(log: DataFrame, batch_id: int) -> DataFrame:
         """Transfers with their `sender`, and cash-outs with none."""
-        return (
-            cashout_legs(log)
-            .where(present("nameOrig"))
-            .select(F.when(is_transfer(), F.col("nameOrig")).alias("sender"), "account", "amount", "step")
+        return cashout_legs(log.where(present("nameOrig"))).select(
+            F.when(is_transfer(), F.col("nameOrig")).alias("sender"),
+            "account",
+            "amount",
+            "step",
+            F.lit(batch_id).cast("long").alias(BATCH),
+            day_of_step().alias("day"),
         )
 
+    def _stored_legs(self, days: set[int], schema: StructType) -> DataFrame:
+        stored = map(int, partition_values(self.spark, self.legs_folder, "day"))
+        return read_partitions(self.spark, self.legs_folder, schema, "day", days & set(stored))
+
     def _new_alerts(self, legs: DataFrame, batch_id: int) -> DataFrame:
-        """The matches among distinct `legs` of which at least one came with this batch."""
+        """The matches of which at least one leg came with this batch."""
         keys = ["account", "amount"]
-        # One entry per hour at most, because the legs are distinct.
+        # The set has one entry per hour at most.
         cashouts = (
             legs.where(F.col("sender").isNull())
             .groupBy(*keys)
-            .agg(F.collect_list(F.struct("step", BATCH)).alias("cashouts"))
-        )
-        completing = F.filter(
-            "cashouts",
-            lambda cashout: cashout["step"].between(wide_step(), wide_step() + self.hours)
-            & (F.greatest(cashout[BATCH], BATCH) == batch_id),
+            .agg(F.collect_set(F.struct("step", BATCH)).alias("cashouts"))
         )
+
+        def completes(cashout: Column) -> Column:
+            in_time = cashout["step"].between(wide_step(), wide_step() + self.hours)
+            return in_time & (F.greatest(cashout[BATCH], BATCH) == batch_id)
+
         return salted_join(legs.where(present("sender")), cashouts, keys).select(
             "sender",
             *keys,
             F.col("step").alias("transfer_step"),
-            F.explode(completing["step"]).alias("cashout_step"),
+            F.explode(F.filter("cashouts", completes)["step"]).alias("cashout_step"),
         )
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._legs(batch)
-        # Stored files whose steps are all out of this batch's reach are skipped by their statistics.
-        first, last = arrived.agg(F.min("step"), F.max("step")).fillna(0).first()
-        in_reach = F.col("step").between(first - self.hours, last + self.hours)
-        known = self.legs.read_batches(range(batch_id)).where(in_reach)
-        first_seen = (
-            arrived.withColumn(BATCH, F.lit(batch_id))
-            .unionByName(known)
-            .groupBy(*arrived.columns)
+        arrived = self._legs(batch, batch_id)
+        reach = math.ceil(self.hours / HOURS_PER_DAY)
+        days = {
+            day + offset
+            for (day,) in arrived.select("day").distinct().collect()
+            for offset in range(-reach, reach + 1)
+        }
+        unseen = (
+            arrived.unionByName(self._stored_legs(days, arrived.schema))
+            .groupBy(*arrived.drop(BATCH).columns)
             .agg(F.min(BATCH).alias(BATCH))
+            .where(F.col(BATCH) == batch_id)
         )
-        self.legs.write(first_seen.where(F.col(BATCH) == batch_id), batch_id)
-        legs = self.legs.read_batches(range(batch_id + 1)).where(in_reach)
-        self.alerts.write(self._new_alerts(legs, batch_id), batch_id)
+        unseen.write.partitionBy("day").mode("append").parquet(self.legs_folder)
+        # A batch that is repeated after a stop may have stored its legs twice.
+        alerts = self._new_alerts(self._stored_legs(days, arrived.schema), batch_id).distinct()
+        self.alerts.write(alerts, batch_id)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self._take_in)

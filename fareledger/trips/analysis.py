@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareledger.functions.clock import within_month, within_year
-from fareledger.functions.columns import aliased, any_of, sums
-from fareledger.functions.numbers import sum_where
+from fareledger.functions.columns import any_of, sums
 from fareledger.functions.trips import is_metered, is_paid_distance
 from fareledger.operators import profiling
 from fareledger.operators.ranks import quantile, running_totals
@@ -30,6 +29,10 @@ def _mean_distance() -> Column:
     return F.round(F.avg("trip_distance"), 2).alias("avg_distance_miles")
 
 
+def _takings_per_mile() -> Column:
+    return F.sum("total_amount") / F.sum("trip_distance")
+
+
 def trip_summary(trips: DataFrame) -> DataFrame:
     """Count, mean, spread and range of the five main numeric columns."""
     return profiling.numeric_summary(trips, SUMMARY_COLUMNS)
@@ -38,13 +41,18 @@ def trip_summary(trips: DataFrame) -> DataFrame:
 def monthly_quantiles(
     trips: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
-    """Estimated quantiles per `file_month`, which runaway meters cannot distort as they do means."""
+    """Estimated quantiles per `file_month`, which runaway meters cannot distort."""
     return approx_quantiles(trips, ["file_month"], QUANTILE_COLUMNS, percentiles)
 
 
+def overall_fare_per_mile(trips: DataFrame) -> DataFrame:
+    """One row: all takings over all miles, unrounded."""
+    return trips.where(is_paid_distance()).agg(_takings_per_mile().alias("fare_per_mile"))
+
+
 def fare_per_mile_by_vendor(trips: DataFrame) -> DataFrame:
     """Each vendor's total takings over its total miles: a ratio of sums, not a mean of ratios."""
-    price = F.round(F.sum("total_amount") / F.sum("trip_distance"), 2)
+    price = F.round(_takings_per_mile(), 2)
     return trips.where(is_paid_distance()).groupBy("VendorID").agg(price.alias("fare_per_mile"))
 
 
@@ -144,32 +152,3 @@ def vendor_price_comparison(
         (F.col("takings") / F.col("miles")).alias("price_per_mile"),
         "median_price_per_mile",
     )
-
-
-def headline_figures(trips: DataFrame, years: Sequence[int] = COMPARED_YEARS) -> DataFrame:
-    """One row that sums up the trip analysis."""
-
-    def most_frequent(counts: DataFrame, key: str) -> Column:
-        known = counts.where(F.col(key).isNotNull())
-        return known.orderBy(F.desc("count"), key).select(key).limit(1).scalar()
-
-    paid = is_paid_distance()
-    januaries = {
-        f"trips_jan_{year}": F.count_if(is_metered() & within_month(PICKUP, year, 1))
-        for year in years
-    }
-    totals = trips.agg(
-        F.count("*").alias("trips"),
-        profiling.count_columns_with_nulls(trips.columns).alias("columns_with_nulls"),
-        sum_where(paid, "total_amount").alias("takings"),
-        sum_where(paid, "trip_distance").alias("miles"),
-        *aliased(januaries),
-    )
-    return totals.select(
-        "trips",
-        "columns_with_nulls",
-        F.try_divide("takings", "miles").alias("fare_per_mile"),
-        most_frequent(payment_mix(trips), "payment_type").alias("top_payment_type"),
-        most_frequent(trips_by_hour(trips), "hour").alias("busiest_hour"),
-        *januaries,
-    )

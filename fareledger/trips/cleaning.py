@@ -63,7 +63,7 @@ def valid_trips(trips: DataFrame, max_passengers: int = MAX_PASSENGERS) -> DataF
 
 
 def trip_features(trips: DataFrame) -> DataFrame:
-    """Add the duration in minutes, the metered fare per mile, and the pickup's hour, month, year."""
+    """Add the duration in minutes, the metered fare per mile and the pickup's calendar parts."""
     quotients = {
         "trip_duration_min": duration_seconds() / 60,
         "fare_per_mile": F.try_divide("fare_amount", "trip_distance"),

@@ -58,7 +58,12 @@ def shortest_trips(trips: DataFrame, max_seconds: int = 60, k: int = 10) -> Data
 def stationary_trips(trips: DataFrame) -> DataFrame:
     """Paid trips with passengers and no distance: a stand-in for trips that went nowhere."""
     return trips.where(is_stationary_occupied()).select(
-        "VendorID", "passenger_count", "trip_distance", "fare_amount", "total_amount", "payment_type"
+        "VendorID",
+        "passenger_count",
+        "trip_distance",
+        "fare_amount",
+        "total_amount",
+        "payment_type",
     )
 
 

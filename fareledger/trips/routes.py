@@ -44,9 +44,10 @@ def flow_matrix(trips: DataFrame) -> DataFrame:
 
 
 def fare_outliers(trips: DataFrame, min_trips: int = 8, fence: float = 3.0) -> DataFrame:
-    """Clean trips whose fare is over `fence` interquartile ranges above their route's third quartile.
+    """Clean trips that cost far more than the others on their route.
 
-    Routes with fewer than `min_trips` clean trips are not judged. The quartiles are exact.
+    That is, over `fence` interquartile ranges above the third quartile of a route with at least
+    `min_trips` clean trips. The quartiles are exact.
     """
     routed = trips.where(is_clean() & has_route()).select(
         "VendorID", PICKUP, *ROUTE, "trip_distance", "fare_amount"

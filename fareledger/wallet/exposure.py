@@ -1,32 +1,29 @@
 """How much, and how fast, each sender is moving money.
 
-A window straight over a sender's transactions would put a bulk payer's rows in one task. So the
-rows are first summed per sender and step, and the windows run over at most one row per hour.
+A window straight over each sender's transactions would put a bulk payer's rows in one task. Here
+its rows are either cut into parts or first summed to one row per hour.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareledger.functions.columns import present, sums
 from fareledger.functions.wallet import is_fraud, wide_step
-from fareledger.operators.joins import join_on_equal, salted_join
+from fareledger.operators.joins import join_on_equal
+from fareledger.operators.skew import key_by_key, running_sum
 
 _SENDER_HOUR = ("nameOrig", "step")
 
 
-def _hourly_exposure(log: DataFrame, *figures: Column) -> DataFrame:
-    hours = log.groupBy(*_SENDER_HOUR).agg(F.sum("amount").alias("cumulative_amount"), *figures)
-    so_far = Window.partitionBy("nameOrig").orderBy(F.asc_nulls_first("step"))
-    return hours.withColumn("cumulative_amount", F.sum("cumulative_amount").over(so_far))
-
-
 def cumulative_exposure(log: DataFrame) -> DataFrame:
     """Add `cumulative_amount`: all that the sender has moved up to and including the row's step.
 
     Nothing orders the rows within a step, so they share one value. Rows without a step come before
     all others, and rows without a sender count as one sender.
     """
-    return salted_join(log, _hourly_exposure(log), _SENDER_HOUR, "left")
+    return running_sum(log, ["nameOrig"], "step", "amount", "cumulative_amount")
 
 
 def top_fraud_exposure(log: DataFrame, k: int = 10) -> DataFrame:
@@ -35,8 +32,11 @@ def top_fraud_exposure(log: DataFrame, k: int = 10) -> DataFrame:
     They lie in the `k` best hours that hold fraud, so only those `k` rows are joined back.
     """
     ranking = [F.desc_nulls_last("cumulative_amount"), *map(F.asc_nulls_last, _SENDER_HOUR)]
+    so_far = Window.partitionBy("nameOrig").orderBy(F.asc_nulls_first("step"))
     best_hours = (
-        _hourly_exposure(log, F.bool_or(is_fraud()).alias("has_fraud"))
+        log.groupBy(*_SENDER_HOUR)
+        .agg(F.sum("amount").alias("moved"), F.bool_or(is_fraud()).alias("has_fraud"))
+        .withColumn("cumulative_amount", F.sum("moved").over(so_far))
         .where("has_fraud")
         .orderBy(*ranking)
         .limit(k)
@@ -56,10 +56,12 @@ def sender_velocity(log: DataFrame, hours: int = 24) -> DataFrame:
     and takes it back when it expires or the same recipient is paid again, and a running sum of
     those changes is the number of recipients.
     """
-    payments = (
-        log.where(present(*_SENDER_HOUR))
-        .groupBy("nameOrig", "nameDest", wide_step().alias("step"))
-        .agg(F.count("*").alias("sent"), F.sum("amount").alias("amount"))
+    return key_by_key(log.where(present(*_SENDER_HOUR)), ["nameOrig"], partial(_velocity, hours))
+
+
+def _velocity(hours: int, log: DataFrame) -> DataFrame:
+    payments = log.groupBy("nameOrig", "nameDest", wide_step().alias("step")).agg(
+        F.count("*").alias("sent"), F.sum("amount").alias("amount")
     )
     next_payment = F.lead("step").over(Window.partitionBy("nameOrig", "nameDest").orderBy("step"))
     named = F.col("nameDest").isNotNull().cast("int")

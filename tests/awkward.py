@@ -89,7 +89,8 @@ def _late_trips(random: Random, stored: list[dict]) -> pa.Table:
         "passenger_count": pa.float64(),
         "RatecodeID": pa.float64(),
     }
-    fields = [(f.name, drifted.get(f.name, f.type)) for f in arrow([], schemas.FILED_TRIP_SCHEMA).schema]
+    usual = arrow([], schemas.FILED_TRIP_SCHEMA).schema
+    fields = [(field.name, drifted.get(field.name, field.type)) for field in usual]
     table = pa.Table.from_pylist(rows, pa.schema(reversed(fields)))
     return table.rename_columns({"airport_fee": "Airport_fee"})
 

@@ -3,10 +3,12 @@ from pathlib import Path
 
 import pytest
 
-from fareledger.operators import joins
+from fareledger.operators import joins, skew
 from fareledger.session import session_builder
 from tests import awkward
 
+_QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +16,8 @@ def spark(tmp_path_factory):
         session_builder("fareledger-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        # Thousands of tiny jobs end before the optimising compiler could pay off.
+        .config("spark.driver.extraJavaOptions", _QUICK_JIT)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.maxMetadataStringLength", "2000")
@@ -63,7 +67,7 @@ def empty_dir(tmp_path_factory) -> str:
 def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, and salt for repeated keys."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "MIN_PART_ROWS", 2)
+    monkeypatch.setattr(skew, "MIN_PART_ROWS", 2)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

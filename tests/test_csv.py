@@ -35,7 +35,8 @@ def test_fields_split_as_pythons_csv_module_wrote_them(spark):
 
 
 def test_plain_numbers_of_every_form_are_accepted(spark):
-    amounts = {"1.0E7": 1e7, "+5": 5.0, "-.5": -0.5, "2.": 2.0, '"3e-2"': 0.03, "": None, '""': None}
+    amounts = {"1.0E7": 1e7, "+5": 5.0, "-.5": -0.5, "2.": 2.0, '"3e-2"': 0.03}
+    amounts |= {"": None, '""': None}
     parsed = parse(spark, [line(amount=text) for text in amounts])
     assert rows_of(parsed.select("well_formed", "amount")) == [(True, x) for x in amounts.values()]
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from fareledger.operators.skew import SALT
 from fareledger.queries import all_queries
 from tests.compare import physical_plan
 
@@ -65,7 +66,6 @@ def test_filters_reach_the_scan(scans, name, pushed):
 @pytest.mark.parametrize(
     "name",
     [
-        "cumulative_exposure",
         "top_fraud_exposure",
         "sender_velocity",
         "progressive_drain_episodes",
@@ -80,3 +80,9 @@ def test_no_window_runs_over_raw_rows(spark, small_dir, name):
     below_last_window = plan.rpartition("Window ")[2].partition("FileScan")[0]
     assert "Window " in plan
     assert "partial_" in below_last_window
+
+
+def test_the_bulk_payers_running_total_is_cut_into_parts(spark, large_dir):
+    plan = physical_plan(QUERIES["cumulative_exposure"](spark, large_dir))
+    assert re.search(rf"Exchange hashpartitioning\(nameOrig#\d+, {SALT}#", plan)
+    assert "Join" not in plan

@@ -83,7 +83,8 @@ def test_epoch_seconds_cut_the_fraction_before_and_after_1970(spark):
 
 
 def test_december_ends_with_the_year(spark):
-    times = [datetime(2015, 12, 1), datetime(2015, 12, 31, 23, 59, 59, 999999), datetime(2016, 1, 1)]
+    last_moment = datetime(2015, 12, 31, 23, 59, 59, 999999)
+    times = [datetime(2015, 12, 1), last_moment, datetime(2016, 1, 1)]
     within = apply(spark, clock.within_month("x", 2015, 12), times, "timestamp_ntz")
     assert within == [True, True, False]
 

@@ -29,7 +29,7 @@ def area_under_roc(scored: pd.DataFrame, score: str) -> float:
 def test_the_classifier_separates_later_fraud_and_beats_the_flag(spark, large_dir, tmp_path):
     scored = classifier.train_and_score(tables.wallet_log(spark, large_dir), str(tmp_path))
     assert area_under_roc(to_pandas(scored), "fraud_score") > 0.95
-    report = spark.read.parquet(f"{tmp_path}/fraud_model_evaluation")
+    report = spark.read.parquet(f"{tmp_path}/fraud_model-*/evaluation")
     recall = dict(rows_of(report.select("detector", "recall")))
     assert recall["fraud_score >= 0.5"] > recall["upstream flag"]
 
@@ -47,7 +47,8 @@ def test_the_classifier_learns_nothing_from_later_labels(spark, tmp_path):
     rows = [transaction(step=552, amount=amount) for amount in (5.0, 5e6)] * 20
     rows += [transaction(step=576, amount=5e6, isFraud=1), transaction(step=576, amount=5.0)] * 20
     rows += [transaction(step=None, amount=5e6, isFraud=1)]
-    scores = column(classifier.train_and_score(log_table(spark, rows), str(tmp_path)), "fraud_score")
+    scored = classifier.train_and_score(log_table(spark, rows), str(tmp_path))
+    scores = column(scored, "fraud_score")
     assert scores == pytest.approx([scores[0]] * 40)
     assert scores[0] < 0.1
 
@@ -143,7 +144,8 @@ def test_unseen_and_null_zones_get_a_positive_duration(spark, history):
 
 def test_the_forecast_beats_repeating_last_week(spark, medium_dir):
     found = to_pandas(forecast.forecast_week(tables.trips(spark, medium_dir)))
-    hourly = f"SELECT PULocationID, date_trunc('hour', {PICKUP}), count(*) FROM taxi_trips GROUP BY ALL"
+    hourly = f"""SELECT PULocationID, date_trunc('hour', {PICKUP}), count(*)
+        FROM taxi_trips GROUP BY ALL"""
     counts = {(zone, hour): n for zone, hour, n in rows_of(sql_result(hourly, medium_dir))}
     zones = {z for z, hour in counts if z is not None and hour and hour < forecast.CUT_OFF}
     cells = list(zip(found.PULocationID, found.hour_start))
@@ -154,7 +156,8 @@ def test_the_forecast_beats_repeating_last_week(spark, medium_dir):
     last_week = [counts.get((zone, hour - timedelta(weeks=1)), 0) for zone, hour in cells]
     assert (found.forecast >= 0).all()
     assert found.forecast.sum() == pytest.approx(found.actual.sum(), rel=0.1)
-    assert ((found.actual - found.forecast) ** 2).sum() < 0.6 * ((found.actual - last_week) ** 2).sum()
+    squared_error = ((found.actual - found.forecast) ** 2).sum()
+    assert squared_error < 0.6 * ((found.actual - last_week) ** 2).sum()
 
 
 def test_pickups_from_the_cut_off_on_change_no_forecast(spark, awkward_dir):

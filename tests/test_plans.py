@@ -19,7 +19,12 @@ from tests.rows import HEADER, arrow, lines_table, trip, trips_table
 JANUARY, FEBRUARY, MARCH = (date(2016, month, 1) for month in (1, 2, 3))
 
 # Made-up CSV lines: a good one, one with an odd flag, and a damaged one.
-CSV_LINES = [HEADER, "1,DEBIT,1.005,C1,2,1,C2,0,1,0,0", "2,DEBIT,3,C1,4,1,C2,0,3,2,0", "3,DEBIT,n/a"]
+CSV_LINES = [
+    HEADER,
+    "1,DEBIT,1.005,C1,2,1,C2,0,1,0,0",
+    "2,DEBIT,3,C1,4,1,C2,0,3,2,0",
+    "3,DEBIT,n/a",
+]
 
 
 class Stop(Exception):
@@ -40,7 +45,7 @@ def data_files(folder: Path) -> set[Path]:
 
 
 @pytest.mark.parametrize(
-    "report, same_as_queries, others",
+    "report, as_queries, others",
     [
         (
             "trips_quality_report",
@@ -67,10 +72,10 @@ def data_files(folder: Path) -> set[Path]:
     ],
     ids=["trip quality", "trip analysis", "wallet quality", "fraud"],
 )
-def test_reports_deliver_their_tables(spark, awkward_dir, tmp_path, report, same_as_queries, others):
+def test_reports_deliver_their_tables(spark, awkward_dir, tmp_path, report, as_queries, others):
     queries = all_queries()
     queries[report](spark, awkward_dir, str(tmp_path))
-    for name in same_as_queries.split():
+    for name in as_queries.split():
         assert_same(pq.read_table(tmp_path / name), queries[name](spark, awkward_dir))
     for name in others.split():
         assert 1 <= len(pq.read_table(tmp_path / name)) <= 19
@@ -123,7 +128,7 @@ def test_a_full_run_resumes_after_a_stop_and_redoes_changed_input(spark, tmp_pat
     finished = data_files(out)
     assert run() == [("trips", 4, 2, 24), ("wallet", 3, 2, 11)]
     assert finished < data_files(out)
-    anomalies = rows_of(pq.read_table(out / "reports/trips_quality/summary"))
+    anomalies = rows_of(pq.read_table(out / "trips_quality/summary"))
     assert ("zero_distance_paid", 2, 4, 50.0) in anomalies
 
     clean_trips = data_files(out / publish.CLEAN_TRIPS)
@@ -154,7 +159,7 @@ class TestIncrementalLoad:
         assert load.run() == []
         assert sorted_rows(load.summary()) == [(JANUARY, 1, 0, 0.0), (MARCH, 2, 2, 10.0)]
 
-    def test_a_stopped_reload_is_finished_by_the_next_run(self, load, arrive, tmp_path, monkeypatch):
+    def test_a_stopped_reload_is_finished_next_time(self, load, arrive, tmp_path, monkeypatch):
         arrive("2016-01", [trip(total_amount=1.0)])
         arrive("2016-02", [trip(total_amount=1.0)])
         load.run()
@@ -199,7 +204,8 @@ class TestTripStore:
 
     @staticmethod
     def contents(store):
-        return sorted_rows(store.read().select("VendorID", "tip_amount", "file_month", upsert.ACTION))
+        shown = ["VendorID", "tip_amount", "file_month", upsert.ACTION]
+        return sorted_rows(store.read().select(*shown))
 
     def test_a_correction_replaces_its_ride_in_any_month(self, spark, store, tmp_path):
         store.upsert(trips_table(spark, self.DELIVERY))

@@ -11,10 +11,11 @@ from tests.compare import assert_same, physical_plan, sql_result
 QUERIES = all_queries()
 FOLDERS = ("medium_dir", "awkward_dir", "empty_dir")
 
-# The queries that choose between a broadcast and a salted join.
-JOINING = """
+# The queries that choose their plan by the size and the hot keys of their input.
+ADAPTIVE = """
     cumulative_exposure route_fare_outliers transfer_cashout_matches trips_late_upsert fraud_rings
     stolen_funds_trace account_risk_rank transfer_loops account_communities stream_cashout_alerts
+    sender_velocity
 """.split()
 
 
@@ -30,7 +31,8 @@ def outcomes(request, spark):
         df = QUERIES[name](spark, data_dir)
         return df.toArrow(), physical_plan(df)
 
-    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if "outcomes" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
         return {
             (case["name"], case["folder"]): pool.submit(
@@ -56,7 +58,7 @@ def test_results_stay_the_same_without_broadcasts_and_with_salt(spark, awkward_d
         assert_same(QUERIES[name](spark, awkward_dir), sql_result(sql_of(name), awkward_dir))
 
     with ThreadPoolExecutor(6) as pool:
-        list(pool.map(check, JOINING))
+        list(pool.map(check, ADAPTIVE))
 
 
 def test_only_estimates_and_models_lack_sql():

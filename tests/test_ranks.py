@@ -33,7 +33,8 @@ def counts(spark, samples):
 @pytest.mark.parametrize("totals", [running_totals, window_totals])
 def test_quantiles_are_exact(samples, counts, totals):
     ranked = totals(counts, ["group"], "value", ["count"])
-    found = rows_of(ranked.groupBy("group").agg(*(quantile("value", "count", p) for p in PROBABILITIES)))
+    wanted = [quantile("value", "count", p) for p in PROBABILITIES]
+    found = rows_of(ranked.groupBy("group").agg(*wanted))
     assert len(found) == len(samples)
     for group, *quantiles in found:
         assert quantiles == pytest.approx(np.quantile(samples[group], PROBABILITIES), rel=1e-12)

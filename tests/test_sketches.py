@@ -45,8 +45,8 @@ def test_a_column_without_values_has_no_quantiles(spark):
 
 def test_active_accounts_are_within_five_percent(spark, data_dir):
     rows, active = Counter(), defaultdict(set)
-    log = sql_result("SELECT step, nameOrig, nameDest FROM wallet_log WHERE step NOT NULL", data_dir)
-    for step, *names in rows_of(log):
+    log = "SELECT step, nameOrig, nameDest FROM wallet_log WHERE step NOT NULL"
+    for step, *names in rows_of(sql_result(log, data_dir)):
         day = -(-step // 24)
         rows[day] += 1
         active[day] |= set(names) - {None}

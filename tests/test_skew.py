@@ -1,10 +1,12 @@
-"""Joins stay right, and balanced, when one key holds a third of the rows."""
+"""Joins and windows stay right, and balanced, when one key holds a third of the rows."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fareledger.operators import joins
-from fareledger.operators.joins import SALT, Lookup, Salting, join_on_equal, salted_join
+from fareledger.operators.joins import Lookup, join_on_equal, salted_join
+from fareledger.operators.skew import SALT, Salting, key_by_key, running_sum
 from tests.compare import assert_same, column, physical_plan, sorted_rows
 
 ROWS = 900_000
@@ -30,11 +32,12 @@ def test_a_hot_key_is_cut_into_small_parts(spark, hot_key, copies):
 def test_only_hot_keys_are_copied(spark):
     rows = skewed(spark, "bulk")
     keys = rows.where("value < 30000").select("key").distinct()
-    assert keys.count() < Salting.measure(rows, ["key"]).replicate(keys).count() < keys.count() * 1.01
+    copies = Salting.measure(rows, ["key"]).replicate(keys)
+    assert 1 < copies.count() / keys.count() < 1.01
 
 
 def test_even_keys_get_no_salt(spark):
-    assert Salting.measure(spark.range(ROWS), ["id"]).join_keys == ["id"]
+    assert Salting.measure(spark.range(ROWS), ["id"]).salted_keys == ["id"]
 
 
 def test_recomputed_rows_get_the_same_salt(spark):
@@ -53,6 +56,31 @@ def test_salted_join_equals_the_plain_one(spark, how):
     assert_same(salted_join(rows, lookup, ["key"], how), join_on_equal(rows, lookup, ["key"], how))
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(spark.range(3), spark.range(3).select(F.col("id").cast("int")), ["id"])
+
+
+@pytest.mark.parametrize("hot_key, copies", [("bulk", False), (None, True)])
+def test_a_salted_running_sum_equals_the_plain_window(spark, hot_key, copies):
+    period = F.nullif(F.pmod("value", F.lit(50)), F.lit(7))
+    rows = skewed(spark, hot_key, copies, rows=60_000).withColumn("period", period)
+    salted = running_sum(rows, ["key"], "period", "value", "so_far")
+    plain = F.sum("value").over(Window.partitionBy("key").orderBy("period"))
+    assert_same(salted, rows.withColumn("so_far", plain))
+    assert SALT in physical_plan(salted).partition("Window ")[2].splitlines()[0]
+
+
+def test_ordinary_keys_are_shuffled_once_for_several_steps(spark):
+    def distinct_values(rows):
+        return rows.distinct().groupBy("key").count()
+
+    even = spark.range(1000).select((F.col("id") % 100).alias("key"), "id")
+    assert physical_plan(key_by_key(even, ["key"], distinct_values)).count("Exchange") == 1
+    rows = skewed(spark, None, rows=30_000)
+    assert_same(key_by_key(rows, ["key"], distinct_values), distinct_values(rows))
+
+
 def test_null_matches_null_but_not_empty_text(spark):
     rows = spark.sql("VALUES (NULL, 1), ('', 2) AS rows(key, value)")
     lookup = spark.sql("VALUES (CAST(NULL AS STRING), 'found') AS lookup(key, note)")

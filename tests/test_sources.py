@@ -59,6 +59,11 @@ def test_drift_names_both_spellings_and_a_missing_column_is_an_error(spark, expe
         conform(stored, expected)
 
 
+def test_text_in_place_of_numbers_is_not_taken_for_drift(spark, expected):
+    with pytest.raises(SchemaError, match="fee double is stored as fee string"):
+        conform(spark.range(1).selectExpr("1 AS riders", "'free' AS fee"), expected)
+
+
 def test_writing_replaces_all_earlier_output(spark, tmp_path):
     def write(n):
         rows = spark.range(n).selectExpr("id", "id AS part")

@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the order of arrival, the batches and the restarts."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -66,9 +67,10 @@ def test_shuffled_files_restarts_and_a_repeated_batch_change_nothing(
         raise RuntimeError("stopped between writing a batch and committing it")
 
     if stream_type is not CleanTripStream:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(AppendTable, "write", write_and_stop)
-            inbox.stream().catch_up(files_per_batch=1)
+            with pytest.raises(StreamingQueryException, match="stopped between"):
+                inbox.stream().catch_up(files_per_batch=1)
     assert_same(inbox.stream().catch_up(files_per_batch=1), sql_result(sql, awkward_dir))
 
 
@@ -91,6 +93,14 @@ def test_a_running_stream_keeps_its_result_up_to_date(spark, tmp_path):
         query.stop()
 
 
+def test_a_file_with_an_old_modification_time_is_not_skipped(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, DetectorMetricsStream)
+    inbox.take_in(transaction())
+    inbox.put(arrow([transaction()], WALLET_SCHEMA))
+    os.utime(inbox.folder / "1.parquet", (0, 0))
+    assert rows_of(inbox.stream().catch_up().select("transactions")) == [(2,)]
+
+
 def test_late_rows_move_the_alert_and_sums_are_decimal(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, SenderExposureStream)
     amounts = {5: 999_999.4, 6: 0.3, 7: 0.3}

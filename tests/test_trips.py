@@ -84,7 +84,8 @@ def test_a_removed_trip_counts_under_its_first_failure_only(trips):
 
 def test_each_charge_is_rounded_before_the_total_is_checked(trips):
     rows = [trip(tip_amount=1.005, extra=0.285, total_amount=x) for x in (12.1, 12.09, 12.15, None)]
-    assert rows_of(billing.total_reconciliation(trips(rows))) == [(date(2016, 1, 1), 1, 4, 1, 1, 1, 4)]
+    checked = billing.total_reconciliation(trips(rows))
+    assert rows_of(checked) == [(date(2016, 1, 1), 1, 4, 1, 1, 1, 4)]
 
 
 def test_a_charge_is_cancelled_once_even_across_files(trips):

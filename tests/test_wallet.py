@@ -88,7 +88,8 @@ def test_impact_bounds_belong_to_the_lower_tier(log):
 
 def test_types_without_fraud_have_a_rate_but_no_amount(log):
     table = log([transaction(type="DEBIT"), transaction(isFraud=1), transaction(isFraud=None)])
-    assert rows_of(fraud.fraud_rate_by_type(table)) == [("TRANSFER", 2, 1, 50.0), ("DEBIT", 1, 0, 0)]
+    rates = fraud.fraud_rate_by_type(table)
+    assert rows_of(rates) == [("TRANSFER", 2, 1, 50.0), ("DEBIT", 1, 0, 0)]
     assert rows_of(fraud.fraud_amount_by_type(table)) == [("TRANSFER", 100.0)]
 
 
@@ -156,7 +157,8 @@ def test_a_drain_is_a_run_of_three_steps_that_ends_empty(log):
 
 
 def test_a_mule_is_blocked_only_after_the_step_of_its_first_fraud(log):
-    table = log(transaction(step=s, isFraud=label) for s, label in ((1, 0), (24, 1), (24, 1), (25, 1)))
+    labels = [(1, 0), (24, 1), (24, 1), (25, 1)]
+    table = log(transaction(step=step, isFraud=label) for step, label in labels)
     assert sorted_rows(detection.known_mule_backtest(table)) == [
         (1, 3, 2, 0, 0, 0, 0.0),
         (2, 1, 1, 1, 1, 0, 100.0),
