@@ -53,7 +53,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """load, audit, analyse, clean and save both data sets, or resume doing so"""
-    return full_run(spark, args.trips, args.wallet, args.out)
+    return full_run(spark, args.trips, args.wallet, args.out, resume=not args.afresh)
 
 
 def _load_months(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -106,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--trips", required=True, help="a Parquet path or pattern")
     run.add_argument("--wallet", required=True, help="CSV files, or a .parquet table of lines")
     run.add_argument("--out", required=True)
+    run.add_argument("--afresh", action="store_true", help="also redo the finished stages")
 
     load = add("load-months", _load_months)
     load.add_argument("--source", required=True, help="the folder in which the files arrive")

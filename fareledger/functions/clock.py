@@ -43,6 +43,11 @@ def hour_start(time: Column | str) -> Column:
     return F.timestamp_add("HOUR", F.hour(time), midnight)
 
 
+def month_start(time: Column | str) -> Column:
+    """The first day of the time's month, as a date."""
+    return F.trunc(as_column(time).cast("date"), "month")
+
+
 def is_weekend(time: Column | str) -> Column:
     return F.weekday(time) >= 5
 

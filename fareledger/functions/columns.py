@@ -1,7 +1,7 @@
 """Small helpers for naming and testing columns."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -55,10 +55,11 @@ def first_match(tests: Mapping[str | int, Column], otherwise: str | int) -> Colu
     return result.otherwise(otherwise)
 
 
-def pick(constants: Sequence[int] | Sequence[float], position: Column) -> Column:
-    """The constant at `position`. They go to Spark as one text; `lit` makes a call for each."""
-    element = "int" if all(isinstance(constant, int) for constant in constants) else "double"
-    return F.from_json(F.lit(json.dumps(constants)), f"array<{element}>")[position]
+def constants(numbers: Iterable[int] | Iterable[float]) -> Column:
+    """An array of constants. They go to Spark as one text, where `lit` makes a call for each."""
+    numbers = list(numbers)
+    element = "int" if all(isinstance(number, int) for number in numbers) else "double"
+    return F.from_json(F.lit(json.dumps(numbers)), f"array<{element}>")
 
 
 def computed_once(*columns: Column) -> Column:

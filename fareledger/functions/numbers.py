@@ -1,7 +1,5 @@
 """Arithmetic that is safe on nulls, zero denominators and extreme values."""
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,9 +8,6 @@ from fareledger.functions.columns import as_column
 # Fewer units than this, and a half, have at most 15 digits, so a double tells them apart.
 _EXACT_UNITS_BELOW = 1e14
 
-_BUCKETS_PER_DOUBLING = 512
-_SMALLEST_EXPONENT = -1075
-
 
 def is_positive(value: Column | str) -> Column:
     """Above zero. Spark sorts NaN above every number, so it is ruled out by name."""
@@ -65,15 +60,3 @@ def to_cents(value: Column | str) -> Column:
     return F.when(exact, _whole_units(value, 100).try_cast("long")).otherwise(
         through_decimal.try_cast("long")
     )
-
-
-def magnitude_bucket(value: Column | str) -> Column:
-    """A bucket number that never falls as the value rises.
-
-    Each bucket spans about 0.14% of its values' size, whatever their unit or range, so sorted
-    work can be divided among tasks without first measuring the distribution.
-    """
-    value = as_column(value)
-    size = F.least(F.abs(value.cast("double")), F.lit(sys.float_info.max))
-    bucket = F.floor((F.log2(size) - _SMALLEST_EXPONENT) * _BUCKETS_PER_DOUBLING)
-    return F.when(value > 0, bucket).when(value < 0, -bucket).otherwise(0)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareledger.functions.columns import pick
+from fareledger.functions.columns import constants
 from fareledger.models import traits
 from fareledger.models.traits import Trait
 from fareledger.operators.profiling import count_per_column
@@ -20,7 +20,7 @@ def _surprise(counts: np.ndarray, code: Column) -> Column:
     """The negative log of each code's share within its row of `counts`, with one count added."""
     smoothed = counts + 1.0
     table = -np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    return pick(table.ravel().tolist(), code)
+    return constants(table.ravel().tolist())[code]
 
 
 def anomaly_scores(log: DataFrame) -> DataFrame:

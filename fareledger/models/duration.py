@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareledger.functions.clock import HOURS_PER_DAY, is_weekend, wall_clock
-from fareledger.functions.columns import is_true, pick, sums
+from fareledger.functions.columns import constants, is_true, sums
 from fareledger.functions.numbers import sum_or_zero
 from fareledger.functions.trips import duration_seconds
 from fareledger.operators.joins import Lookup
@@ -61,7 +61,7 @@ class DurationModel:
         baselines = [overall] * _SITUATIONS
         for situation, n, logs in seen:
             baselines[situation] += (logs - n * overall) / (n + _SITUATION_PRIOR)
-        excess = F.col("logs") - F.col("trips") * pick(baselines, F.col("situation"))
+        excess = F.col("logs") - F.col("trips") * constants(baselines)[F.col("situation")]
         routes = cells.groupBy(*ROUTE).agg(*sums(["trips"]), F.sum(excess).alias("excess"))
         return cls(baselines, routes)
 
@@ -89,7 +89,7 @@ class DurationModel:
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add `predicted_seconds`, using only the pickup time and the two zones."""
         effects = Lookup.of(self._effects(trips.select(*ROUTE)))
-        seconds = F.exp(pick(self.baselines, _situation()) + F.col("effect"))
+        seconds = F.exp(constants(self.baselines)[_situation()] + F.col("effect"))
         return effects.join(trips, ROUTE).withColumn("predicted_seconds", seconds).drop("effect")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from fareledger.functions.columns import aliased, named
-from fareledger.functions.numbers import percentage
+from fareledger.functions.numbers import percentage, sum_or_zero
 from fareledger.sources.literal import literal_table
 
 _NUMBER_FIGURES = {
@@ -107,6 +107,16 @@ def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*map(named, columns)).distinct()
 
 
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """One row: all rows, the `surplus_rows` that repeat another, and the most copies of any."""
+    copies = df.groupBy(*map(named, df.columns)).agg(F.count("*").alias("_copies"))
+    return copies.agg(
+        sum_or_zero("_copies").alias("n_rows"),
+        sum_or_zero(F.col("_copies") - 1).alias("surplus_rows"),
+        F.max("_copies").alias("most_copies"),
+    )
+
+
 def count_per_column(
     df: DataFrame, values: Mapping[str, Column], label: str, value_name: str
 ) -> DataFrame:

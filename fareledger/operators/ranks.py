@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareledger.functions.columns import sums
-from fareledger.functions.numbers import magnitude_bucket
 from fareledger.operators.joins import join_on_equal
 from fareledger.workspace import checkpoint
 
-_BUCKET = "_bucket"
+_RANGE = "_range"
 
 
 def running_totals(
@@ -22,20 +21,24 @@ def running_totals(
 ) -> DataFrame:
     """Add `<measure>_so_far` (up to and including the row's value) and `<measure>_total`.
 
-    A group's values are cut into narrow buckets. Each bucket is summed up in its own task and
-    starts from the total of the buckets below it, so only one row per bucket meets the others.
+    The sorted counts are cut into ranges of equal size, whatever the sizes of the groups. A range
+    is summed up in its own task and starts from the total of the ranges below it, so only one row
+    per range of a group meets the others.
     """
-    bucket_keys = [*keys, _BUCKET]
-    bucketed = checkpoint(counts.withColumn(_BUCKET, magnitude_bucket(value)))
-    buckets = bucketed.groupBy(*bucket_keys).agg(*sums(measures))
-    starts = window_totals(buckets, keys, _BUCKET, measures).select(
-        *bucket_keys,
+    range_keys = [*keys, _RANGE]
+    # Spark samples the bounds of the ranges anew for each use, so the checkpoint fixes them.
+    ranged = checkpoint(
+        counts.repartitionByRange(*keys, value).withColumn(_RANGE, F.spark_partition_id())
+    )
+    ranges = ranged.groupBy(*range_keys).agg(*sums(measures))
+    starts = window_totals(ranges, keys, _RANGE, measures).select(
+        *range_keys,
         *((F.col(f"{m}_so_far") - F.col(m)).alias(f"{m}_so_far") for m in measures),
         *(f"{m}_total" for m in measures),
     )
-    in_bucket = Window.partitionBy(*bucket_keys).orderBy(value)
-    so_far = {f"{m}_so_far": F.col(f"{m}_so_far") + F.sum(m).over(in_bucket) for m in measures}
-    return join_on_equal(bucketed, starts, bucket_keys).withColumns(so_far).drop(_BUCKET)
+    in_range = Window.partitionBy(*range_keys).orderBy(value)
+    so_far = {f"{m}_so_far": F.col(f"{m}_so_far") + F.sum(m).over(in_range) for m in measures}
+    return join_on_equal(ranged, starts, range_keys).withColumns(so_far).drop(_RANGE)
 
 
 def window_totals(

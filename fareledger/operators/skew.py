@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareledger.functions.columns import named, pick
+from fareledger.functions.columns import constants, named
 
 # Keys are counted by hash slot, so that the counts have a fixed size however many keys there are.
 KEY_SLOTS = 16384
@@ -49,21 +49,24 @@ class Salting:
         return [*self.keys, SALT] if self.parts_by_slot else list(self.keys)
 
     def _parts(self) -> Column:
-        parts = [self.parts_by_slot.get(slot, 1) for slot in range(KEY_SLOTS)]
-        return pick(parts, _slot(self.keys))
+        hot = self.parts_by_slot
+        parts = F.map_from_arrays(constants(hot.keys()), constants(hot.values()))
+        return F.coalesce(F.try_element_at(parts, _slot(self.keys)), F.lit(1))
 
     def is_hot(self) -> Column:
         """True for all rows of a hot key, and of the few keys that share its slot."""
         return self._parts() > 1 if self.parts_by_slot else F.lit(False)
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
+    def scatter(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Give each row a part, chosen `by` some of its columns or else by all."""
         if not self.parts_by_slot:
             return rows
-        # The partition id parts exact copies. Unlike a random salt it is the same on a retry.
-        spread = F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
+        # The partition id separates exact copies. Unlike a random salt it is the same on a retry.
+        spread = F.xxhash64(F.spark_partition_id(), *map(named, by or rows.columns))
         return rows.withColumn(SALT, F.pmod(spread, self._parts()).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every part of its key."""
         if not self.parts_by_slot:
             return rows
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts() - 1)))
@@ -84,7 +87,7 @@ def running_sum(
     own = rows.withColumns({name: F.when(~hot, F.col(value)), "_is_row": F.lit(True)})
     so_far = Window.partitionBy(*salting.salted_keys).orderBy(F.asc_nulls_first(period))
     return (
-        salting.scatter(own)
+        salting.scatter(own, by=[period, value])
         .unionByName(salting.replicate(totals), allowMissingColumns=True)
         .withColumn(name, F.sum(name).over(so_far))
         .where("_is_row")

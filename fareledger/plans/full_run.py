@@ -33,8 +33,17 @@ def _run_stages(progress: Progress, stages: Mapping[str, Stage]) -> dict[str, Fa
     return side_by_side(progress.spark, actions)
 
 
-def _run_trips(spark: SparkSession, source: str, folder: str) -> Facts:
+def _progress(spark: SparkSession, source: str, folder: str, resume: bool) -> Progress:
+    """The stages already finished for the files now at `source`; none unless the run resumes."""
     progress = Progress(spark, f"{folder}/progress", fingerprint(spark, source))
+    if not resume:
+        for stage in progress.finished():
+            progress.withdraw(stage)
+    return progress
+
+
+def _run_trips(spark: SparkSession, source: str, folder: str, resume: bool) -> Facts:
+    progress = _progress(spark, source, folder, resume)
     trips = read_parquet_set(spark, source, TRIP_SCHEMA)
     stages = {
         "trips_clean": partial(publish.publish_clean_trips, trips, folder),
@@ -46,8 +55,8 @@ def _run_trips(spark: SparkSession, source: str, folder: str) -> Facts:
     return {"rows_in": audit["rows_before"], **written}
 
 
-def _run_wallet(spark: SparkSession, source: str, folder: str) -> Facts:
-    progress = Progress(spark, f"{folder}/progress", fingerprint(spark, source))
+def _run_wallet(spark: SparkSession, source: str, folder: str, resume: bool) -> Facts:
+    progress = _progress(spark, source, folder, resume)
     if source.rstrip("/").endswith(".parquet"):
         lines = read_parquet(spark, source, LINE_SCHEMA)
     else:
@@ -65,19 +74,21 @@ def _run_wallet(spark: SparkSession, source: str, folder: str) -> Facts:
     return {"rows_in": loaded["wallet_load"]["rows_out"], **written}
 
 
-def full_run(spark: SparkSession, trips_source: str, wallet_source: str, folder: str) -> DataFrame:
+def full_run(
+    spark: SparkSession, trips_source: str, wallet_source: str, folder: str, resume: bool = True
+) -> DataFrame:
     """Bring both data sets from raw input to reports and cleaned Parquet below `folder`.
 
     `trips_source` is a Parquet path or pattern. `wallet_source` names CSV files, or a `.parquet`
     table of their numbered lines. The reports see the rows before cleaning.
 
     Called again after a stop, it skips the stages that had finished. If an input's files have
-    changed since, that data set is redone and its earlier output replaced. Returns the rows read
-    and the rows and columns written per data set.
+    changed since, or without `resume`, the data set is redone and its earlier output replaced.
+    Returns the rows read and the rows and columns written per data set.
     """
     runs = {
-        "trips": partial(_run_trips, spark, trips_source, folder),
-        "wallet": partial(_run_wallet, spark, wallet_source, folder),
+        "trips": partial(_run_trips, spark, trips_source, folder, resume),
+        "wallet": partial(_run_wallet, spark, wallet_source, folder, resume),
     }
     rows = [{"dataset": name, **facts} for name, facts in side_by_side(spark, runs).items()]
     return literal_table(spark, rows, _SUMMARY_SCHEMA)

@@ -15,9 +15,10 @@ logger = logging.getLogger(__name__)
 Facts = dict[str, Any]
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Changes whenever a file under `path` is added, removed or rewritten. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+def fingerprint(spark: SparkSession, pattern: str) -> str:
+    """Changes whenever a matching file is added, removed or rewritten. No content is read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = reader.load(files.matches(spark, pattern))
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return "{}:{}".format(*listing.agg(F.count("*"), digest).first())
 
@@ -44,12 +45,16 @@ class Progress:
         stages = (files.base_name(note).removesuffix(".json") for note in notes)
         return {stage: facts for stage in stages if (facts := self.facts(stage)) is not None}
 
+    def withdraw(self, stage: str) -> None:
+        """Let a stage count as not finished."""
+        files.write_json(self.spark, self._note(stage), {})
+
     def run(self, stage: str, action: Callable[[], Facts]) -> Facts:
         """Run a stage, whether or not it has finished before.
 
         Any earlier note is withdrawn first, so a stop halfway never leaves the stage marked done.
         """
-        files.write_json(self.spark, self._note(stage), {})
+        self.withdraw(stage)
         facts = action()
         files.write_json(self.spark, self._note(stage), {"inputs": self.inputs, "facts": facts})
         logger.info("finished %s %s", stage, facts)
@@ -58,4 +63,7 @@ class Progress:
     def run_once(self, stage: str, action: Callable[[], Facts]) -> Facts:
         """Run a stage unless it has finished, and return what it reported either way."""
         facts = self.facts(stage)
-        return self.run(stage, action) if facts is None else facts
+        if facts is None:
+            return self.run(stage, action)
+        logger.info("skipped %s, which had already finished", stage)
+        return facts

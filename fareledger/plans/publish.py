@@ -72,10 +72,10 @@ def load_wallet_csv(lines: DataFrame, folder: str) -> DataFrame:
     The text is parsed once. The quarantine and everything downstream read the stored records.
     """
     records = write_parquet(parse_lines(lines, WALLET_SCHEMA), f"{folder}/{WALLET_RECORDS}")
-    rejected = records.where(~F.col("well_formed"))
-    write_parquet(
-        rejected.select("line_no", F.col("rejected_line").alias("line")), f"{folder}/{QUARANTINE}"
-    )
+    rejected = records.where(~F.col("well_formed")).select("line_no", "rejected_line")
+    quarantine = write_parquet(rejected.toDF("line_no", "line"), f"{folder}/{QUARANTINE}")
+    if n_rejected := quarantine.count():
+        logger.warning("%d malformed lines are in %s/%s", n_rejected, folder, QUARANTINE)
     return records.drop("rejected_line")
 
 

@@ -108,6 +108,8 @@ def fraud_report(log: DataFrame, folder: str) -> DataFrame:
     """The whole fraud analysis on one load of the columns it needs, released afterwards."""
     needed = log.select("step", "type", "amount", "oldbalanceOrg", *ACCOUNT_NAMES, *WALLET_FLAGS)
     with cached(needed) as loaded:
+        # Fill the cache first, or the jobs that start together would each read the source.
+        loaded.count()
         tables = {
             SUMMARY: fraud.headline_figures(loaded),
             "top_fraud_exposure": exposure.top_fraud_exposure(loaded),

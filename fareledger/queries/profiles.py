@@ -1,5 +1,7 @@
 """First looks at both raw tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,13 @@ def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def _profile_both(
+    profile: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str
+) -> DataFrame:
+    profiles = {name: profile(df) for name, df in _raw_tables(spark, data_dir).items()}
+    return profiling.union_labelled("dataset", profiles)
+
+
 def trips_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any ten trips, found without reading the whole table."""
     return profiling.preview(tables.trips(spark, data_dir))
@@ -51,8 +60,7 @@ NULL_COUNTS_SQL = union_all(
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every column of both tables, most first."""
-    counts = {name: profiling.null_counts(df) for name, df in _raw_tables(spark, data_dir).items()}
-    both = profiling.union_labelled("dataset", counts)
+    both = _profile_both(profiling.null_counts, spark, data_dir)
     return both.orderBy("dataset", F.desc("null_count"), "column_name")
 
 
@@ -64,9 +72,20 @@ NULL_COLUMN_COUNT_SQL = union_all(
 
 def null_column_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many columns of each table hold a null."""
-    raw = _raw_tables(spark, data_dir)
-    counts = {name: profiling.null_column_count(df) for name, df in raw.items()}
-    return profiling.union_labelled("dataset", counts)
+    return _profile_both(profiling.null_column_count, spark, data_dir)
+
+
+REPEATED_ROWS_SQL = union_all(
+    f"""SELECT '{table}' AS dataset, count(*) AS n_rows,
+        count(*) FILTER (copy > 1) AS surplus_rows, max(copy) AS most_copies
+    FROM (SELECT row_number() OVER (PARTITION BY {", ".join(columns)}) AS copy FROM {table})"""
+    for table, columns in _RAW_COLUMNS.items()
+)
+
+
+def repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each table are exact repeats, which inflate every count and sum."""
+    return _profile_both(profiling.repeated_rows, spark, data_dir)
 
 
 _NUMBER_FIGURES = """'{0}' AS column_name, count({0}) AS count, avg({0}) AS mean,

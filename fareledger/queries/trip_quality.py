@@ -103,6 +103,21 @@ def no_surcharge_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.no_surcharge_by_hour(tables.trips(spark, data_dir))
 
 
+MISFILED_TRIPS_SQL = """
+    SELECT file_month, count(*) AS trips,
+        count(*) FILTER (tpep_pickup_datetime < file_month) AS earlier,
+        count(*) FILTER (tpep_pickup_datetime >= file_month + INTERVAL 1 MONTH) AS later,
+        count(*) - count(tpep_pickup_datetime) AS undated,
+        min(tpep_pickup_datetime) AS first_pickup, max(tpep_pickup_datetime) AS last_pickup
+    FROM taxi_trips GROUP BY file_month
+"""
+
+
+def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips of each monthly file were not picked up in that month."""
+    return quality.misfiled_trips(tables.filed_trips(spark, data_dir))
+
+
 SAME_ZONE_PROXY_CHECK_SQL = f"""
     SELECT PULocationID, count(*) AS trips, count(*) FILTER (returns) AS same_zone,
         count(*) FILTER (stands) AS stationary,

@@ -4,10 +4,12 @@ import json
 import re
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop `FileSystem` and `Path` for a path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
@@ -24,30 +26,38 @@ def escape_glob(path: str) -> str:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a pattern, in name order."""
-    file_system, hadoop_path = _locate(spark, pattern)
-    matches = file_system.globStatus(hadoop_path) or []
-    return sorted(status.getPath().toString() for status in matches)
+    file_system, hadoop_path = locate(spark, pattern)
+    found = file_system.globStatus(hadoop_path) or []
+    return sorted(status.getPath().toString() for status in found)
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """What a pattern matches, as paths to hand to a reader. No match is an error."""
+    paths = glob(spark, pattern)
+    if not paths:
+        raise FileNotFoundError(f"nothing matches {pattern}")
+    return [escape_glob(path) for path in paths]
 
 
 def count(spark: SparkSession, pattern: str) -> int:
     """How many files and folders match a pattern."""
-    file_system, hadoop_path = _locate(spark, pattern)
+    file_system, hadoop_path = locate(spark, pattern)
     return len(file_system.globStatus(hadoop_path) or [])
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isFile()
 
 
 def write_json(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Store one small record, such as a progress note or a few counts."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     stream = file_system.create(hadoop_path, True)
     try:
         stream.write(json.dumps(record).encode())
@@ -57,7 +67,7 @@ def write_json(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """A record stored by `write_json`, or None if it is absent or a stop cut it short."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     if not file_system.exists(hadoop_path):
         return None
     stream = file_system.open(hadoop_path)

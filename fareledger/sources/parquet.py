@@ -3,11 +3,12 @@
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fareledger.concurrency import side_by_side
 from fareledger.sources import files
 from fareledger.sources.drift import conform, schema_drift
 from fareledger.sources.literal import empty_table
@@ -17,6 +18,12 @@ logger = logging.getLogger(__name__)
 # What Spark leaves in a table's folder: data, markers, unfinished writes and partitions.
 _TABLE_CONTENTS = "{part-*,_*,.spark-staging-*,*=*}"
 
+# Replace every partition and mark a complete write, whatever the cluster's defaults are.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """One file or folder, with its stored schema unless one is declared."""
@@ -32,13 +39,13 @@ def read_parquet_set(
     any order, letter case and convertible type, and is brought to the schema. Data sets that are
     stored alike share one scan.
     """
+    matches = files.matches(spark, pattern)
     if schema is None:
-        return spark.read.parquet(pattern)
+        return spark.read.parquet(*matches)
+    opened = side_by_side(spark, {path: partial(read_parquet, spark, path) for path in matches})
     paths_by_schema = defaultdict(list)
-    for path in map(files.escape_glob, files.glob(spark, pattern)):
-        paths_by_schema[spark.read.parquet(path).schema].append(path)
-    if not paths_by_schema:
-        raise FileNotFoundError(f"nothing matches {pattern}")
+    for path, data_set in opened.items():
+        paths_by_schema[data_set.schema].append(path)
     tables = []
     for stored, paths in paths_by_schema.items():
         for drift in schema_drift(stored, schema):
@@ -73,7 +80,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     spark = df.sparkSession
     if not _is_free_or_table(spark, path):
         raise FileExistsError(f"{path} holds something other than earlier output")
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = df.write.mode("overwrite").options(**_WRITE_OPTIONS)
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return read_parquet(spark, files.escape_glob(path), df.schema)
 

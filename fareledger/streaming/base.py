@@ -1,6 +1,8 @@
 """What all streams share: the file source, the checkpoint and the two ways to run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -8,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from fareledger.sources import files
 from fareledger.sources.literal import empty_table
+from fareledger.streaming.sinks import UpsertTable
 
 # Keeps a backlog from becoming one batch that a failure would make Spark redo as a whole.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -72,3 +75,25 @@ class FileStream(ABC):
     def no_rows(self) -> DataFrame:
         """An empty input, from which a result's schema can be derived."""
         return empty_table(self.spark, self.schema)
+
+
+class AggregateStream(FileStream):
+    """An aggregation whose state Spark keeps. Each batch stores the groups that changed."""
+
+    name: str
+    keys: Sequence[str]
+
+    @abstractmethod
+    def aggregate(self, rows: DataFrame) -> DataFrame:
+        """The rows grouped by `keys`."""
+
+    @cached_property
+    def table(self) -> UpsertTable:
+        schema = self.aggregate(self.no_rows()).schema
+        return UpsertTable(self.spark, f"{self.folder}/{self.name}", schema, self.keys)
+
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        return self.aggregate(rows).writeStream.outputMode("update").foreachBatch(self.table.write)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

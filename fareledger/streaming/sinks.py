@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from fareledger.operators.joins import join_on_equal
 from fareledger.sources import files
-from fareledger.sources.parquet import read_partitions, write_parquet
+from fareledger.sources.parquet import partition_values, read_partitions, write_parquet
 
 BATCH = "batch"
 
@@ -25,12 +25,18 @@ class AppendTable:
         self.path = path
         self.schema = schema
 
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH}={batch_id}"
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        write_parquet(rows.select(*self.schema.names), f"{self.path}/{BATCH}={batch_id}")
+        write_parquet(rows.select(*self.schema.names), self._folder(batch_id))
 
-    def finished_batches(self) -> int:
-        """Batches finish in order from 0, so this is also the number of the next one."""
-        return files.count(self.spark, f"{files.escape_glob(self.path)}/{BATCH}=*/_SUCCESS")
+    def next_batch(self) -> int:
+        """One past the last batch that was written completely."""
+        written = sorted(map(int, partition_values(self.spark, self.path, BATCH)))
+        while written and not files.exists(self.spark, f"{self._folder(written[-1])}/_SUCCESS"):
+            written.pop()
+        return written[-1] + 1 if written else 0
 
     def read_batches(self, batch_ids: range) -> DataFrame:
         """What the given batches wrote, with each row's `batch`."""
@@ -42,14 +48,14 @@ class AppendTable:
         return self.read_batches(range(batch_id)).drop(BATCH)
 
     def read(self) -> DataFrame:
-        return self.before(self.finished_batches())
+        return self.before(self.next_batch())
 
 
 class UpsertTable(AppendTable):
     """The latest row per key.
 
     A batch writes only the rows it changes. Every `SNAPSHOT_EVERY` batches it writes all rows, so a
-    reader never merges more folders than that.
+    reader never merges more folders than that and needs none from before the last snapshot.
     """
 
     SNAPSHOT_EVERY = 16
@@ -63,7 +69,9 @@ class UpsertTable(AppendTable):
         return versions.groupBy(*self.keys).agg(row).select("row.*")
 
     def _since_snapshot(self, batch_id: int) -> range:
-        return range(max(batch_id - 1, 0) // self.SNAPSHOT_EVERY * self.SNAPSHOT_EVERY, batch_id)
+        """The batches before this one, back to the last that wrote all rows."""
+        previous = max(batch_id - 1, 0)
+        return range(previous - previous % self.SNAPSHOT_EVERY, batch_id)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         if batch_id and batch_id % self.SNAPSHOT_EVERY == 0:

@@ -1,14 +1,11 @@
 """Streams over arriving trip files."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from fareledger.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 from fareledger.sources.parquet import read_parquet
-from fareledger.streaming.base import FileStream
-from fareledger.streaming.sinks import UpsertTable
+from fareledger.streaming.base import AggregateStream, FileStream
 from fareledger.trips.cleaning import clean_trips
 from fareledger.trips.demand import zone_hourly_demand
 
@@ -30,23 +27,15 @@ class CleanTripStream(FileStream):
         return read_parquet(self.spark, self.table, clean_trips(self.no_rows()).schema)
 
 
-class ZoneDemandStream(FileStream):
+class ZoneDemandStream(AggregateStream):
     """Keeps trips, revenue and meter anomalies per clock hour and pickup zone.
 
     The state is a few numbers per zone and hour, however many trips there are.
     """
 
     schema = TRIP_SCHEMA
+    name = "zone_demand"
+    keys = ("hour_start", "PULocationID")
 
-    @cached_property
-    def table(self) -> UpsertTable:
-        schema = zone_hourly_demand(self.no_rows()).schema
-        keys = ["hour_start", "PULocationID"]
-        return UpsertTable(self.spark, f"{self.folder}/zone_demand", schema, keys)
-
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        changes = zone_hourly_demand(rows).writeStream.outputMode("update")
-        return changes.foreachBatch(self.table.write)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def aggregate(self, rows: DataFrame) -> DataFrame:
+        return zone_hourly_demand(rows)

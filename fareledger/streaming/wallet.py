@@ -6,7 +6,6 @@ tables.
 """
 
 import math
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from fareledger.functions.wallet import day_of_step, is_transfer, wide_step
 from fareledger.operators.joins import salted_join
 from fareledger.schemas import WALLET_SCHEMA
 from fareledger.sources.parquet import partition_values, read_partitions
-from fareledger.streaming.base import FileStream
+from fareledger.streaming.base import AggregateStream, FileStream
 from fareledger.streaming.sinks import BATCH, AppendTable, UpsertTable
 from fareledger.wallet.detection import daily_detector_metrics
 from fareledger.wallet.patterns import CASHOUT_HOURS, cashout_legs
@@ -30,22 +29,15 @@ _EXACT_MONEY = "decimal(38,12)"
 _ALERT_SCHEMA = "sender string, account string, amount double, transfer_step int, cashout_step int"
 
 
-class DetectorMetricsStream(FileStream):
+class DetectorMetricsStream(AggregateStream):
     """Keeps the upstream flag's precision and recall per day."""
 
     schema = WALLET_SCHEMA
+    name = "detector_metrics"
+    keys = ("day",)
 
-    @cached_property
-    def table(self) -> UpsertTable:
-        schema = daily_detector_metrics(self.no_rows()).schema
-        return UpsertTable(self.spark, f"{self.folder}/detector_metrics", schema, ["day"])
-
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        changes = daily_detector_metrics(rows).writeStream.outputMode("update")
-        return changes.foreachBatch(self.table.write)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def aggregate(self, rows: DataFrame) -> DataFrame:
+        return daily_detector_metrics(rows)
 
 
 class SenderExposureStream(FileStream):

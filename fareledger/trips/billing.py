@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareledger.functions.clock import month_start
 from fareledger.functions.columns import aliased, sums
 from fareledger.functions.numbers import sum_or_zero, to_cents
 from fareledger.schemas import PICKUP, TRIP_CHARGES, TRIP_IDENTITY
@@ -62,7 +63,7 @@ def revenue_rollup(trips: DataFrame) -> DataFrame:
     }
     finest = (
         trips.where(is_clean())
-        .withColumn("month_start", F.trunc(F.col(PICKUP).cast("date"), "month"))
+        .withColumn("month_start", month_start(PICKUP))
         .groupBy(*dimensions)
         .agg(*aliased(measures))
     )

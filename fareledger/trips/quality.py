@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareledger.functions.clock import month_start
 from fareledger.functions.trips import (
     duration_seconds,
     has_no_surcharge,
@@ -19,7 +20,7 @@ from fareledger.operators.profiling import (
     match_figures,
     match_share,
 )
-from fareledger.schemas import ROUTE
+from fareledger.schemas import PICKUP, ROUTE
 from fareledger.trips.analysis import trips_by_hour, trips_by_vendor
 
 CODED_COLUMNS = ("VendorID", "RatecodeID", "payment_type")
@@ -96,6 +97,22 @@ def anomaly_shares(trips: DataFrame) -> DataFrame:
     return figures_as_rows(trips, "check_name", figures)
 
 
+def misfiled_trips(trips: DataFrame) -> DataFrame:
+    """Per `file_month`, the trips picked up before it, after it or at an unknown time.
+
+    They explain why a count by file differs from a count by pickup month.
+    """
+    month = month_start(PICKUP)
+    return trips.groupBy("file_month").agg(
+        F.count("*").alias("trips"),
+        F.count_if(month < F.col("file_month")).alias("earlier"),
+        F.count_if(month > F.col("file_month")).alias("later"),
+        F.count_if(month.isNull()).alias("undated"),
+        F.min(PICKUP).alias("first_pickup"),
+        F.max(PICKUP).alias("last_pickup"),
+    )
+
+
 def same_zone_proxy_check(trips: DataFrame) -> DataFrame:
     """Per pickup zone, how well `stationary_trips` predict a trip that ends in the same zone."""
     same_zone = F.col("PULocationID") == F.col("DOLocationID")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareledger.functions.columns import is_true, present
+from fareledger.functions.columns import is_true, present, sums
 from fareledger.functions.numbers import is_positive, sum_or_zero, sum_where
 from fareledger.functions.wallet import has_both_names, is_fraud, is_transfer, went_through
 from fareledger.operators import graph
@@ -54,11 +54,16 @@ def stolen_funds_trace(log: DataFrame) -> DataFrame:
     number of transfers it sends from then on.
     """
     carried = _paid_transfers(log).where(went_through() & present("step"))
-    transfers = stage(_edges(carried, F.col("step").alias("time"), "isFraud"), "transfers")
-    stolen = transfers.where(is_fraud()).select("dst", "time").toDF("node", "arrival")
-    reached = graph.earliest_arrivals(transfers.drop("isFraud"), stolen)
+    transfers = stage(
+        _edges(carried, F.col("step").alias("time"), "isFraud")
+        .groupBy("src", "dst", "time")
+        .agg(F.count("*").alias("count"), F.bool_or(is_fraud()).alias("stolen")),
+        "transfers",
+    )
+    stolen = transfers.where("stolen").select("dst", "time").toDF("node", "arrival")
+    reached = graph.earliest_arrivals(transfers, stolen)
     direct = stolen.select("node", F.lit(True).alias("direct")).distinct()
-    sent_per_hour = transfers.groupBy(F.col("src").alias("node"), "time").count()
+    sent_per_hour = transfers.groupBy(F.col("src").alias("node"), "time").agg(*sums(["count"]))
     return (
         reached.join(direct, "node", "left")
         .join(sent_per_hour, "node", "left")

@@ -12,6 +12,8 @@ from functools import cache
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from fareledger.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -52,10 +54,13 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
 
     Unlike a checkpoint the table is compressed, can be read by column, and tells the planner its
     true size, where a checkpoint keeps an estimate that compounds when a loop joins it to itself.
+    Its folder is new, and goes away when the application ends.
     """
     path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    file_system, own_folder = files.locate(df.sparkSession, path)
+    file_system.deleteOnExit(own_folder)
+    return df.sparkSession.read.schema(df.schema).parquet(files.escape_glob(path))
 
 
 @contextmanager

@@ -65,9 +65,15 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, and salt for repeated keys."""
+    """Send small tables down the paths of large ones: many tasks, salt and no broadcasts."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "MIN_PART_ROWS", 2)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name in settings:
+        spark.conf.unset(name)

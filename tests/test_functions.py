@@ -16,8 +16,6 @@ from fareledger.functions.wallet import day_of_step, hour_of_step
 from tests.compare import column, rows_of
 from tests.rows import log_table, transaction, trip, trips_table
 
-few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
-
 
 def apply(spark, expression, values, data_type="double"):
     table = spark.createDataFrame(pa.table({"x": values}), f"x {data_type}")
@@ -44,7 +42,7 @@ def test_rounding_agrees_with_spark_on_and_around_halves(spark, places):
     assert values.where(numbers.round_half_up("x", places) != F.round("x", places)).isEmpty()
 
 
-@few_examples
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(-(10**16), 10**16), min_size=100, max_size=100))
 def test_cents_agree_with_decimal_arithmetic(spark, thousandths):
     values = [n / 1000 for n in thousandths]
@@ -56,14 +54,6 @@ def test_cents_that_do_not_fit_are_null(spark):
     assert apply(spark, numbers.to_cents("x"), [1e30, math.nan, -math.inf]) == [None] * 3
 
 
-@few_examples
-@given(st.lists(st.floats(allow_nan=False), min_size=100, max_size=100))
-def test_magnitude_buckets_never_fall(spark, values):
-    values = sorted(values + [math.nextafter(x, 0) for x in values] + [0.0, 5e-324, math.inf])
-    buckets = apply(spark, numbers.magnitude_bucket("x"), [*values, math.nan])
-    assert buckets == sorted(buckets)
-
-
 def test_nan_is_not_positive(spark):
     values = [math.nan, 0.0, 1e-300, None]
     assert apply(spark, numbers.is_positive("x"), values) == [False, False, True, None]

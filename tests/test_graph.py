@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fareledger.operators import graph
 from fareledger.operators.loops import short_loops
+from fareledger.workspace import checkpoint
 from tests.compare import rows_of, sorted_rows
 
 
@@ -49,6 +50,24 @@ def test_labels_follow_the_majority_and_ties_go_to_the_smallest(spark):
     assert dict(rows_of(found)) == labels
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_loop_survives_losing_all_that_the_executors_hold(spark, monkeypatch):
+    def checkpoint_and_lose_executors(df):
+        saved = checkpoint(df)
+        environment = spark._jsc.sc().env()
+        blocks = environment.blockManager()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in list(spark._jsc.getPersistentRDDs()):
+            blocks.removeRdd(rdd_id)
+        return saved
+
+    monkeypatch.setattr(graph, "checkpoint", checkpoint_and_lose_executors)
+    monkeypatch.setattr(graph, "ITERATIONS_PER_CHECKPOINT", 1)
+    chain = table(spark, itertools.pairwise("abcde"), "src", "dst")
+    labels = graph.label_propagation(chain, iterations=3)
+    assert sorted_rows(labels) == list(zip("abcde", "aaaab"))
+
+
 def test_rank_of_dead_ends_returns_to_the_seeds_in_the_same_iteration(spark):
     edges = [*random_edges(2, nodes=25, edges=35), ("n1", "sink", 3)]
     nodes = {node for a, b, _ in edges for node in (a, b)}

@@ -168,6 +168,13 @@ def test_pickups_from_the_cut_off_on_change_no_forecast(spark, awkward_dir):
     assert np.isfinite(whole.to_pandas().forecast).all()
 
 
+def test_one_row_repeated_many_times_hardly_moves_the_forecast(spark):
+    hours = [forecast.CUT_OFF - timedelta(hours=h) for h in range(1, 4 * 168 + 1)]
+    rows = [trip(at=hour) for hour in hours] * 2 + [trip(at=hours[200])] * 700
+    forecasts = column(forecast.forecast_week(trips_table(spark, rows)), "forecast")
+    assert forecasts == pytest.approx([2] * 168, rel=0.2)
+
+
 def test_segments_are_tight_and_their_centres_are_delivered(spark, medium_dir, tmp_path):
     found = to_pandas(segments.segment_senders(tables.wallet_log(spark, medium_dir), str(tmp_path)))
     points = found[list(segments.SHARES)]

@@ -119,8 +119,9 @@ def test_a_full_run_resumes_after_a_stop_and_redoes_changed_input(spark, tmp_pat
         rows = [trip(), trip(trip_distance=0.0)]
         pq.write_table(arrow(rows, TRIP_SCHEMA), tmp_path / f"trips_{month}.parquet")
 
-    def run():
-        return sorted_rows(full_run(spark, f"{tmp_path}/trips_*.parquet", str(export), str(out)))
+    def run(**options):
+        trips = f"{tmp_path}/trips_*.parquet"
+        return sorted_rows(full_run(spark, trips, str(export), str(out), **options))
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(reports, "fraud_report", stop)
@@ -136,6 +137,10 @@ def test_a_full_run_resumes_after_a_stop_and_redoes_changed_input(spark, tmp_pat
     assert run() == [("trips", 4, 2, 24), ("wallet", 1, 1, 11)]
     assert data_files(out / publish.CLEAN_TRIPS) == clean_trips
 
+    finished = data_files(out)
+    assert run(resume=False) == [("trips", 4, 2, 24), ("wallet", 1, 1, 11)]
+    assert finished.isdisjoint(data_files(out))
+
 
 class TestIncrementalLoad:
     @pytest.fixture

@@ -8,6 +8,8 @@ import pytest
 from fareledger.operators.ranks import quantile, running_totals, window_totals
 from tests.compare import rows_of
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 PROBABILITIES = (0.0, 0.25, 0.5, 0.9, 1.0)
 
 

@@ -128,3 +128,11 @@ def test_an_upsert_table_reads_no_further_back_than_its_snapshot(spark, tmp_path
         table.write(spark.sql(f"SELECT CAST({key} AS INT) AS key, {batch_id} AS value"), batch_id)
     assert sorted_rows(table.read()) == [(None, 0), (1, 3), (2, 2)]
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
+
+
+def test_a_half_written_batch_is_not_read(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), spark.range(0).schema)
+    table.write(spark.range(1), 0)
+    (tmp_path / "batch=1").mkdir()
+    pq.write_table(spark.range(5).toArrow(), tmp_path / "batch=1" / "part-0.parquet")
+    assert rows_of(table.read()) == [(0,)]
