@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareledger.functions.columns import sums
-from fareledger.operators.joins import join_on_equal
+from fareledger.functions.columns import present, sums
 from fareledger.workspace import checkpoint
 
 _RANGE = "_range"
@@ -31,14 +30,20 @@ def running_totals(
         counts.repartitionByRange(*keys, value).withColumn(_RANGE, F.spark_partition_id())
     )
     ranges = ranged.groupBy(*range_keys).agg(*sums(measures))
-    starts = window_totals(ranges, keys, _RANGE, measures).select(
-        *range_keys,
-        *((F.col(f"{m}_so_far") - F.col(m)).alias(f"{m}_so_far") for m in measures),
-        *(f"{m}_total" for m in measures),
+    # Having no value, a range's opening row sorts before its other rows.
+    openings = window_totals(ranges, keys, _RANGE, measures).withColumns(
+        {m: F.col(f"{m}_so_far") - F.col(m) for m in measures}
+    )
+    in_range = Window.partitionBy(*range_keys).orderBy(F.asc_nulls_first(value))
+    return (
+        ranged.unionByName(openings, allowMissingColumns=True)
+        .withColumns(
+            {f"{m}_so_far": F.sum(m).over(in_range) for m in measures}
+            | {f"{m}_total": F.max(f"{m}_total").over(in_range) for m in measures}
+        )
+        .where(present(value))
+        .drop(_RANGE)
     )
-    in_range = Window.partitionBy(*range_keys).orderBy(value)
-    so_far = {f"{m}_so_far": F.col(f"{m}_so_far") + F.sum(m).over(in_range) for m in measures}
-    return join_on_equal(ranged, starts, range_keys).withColumns(so_far).drop(_RANGE)
 
 
 def window_totals(

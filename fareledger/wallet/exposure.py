@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fareledger.functions.columns import present, sums
 from fareledger.functions.wallet import is_fraud, wide_step
-from fareledger.operators.joins import join_on_equal
+from fareledger.operators.joins import Lookup, join_on_equal
 from fareledger.operators.skew import key_by_key, running_sum
 
 _SENDER_HOUR = ("nameOrig", "step")
@@ -29,12 +29,16 @@ def cumulative_exposure(log: DataFrame) -> DataFrame:
 def top_fraud_exposure(log: DataFrame, k: int = 10) -> DataFrame:
     """The `k` fraudulent transactions with the highest `cumulative_exposure`.
 
-    They lie in the `k` best hours that hold fraud, so only those `k` rows are joined back.
+    Only senders with some fraud are added up. The result lies in their `k` best hours that hold
+    fraud, so only those `k` rows are joined back.
     """
+    frauds = log.where(is_fraud())
+    suspects = Lookup.of(frauds.select("nameOrig").distinct())
     ranking = [F.desc_nulls_last("cumulative_amount"), *map(F.asc_nulls_last, _SENDER_HOUR)]
     so_far = Window.partitionBy("nameOrig").orderBy(F.asc_nulls_first("step"))
     best_hours = (
-        log.groupBy(*_SENDER_HOUR)
+        suspects.join(log.select(*_SENDER_HOUR, "amount", "isFraud"), ["nameOrig"], "left_semi")
+        .groupBy(*_SENDER_HOUR)
         .agg(F.sum("amount").alias("moved"), F.bool_or(is_fraud()).alias("has_fraud"))
         .withColumn("cumulative_amount", F.sum("moved").over(so_far))
         .where("has_fraud")
@@ -42,7 +46,7 @@ def top_fraud_exposure(log: DataFrame, k: int = 10) -> DataFrame:
         .limit(k)
     )
     return (
-        join_on_equal(log.where(is_fraud()), F.broadcast(best_hours), _SENDER_HOUR)
+        join_on_equal(frauds, F.broadcast(best_hours), _SENDER_HOUR)
         .select(*_SENDER_HOUR, "amount", "cumulative_amount")
         .orderBy(*ranking, F.asc_nulls_last("amount"))
         .limit(k)
