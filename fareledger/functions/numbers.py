@@ -15,6 +15,11 @@ def is_positive(value: Column | str) -> Column:
     return (value > 0) & ~F.isnan(value)
 
 
+def is_zero(value: Column | str) -> Column:
+    """Zero of either sign. Given `= 0`, Parquet skips a row group whose only zero is -0.0."""
+    return as_column(value).between(-0.0, 0.0)
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of a group's values, 0 if it has none."""
     return F.coalesce(F.sum(value), F.lit(0))

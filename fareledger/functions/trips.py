@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fareledger.functions.clock import epoch_seconds
 from fareledger.functions.columns import present
-from fareledger.functions.numbers import is_positive
+from fareledger.functions.numbers import is_positive, is_zero
 from fareledger.schemas import DROPOFF, PICKUP, ROUTE
 
 
@@ -29,11 +29,11 @@ def is_paid_distance() -> Column:
 
 
 def is_zero_distance_paid() -> Column:
-    return (F.col("trip_distance") == 0) & is_positive("total_amount")
+    return is_zero("trip_distance") & is_positive("total_amount")
 
 
 def is_zero_fare_moving() -> Column:
-    return (F.col("fare_amount") == 0) & is_positive("trip_distance")
+    return is_zero("fare_amount") & is_positive("trip_distance")
 
 
 def has_zero_passengers() -> Column:
@@ -50,4 +50,4 @@ def is_stationary_occupied() -> Column:
 
 
 def has_no_surcharge() -> Column:
-    return (F.col("extra") == 0) & (F.col("mta_tax") == 0)
+    return is_zero("extra") & is_zero("mta_tax")

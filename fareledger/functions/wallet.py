@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareledger.functions.clock import HOURS_PER_DAY
 from fareledger.functions.columns import as_column, first_match, is_true, present
+from fareledger.functions.numbers import is_zero
 
 # First letters of account names.
 CUSTOMER_PREFIX = "C"
@@ -74,7 +75,7 @@ def has_name_shorter_than(code_points: int) -> Column:
 
 
 def has_zero_amount() -> Column:
-    return F.col("amount") == 0
+    return is_zero("amount")
 
 
 def wide_step() -> Column:

@@ -38,7 +38,7 @@ def _centres(points: DataFrame, k: int) -> list[list[float]]:
     if len(few) <= k:
         return sorted(map(list, few)) or [[0.0] * len(SHARES)]
     vectors = points.select(array_to_vector(F.array(*SHARES)).alias("features"), "senders")
-    settings = {"k": k, "initSteps": k - 1, "weightCol": "senders", "tol": 0, "maxIter": 200}
+    settings = {"k": k, "initSteps": k - 1, "weightCol": "senders", "tol": 1e-9, "maxIter": 200}
     starts = {seed: partial(KMeans(seed=seed, **settings).fit, vectors) for seed in range(_STARTS)}
     models = side_by_side(points.sparkSession, starts).values()
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -11,19 +11,28 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 Query = Callable[..., DataFrame]
 
 
+def _queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions of a session and a data folder that the module itself defines."""
+    return {
+        name: function
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def all_queries() -> dict[str, Query]:
     """Every query of this package by name."""
     found = {}
-    for module_info in pkgutil.iter_modules(__path__, f"{__name__}."):
-        module = importlib.import_module(module_info.name)
-        for name, member in vars(module).items():
-            if inspect.isfunction(member) and member.__module__ == module.__name__:
-                if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = member
-    return {name: query for name, query in found.items() if not name.startswith("_")}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        found |= _queries_in(importlib.import_module(module.name))
+    return found

@@ -64,7 +64,7 @@ def _trip(random: Random) -> dict:
         payment_type=mostly([1, 2], [0, 9]),
         fare_amount=mostly([10.0, 10.5, 11.0, 2.01], [0.0, -10.0, 1.005, 500.0, 7085.41]),
         extra=mostly([0.0, 0.5], [-1.0, 0.285]),
-        mta_tax=mostly([0.5], [0.0]),
+        mta_tax=mostly([0.5], [-0.0]),
         tip_amount=mostly([0.0, 2.0], [-0.005, 391.0]),
         total_amount=mostly([13.3, 11.3], [0.0, -13.3, -2.0, 13.305]),
         file_month=random.choice(_MONTHS),

@@ -7,7 +7,15 @@ from fareledger.operators import joins, skew
 from fareledger.session import session_builder
 from tests import awkward
 
-_QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# The tests run thousands of tiny jobs, in which large memory pages, long plan descriptions and
+# the optimising compiler cost more than the work itself.
+_FOR_TINY_JOBS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
@@ -16,8 +24,7 @@ def spark(tmp_path_factory):
         session_builder("fareledger-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
-        # Thousands of tiny jobs end before the optimising compiler could pay off.
-        .config("spark.driver.extraJavaOptions", _QUICK_JIT)
+        .config(map=_FOR_TINY_JOBS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.maxMetadataStringLength", "2000")

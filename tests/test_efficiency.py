@@ -53,7 +53,7 @@ def test_one_scan_reads_only_the_columns_needed(scans, name, columns):
         ("year_over_year", "LessThan(tpep_pickup_datetime,2015-02-01"),
         ("monthly_trend", "GreaterThanOrEqual(tpep_pickup_datetime,2016-01-01"),
         ("clean_trips", "LessThanOrEqual(passenger_count,6)"),
-        ("zero_distance_trips", "EqualTo(trip_distance,0.0)"),
+        ("zero_distance_trips", "GreaterThanOrEqual(trip_distance,-0.0), LessThanOrEqual(trip_"),
         ("mule_accounts", "EqualTo(isFraud,1)"),
         ("known_mule_backtest", "EqualTo(type,TRANSFER)"),
     ],

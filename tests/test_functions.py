@@ -5,6 +5,7 @@ from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,6 +55,12 @@ def test_cents_that_do_not_fit_are_null(spark):
     assert apply(spark, numbers.to_cents("x"), [1e30, math.nan, -math.inf]) == [None] * 3
 
 
+def test_a_stored_negative_zero_is_found(spark, tmp_path):
+    pq.write_table(pa.table({"x": [-5e-324, -0.0, 5e-324]}), tmp_path / "negative.parquet")
+    pq.write_table(pa.table({"x": [0.0, 1.0]}), tmp_path / "positive.parquet")
+    assert column(spark.read.parquet(str(tmp_path)).where(numbers.is_zero("x")), "x") == [0.0, 0.0]
+
+
 def test_nan_is_not_positive(spark):
     values = [math.nan, 0.0, 1e-300, None]
     assert apply(spark, numbers.is_positive("x"), values) == [False, False, True, None]

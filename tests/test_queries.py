@@ -46,6 +46,7 @@ def outcomes(request, spark):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_natively_and_matches_its_sql(request, outcomes, name, folder):
     result, plan = outcomes[name, folder].result()
+    assert len(result) > 0 or folder == "empty_dir"
     for unwanted in ("EvalPython", "InPandas", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert unwanted not in plan
     if sql := sql_of(name):
