@@ -13,7 +13,7 @@ from fareledger.functions.columns import constants, named
 KEY_SLOTS = 16384
 # A crowded slot is cut into parts of 1 / TABLE_PARTS of the table, but of no fewer rows than this.
 TABLE_PARTS = 4096
-MIN_PART_ROWS = 5000
+MIN_PART_ROWS = 500
 
 SALT = "_salt"
 
@@ -37,10 +37,9 @@ class Salting:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
         """Find the hot keys in one pass over the key columns, fetching at most `KEY_SLOTS` rows."""
-        slots = rows.groupBy(_slot(keys)).count()
-        crowded = dict(slots.where(F.col("count") > MIN_PART_ROWS).collect())
-        part_rows = max(MIN_PART_ROWS, sum(crowded.values()) / TABLE_PARTS)
-        parts = {slot: math.ceil(n / part_rows) for slot, n in crowded.items() if n > part_rows}
+        counts = dict(rows.groupBy(_slot(keys)).count().collect())
+        part_rows = max(MIN_PART_ROWS, sum(counts.values()) / TABLE_PARTS)
+        parts = {slot: math.ceil(n / part_rows) for slot, n in counts.items() if n > part_rows}
         return cls(tuple(keys), parts)
 
     @property
