@@ -62,9 +62,9 @@ def constants(numbers: Iterable[int] | Iterable[float]) -> Column:
     return F.from_json(F.lit(json.dumps(numbers)), f"array<{element}>")
 
 
-def computed_once(*columns: Column) -> Column:
-    """Costly columns behind a one-row generator, to be used in `select`.
+def computed_once(value: Column) -> Column:
+    """A costly value behind a one-row generator.
 
-    Spark would otherwise copy their expressions into every later filter that uses them.
+    Spark would otherwise copy its expression into every later filter that uses it.
     """
-    return F.inline(F.array(F.struct(*columns)))
+    return F.explode(F.array(value))

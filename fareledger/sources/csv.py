@@ -9,15 +9,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructType,
+)
 
-from fareledger.functions.columns import all_of, computed_once, first_match, is_true, present
+from fareledger.functions.columns import all_of, any_of, computed_once, first_match, is_true
 
-# A cast forgives padding, "NaN" and "5d". On text made of these characters alone it is strict.
-_INTEGER_CHARACTERS = "[-+0-9]*+"
-_DECIMAL_CHARACTERS = "[-+0-9.eE]*+"
-# Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_FIELD = r'(?:[^,"]*+|"[^"]*+(?:""[^"]*+)*+")'
+# Possessive quantifiers keep matching linear, and off the stack, however long a line is.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -47,25 +53,32 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
-
-
-def split_fields(line: Column) -> Column:
-    """A line's unquoted fields, or null if its quotes are not balanced around whole fields."""
+def _split(line: Column) -> Column:
+    """A line's unquoted fields, or null if a quote does not enclose a whole field."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        _matches(line, f"(?:{_FIELD},)*+{_FIELD}"), F.transform(quoted, _unquote)
+        line.rlike(_RECORD), F.transform(quoted, _unquote)
     )
 
 
-def _field_pattern(data_type: DataType) -> str:
+def _has_any(field: Column, characters: str) -> Column:
+    return any_of(field.contains(character) for character in characters)
+
+
+def _parse(field: Column, data_type: DataType) -> Column:
+    """The field's value, or null if it is empty or not a plain value of that type.
+
+    A cast alone forgives padding, "5d", "NaN" and hexadecimal. Looking at both ends of the field
+    rules out all but the last, at a fraction of the cost of a regular expression.
+    """
     if isinstance(data_type, StringType):
-        return _FIELD
+        return F.when(field != "", field)
+    # In code point order the signs and the point come just before the digits, and ":" just after.
+    plain_ends = (field >= "+") & (field < ":") & F.substring(field, -1, 1).between(".", "9")
     if isinstance(data_type, IntegralType):
-        return f'(?:{_INTEGER_CHARACTERS}|"{_INTEGER_CHARACTERS}")'
+        return F.when(plain_ends & ~_has_any(field, ".eE"), field.try_cast(data_type))
     if isinstance(data_type, DoubleType):
-        return f'(?:{_DECIMAL_CHARACTERS}|"{_DECIMAL_CHARACTERS}")'
+        return F.when(plain_ends & ~_has_any(field, "xX"), field.try_cast(data_type))
     raise TypeError(f"no strict CSV parsing for {data_type.simpleString()}")
 
 
@@ -73,10 +86,11 @@ def _is_finite(number: Column) -> Column:
     return is_true(F.abs(number.cast("double")) < float("inf"))
 
 
-def _records(lines: DataFrame, names: Sequence[str], fields: Column) -> DataFrame:
+def _records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The lines that are neither empty nor a header, with their `fields`."""
-    records = lines.where(~F.col("line").isin("", ",".join(names)))
-    return records.select("line_no", "line", computed_once(fields.alias("fields")))
+    line = F.col("line")
+    records = lines.where(~line.isin("", ",".join(names)))
+    return records.select("line_no", "line", computed_once(_split(line)).alias("fields"))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -86,21 +100,23 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     value of the column's type. Otherwise all its columns are null and `rejected_line` holds its
     text. Empty lines and repeats of the header give no row.
     """
-    line, well_formed = F.col("line"), F.col("well_formed")
-    right_shape = _matches(line, ",".join(_field_pattern(column.dataType) for column in schema))
-    records = _records(lines, schema.names, F.when(right_shape, split_fields(line)))
-    values, accepted = [], [present("fields")]
+    values, accepted = {}, [F.size("fields").eqNullSafe(len(schema))]
     for position, column in enumerate(schema):
         field = F.get("fields", position)
-        values.append(F.when(field != "", field.try_cast(column.dataType)).alias(column.name))
+        values[column.name] = _parse(field, column.dataType)
         if not isinstance(column.dataType, StringType):
             accepted.append(_is_finite(F.col(column.name)) | (field == ""))
-    parsed = records.select("*", computed_once(*values)).withColumn("well_formed", all_of(accepted))
+    parsed = (
+        _records(lines, schema.names)
+        .withColumns(values)
+        .withColumn("well_formed", computed_once(all_of(accepted)))
+    )
+    well_formed = F.col("well_formed")
     return parsed.select(
         "line_no",
         "well_formed",
         *(F.when(well_formed, F.col(name)).alias(name) for name in schema.names),
-        F.when(~well_formed, line).alias("rejected_line"),
+        F.when(~well_formed, F.col("line")).alias("rejected_line"),
     )
 
 
@@ -111,16 +127,14 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     damaged values force a column to be wider.
     """
     field = F.col("field")
-    whole = ~(field.contains(".") | field.contains("e") | field.contains("E"))
     kinds = {
         "empty": field == "",
-        "string": ~_matches(field, _DECIMAL_CHARACTERS),
-        "int": whole & field.try_cast("int").isNotNull(),
-        "bigint": whole & field.try_cast("long").isNotNull(),
-        "double": _is_finite(field.try_cast("double")),
+        "int": _parse(field, IntegerType()).isNotNull(),
+        "bigint": _parse(field, LongType()).isNotNull(),
+        "double": _is_finite(_parse(field, DoubleType())),
     }
     seen = (
-        _records(lines, names, split_fields(F.col("line")))
+        _records(lines, names)
         .where(F.size("fields") == len(names))
         .select(F.posexplode("fields").alias("index", "field"))
         .groupBy("index", first_match(kinds, otherwise="string").alias("kind"))

@@ -2,10 +2,14 @@
 
 import csv as python_csv
 import io
+import itertools
+import re
 from random import Random
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.sql.types import StructType
 
+from fareledger.queries.sql_parts import DECIMAL_TEXT, INTEGER_TEXT
 from fareledger.schemas import WALLET_COLUMNS, WALLET_SCHEMA
 from fareledger.sources import csv
 from tests.compare import assert_same, column, rows_of
@@ -31,7 +35,20 @@ def test_fields_split_as_pythons_csv_module_wrote_them(spark):
     text = io.StringIO()
     python_csv.writer(text).writerows(records)
     lines = lines_table(spark, text.getvalue().splitlines())
-    assert column(lines.select(csv.split_fields(F.col("line")).alias("f")), "f") == records
+    parsed = csv.parse_lines(lines, StructType.fromDDL("x string, y string, z string"))
+    assert rows_of(parsed.select("x", "y", "z").fillna("")) == list(map(tuple, records))
+
+
+@pytest.mark.parametrize("data_type, grammar", [("int", INTEGER_TEXT), ("double", DECIMAL_TEXT)])
+def test_exactly_the_plain_numbers_are_accepted_among_all_short_texts(spark, data_type, grammar):
+    alphabets = dict.fromkeys([1, 2, 3], "01+-./eEdfL_ \t\x00\x7f٣") | {5: "0.eXxp-"}
+    texts = [
+        "".join(characters)
+        for length, alphabet in alphabets.items()
+        for characters in itertools.product(alphabet, repeat=length)
+    ]
+    parsed = csv.parse_lines(lines_table(spark, texts), StructType.fromDDL(f"n {data_type}"))
+    assert column(parsed, "well_formed") == [bool(re.fullmatch(grammar, text)) for text in texts]
 
 
 def test_plain_numbers_of_every_form_are_accepted(spark):
@@ -66,6 +83,17 @@ def test_a_very_long_quoted_field_is_kept_whole(spark):
     assert column(parsed, "nameDest") == ['a,"' * 100_000]
 
 
+def test_a_very_long_line_that_fails_at_its_end_is_rejected(spark):
+    digits = "1" * 200_000
+    long_lines = [
+        line(amount=digits, nameOrig=f'"{digits}"', nameDest=digits, isFlaggedFraud="x"),
+        '"a",' * 200_000 + '"',
+    ]
+    assert column(parse(spark, long_lines), "well_formed") == [False, False]
+    inferred = csv.infer_types(lines_table(spark, long_lines), WALLET_COLUMNS)
+    assert column(inferred.where("column_name = 'amount'"), "n_text") == [1]
+
+
 def test_one_odd_value_widens_a_columns_type(spark):
     lines = ["a,b,c,d,e,f", "1,1,1,1,,1", ",2147483648,1e3,n/a,,9223372036854775808", "too,short"]
     assert rows_of(csv.infer_types(lines_table(spark, lines), "abcdef")) == [
