@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fareledger.plans.full_run import full_run
@@ -12,6 +13,7 @@ from fareledger.plans.incremental import IncrementalTripLoad
 from fareledger.plans.upsert import ACTION, TripStore
 from fareledger.queries import all_queries
 from fareledger.session import session_builder
+from fareledger.sources.drift import SchemaError
 from fareledger.sources.monthly import MonthlyTripFiles
 from fareledger.sources.parquet import read_parquet, write_parquet
 from fareledger.sources.sql import run_sql
@@ -135,7 +137,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fareledger").setLevel(logging.INFO)
-    result = args.job(session_builder(f"fareledger {args.command}").getOrCreate(), args)
-    if args.save:
-        result = write_parquet(result, args.save)
+    spark = session_builder(f"fareledger {args.command}").getOrCreate()
+    try:
+        result = args.job(spark, args)
+        if args.save:
+            result = write_parquet(result, args.save)
+    except (AnalysisException, FileExistsError, FileNotFoundError, SchemaError) as mistake:
+        raise SystemExit(f"fareledger: {mistake}") from None
     result.show(args.rows, truncate=False)

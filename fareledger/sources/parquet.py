@@ -74,8 +74,8 @@ def read_partitions(
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Save `df` in place of the table that an earlier run wrote there, and read it back.
 
-    A location that holds anything but a table written by Spark is refused, so that a mistyped
-    path cannot cost unrelated files.
+    A location whose contents do not look like a table written by Spark is refused, to protect
+    unrelated files from a mistyped path.
     """
     spark = df.sparkSession
     if not _is_free_or_table(spark, path):

@@ -43,6 +43,12 @@ def test_an_output_folder_is_not_silently_ignored(run, small_dir, tmp_path):
         run("query", "year_over_year", "--data", small_dir, "--out", tmp_path)
 
 
+def test_a_missing_input_is_reported_in_one_message(run, tmp_path):
+    absent = tmp_path / "absent"
+    with pytest.raises(SystemExit, match="nothing matches .*absent"):
+        run("run", "--trips", absent, "--wallet", absent, "--out", tmp_path / "out")
+
+
 def test_sql_over_a_named_file(run, january):
     assert "|10.0|" in run("sql", "SELECT sum(fare_amount) FROM taxi", "--table", "taxi", january)
 
