@@ -8,18 +8,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareledger.functions.columns import constants, named
+from fareledger.session import shuffle_partitions
 
+# A crowded slot is cut into parts that hold this fraction of a shuffle partition's fair share of the
+# table, so the parts follow the size of the cluster. No part has fewer than `MIN_PART_ROWS`.
+PARTS_PER_PARTITION = 2
+MIN_PART_ROWS = 500
 # Keys are counted by hash slot, so that the counts have a fixed size however many keys there are.
-KEY_SLOTS = 16384
-# A crowded slot is cut into parts of 1 / TABLE_PARTS of the table, but of no fewer rows than this.
-TABLE_PARTS = 4096
-MIN_PART_ROWS = 5000
+SLOTS_PER_PART = 8
+MIN_SLOTS = 1024
 
 SALT = "_salt"
 
 
-def _slot(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS)).cast("int")
+def _slot(keys: Sequence[str], n_slots: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(n_slots)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -27,20 +30,23 @@ class Salting:
     """Says into how many parts the rows of each hot key are cut.
 
     `scatter` deals the rows of a large table over their key's parts, and `replicate` copies the
-    rows of another once per part. Other keys have one part, so the copies add about a quarter
-    (`TABLE_PARTS / KEY_SLOTS`) at most. Without hot keys neither changes anything.
+    rows of another once per part. Other keys have one part, so the copies add about one row in
+    `SLOTS_PER_PART` at most. Without hot keys neither changes anything.
     """
 
     keys: tuple[str, ...]
     parts_by_slot: dict[int, int] = field(default_factory=dict)
+    n_slots: int = MIN_SLOTS
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Find the hot keys in one pass over the key columns, fetching at most `KEY_SLOTS` rows."""
-        counts = dict(rows.groupBy(_slot(keys)).count().collect())
-        part_rows = max(MIN_PART_ROWS, sum(counts.values()) / TABLE_PARTS)
+        """Find the hot keys in one pass over the key columns, fetching one count per slot."""
+        table_parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        n_slots = max(MIN_SLOTS, SLOTS_PER_PART * table_parts)
+        counts = dict(rows.groupBy(_slot(keys, n_slots)).count().collect())
+        part_rows = max(MIN_PART_ROWS, sum(counts.values()) / table_parts)
         parts = {slot: math.ceil(n / part_rows) for slot, n in counts.items() if n > part_rows}
-        return cls(tuple(keys), parts)
+        return cls(tuple(keys), parts, n_slots)
 
     @property
     def salted_keys(self) -> list[str]:
@@ -48,9 +54,9 @@ class Salting:
         return [*self.keys, SALT] if self.parts_by_slot else list(self.keys)
 
     def _parts(self) -> Column:
-        hot = self.parts_by_slot
-        parts = F.map_from_arrays(constants(hot.keys()), constants(hot.values()))
-        return F.coalesce(F.try_element_at(parts, _slot(self.keys)), F.lit(1))
+        """Read from an array by position, as Spark would search a map entry by entry."""
+        parts = constants(self.parts_by_slot.get(slot, 1) for slot in range(self.n_slots))
+        return F.get(parts, _slot(self.keys, self.n_slots))
 
     def is_hot(self) -> Column:
         """True for all rows of a hot key, and of the few keys that share its slot."""

@@ -21,3 +21,8 @@ def session_builder(app_name: str = "fareledger") -> SparkSession.Builder:
     The library gives the same results in any session and changes none of its settings.
     """
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fareledger.operators import joins
 from fareledger.operators.joins import Lookup, join_on_equal, salted_join
 from fareledger.operators.skew import SALT, Salting, key_by_key, running_sum
+from fareledger.session import shuffle_partitions
 from tests.compare import assert_same, column, physical_plan, sorted_rows
 
 ROWS = 900_000
@@ -26,7 +27,23 @@ def test_a_hot_key_is_cut_into_small_parts(spark, hot_key, copies):
     parts = Salting.measure(rows, ["key"]).scatter(rows).where(F.col("key").eqNullSafe(hot_key))
     sizes = column(parts.groupBy(SALT).count(), "count")
     assert sum(sizes) == ROWS / 3
-    assert max(sizes) < ROWS / 15
+    assert max(sizes) < ROWS / shuffle_partitions(spark)
+
+
+def test_more_shuffle_partitions_give_more_parts(spark):
+    parts = []
+    for partitions in 8, 80:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        parts += Salting.measure(skewed(session, "bulk"), ["key"]).parts_by_slot.values()
+    assert parts == [6, 54]
+
+
+def test_the_parts_of_a_row_are_found_by_position_however_many_slots_are_hot(spark):
+    salting = Salting(("id",), dict.fromkeys(range(0, 4096, 2), 3), n_slots=4096)
+    copies = salting.replicate(spark.range(2000))
+    assert "element_at" not in physical_plan(copies)
+    assert set(column(copies.groupBy("id").count(), "count")) == {1, 3}
 
 
 def test_only_hot_keys_are_copied(spark):
