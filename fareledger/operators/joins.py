@@ -82,7 +82,13 @@ class Lookup:
         """The same table under other column names."""
         return Lookup(self.table.toDF(*columns), self.n_rows, self.n_bytes)
 
-    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        salting: Salting | None = None,
+    ) -> DataFrame:
         if self.fits_broadcast:
             return join_on_equal(rows, F.broadcast(self.table), keys, how)
-        return salted_join(rows, self.table, keys, how)
+        return salted_join(rows, self.table, keys, how, salting)
