@@ -10,9 +10,9 @@ its docstring says what becomes of nulls, empty texts, ties and repeated rows. F
 - Intermediate tables are written below `spark.checkpoint.dir`, so they outlive any executor.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import fareledger
+
 # Task code travels with the job, so executors need numpy and pyarrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(fareledger)

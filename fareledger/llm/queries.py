@@ -5,8 +5,52 @@ in plain DuckDB SQL, with no regard for scale. The tests hold the query to it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fareledger.llm import minhash, similar_lines, tables
+from fareledger.llm import (
+    decontamination,
+    minhash,
+    mixing,
+    page_differencing,
+    repeated_units,
+    secret_scan,
+    similar_lines,
+    tables,
+    top_k,
+    toxicity,
+    warc,
+)
+from fareledger.workspace import new_folder
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the site's menus, adverts and other furniture."""
+    return page_differencing.extract_main_text(tables.pages(spark, data_dir))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the matches of each fixed pattern, a digest of them, and all secret spans."""
+    found = secret_scan.find_secrets(tables.documents(spark, data_dir))
+    kinds = F.col("spans.kind")
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+        for kind in secret_scan.PATTERNS
+    ]
+    matches = F.filter("spans", lambda span: span["kind"] != secret_scan.INFERRED)
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(secret_scan.spelled(matches), 256).alias("base_sha256"),
+        secret_scan.spelled(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the benchmark items that it gives away."""
+    docs = tables.documents(spark, data_dir)
+    items = decontamination.as_questions(tables.benchmark(spark, data_dir))
+    leaks = decontamination.find_leaks(docs, items)
+    return decontamination.flag_leaks(docs.select("doc_id"), leaks)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +59,103 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return minhash.near_duplicate_classes(docs, shingle_words=2, threshold=0.8)
 
 
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS list
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(list) AS n, unnest(list) AS word, unnest(list[2:]) AS next_word FROM words
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, next_word) AS shingle
+    FROM placed WHERE next_word IS NOT NULL OR n = 1
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+), shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY 1, 2
+), links AS (
+    SELECT one, other
+    FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared.n >= 80 * (a.n + b.n - shared.n)
+), reached(doc_id, member) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT doc_id, other FROM reached JOIN links ON one = member
+)
+SELECT doc_id, n AS n_shingles, min(member) AS component_id, min(member) = doc_id AS kept
+FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
+"""
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest quantized inner product."""
+    vectors = top_k.quantized(tables.embeddings(spark, data_dir), scale=1024)
+    return top_k.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+NEAREST_VECTORS_SQL = """
+WITH components AS (
+    SELECT vec_id, unnest(range(len(embedding))) AS axis, unnest(embedding)::DOUBLE AS x
+    FROM embeddings
+), usable AS (
+    SELECT vec_id, axis, floor(1024 * x) AS x FROM components
+    WHERE vec_id NOT IN (SELECT vec_id FROM components WHERE x IS NULL OR NOT isfinite(x))
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, sum(q.x * c.x)::BIGINT AS score
+    FROM usable q JOIN usable c USING (axis)
+    WHERE q.vec_id % 100 = 0 AND q.vec_id <> c.vec_id GROUP BY 1, 2
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive the pages, each repeated payload once, and list what reading the archives back finds."""
+    archives = warc.write_warc(tables.pages(spark, data_dir), out_dir or new_folder(spark, "warc"))
+    records = warc.resolve_revisits(warc.read_warc(archives, with_payload=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest,
+           CASE WHEN strlen(html) >= 100
+                THEN nullif(min(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM payloads
+"""
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines and 50-word passages that came earlier, and where they were."""
+    docs = tables.documents(spark, data_dir).select("doc_id", "text")
+    return repeated_units.drop_repeated_units(docs, unit="line", passage_words=50)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document when sources weigh 1, 2, 3 in turn, for up to 3 epochs."""
+    docs = tables.documents(spark, data_dir)
+    return mixing.plan_mix(docs, mixing.rotating_weights(docs)).ledger().drop("budget")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are within two edits of an earlier line."""
     docs = tables.documents(spark, data_dir).select("doc_id", "text")
     return similar_lines.drop_similar_lines(docs)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of the ids that are not `held_out`."""
+    docs = tables.documents(spark, data_dir).select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, tables.labels(spark, data_dir).where(~toxicity.is_held_out()))
+    held_out = toxicity.is_held_out().alias("held_out")
+    return model.score(docs).select("doc_id", held_out, "score", "predicted", "evidence")

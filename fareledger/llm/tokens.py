@@ -41,11 +41,15 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tokens:
-    """Token `i` is `data[starts[i]:ends[i]]`. Text `t` has the tokens `bounds[t]:bounds[t + 1]`."""
+    """Token `i` is `data[starts[i]:ends[i]]`.
+
+    Text `t` begins at `data[origins[t]]` and has the tokens `bounds[t]:bounds[t + 1]`.
+    """
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    origins: np.ndarray
     bounds: np.ndarray
 
     def owners(self) -> np.ndarray:
@@ -69,6 +73,15 @@ class Tokens:
         np.add.at(hashes, owner, hash_at(self.starts[owner] + skipped, lengths[owner] - skipped))
         return hashes
 
+    def places(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each token starts and ends within its text, in code points."""
+        continuations = np.flatnonzero((self.data & 0xC0) == 0x80)
+        starts, ends, origins = (
+            at - np.searchsorted(continuations, at) for at in (self.starts, self.ends, self.origins)
+        )
+        origin = origins[self.owners()]
+        return starts - origin, ends - origin
+
     def strings(self) -> pa.Array:
         """The text of each token."""
         offsets = np.append(np.stack([self.starts, self.ends], axis=1), len(self.data))
@@ -93,7 +106,7 @@ def _cut(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, marks: str
         opens |= is_mark[1:]
         closes |= is_mark[:-1]
     starts, ends = np.flatnonzero(opens) + 1, np.flatnonzero(closes) + 1
-    return Tokens(data, starts, ends, np.searchsorted(starts, offsets))
+    return Tokens(data, starts, ends, offsets + 1, np.searchsorted(starts, offsets))
 
 
 def spaced_words(texts: pa.Array) -> Tokens:
@@ -102,14 +115,18 @@ def spaced_words(texts: pa.Array) -> Tokens:
     return _cut(data, offsets, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
 
 
-def _blank_wide_punctuation(data: np.ndarray) -> None:
-    """Overwrite U+0080-00BF, U+2000-203F and U+3000-303F by spaces, or a quote by a plain one."""
+def _wide_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes are beyond ASCII but not of U+0080-00BF, U+2000-203F or U+3000-303F.
+
+    The first byte of a typographic quotation mark is overwritten with a plain one.
+    """
+    is_letter = data >= 0x80
     three = np.flatnonzero((data == 0xE2) | (data == 0xE3))
     for at, width in (np.flatnonzero(data == 0xC2), 2), (three[data[three + 1] == 0x80], 3):
+        is_letter[at[:, None] + np.arange(width)] = False
         quotes = [quote.encode()[-1] for quote in _DOUBLE_QUOTES if len(quote.encode()) == width]
-        is_quote = np.isin(data[at + width - 1], quotes)
-        data[at[:, None] + np.arange(width)] = ord(" ")
-        data[at[is_quote]] = ord('"')
+        data[at[np.isin(data[at + width - 1], quotes)]] = ord('"')
+    return is_letter
 
 
 def plain_words(texts: pa.Array, marks: str = "") -> Tokens:
@@ -118,7 +135,6 @@ def plain_words(texts: pa.Array, marks: str = "") -> Tokens:
     Beyond ASCII, everything but the common blocks of punctuation counts as a letter.
     """
     data, offsets = _end_to_end(pc.utf8_lower(texts))
-    _blank_wide_punctuation(data)
     letter = (data >= ord("a")) & (data <= ord("z"))
     digit = (data >= ord("0")) & (data <= ord("9"))
-    return _cut(data, offsets, letter | digit | (data >= 0x80), marks)
+    return _cut(data, offsets, letter | digit | _wide_letters(data), marks)
