@@ -20,7 +20,9 @@ from fareledger.workspace import checkpoint
 REPORTED_THRESHOLDS = (0.1, 0.25, 0.5)
 
 _PENALTY = 1e-4
-_MAX_ITERATIONS = 20
+# The loss is convex, so the optimiser always stops on its tolerance. MLlib wants a limit regardless.
+_TOLERANCE = 1e-6
+_NO_ITERATION_LIMIT = 2**31 - 1
 
 
 def _traits() -> dict[str, Trait]:
@@ -66,7 +68,9 @@ def train(log: DataFrame) -> LogisticRegressionModel:
     # Half a case of each label keeps the fit defined when a label never occurs.
     prior = [{**dict.fromkeys(described, 0), "label": label, "weight": 0.5} for label in (0.0, 1.0)]
     cases = counted.union(literal_table(log.sparkSession, prior, counted.schema))
-    regression = LogisticRegression(weightCol="weight", regParam=_PENALTY, maxIter=_MAX_ITERATIONS)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=_PENALTY, tol=_TOLERANCE, maxIter=_NO_ITERATION_LIMIT
+    )
     return regression.fit(_with_features(checkpoint(cases), list(described)))
 
 

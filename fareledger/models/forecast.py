@@ -27,8 +27,6 @@ _HOURS_PER_WEEK = DAYS_PER_WEEK * HOURS_PER_DAY
 _HALF_LIFE_DAYS = 28
 # Keeps the weight of the oldest days above zero, in case they are all there is.
 _MAX_HALVINGS = 200
-# An hour is a freak if it has over five times the trips of its zone's fourth busiest.
-_FREAK_FACTOR, _BUSY_RANK = 5, 4
 
 # Which hours share a correction, from coarse to fine, and the number of trips at which it is
 # half believed.
@@ -46,15 +44,6 @@ def _recency(day: Column, cut_off: datetime) -> Column:
     return F.pow(0.5, F.least(halvings, F.lit(_MAX_HALVINGS)))
 
 
-def _without_spikes(past: DataFrame) -> DataFrame:
-    """Count a zone's freak hours, such as a batch sent many times, as merely busy ones."""
-    busiest_first = Window.partitionBy(_ZONE).orderBy(F.desc("count"))
-    all_hours = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    busy = F.coalesce(F.nth_value("count", _BUSY_RANK).over(all_hours), F.lit(1))
-    count = F.col("count")
-    return past.withColumn("count", F.when(count > _FREAK_FACTOR * busy, busy).otherwise(count))
-
-
 def _days_of_history(past: DataFrame, cut_off: datetime) -> DataFrame:
     """Per weekday, how many ordinary `days` the weighted history is worth.
 
@@ -81,7 +70,7 @@ def forecast_week(trips: DataFrame, cut_off: datetime = CUT_OFF) -> DataFrame:
         .groupBy(_ZONE, hour_start(PICKUP).alias("hour_start"))
         .count()
     )
-    past = _without_spikes(counts.where(F.col("hour_start") < wall_clock(cut_off)))
+    past = counts.where(F.col("hour_start") < wall_clock(cut_off))
     place_in_week = {"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")}
     weighted = _recency(F.col("hour_start").cast("date"), cut_off) * F.col("count")
     seen = past.groupBy(_ZONE, *aliased(place_in_week)).agg(F.sum(weighted).alias("seen"))

@@ -34,6 +34,13 @@ def test_the_classifier_separates_later_fraud_and_beats_the_flag(spark, large_di
     assert recall["fraud_score >= 0.5"] > recall["upstream flag"]
 
 
+def test_the_classifier_stops_only_when_its_loss_has_settled(spark, medium_dir):
+    summary = classifier.train(tables.wallet_log(spark, medium_dir)).summary
+    *_, last_but_one, last = summary.objectiveHistory
+    assert summary.totalIterations > 20
+    assert last == pytest.approx(last_but_one, rel=1e-6)
+
+
 def test_the_classifier_scores_every_row_without_hindsight(spark, awkward_dir):
     log = tables.wallet_log(spark, awkward_dir)
     model = classifier.train(log)
@@ -168,11 +175,13 @@ def test_pickups_from_the_cut_off_on_change_no_forecast(spark, awkward_dir):
     assert np.isfinite(whole.to_pandas().forecast).all()
 
 
-def test_one_row_repeated_many_times_hardly_moves_the_forecast(spark):
-    hours = [forecast.CUT_OFF - timedelta(hours=h) for h in range(1, 4 * 168 + 1)]
-    rows = [trip(at=hour) for hour in hours] * 2 + [trip(at=hours[200])] * 700
-    forecasts = column(forecast.forecast_week(trips_table(spark, rows)), "forecast")
-    assert forecasts == pytest.approx([2] * 168, rel=0.2)
+def test_a_weekly_peak_is_forecast_in_full(spark):
+    hours = [forecast.CUT_OFF + timedelta(hours=h) for h in range(-3 * 168, 168)]
+    peaks = [hour for hour in hours if (hour.weekday(), hour.hour) == (5, 22)]
+    rows = [trip(at=hour) for hour in hours] * 2 + [trip(at=hour) for hour in peaks] * 1000
+    found = to_pandas(forecast.forecast_week(trips_table(spark, rows)))
+    assert found.forecast.sum() == pytest.approx(found.actual.sum(), rel=0.2)
+    assert ((found.actual - found.forecast) ** 2).sum() <= 0.02 * (found.actual**2).sum()
 
 
 def test_segments_are_tight_and_their_centres_are_delivered(spark, medium_dir, tmp_path):
