@@ -7,10 +7,9 @@ salted.
 
 import itertools
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,9 @@ from fareledger.workspace import cached, checkpoint, stage
 # This many iterations run as one job, and a lost executor costs no more than these.
 ITERATIONS_PER_CHECKPOINT = 5
 
-_SHORTCUTS_FROM_DEPTH = 10
+_SHORTCUTS_FROM_DEPTH = 12
+_HOPS_PER_SHORTCUT = 4
+_TRAIL = ("src", "dst", "time", "end")
 
 
 @dataclass(frozen=True)
@@ -33,10 +34,10 @@ class _Adjacency:
     edges: DataFrame
     salting: Salting
 
-    def follow(self, nodes: DataFrame, how: str = "inner") -> DataFrame:
+    def follow(self, nodes: DataFrame) -> DataFrame:
         """Join a table with one row per `node` to those nodes' outgoing edges."""
         copies = self.salting.replicate(nodes)
-        return copies.join(self.edges, self.salting.salted_keys, how).drop(SALT)
+        return copies.join(self.edges, self.salting.salted_keys).drop(SALT)
 
 
 @contextmanager
@@ -198,43 +199,72 @@ def _earliest(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _hop(graph: _Adjacency, reached: DataFrame) -> DataFrame:
-    """Follow one more trail from every node whose arrival has just improved."""
-    stays = F.struct("node", "arrival", F.lit(False).alias("improved"))
-    moves = F.struct(_receiver(), F.col("end").alias("arrival"), F.lit(True).alias("improved"))
-    can_move = F.col("improved") & (F.col("time") >= F.col("arrival"))
-    outcomes = F.when(can_move, F.array(stays, moves)).otherwise(F.array(stays))
-    return _earliest(graph.follow(reached, "left").select(F.inline(outcomes)))
+def _hop(graphs: Sequence[_Adjacency], reached: DataFrame) -> DataFrame:
+    """Follow one more trail from the frontier: the nodes whose arrival has just improved."""
+    frontier, arrivals = reached.where("improved"), reached.withColumn("improved", F.lit(False))
+    for graph in graphs:
+        moves = graph.follow(frontier).where(F.col("time") >= F.col("arrival"))
+        arrivals = arrivals.union(moves.select("dst", "end", "improved"))
+    return checkpoint(_earliest(arrivals))
+
+
+def _first_into_each(trails: DataFrame) -> DataFrame:
+    first = F.min(F.struct("end", "src", "time")).alias("trail")
+    return stage(trails.groupBy("dst").agg(first).select("dst", "trail.*").select(*_TRAIL), "trails")
+
+
+def _continuations(trails: DataFrame, first: DataFrame) -> DataFrame:
+    """The trails that can follow the `first` one into their source, with its origin and departure."""
+    before = first.toDF("origin", "src", "departure", "handover")
+    return salted_join(trails, before, ["src"]).where(F.col("handover") <= F.col("time"))
+
+
+def _doubling(edges: DataFrame) -> Iterator[DataFrame]:
+    """Tables of ever longer trails, at most one into each node: 2 edges, then 4, then 8.
+
+    They are made of edges that continue another, so an edge from nowhere cannot displace them.
+    """
+    trails = _first_into_each(_continuations(edges, _first_into_each(edges)))
+    while True:
+        longer = _continuations(trails, trails).select("origin", "dst", "departure", "end")
+        yield (trails := stage(longer.toDF(*_TRAIL), "trails"))
+
+
+def _mirrored(trails: DataFrame) -> DataFrame:
+    """The same trails walked backwards while time runs backwards."""
+    return trails.select("dst", "src", F.bitwise_not("end"), F.bitwise_not("time")).toDF(*_TRAIL)
 
 
 def _shortcuts(edges: Lookup) -> Iterator[DataFrame]:
-    """Tables of ever longer trails, at most one into each node: 2 edges, then 4, then 8."""
-    first_in = F.min(F.struct("time", "src", "end")).alias("edge")
-    trails = edges.table.groupBy("dst").agg(first_in).select("dst", "edge.*")
-    for _ in range(edges.n_rows.bit_length()):
-        before = trails.toDF("src", "departure", "origin", "handover")
-        longer = salted_join(trails, before, ["src"]).where(F.col("handover") <= F.col("time"))
-        trails = stage(longer.select("dst", "departure", "origin", "end").toDF(*trails.columns))
-        yield trails
+    """Ever longer trails into each node, and as many out of each.
+
+    Other edges out of a chain's nodes cannot break the first kind, nor other edges into them the
+    second.
+    """
+    both = zip(_doubling(edges.table), _doubling(_mirrored(edges.table)))
+    for inward, outward in itertools.islice(both, edges.n_rows.bit_length()):
+        yield inward.union(_mirrored(outward)).distinct()
 
 
 def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each `node` that can be reached from the seeds going forward in time, with its `arrival`.
 
-    Seeds are rows of `node` and `arrival`. An edge can be taken if its `time` is not before the
-    arrival at its source. Nodes whose arrival just improved are followed until there are none.
+    Seeds are rows of `node` and `arrival`. An edge can be taken if its integer `time` is not before
+    the arrival at its source. Nodes whose arrival just improved are followed until there are none.
 
     An edge is the shortest kind of trail, which leaves `src` at `time` and gets to `dst` at `end`.
     If the search goes deep, trails of doubling length are added, so that a chain takes a
-    logarithmic number of iterations.
+    logarithmic number of iterations. The edges, and each length of trails, are laid out once.
     """
-    trails = Lookup.of(edges.select("src", "dst", "time", F.col("time").alias("end")))
-    shortcuts = _shortcuts(trails)
+    base = Lookup.of(edges.withColumn("end", F.col("time")).select(*_TRAIL))
+    shortcuts = _shortcuts(base)
     reached = _earliest(seeds.select("node", "arrival", F.lit(True).alias("improved")))
-    for depth in itertools.count(ITERATIONS_PER_CHECKPOINT, ITERATIONS_PER_CHECKPOINT):
-        with _adjacency(trails) as graph:
-            reached = _repeat(partial(_hop, graph), reached, ITERATIONS_PER_CHECKPOINT)
-        if reached.where("improved").isEmpty():
-            return reached.drop("improved")
-        if depth >= _SHORTCUTS_FROM_DEPTH and (longer := next(shortcuts, None)) is not None:
-            trails = Lookup.of(trails.table.unionByName(longer))
+    with ExitStack() as layouts:
+        graphs = [layouts.enter_context(_adjacency(base))]
+        for depth in itertools.count(1):
+            reached = _hop(graphs, reached)
+            if reached.where("improved").isEmpty():
+                return reached.drop("improved")
+            is_due = depth >= _SHORTCUTS_FROM_DEPTH and depth % _HOPS_PER_SHORTCUT == 0
+            if is_due and (longer := next(shortcuts, None)) is not None:
+                graphs.append(layouts.enter_context(_adjacency(Lookup.of(longer))))

@@ -3,6 +3,7 @@
 import itertools
 from collections import Counter, defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -111,6 +112,25 @@ def test_a_trail_of_hundreds_of_edges_is_followed_to_where_time_runs_backwards(s
     assert dict(rows_of(found)) == {"n0": 0} | {f"n{i + 1}": i // 3 for i in range(300)}
 
 
+@pytest.mark.parametrize("outsiders_trade", [False, True])
+def test_earlier_unrelated_edges_do_not_slow_a_long_trail(spark, monkeypatch, outsiders_trade):
+    edges = [(f"n{i}", f"n{i + 1}", i + 1) for i in range(200)]
+    edges += [(f"outsider{i}", f"n{i}", 0) for i in range(201)]
+    if outsiders_trade:
+        edges += [(f"outsider{i}", f"outsider{i + 1}", 0) for i in range(200)]
+    else:
+        edges += [(f"n{i}", f"dead end {i}", 500) for i in range(200)]
+    hop, lay_out = Mock(wraps=graph._hop), Mock(wraps=graph._adjacency)
+    monkeypatch.setattr(graph, "_hop", hop)
+    monkeypatch.setattr(graph, "_adjacency", lay_out)
+    found = graph.earliest_arrivals(
+        table(spark, edges, "src", "dst", "time"), table(spark, [("n0", 1)], "node", "arrival")
+    )
+    assert dict(rows_of(found)) == {"n0": 1} | {b: time for _, b, time in edges if time}
+    assert hop.call_count <= 40
+    assert [call.args[0].n_rows for call in lay_out.mock_calls].count(len(edges)) == 1
+
+
 def loops_by_walking(edges, span):
     leaving = defaultdict(set)
     for a, b, time in edges:
