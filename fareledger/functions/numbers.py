@@ -1,5 +1,7 @@
 """Arithmetic that is safe on nulls, zero denominators and extreme values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from fareledger.functions.columns import as_column
 
 # Fewer units than this, and a half, have at most 15 digits, so a double tells them apart.
 _EXACT_UNITS_BELOW = 1e14
+_DECIMAL_BELOW = 1e30
 
 
 def is_positive(value: Column | str) -> Column:
@@ -35,6 +38,11 @@ def percentage(part: Column | str, whole: Column | str, places: int = 2) -> Colu
     return F.round(F.try_divide(as_column(part) * 100.0, whole), places)
 
 
+def round_total(value: Column, places: int = 2) -> Column:
+    """Round a sum or mean. Its last bits depend on the order of adding, so they are dropped first."""
+    return F.round(F.round(value, places + 7), places)
+
+
 def _whole_units(value: Column, per_one: int) -> Column:
     """value * per_one as a whole double, decided by comparing with the nearest half unit."""
     size = F.abs(value)
@@ -57,11 +65,20 @@ def round_half_up(value: Column | str, places: int = 2) -> Column:
     return F.when(exact, never_negative_zero).otherwise(F.round(value, places))
 
 
-def to_cents(value: Column | str) -> Column:
-    """Whole cents as a bigint, rounded like `round_half_up`; null if they do not fit."""
-    value = as_column(value)
-    exact = F.abs(value) < _EXACT_UNITS_BELOW / 100
-    through_decimal = value.try_cast("decimal(20,2)") * 100
-    return F.when(exact, _whole_units(value, 100).try_cast("long")).otherwise(
-        through_decimal.try_cast("long")
-    )
+def _to_cents(value: Column) -> Column:
+    """Whole cents as a decimal, rounded like `round_half_up`; null from `_DECIMAL_BELOW` on."""
+    through_decimal = value.try_cast("decimal(32,2)") * 100
+    return F.when(
+        F.abs(value) < _EXACT_UNITS_BELOW / 100, _whole_units(value, 100).try_cast("long")
+    ).otherwise(through_decimal.cast("decimal(32,0)"))
+
+
+def sum_of_cents(amounts: Sequence[Column]) -> tuple[Column, Column]:
+    """The sum of a row's amounts, each first rounded to whole cents; a null counts as 0.
+
+    It comes in two parts. The first is an exact decimal. The second is a double with the cents of
+    any amounts too large for a decimal, and is 0 for all money that exists.
+    """
+    exact = sum(F.coalesce(_to_cents(amount), F.lit(0)) for amount in amounts)
+    beyond = sum(F.when(F.abs(amount) >= _DECIMAL_BELOW, amount).otherwise(0.0) for amount in amounts)
+    return exact, beyond * 100

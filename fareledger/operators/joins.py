@@ -6,6 +6,7 @@ side and may be "inner", "left", "left_semi" or "left_anti".
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,10 @@ from fareledger.operators.skew import SALT, Salting
 from fareledger.workspace import stage
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+# A Bloom filter is a table of at most this many 64-bit words.
+MAX_BLOOM_WORDS = 2**22
 
+_KEYS_PER_BLOOM_WORD = 4
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
 
@@ -30,6 +34,11 @@ def join_on_equal(
     return rows.join(lookup.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def _require_same_types(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> None:
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"both sides need the same types in {keys}, or their hashes differ")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -41,8 +50,7 @@ def salted_join(
 
     They are measured first, unless a `salting` is already known.
     """
-    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        raise TypeError(f"both sides need the same types in {keys}, or their hashes differ")
+    _require_same_types(rows, lookup, keys)
     salting = salting or Salting.measure(rows, keys)
     rows, lookup = salting.scatter(rows), salting.replicate(lookup)
     return join_on_equal(rows, lookup, salting.salted_keys, how).drop(SALT)
@@ -70,9 +78,12 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Compute `table` now, store it and measure it."""
-        n_bytes = sum_or_zero(_row_bytes(table.schema))
-        stored = stage(table, "lookup")
-        return cls(stored, *stored.agg(F.count("*"), n_bytes).first())
+        return cls.measure(stage(table, "lookup"))
+
+    @classmethod
+    def measure(cls, table: DataFrame) -> "Lookup":
+        """Measure a table that is already stored or cached."""
+        return cls(table, *table.agg(F.count("*"), sum_or_zero(_row_bytes(table.schema))).first())
 
     @property
     def fits_broadcast(self) -> bool:
@@ -92,3 +103,22 @@ class Lookup:
         if self.fits_broadcast:
             return join_on_equal(rows, F.broadcast(self.table), keys, how)
         return salted_join(rows, self.table, keys, how, salting)
+
+    def narrow(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Without any shuffle, the rows whose key is in the table, and perhaps some others.
+
+        A table too large to broadcast is stood in for by a Bloom filter of bounded size.
+        """
+        if self.fits_broadcast:
+            return self.join(rows, keys, "left_semi")
+        _require_same_types(rows, self.table, keys)
+        hashed = F.xxhash64(*keys)
+        word = F.pmod(hashed, F.lit(min(self.n_rows // _KEYS_PER_BLOOM_WORD + 1, MAX_BLOOM_WORDS)))
+        one = F.lit(1).cast("long")
+        bits = reduce(
+            Column.bitwiseOR,
+            (F.call_function("shiftleft", one, F.shiftright(hashed, at).cast("int")) for at in (40, 48, 56)),
+        )
+        bloom = self.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        return rows.join(F.broadcast(bloom), is_set, "left_semi")

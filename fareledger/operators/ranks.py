@@ -59,6 +59,32 @@ def window_totals(
     )
 
 
+def least_gaps(points: DataFrame, keys: Sequence[str], side: str, value: str) -> DataFrame:
+    """Per group, the least `gap` between a value of one `side` and a value of the other.
+
+    It lies between neighbours in sorted order, so the sides are never paired. The distinct points
+    are cut into even ranges, and only the two ends of each range meet those of the others.
+    """
+    point = F.struct(value, side)
+
+    def gap(lower: Column, upper: Column) -> Column:
+        return F.when(lower[side] != upper[side], upper[value] - lower[value])
+
+    distinct = checkpoint(points.select(*keys, value, side).distinct())
+    in_range = Window.partitionBy(*keys, _RANGE).orderBy(point)
+    range_by_range = Window.partitionBy(*keys).orderBy(_RANGE)
+    return (
+        distinct.repartitionByRange(*distinct.columns)
+        .withColumn(_RANGE, F.spark_partition_id())
+        .withColumn("gap", gap(F.lag(point).over(in_range), point))
+        .groupBy(*keys, _RANGE)
+        .agg(F.min("gap").alias("inside"), F.min(point).alias("first"), F.max(point).alias("last"))
+        .withColumn("across", gap(F.lag("last").over(range_by_range), F.col("first")))
+        .groupBy(*keys)
+        .agg(F.min(F.least("inside", "across")).alias("gap"))
+    )
+
+
 def quantile(value: str, count: str, p: float) -> Column:
     """An aggregate over value counts with running totals: the group's exact `p` quantile.
 

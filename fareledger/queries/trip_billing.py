@@ -56,3 +56,27 @@ REVENUE_ROLLUP_SQL = f"""
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips, miles, revenue and tips by month, vendor and payment, with every subtotal."""
     return billing.revenue_rollup(tables.trips(spark, data_dir))
+
+
+CASH_TIP_ESTIMATE_SQL = f"""
+    WITH paid AS (
+        SELECT *, payment_type = 1 AS card FROM taxi_trips
+        WHERE {CLEAN} AND (payment_type = 1 AND tip_amount IS NOT NULL OR payment_type = 2)
+    ), months AS (
+        SELECT file_month, sum(tip_amount) / sum(fare_amount) AS rate FROM paid WHERE card GROUP BY 1
+    )
+    SELECT *, cash_fares * tip_rate AS estimated_cash_tips FROM (
+        SELECT file_month, PULocationID, count(*) FILTER (card) AS card_trips,
+            count(*) FILTER (card AND tip_amount > 0) AS tipped_trips,
+            count(*) FILTER (NOT card) AS cash_trips,
+            coalesce(sum(tip_amount) FILTER (card) / sum(fare_amount) FILTER (card), max(rate))
+                AS tip_rate,
+            coalesce(sum(fare_amount) FILTER (NOT card), 0) AS cash_fares
+        FROM paid LEFT JOIN months USING (file_month) GROUP BY 1, 2
+    )
+"""
+
+
+def cash_tip_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tipping on card trips by month and zone, and the cash tips that the totals leave out."""
+    return billing.cash_tip_estimate(tables.filed_trips(spark, data_dir))

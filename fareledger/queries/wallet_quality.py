@@ -139,3 +139,31 @@ ROUND_MONEY_SQL = f"SELECT * REPLACE ({MONEY_IN_TWO_PLACES}) FROM wallet_log"
 def round_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """All transactions with the amount and the balances rounded to two places."""
     return cleaning.round_money(tables.wallet_log(spark, data_dir))
+
+
+LEDGER_GAPS_SQL = """
+    WITH entries AS (
+        SELECT DISTINCT * FROM (
+            SELECT nameOrig AS account, step, oldbalanceOrg AS opening, newbalanceOrig AS closing,
+                isFraud IS NOT DISTINCT FROM 1 AS fraud
+            FROM wallet_log
+            UNION ALL
+            SELECT nameDest, step, oldbalanceDest, newbalanceDest, isFraud IS NOT DISTINCT FROM 1
+            FROM wallet_log
+        )
+        WHERE account NOT LIKE 'M%' AND step + opening + closing IS NOT NULL
+    ), steps AS (
+        SELECT account, step, lag(step) OVER (PARTITION BY account ORDER BY step) AS previous_step
+        FROM entries GROUP BY account, step
+    )
+    SELECT s.account, s.step, previous_step, min(abs(a.opening - b.closing)) AS gap,
+        bool_or(a.fraud OR b.fraud) AS near_fraud
+    FROM steps s JOIN entries a ON (a.account, a.step) = (s.account, s.step)
+        JOIN entries b ON (b.account, b.step) = (s.account, previous_step)
+    GROUP BY 1, 2, 3 HAVING gap >= 0.01
+"""
+
+
+def ledger_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose balance changed between two of their recorded transactions."""
+    return quality.ledger_gaps(tables.wallet_log(spark, data_dir))

@@ -1,31 +1,43 @@
 """Checks and totals of what trips were charged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareledger.functions.clock import month_start
-from fareledger.functions.columns import aliased, sums
-from fareledger.functions.numbers import sum_or_zero, to_cents
+from fareledger.functions.columns import aliased, present, sums
+from fareledger.functions.numbers import sum_of_cents, sum_or_zero, sum_where
+from fareledger.operators.joins import Lookup
 from fareledger.schemas import PICKUP, TRIP_CHARGES, TRIP_IDENTITY
 from fareledger.trips.cleaning import is_clean
 
+# Payment codes.
+_CARD, _CASH = 1, 2
+
 
 def total_reconciliation(trips: DataFrame) -> DataFrame:
     """Per `file_month` and vendor, the trips whose total is not the sum of their charges.
 
-    Amounts are compared in whole cents. A null charge is 0, and a null total cannot be checked.
+    Amounts are compared in whole cents. A null charge is 0, and only a null total cannot be checked.
+    A net gap of more cents than a bigint holds fails the job and names its group.
     """
-    charged = sum(F.coalesce(to_cents(charge), F.lit(0)) for charge in TRIP_CHARGES)
-    gap = F.col("gap")
+    exact, beyond = sum_of_cents([F.col("total_amount"), *(-F.col(name) for name in TRIP_CHARGES)])
+    gap = F.when(present("total_amount"), F.col("exact").cast("double") + F.col("beyond"))
+    net_exact, net_beyond = (sum_where(present("total_amount"), part) for part in ("exact", "beyond"))
+    too_large = F.format_string(
+        "the net gap of month %s and vendor %s does not fit in a bigint of cents",
+        F.col("file_month").cast("string"),
+        "VendorID",
+    )
+    net_gap = F.coalesce(F.when(net_beyond == 0, net_exact.try_cast("long")), F.raise_error(too_large))
     return (
-        trips.withColumn("gap", to_cents("total_amount") - charged)
+        trips.withColumns({"exact": exact, "beyond": beyond})
         .groupBy("file_month", "VendorID")
         .agg(
             F.count("*").alias("trips"),
-            F.count_if(gap.isNull()).alias("unchecked"),
+            F.count_if(~present("total_amount")).alias("unchecked"),
             F.count_if(gap > 0).alias("overcharged"),
             F.count_if(gap < 0).alias("undercharged"),
-            sum_or_zero(gap).alias("net_gap_cents"),
+            net_gap.alias("net_gap_cents"),
         )
     )
 
@@ -33,18 +45,49 @@ def total_reconciliation(trips: DataFrame) -> DataFrame:
 def reversal_matches(trips: DataFrame) -> DataFrame:
     """Per ride and amount with a negative adjustment, how many find a charge to cancel.
 
-    A reversal cancels one charge of the same ride with exactly the opposite total. Counting both
-    kinds in one aggregation matches them without ever pairing rows.
+    A reversal cancels one charge of the same ride with exactly the opposite total. The few reversals
+    are counted first, and only charges that may match one are shuffled. Counting both kinds in one
+    aggregation matches them without ever pairing rows.
     """
-    total = F.col("total_amount")
-    counts = (
-        trips.where(total != 0)
-        .groupBy(*TRIP_IDENTITY, F.abs(total).alias("amount"))
-        .agg(F.count_if(total > 0).alias("charges"), F.count_if(total < 0).alias("reversals"))
-    )
+    total, keys = F.col("total_amount"), [*TRIP_IDENTITY, "amount"]
+    rides = trips.withColumn("amount", F.abs(total))
+    reversals = Lookup.of(rides.where(total < 0).groupBy(*keys).agg(F.count("*").alias("reversals")))
+    charges = reversals.narrow(rides.where(total > 0).select(*keys), keys)
     matched = F.least("charges", "reversals")
-    return counts.where(F.col("reversals") > 0).withColumns(
-        {"matched": matched, "unmatched": F.col("reversals") - matched}
+    return (
+        charges.unionByName(reversals.table, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.count_if(~present("reversals")).alias("charges"), *sums(["reversals"]))
+        .where(present("reversals"))
+        .withColumns({"matched": matched, "unmatched": F.col("reversals") - matched})
+    )
+
+
+def cash_tip_estimate(trips: DataFrame) -> DataFrame:
+    """Per `file_month` and pickup zone, tipping on clean card trips and the cash tips it implies.
+
+    Only card payments record a tip. A zone without card trips takes the rate of its whole month.
+    """
+    by_card = (F.col("payment_type") == _CARD) & present("tip_amount")
+    in_cash = F.col("payment_type") == _CASH
+    zones = (
+        trips.where(is_clean() & (by_card | in_cash))
+        .groupBy("file_month", "PULocationID")
+        .agg(
+            F.count_if(by_card).alias("card_trips"),
+            F.count_if(by_card & (F.col("tip_amount") > 0)).alias("tipped_trips"),
+            F.count_if(in_cash).alias("cash_trips"),
+            sum_where(by_card, "tip_amount").alias("tips"),
+            sum_where(by_card, "fare_amount").alias("fares"),
+            sum_where(in_cash, "fare_amount").alias("cash_fares"),
+        )
+    )
+    month = Window.partitionBy("file_month")
+    monthly_rate = F.try_divide(F.sum("tips").over(month), F.sum("fares").over(month))
+    rate = F.coalesce(F.try_divide("tips", "fares"), monthly_rate).alias("tip_rate")
+    counts = "card_trips", "tipped_trips", "cash_trips"
+    return zones.select("file_month", "PULocationID", *counts, rate, "cash_fares").withColumn(
+        "estimated_cash_tips", F.col("cash_fares") * F.col("tip_rate")
     )
 
 

@@ -1,10 +1,10 @@
 """Audits of the raw transaction log: names, flags, amounts and balances."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareledger.functions.columns import is_true
-from fareledger.functions.numbers import to_cents
+from fareledger.functions.columns import is_true, present
+from fareledger.functions.numbers import sum_of_cents
 from fareledger.functions.wallet import (
     has_name_shorter_than,
     has_zero_amount,
@@ -17,12 +17,20 @@ from fareledger.functions.wallet import (
     sender_balance_agrees,
     went_through,
 )
+from fareledger.operators.joins import Lookup
 from fareledger.operators.profiling import (
     count_columns_with_nulls,
     count_per_column,
     figures_as_rows,
 )
-from fareledger.schemas import WALLET_FLAGS, WALLET_MONEY
+from fareledger.operators.ranks import least_gaps
+from fareledger.schemas import WALLET_FLAGS
+
+# Each side of a transaction: the account, and its balance before and after.
+_SIDES = (
+    ("nameOrig", "oldbalanceOrg", "newbalanceOrig"),
+    ("nameDest", "oldbalanceDest", "newbalanceDest"),
+)
 
 
 def _is_odd_flag(flag: str) -> Column:
@@ -92,22 +100,63 @@ def balance_audit(log: DataFrame) -> DataFrame:
     Money leaves the sender, except that a deposit raises its balance and a stopped transaction
     moves nothing. A side with a missing number, or a merchant's side, is not checked.
     """
-    in_cents = log.withColumns({name: to_cents(name) for name in WALLET_MONEY})
     sent = F.col("amount") * F.when(is_flagged(), 0).when(is_cash_in(), -1).otherwise(1)
-    errors = in_cents.withColumns(
-        {
-            "sender": F.col("oldbalanceOrg") - sent - F.col("newbalanceOrig"),
-            "recipient": F.when(
-                _has_recipient_balance(), F.col("oldbalanceDest") + sent - F.col("newbalanceDest")
-            ),
-        }
+
+    def is_wrong(before: str, change: Column, after: str) -> Column:
+        exact, beyond = sum_of_cents([F.col(before), change, -F.col(after)])
+        return F.when(present("amount", before, after), exact.cast("double") + beyond != 0)
+
+    recipient = F.when(_has_recipient_balance(), is_wrong("oldbalanceDest", sent, "newbalanceDest"))
+    sides = {"sender": is_wrong("oldbalanceOrg", -sent, "newbalanceOrig"), "recipient": recipient}
+    return (
+        log.withColumns(sides)
+        .groupBy("type", "isFraud")
+        .agg(
+            F.count("*").alias("transactions"),
+            F.count("sender").alias("sender_checked"),
+            F.count_if("sender").alias("sender_wrong"),
+            F.count("recipient").alias("recipient_checked"),
+            F.count_if("recipient").alias("recipient_wrong"),
+        )
+    )
+
+
+def ledger_gaps(log: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Accounts whose balance moved by `tolerance` or more between two of their recorded steps.
+
+    Nothing orders the entries within a step, so the `gap` is the least between any opening balance
+    and any closing balance of the `previous_step`. Merchants keep no balance and are left out.
+    """
+    sides = [
+        F.struct(F.col(name).alias("account"), F.col(old).alias("opening"), F.col(new).alias("closing"))
+        for name, old, new in _SIDES
+    ]
+    entries = log.select("step", is_true(is_fraud()).alias("fraud"), F.inline(F.array(*sides)))
+    entries = entries.where(present("account", "step", "opening", "closing") & ~is_merchant("account"))
+
+    in_order = Window.partitionBy("account").orderBy("step")
+    steps = Lookup.of(
+        entries.groupBy("account", "step")
+        .agg(F.bool_or("fraud").alias("fraud"))
+        .select(
+            "account",
+            "step",
+            F.lag("step").over(in_order).alias("previous_step"),
+            F.lead("step").over(in_order).alias("next_step"),
+            (F.col("fraud") | F.lag("fraud").over(in_order)).alias("near_fraud"),
+        )
+        .where(present("previous_step") | present("next_step"))
     )
-    return errors.groupBy("type", "isFraud").agg(
-        F.count("*").alias("transactions"),
-        F.count("sender").alias("sender_checked"),
-        F.count_if(F.col("sender") != 0).alias("sender_wrong"),
-        F.count("recipient").alias("recipient_checked"),
-        F.count_if(F.col("recipient") != 0).alias("recipient_wrong"),
+    balances = [
+        F.struct(F.col(step).alias("step"), F.lit(side).alias("side"), F.col(side).alias("balance"))
+        for step, side in (("step", "opening"), ("next_step", "closing"))
+    ]
+    placed = steps.join(entries, ["account", "step"]).select("account", F.inline(F.array(*balances)))
+    gaps = least_gaps(placed.where(present("step")), ["account", "step"], "side", "balance")
+    return (
+        gaps.where(F.col("gap") >= tolerance)
+        .join(steps.table, ["account", "step"])
+        .select("account", "step", "previous_step", "gap", "near_fraud")
     )
 
 

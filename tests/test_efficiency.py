@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from fareledger.operators import joins
 from fareledger.operators.skew import SALT
 from fareledger.queries import all_queries
-from tests.compare import physical_plan
+from fareledger.queries.trip_billing import BILLING_REVERSAL_MATCHING_SQL
+from tests.compare import assert_same, physical_plan, sql_result
 
 QUERIES = all_queries()
 
@@ -86,3 +88,12 @@ def test_the_bulk_payers_running_total_is_cut_into_parts(spark, large_dir):
     plan = physical_plan(QUERIES["cumulative_exposure"](spark, large_dir))
     assert re.search(rf"Exchange hashpartitioning\(nameOrig#\d+, {SALT}#", plan)
     assert "Join" not in plan
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, -1])
+def test_charges_are_reduced_before_they_are_shuffled(spark, medium_dir, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    matches = QUERIES["billing_reversal_matching"](spark, medium_dir)
+    above_the_scan = physical_plan(matches).partition("taxi_trips")[0]
+    assert "LeftSemi" in above_the_scan.rpartition("Exchange hashpartitioning")[2]
+    assert_same(matches, sql_result(BILLING_REVERSAL_MATCHING_SQL, medium_dir))

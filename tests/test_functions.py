@@ -48,11 +48,16 @@ def test_rounding_agrees_with_spark_on_and_around_halves(spark, places):
 def test_cents_agree_with_decimal_arithmetic(spark, thousandths):
     values = [n / 1000 for n in thousandths]
     expected = [int((Decimal(repr(x)) * 100).quantize(1, ROUND_HALF_UP)) for x in values]
-    assert apply(spark, numbers.to_cents("x"), values) == expected
+    assert apply(spark, numbers.sum_of_cents([F.col("x")])[0], values) == expected
 
 
-def test_cents_that_do_not_fit_are_null(spark):
-    assert apply(spark, numbers.to_cents("x"), [1e30, math.nan, -math.inf]) == [None] * 3
+def test_no_amount_is_too_large_for_a_sum_of_cents(spark):
+    exact, beyond = numbers.sum_of_cents([F.col("x"), F.col("x"), F.lit(0.005)])
+    values = [None, 6e16, -(2.0**96), 1e30, -math.inf]
+    assert apply(spark, exact, values)[:2] == [1, 12 * 10**18 + 1]
+    assert apply(spark, exact.cast("double") + beyond, values) == pytest.approx(
+        [1, 1.2e19, -200 * 2.0**96, 2e32, -math.inf]
+    )
 
 
 def test_a_stored_negative_zero_is_found(spark, tmp_path):

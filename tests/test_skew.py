@@ -120,3 +120,11 @@ def test_a_lookup_is_broadcast_by_its_bytes(spark, monkeypatch, name_length, is_
 def test_a_lookup_of_unmeasurable_size_is_refused(spark):
     with pytest.raises(TypeError, match="members"):
         Lookup.of(spark.range(3).select(F.array("id").alias("members")))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark):
+    wanted = Lookup.of(spark.range(0, 200_000, 100))
+    kept = set(column(wanted.narrow(spark.range(200_000), ["id"]), "id"))
+    assert kept >= set(range(0, 200_000, 100))
+    assert len(kept) < 2000 + 0.02 * 200_000
