@@ -37,6 +37,18 @@ def from_epoch_seconds(seconds: Column | str) -> Column:
     return F.timestamp_add("SECOND", seconds, wall_clock(_EPOCH))
 
 
+def to_wall_clock(instant: Column, zone: str) -> Column:
+    """What the clocks of a time zone show at an instant."""
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(_EPOCH))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
+def to_instant(time: Column, zone: str) -> Column:
+    """The inverse of `to_wall_clock`."""
+    in_utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), time)
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", wall_clock(_EPOCH), in_utc))
+
+
 def hour_start(time: Column | str) -> Column:
     """The time cut to its clock hour."""
     midnight = as_column(time).cast("date").cast("timestamp_ntz")

@@ -9,7 +9,6 @@ from fareledger.concurrency import side_by_side
 from fareledger.functions.numbers import sum_or_zero
 from fareledger.plans.progress import Facts, Progress
 from fareledger.schemas import TRIP_SCHEMA
-from fareledger.sources.drift import conform
 from fareledger.sources.literal import empty_table, literal_table
 from fareledger.sources.monthly import MonthlyTripFiles
 from fareledger.sources.parquet import read_partitions, write_parquet
@@ -33,8 +32,7 @@ class IncrementalTripLoad:
         self.table = table
         self.progress = Progress(self.spark, f"{table}/_loaded")
 
-    def _publish(self, month: str) -> Facts:
-        raw = conform(self.source.read_month(month), TRIP_SCHEMA)
+    def _publish(self, month: str, raw: DataFrame) -> Facts:
         write_parquet(clean_trips(raw), f"{self.table}/file_month={_first_day(month)}")
         return {"rows_read": raw.count()}
 
@@ -44,10 +42,10 @@ class IncrementalTripLoad:
         return [month for month in self.source.months() if month not in done]
 
     def reload(self, month: str) -> None:
-        """Publish one month afresh, leaving the others untouched."""
+        """Publish one month afresh, once its files have passed their check. The others stay."""
         if month not in self.source.months():
             raise FileNotFoundError(f"no file for {month} in {self.source.folder}")
-        self.progress.run(month, partial(self._publish, month))
+        self.progress.run(month, partial(self._publish, month, self.source.read_month(month)))
 
     def run(self) -> list[str]:
         """Publish the pending months, and return them."""

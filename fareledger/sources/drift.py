@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from fareledger.functions.clock import to_instant, to_wall_clock
 from fareledger.functions.columns import named
 
 # A column may drift within one of these. Any other change of type means the wrong data.
@@ -57,15 +58,7 @@ def schema_drift(stored: StructType, expected: StructType) -> list[ColumnDrift]:
     return drifts
 
 
-def require_schema(df: DataFrame, expected: StructType) -> DataFrame:
-    """`df` itself, if it has every expected column with exactly that name and type."""
-    drifts = schema_drift(df.schema, expected)
-    if drifts:
-        raise SchemaError("; ".join(map(str, drifts)))
-    return df
-
-
-def _convert(stored: StructField, expected: StructField) -> Column:
+def _convert(stored: StructField, expected: StructField, zone: str) -> Column:
     kinds = (stored.dataType, expected.dataType)
     related = any(all(isinstance(kind, family) for kind in kinds) for family in _TYPE_FAMILIES)
     if not (related or stored.dataType in (expected.dataType, NullType())):
@@ -74,17 +67,27 @@ def _convert(stored: StructField, expected: StructField) -> Column:
     if isinstance(stored.dataType, FractionalType) and isinstance(expected.dataType, IntegralType):
         # The cast alone would turn 2 ** 63 into the largest bigint.
         column = F.when(column < 2.0**63, column)
+    elif kinds == (TimestampType(), TimestampNTZType()):
+        column = to_wall_clock(column, zone)
+    elif kinds == (TimestampNTZType(), TimestampType()):
+        column = to_instant(column, zone)
     return column.try_cast(expected.dataType).alias(expected.name)
 
 
-def conform(df: DataFrame, expected: StructType) -> DataFrame:
+def conformed_columns(stored: StructType, expected: StructType, zone: str = "UTC") -> list[Column]:
+    """The expressions that `conform` selects from a table with the `stored` schema."""
+    missing = [drift for drift in schema_drift(stored, expected) if drift.stored_name is None]
+    if missing:
+        raise SchemaError("; ".join(map(str, missing)))
+    found = _by_folded_name(stored)
+    return [_convert(found[field.name.lower()], field, zone) for field in expected]
+
+
+def conform(df: DataFrame, expected: StructType, zone: str = "UTC") -> DataFrame:
     """`df` under the expected names, types and order, without any other columns.
 
     A fraction bound for an integer column is cut off, and a value that does not fit becomes null.
-    A missing column, or one of an unrelated type, is an error.
+    Instants, such as INT96 timestamps, become what the clocks of `zone` showed, whatever the
+    session's zone. A missing column, or one of an unrelated type, is an error.
     """
-    missing = [drift for drift in schema_drift(df.schema, expected) if drift.stored_name is None]
-    if missing:
-        raise SchemaError("; ".join(map(str, missing)))
-    found = _by_folded_name(df.schema)
-    return df.select(*(_convert(found[field.name.lower()], field) for field in expected))
+    return df.select(*conformed_columns(df.schema, expected, zone))

@@ -55,6 +55,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isFile()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system's scheme."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not yet taken."""
+    file_system, new = locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(locate(spark, source)[1], new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_json(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Store one small record, such as a progress note or a few counts."""
     file_system, hadoop_path = locate(spark, path)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from fareledger.operators.profiling import dataset_shapes
 from fareledger.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 from fareledger.sources import files
-from fareledger.sources.drift import require_schema
+from fareledger.sources.drift import SchemaError, schema_drift
+from fareledger.sources.footers import stored_layouts
 from fareledger.sources.literal import empty_table
 from fareledger.sources.parquet import read_parquet, read_parquet_set, write_parquet
 
@@ -22,12 +23,13 @@ class MonthlyTripFiles:
     """Monthly trip files, found by name. Months are written yyyy-MM.
 
     `name` says what each month's file or folder is called, for example "trips_{month}.parquet".
-    Anything else in the folder is left alone.
+    Anything else in the folder is left alone. Times stored as instants are read in `zone`.
     """
 
     spark: SparkSession
     folder: str
     name: str = "month={month}"
+    zone: str = "UTC"
 
     @classmethod
     def export(cls, trips: DataFrame, folder: str) -> "MonthlyTripFiles":
@@ -47,19 +49,21 @@ class MonthlyTripFiles:
         return [naming.search(path)[1] for path in paths]
 
     def read_month(self, month: str) -> DataFrame:
-        """One month with its stored schema."""
-        return read_parquet(self.spark, self._pattern(month))
+        """One month in the trip schema."""
+        return read_parquet_set(self.spark, self._pattern(month), TRIP_SCHEMA, self.zone)
 
     def read_all(self) -> DataFrame:
         """All months as one table in the trip schema."""
-        if not self.months():
-            return empty_table(self.spark, TRIP_SCHEMA)
-        return read_parquet_set(self.spark, self._pattern(_ANY_MONTH), TRIP_SCHEMA)
+        return self.read_month(_ANY_MONTH) if self.months() else empty_table(self.spark, TRIP_SCHEMA)
 
     def shapes(self) -> DataFrame:
-        """Rows and columns of each month and of the "merged" table.
+        """Rows and stored columns of each month, and those of the "merged" table.
 
-        Fails if a month lacks one of the trip columns or stores it under another name or type.
+        Fails if any file lacks one of the trip columns or stores it under another name or type.
         """
-        tables = {m: require_schema(self.read_month(m), TRIP_SCHEMA) for m in self.months()}
+        months = self.months()
+        for layout in stored_layouts(self.spark, self._pattern(_ANY_MONTH)) if months else []:
+            if drifts := schema_drift(layout.schema, TRIP_SCHEMA):
+                raise SchemaError(f"{layout}: {'; '.join(map(str, drifts))}")
+        tables = {month: read_parquet(self.spark, self._pattern(month)) for month in months}
         return dataset_shapes({**tables, "merged": self.read_all()})

@@ -1,16 +1,17 @@
 """Reading and writing Parquet, including files whose schemas have drifted apart."""
 
 import logging
-from collections import defaultdict
+import uuid
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fareledger.concurrency import side_by_side
 from fareledger.sources import files
-from fareledger.sources.drift import conform, schema_drift
+from fareledger.sources.drift import SchemaError, conform, schema_drift
+from fareledger.sources.footers import stored_layouts
 from fareledger.sources.literal import empty_table
 
 logger = logging.getLogger(__name__)
@@ -18,11 +19,12 @@ logger = logging.getLogger(__name__)
 # What Spark leaves in a table's folder: data, markers, unfinished writes and partitions.
 _TABLE_CONTENTS = "{part-*,_*,.spark-staging-*,*=*}"
 
-# Replace every partition and mark a complete write, whatever the cluster's defaults are.
-_WRITE_OPTIONS = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
+# Folders beside a table, which readers skip, for its next version and for its earlier ones.
+INCOMING = "_incoming"
+REPLACED = "_replaced"
+
+# Mark a complete write, whatever the cluster's default is.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -31,27 +33,37 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def read_parquet_set(
-    spark: SparkSession, pattern: str, schema: StructType | None = None
+    spark: SparkSession, pattern: str, schema: StructType | None = None, zone: str = "UTC"
 ) -> DataFrame:
-    """Every data set that matches `pattern` as one table, repeated rows included.
+    """All files in the files and folders that match `pattern` as one table, repeated rows included.
 
-    Without `schema` they must be stored alike. With it, each must have the schema's columns, in
-    any order, letter case and convertible type, and is brought to the schema. Data sets that are
+    The stored schema of every file is checked first. Without `schema` they must all be alike. With
+    it, each file must have the schema's columns, in any order, letter case and convertible type, and
+    is brought to the schema by `conform`. The error names the file that is at fault. Files that are
     stored alike share one scan.
     """
-    matches = files.matches(spark, pattern)
+    matches, layouts = files.matches(spark, pattern), stored_layouts(spark, pattern)
     if schema is None:
+        for layout in layouts[1:]:
+            if set(layout.schema) != set(layouts[0].schema):
+                raise SchemaError(f"{layout}: stored unlike {layouts[0]}")
         return spark.read.parquet(*matches)
-    opened = side_by_side(spark, {path: partial(read_parquet, spark, path) for path in matches})
-    paths_by_schema = defaultdict(list)
-    for path, data_set in opened.items():
-        paths_by_schema[data_set.schema].append(path)
     tables = []
-    for stored, paths in paths_by_schema.items():
-        for drift in schema_drift(stored, schema):
-            logger.info("%s and %d more: %s", paths[0], len(paths) - 1, drift)
-        tables.append(conform(spark.read.schema(stored).parquet(*paths), schema))
-    return reduce(DataFrame.unionByName, tables)
+    for layout in layouts:
+        reader = spark.read.schema(layout.schema)
+        if len(layouts) == 1:
+            rows = reader.parquet(*matches)
+        else:
+            # The folder's own path keeps any columns that its subfolders are named by.
+            base = {"basePath": files.glob(spark, pattern)[0]} if len(matches) == 1 else {}
+            rows = reader.options(**base).parquet(*map(files.escape_glob, layout.paths))
+        for drift in schema_drift(rows.schema, schema):
+            logger.info("%s: %s", layout, drift)
+        try:
+            tables.append(conform(rows, schema, zone))
+        except SchemaError as fault:
+            raise SchemaError(f"{layout}: {fault}") from None
+    return reduce(DataFrame.unionByName, tables) if tables else empty_table(spark, schema)
 
 
 def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
@@ -74,17 +86,34 @@ def read_partitions(
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Save `df` in place of the table that an earlier run wrote there, and read it back.
 
-    A location whose contents do not look like a table written by Spark is refused, to protect
-    unrelated files from a mistyped path.
+    An earlier table stays readable until the new one is complete, and after a failure. It is then
+    moved to `REPLACED` beside it, not removed. A location whose contents do not look like a table
+    written by Spark is refused, to protect unrelated files from a mistyped path.
     """
     spark = df.sparkSession
     if not _is_free_or_table(spark, path):
         raise FileExistsError(f"{path} holds something other than earlier output")
-    writer = df.write.mode("overwrite").options(**_WRITE_OPTIONS)
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    writer = df.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
+    if files.exists(spark, path):
+        place = files.qualified(spark, path)
+        parent, _, name = place.rpartition("/")
+        version = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        writer.parquet(f"{parent}/{INCOMING}/{version}")
+        _swap(spark, place, f"{parent}/{INCOMING}/{version}", f"{parent}/{REPLACED}/{version}")
+    else:
+        writer.parquet(path)
     return read_parquet(spark, files.escape_glob(path), df.schema)
 
 
+def _swap(spark: SparkSession, place: str, incoming: str, retired: str) -> None:
+    files.move(spark, place, retired)
+    try:
+        files.move(spark, incoming, place)
+    except BaseException:
+        files.move(spark, retired, place)
+        raise
+
+
 def _is_free_or_table(spark: SparkSession, path: str) -> bool:
     if not files.exists(spark, path):
         return True

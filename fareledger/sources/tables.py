@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fareledger import schemas
-from fareledger.sources.parquet import read_parquet
+from fareledger.sources.parquet import read_parquet, read_parquet_set
 
 TRIPS = "taxi_trips"
 LATE_TRIPS = "taxi_trips_late"
@@ -28,8 +28,8 @@ def filed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The late delivery. Its schema drifts, so none is declared."""
-    return read_parquet(spark, path(data_dir, LATE_TRIPS))
+    """The late delivery. Its schema drifts, so none is declared, but its files must be alike."""
+    return read_parquet_set(spark, path(data_dir, LATE_TRIPS))
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:

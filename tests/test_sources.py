@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
-from fareledger.schemas import TRIP_SCHEMA
+from fareledger.plans.incremental import IncrementalTripLoad
+from fareledger.schemas import PICKUP, TRIP_SCHEMA
 from fareledger.sources import files, tables
 from fareledger.sources.drift import ColumnDrift, SchemaError, conform, schema_drift
 from fareledger.sources.monthly import MonthlyTripFiles
@@ -16,7 +17,7 @@ from fareledger.sources.parquet import read_parquet_set, write_parquet
 from fareledger.sources.sql import run_sql
 from fareledger.workspace import cached
 from tests.compare import assert_same, column, sorted_rows
-from tests.rows import arrow, trip, trips_table
+from tests.rows import NOON, arrow, trip, trips_table
 
 
 @pytest.fixture
@@ -38,6 +39,39 @@ def test_drifted_files_are_read_under_one_schema(spark, tmp_path, expected):
     assert sorted_rows(merged) == [(1, None), (2, 1.25)]
 
 
+def test_every_file_of_a_folder_is_checked(spark, tmp_path, expected):
+    for number in range(12):
+        riders = pa.array([number], "double" if number == 7 else "int64")
+        pq.write_table(pa.table({"riders": riders, "fee": [0.0]}), tmp_path / f"[{number}] %41.parquet")
+    assert sorted(column(read_parquet_set(spark, str(tmp_path), expected), "riders")) == [*range(12)]
+    with pytest.raises(SchemaError, match=r"\[7\] %41.parquet: stored unlike"):
+        read_parquet_set(spark, str(tmp_path))
+
+    pq.write_table(pa.table({"riders": [1]}), tmp_path / "short.parquet")
+    with pytest.raises(SchemaError, match="short.parquet: fee double is missing"):
+        read_parquet_set(spark, str(tmp_path), expected)
+
+
+def test_a_column_that_names_subfolders_survives_drift(spark, tmp_path, expected):
+    for riders, fee in (1, 2), (3, 4.5):
+        (tmp_path / f"riders={riders}").mkdir()
+        pq.write_table(pa.table({"fee": [fee]}), tmp_path / f"riders={riders}" / "0.parquet")
+    assert sorted_rows(read_parquet_set(spark, str(tmp_path), expected)) == [(1, 2.0), (3, 4.5)]
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York"])
+def test_instants_are_read_in_the_zone_given_not_the_sessions(spark, tmp_path, session_zone):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", session_zone)
+    path = str(tmp_path / "old.parquet")
+    pq.write_table(arrow([trip()], TRIP_SCHEMA), path, use_deprecated_int96_timestamps=True)
+    assert column(read_parquet_set(session, path, TRIP_SCHEMA), PICKUP) == [NOON]
+    in_tokyo = read_parquet_set(session, path, TRIP_SCHEMA, zone="Asia/Tokyo")
+    assert column(in_tokyo, PICKUP) == [NOON.replace(hour=21)]
+    stored = session.read.parquet(path)
+    assert_same(conform(in_tokyo, stored.schema, zone="Asia/Tokyo"), stored)
+
+
 def test_a_pattern_without_matches_is_an_error(spark, tmp_path, expected):
     with pytest.raises(FileNotFoundError):
         read_parquet_set(spark, f"{tmp_path}/*.parquet", expected)
@@ -73,6 +107,14 @@ def test_writing_replaces_all_earlier_output(spark, tmp_path):
     assert sorted_rows(write(1)) == [(0, 0)]
 
 
+def test_a_failed_write_leaves_the_earlier_table_readable(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    write_parquet(spark.range(3), path)
+    with pytest.raises(Exception, match="halfway"):
+        write_parquet(spark.range(100).selectExpr("if(id = 99, raise_error('halfway'), id)"), path)
+    assert sorted(column(spark.read.parquet(path), "id")) == [0, 1, 2]
+
+
 def test_writing_refuses_to_replace_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     for target in (tmp_path, tmp_path / "notes.txt"):
@@ -113,6 +155,24 @@ def test_shapes_check_each_months_schema(spark, tmp_path):
         monthly.shapes()
 
 
+def test_every_file_of_a_month_is_checked(spark, tmp_path):
+    monthly, month = MonthlyTripFiles(spark, str(tmp_path)), tmp_path / "month=2016-01"
+    good = arrow([trip()], TRIP_SCHEMA)
+    month.mkdir()
+    pq.write_table(good, month / "1.parquet")
+    pq.write_table(good.set_column(3, "passenger_count", pa.array([2.0])), month / "2.parquet")
+    load = IncrementalTripLoad(monthly, f"{tmp_path}/table")
+    load.run()
+    assert sorted(column(load.read(), "passenger_count")) == [1, 2]
+    with pytest.raises(SchemaError, match="2.parquet: passenger_count bigint is stored as"):
+        monthly.shapes()
+
+    pq.write_table(good.drop("fare_amount"), month / "3.parquet")
+    with pytest.raises(SchemaError, match="3.parquet: fare_amount double is missing"):
+        load.reload("2016-01")
+    assert load.read().count() == 2
+
+
 def test_each_statement_sees_only_its_own_tables(spark):
     text = "SELECT count(*) AS n, '{braces}' AS note FROM rides"
     first, second = (run_sql(spark, text, rides=spark.range(n)) for n in (3, 5))
