@@ -90,7 +90,8 @@ class AggregateStream(FileStream):
     @cached_property
     def table(self) -> UpsertTable:
         schema = self.aggregate(self.no_rows()).schema
-        return UpsertTable(self.spark, f"{self.folder}/{self.name}", schema, self.keys)
+        # The groups are bounded by the calendar and the zones, so one bucket holds them.
+        return UpsertTable(self.spark, f"{self.folder}/{self.name}", schema, self.keys, filed_by=())
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return self.aggregate(rows).writeStream.outputMode("update").foreachBatch(self.table.write)

@@ -4,17 +4,22 @@ Each batch writes a folder of its own. When Spark repeats a batch after a stop,
 takes the place of the first.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fareledger.operators.joins import join_on_equal
+from fareledger.operators.joins import Lookup
+from fareledger.session import shuffle_partitions
 from fareledger.sources import files
-from fareledger.sources.parquet import partition_values, read_partitions, write_parquet
+from fareledger.sources.literal import empty_table
+from fareledger.sources.parquet import write_parquet
+from fareledger.workspace import cached
 
 BATCH = "batch"
+BUCKET = "bucket"
 
 
 class AppendTable:
@@ -28,61 +33,111 @@ class AppendTable:
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH}={batch_id}"
 
+    def _is_complete(self, batch_id: int) -> bool:
+        return files.exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         write_parquet(rows.select(*self.schema.names), self._folder(batch_id))
 
     def next_batch(self) -> int:
-        """One past the last batch that was written completely."""
-        written = sorted(map(int, partition_values(self.spark, self.path, BATCH)))
-        while written and not files.exists(self.spark, f"{self._folder(written[-1])}/_SUCCESS"):
-            written.pop()
-        return written[-1] + 1 if written else 0
-
-    def read_batches(self, batch_ids: range) -> DataFrame:
-        """What the given batches wrote, with each row's `batch`."""
-        schema = StructType([*self.schema.fields, StructField(BATCH, LongType())])
-        return read_partitions(self.spark, self.path, schema, BATCH, batch_ids)
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The table as that batch finds it, on its first attempt or a later one."""
-        return self.read_batches(range(batch_id)).drop(BATCH)
+        """The first batch that is not complete. Batches have no gaps, so it is found by bisection."""
+        beyond = 1
+        while self._is_complete(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=lambda batch_id: not self._is_complete(batch_id))
 
     def read(self) -> DataFrame:
-        return self.before(self.next_batch())
+        if not (end := self.next_batch()):
+            return empty_table(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(files.escape_glob(self.path))
+        return rows.where(F.col(BATCH) < end).drop(BATCH)
 
 
 class UpsertTable(AppendTable):
-    """The latest row per key.
+    """The latest row per key, filed in buckets by a hash of the columns `filed_by`.
 
-    A batch writes only the rows it changes. Every `SNAPSHOT_EVERY` batches it writes all rows, so a
-    reader never merges more folders than that and needs none from before the last snapshot.
+    A batch reads and writes only the buckets of its own keys. It adds its rows to a bucket as one
+    more folder, or merges the bucket if that has `MAX_FOLDERS` already. Its index then says which
+    folders are current. There are as many buckets as the first batch had shuffle partitions.
     """
 
-    SNAPSHOT_EVERY = 16
+    MAX_FOLDERS = 8
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        filed_by: Sequence[str] | None = None,
+    ):
         super().__init__(spark, path, schema)
         self.keys = keys
+        self.filed_by = keys if filed_by is None else filed_by
+
+    def _note(self, batch_id: int) -> str:
+        return f"{self._folder(batch_id)}/_index.json"
+
+    def _is_complete(self, batch_id: int) -> bool:
+        return files.read_json(self.spark, self._note(batch_id)) is not None
+
+    def _holders(self, batch_id: int) -> list[list[int]]:
+        """For each bucket, the batches whose folders hold its rows as that batch finds them."""
+        if batch_id:
+            return files.read_json(self.spark, self._note(batch_id - 1))["holders"]
+        return [[] for _ in range(shuffle_partitions(self.spark) if self.filed_by else 1)]
+
+    def _bucket(self, holders: Sequence) -> Column:
+        return F.pmod(F.xxhash64(F.lit(0), *self.filed_by), F.lit(len(holders))).cast("int")
+
+    def _buckets_of(self, rows: DataFrame, holders: Sequence) -> list[int]:
+        return [bucket for (bucket,) in rows.select(self._bucket(holders)).distinct().collect()]
+
+    def _versions(self, holders: Sequence[Sequence[int]], buckets: Iterable[int]) -> DataFrame:
+        """What the current folders of some buckets hold, with each row's `batch`."""
+        schema = StructType([*self.schema.fields, StructField(BATCH, LongType())])
+        folders = [
+            f"{files.escape_glob(self._folder(batch_id))}/{BUCKET}={bucket}"
+            for bucket in buckets
+            for batch_id in holders[bucket]
+        ]
+        if not folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).drop(BUCKET)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         row = F.max_by(F.struct(*self.schema.names), BATCH).alias("row")
         return versions.groupBy(*self.keys).agg(row).select("row.*")
 
-    def _since_snapshot(self, batch_id: int) -> range:
-        """The batches before this one, back to the last that wrote all rows."""
-        previous = max(batch_id - 1, 0)
-        return range(previous - previous % self.SNAPSHOT_EVERY, batch_id)
-
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id and batch_id % self.SNAPSHOT_EVERY == 0:
-            stored = self.read_batches(self._since_snapshot(batch_id))
-            rows = self._latest(rows.withColumn(BATCH, F.lit(batch_id)).unionByName(stored))
-        super().write(rows, batch_id)
+        holders = self._holders(batch_id)
+        with cached(rows.select(*self.schema.names)) as changed:
+            touched = self._buckets_of(changed, holders)
+            full = {bucket for bucket in touched if len(holders[bucket]) >= self.MAX_FOLDERS}
+            if full:
+                newest = changed.withColumn(BATCH, F.lit(batch_id))
+                changed = self._latest(newest.unionByName(self._versions(holders, full)))
+            filed = changed.withColumn(BUCKET, self._bucket(holders)).hint("rebalance", BUCKET)
+            filed = filed.sortWithinPartitions(BUCKET, *self.keys)
+            write_parquet(filed, self._folder(batch_id), partition_by=[BUCKET])
+        for bucket in touched:
+            holders[bucket] = [batch_id] if bucket in full else [*holders[bucket], batch_id]
+        files.write_json(self.spark, self._note(batch_id), {"holders": holders})
 
     def before(self, batch_id: int, only: DataFrame | None = None) -> DataFrame:
-        """The table as that batch finds it, or `only` its rows for a table of distinct keys."""
-        batch_ids = self._since_snapshot(batch_id)
-        versions = self.read_batches(batch_ids)
-        if only is not None and batch_ids:
-            versions = join_on_equal(versions, only, self.keys, "left_semi")
-        return self._latest(versions) if len(batch_ids) > 1 else versions.drop(BATCH)
+        """The table as that batch finds it, on its first attempt or a later one.
+
+        With `only`, the distinct values of `filed_by` that are wanted, just their buckets are read.
+        If those values are few, the other rows are dropped before any shuffle.
+        """
+        holders = self._holders(batch_id)
+        if only is None or not any(holders):
+            versions = self._versions(holders, range(len(holders)))
+        else:
+            versions = self._versions(holders, self._buckets_of(only, holders))
+            versions = Lookup.measure(only).join(versions, self.filed_by, "left_semi")
+        return self._latest(versions) if max(map(len, holders)) > 1 else versions.drop(BATCH)
+
+    def read(self) -> DataFrame:
+        return self.before(self.next_batch())

@@ -17,14 +17,17 @@ from fareledger.functions.columns import present, sums
 from fareledger.functions.wallet import day_of_step, is_transfer, wide_step
 from fareledger.operators.joins import salted_join
 from fareledger.schemas import WALLET_SCHEMA
-from fareledger.sources.parquet import partition_values, read_partitions
 from fareledger.streaming.base import AggregateStream, FileStream
-from fareledger.streaming.sinks import BATCH, AppendTable, UpsertTable
+from fareledger.streaming.sinks import AppendTable, UpsertTable
 from fareledger.wallet.detection import daily_detector_metrics
 from fareledger.wallet.patterns import CASHOUT_HOURS, cashout_legs
+from fareledger.workspace import cached
 
 # Decimal sums do not depend on the order of their terms, and so not on the order of arrival.
-_EXACT_MONEY = "decimal(38,12)"
+_ONE_AMOUNT, _MANY_AMOUNTS = "decimal(25,12)", "decimal(37,12)"
+
+# What the two legs of a theft have in common.
+_THEFT = ["account", "amount"]
 
 _ALERT_SCHEMA = "sender string, account string, amount double, transfer_step int, cashout_step int"
 
@@ -57,25 +60,30 @@ class SenderExposureStream(FileStream):
 
     @staticmethod
     def _payments(log: DataFrame) -> DataFrame:
+        """Each amount as a `decimal` and the `rest` that is too large or too fine for one."""
+        decimal = F.coalesce(F.col("amount").try_cast(_ONE_AMOUNT), F.lit(0))
         return log.where(present("nameOrig", "step", "amount")).select(
             "nameOrig",
             "step",
             F.lit(1).alias("transactions"),
-            F.col("amount").try_cast(_EXACT_MONEY).alias("amount"),
+            decimal.cast(_MANY_AMOUNTS).alias("decimal"),
+            (F.col("amount") - decimal.cast("double")).alias("rest"),
         )
 
     def _senders(self, payments: DataFrame) -> DataFrame:
-        hours = payments.groupBy("nameOrig", "step").agg(*sums(["transactions", "amount"]))
-        so_far = F.sum("amount").over(Window.partitionBy("nameOrig").orderBy("step"))
+        measures = ["transactions", "decimal", "rest"]
+        hours = payments.groupBy("nameOrig", "step").agg(*sums(measures))
+        so_far = Window.partitionBy("nameOrig").orderBy("step")
+        excess = F.sum("decimal").over(so_far).cast(_MANY_AMOUNTS) - self.limit
         return (
-            hours.withColumn("over_limit", so_far > self.limit)
+            hours.withColumn("excess", excess.cast("double") + F.sum("rest").over(so_far))
             .groupBy("nameOrig")
             .agg(
                 F.sum("transactions").alias("transactions"),
-                F.sum("amount").cast("double").alias("total_amount"),
+                (F.sum("decimal").cast("double") + F.sum("rest")).alias("total_amount"),
                 F.max("step").alias("last_step"),
-                F.min(F.when(F.col("over_limit"), F.col("step"))).alias("alert_step"),
-                F.collect_list(F.struct("step", "transactions", "amount")).alias("hours"),
+                F.min(F.when(F.col("excess") > 0, F.col("step"))).alias("alert_step"),
+                F.collect_list(F.struct("step", *measures)).alias("hours"),
             )
         )
 
@@ -95,9 +103,9 @@ class SenderExposureStream(FileStream):
 class CashoutAlertStream(FileStream):
     """Appends an alert once a transfer and its recipient's matching cash-out have both arrived.
 
-    Either of these legs may come first, by any delay, so every distinct one is stored with the
-    batch that first brought it. They are filed by day, and a batch reads only the days near its own
-    rows. An alert is raised by the batch that brings its second leg, and so only once.
+    Either of these legs may come first, by any delay, so every distinct one is stored. They are filed
+    by account and amount and sorted by day, and a batch takes only those of its own accounts and
+    amounts on nearby days. An alert is raised by the batch that brings its second leg, so only once.
     """
 
     schema = WALLET_SCHEMA
@@ -105,64 +113,55 @@ class CashoutAlertStream(FileStream):
     def __init__(self, spark: SparkSession, source: str, folder: str, hours: int = CASHOUT_HOURS):
         super().__init__(spark, source, folder)
         self.hours = hours
-        self.legs_folder = f"{folder}/legs"
+        leg = self._legs(self.no_rows()).schema
+        self.legs = UpsertTable(spark, f"{folder}/legs", leg, leg.names, filed_by=_THEFT)
         self.alerts = AppendTable(spark, f"{folder}/alerts", StructType.fromDDL(_ALERT_SCHEMA))
 
     @staticmethod
-    def _legs(log: DataFrame, batch_id: int) -> DataFrame:
+    def _legs(log: DataFrame) -> DataFrame:
         """Transfers with their `sender`, and cash-outs with none."""
-        return cashout_legs(log.where(present("nameOrig"))).select(
-            F.when(is_transfer(), F.col("nameOrig")).alias("sender"),
-            "account",
-            "amount",
-            "step",
-            F.lit(batch_id).cast("long").alias(BATCH),
-            day_of_step().alias("day"),
-        )
-
-    def _stored_legs(self, days: set[int], schema: StructType) -> DataFrame:
-        stored = map(int, partition_values(self.spark, self.legs_folder, "day"))
-        return read_partitions(self.spark, self.legs_folder, schema, "day", days & set(stored))
+        sender = F.when(is_transfer(), F.col("nameOrig")).alias("sender")
+        legs = cashout_legs(log.where(present("nameOrig")))
+        return legs.select(day_of_step().alias("day"), *_THEFT, "step", sender)
 
-    def _new_alerts(self, legs: DataFrame, batch_id: int) -> DataFrame:
-        """The matches of which at least one leg came with this batch."""
-        keys = ["account", "amount"]
-        # The set has one entry per hour at most.
+    def _new_alerts(self, legs: DataFrame) -> DataFrame:
+        """The matches among distinct legs of which at least one `is_new`."""
+        # The list has one entry per hour at most.
         cashouts = (
             legs.where(F.col("sender").isNull())
-            .groupBy(*keys)
-            .agg(F.collect_set(F.struct("step", BATCH)).alias("cashouts"))
+            .groupBy(*_THEFT)
+            .agg(F.collect_list(F.struct("step", "is_new")).alias("cashouts"))
         )
 
         def completes(cashout: Column) -> Column:
             in_time = cashout["step"].between(wide_step(), wide_step() + self.hours)
-            return in_time & (F.greatest(cashout[BATCH], BATCH) == batch_id)
+            return in_time & (cashout["is_new"] | F.col("is_new"))
 
-        return salted_join(legs.where(present("sender")), cashouts, keys).select(
+        return salted_join(legs.where(present("sender")), cashouts, _THEFT).select(
             "sender",
-            *keys,
+            *_THEFT,
             F.col("step").alias("transfer_step"),
             F.explode(F.filter("cashouts", completes)["step"]).alias("cashout_step"),
         )
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._legs(batch, batch_id)
+        arrived = self._legs(batch)
         reach = math.ceil(self.hours / HOURS_PER_DAY)
         days = {
             day + offset
             for (day,) in arrived.select("day").distinct().collect()
             for offset in range(-reach, reach + 1)
         }
-        unseen = (
-            arrived.unionByName(self._stored_legs(days, arrived.schema))
-            .groupBy(*arrived.drop(BATCH).columns)
-            .agg(F.min(BATCH).alias(BATCH))
-            .where(F.col(BATCH) == batch_id)
+        stored = self.legs.before(batch_id, only=arrived.select(*_THEFT).distinct())
+        legs = (
+            arrived.withColumn("is_new", F.lit(True))
+            .union(stored.where(F.col("day").isin(days)).withColumn("is_new", F.lit(False)))
+            .groupBy(*arrived.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
         )
-        unseen.write.partitionBy("day").mode("append").parquet(self.legs_folder)
-        # A batch that is repeated after a stop may have stored its legs twice.
-        alerts = self._new_alerts(self._stored_legs(days, arrived.schema), batch_id).distinct()
-        self.alerts.write(alerts, batch_id)
+        with cached(legs):
+            self.legs.write(legs.where("is_new"), batch_id)
+            self.alerts.write(self._new_alerts(legs), batch_id)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self._take_in)

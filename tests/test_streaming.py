@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareledger.queries import streams
 from fareledger.schemas import WALLET_SCHEMA
+from fareledger.streaming import trips as trip_streams
 from fareledger.streaming.sinks import AppendTable, UpsertTable
 from fareledger.streaming.trips import CleanTripStream, ZoneDemandStream
 from fareledger.streaming.wallet import (
@@ -18,7 +20,8 @@ from fareledger.streaming.wallet import (
     DetectorMetricsStream,
     SenderExposureStream,
 )
-from tests.compare import assert_same, rows_of, sorted_rows, sql_result
+from fareledger.trips.cleaning import clean_trips
+from tests.compare import assert_same, physical_plan, rows_of, sorted_rows, sql_result
 from tests.rows import arrow, transaction
 
 STREAMS = {
@@ -50,7 +53,7 @@ class Inbox:
 def test_shuffled_files_restarts_and_a_repeated_batch_change_nothing(
     spark, awkward_dir, tmp_path, monkeypatch, stream_type
 ):
-    monkeypatch.setattr(UpsertTable, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(UpsertTable, "MAX_FOLDERS", 2)
     table_name, sql = STREAMS[stream_type]
     table = sql_result(f"FROM {table_name}", awkward_dir)
     first, *later = np.array_split(np.random.default_rng(7).permutation(len(table)), 4)
@@ -60,17 +63,24 @@ def test_shuffled_files_restarts_and_a_repeated_batch_change_nothing(
     for positions in later:
         inbox.put(table.take(positions))
 
-    write = AppendTable.write
+    def then_stop(write):
+        def write_and_stop(*args):
+            write(*args)
+            raise RuntimeError("stopped in the middle of a batch")
 
-    def write_and_stop(*args):
-        write(*args)
-        raise RuntimeError("stopped between writing a batch and committing it")
+        return write_and_stop
 
-    if stream_type is not CleanTripStream:
-        with monkeypatch.context() as patch:
-            patch.setattr(AppendTable, "write", write_and_stop)
-            with pytest.raises(StreamingQueryException, match="stopped between"):
-                inbox.stream().catch_up(files_per_batch=1)
+    def clean_some_and_stop(trips):
+        stop = F.when(F.col("PULocationID") == 3, F.raise_error("stopped in the middle"))
+        return clean_trips(trips).withColumn("VendorID", stop.otherwise(F.col("VendorID")))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(trip_streams, "clean_trips", clean_some_and_stop)
+        for sink in AppendTable, UpsertTable:
+            if sink is AppendTable or stream_type is not CashoutAlertStream:
+                patch.setattr(sink, "write", then_stop(sink.write))
+        with pytest.raises(StreamingQueryException, match="stopped in the middle"):
+            inbox.stream().catch_up(files_per_batch=1)
     assert_same(inbox.stream().catch_up(files_per_batch=1), sql_result(sql, awkward_dir))
 
 
@@ -121,13 +131,50 @@ def test_an_alert_is_raised_once_by_whichever_leg_comes_last(spark, tmp_path):
     assert inbox.take_in(transfer, cashout) == [alert]
 
 
-def test_an_upsert_table_reads_no_further_back_than_its_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(UpsertTable, "SNAPSHOT_EVERY", 2)
+def test_no_amount_is_too_large_or_too_small_for_a_senders_total(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, SenderExposureStream)
+    inbox.take_in(transaction("large", amount=1e26), transaction("small", amount=1e6))
+    later = transaction("large", step=2, amount=5.0), transaction("small", step=2, amount=1e-13)
+    assert inbox.take_in(*later, transaction("tiny", amount=1e-13)) == [
+        ("large", 2, 1e26, 2, 1),
+        ("small", 2, 1e6, 2, 2),
+        ("tiny", 1, 1e-13, 1, None),
+    ]
+
+
+@pytest.mark.parametrize("stream_type", [SenderExposureStream, CashoutAlertStream])
+def test_a_small_batch_reads_one_bucket_and_shuffles_only_its_keys(
+    spark, tmp_path, monkeypatch, stream_type
+):
+    inbox = Inbox(spark, tmp_path, stream_type)
+    for step in 1, 2:
+        inbox.take_in(*(transaction(f"C{n}", f"C{n}", step) for n in range(2000)))
+    before, fetched = UpsertTable.before, []
+
+    def watched(table, batch_id, only=None):
+        stored = before(table, batch_id, only)
+        if only is not None:
+            folders = {Path(file).parent.name for file in stored.inputFiles() if "/out/" in file}
+            fetched.append((folders, physical_plan(stored), stored.count()))
+        return stored
+
+    monkeypatch.setattr(UpsertTable, "before", watched)
+    inbox.take_in(transaction("C7", "C8", 3, type="CASH_OUT"))
+    ((buckets, plan, n_rows),) = fetched
+    assert len(buckets) == 1 and 1 <= n_rows <= 2
+    assert "LeftSemi" in plan.partition("FileScan")[0].rpartition("Exchange hashpartitioning")[2]
+    assert len(list(tmp_path.glob("out/*/batch=1/bucket=*"))) == 8
+    assert {folder.name for folder in tmp_path.glob("out/*/batch=2/bucket=*")} == buckets
+
+
+def test_only_a_bucket_with_too_many_folders_is_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "MAX_FOLDERS", 2)
     table = UpsertTable(spark, str(tmp_path), StructType.fromDDL("key int, value int"), ["key"])
-    for batch_id, key in enumerate(["NULL", 1, 2, 1]):
+    for batch_id, key in enumerate(["NULL", 1, 1, 1, 1]):
         table.write(spark.sql(f"SELECT CAST({key} AS INT) AS key, {batch_id} AS value"), batch_id)
-    assert sorted_rows(table.read()) == [(None, 0), (1, 3), (2, 2)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
+    assert sorted_rows(table.read()) == [(None, 0), (1, 4)]
+    read = {Path(file).parents[1].name for file in table.read().inputFiles()}
+    assert read == {"batch=0", "batch=3", "batch=4"}
 
 
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
