@@ -1,10 +1,12 @@
 """Queries on the prices and volumes of the raw trips."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fareledger.queries.sql_parts import METERED
+from fareledger.queries.sql_parts import CLEAN, METERED, SECONDS, union_all
 from fareledger.sources import tables
-from fareledger.trips import analysis
+from fareledger.trips import analysis, distributions
 
 FARE_PER_MILE_BY_VENDOR_SQL = """
     SELECT VendorID, round(sum(total_amount) / sum(trip_distance), 2) AS fare_per_mile
@@ -108,3 +110,60 @@ VENDOR_PRICE_COMPARISON_SQL = """
 def vendor_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether vendors differ per mile through prices, trip lengths or runaway odometers."""
     return analysis.vendor_price_comparison(tables.trips(spark, data_dir))
+
+
+_MEASURES = ("duration_seconds", *sorted(analysis.SUMMARY_COLUMNS))
+_RANKS = ", ".join(
+    f"rank() OVER (ORDER BY {name}) + count(*) OVER (ORDER BY {name}) AS {name}_rank"
+    for name in _MEASURES
+)
+
+TRIP_CORRELATIONS_SQL = f"""
+    WITH ranked AS MATERIALIZED (
+        SELECT *, {_RANKS} FROM (
+            SELECT *, {SECONDS} AS duration_seconds FROM taxi_trips
+            WHERE {CLEAN} AND tip_amount IS NOT NULL
+        )
+    )
+""" + union_all(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS n,
+        nullif(corr({a}, {b}), 'NaN') AS pearson,
+        nullif(corr({a}_rank, {b}_rank), 'NaN') AS spearman FROM ranked"""
+    for a, b in combinations(_MEASURES, 2)
+)
+
+
+def trip_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How six measures of the clean trips move together, linearly and by rank."""
+    return distributions.trip_correlations(tables.trips(spark, data_dir))
+
+
+_MONTHLY_VALUES = union_all(
+    f"SELECT file_month AS month, '{name}' AS column_name, {name}::DOUBLE AS x FROM taxi_trips"
+    for name in analysis.SUMMARY_COLUMNS
+)
+
+TRIP_DISTRIBUTION_DRIFT_SQL = f"""
+    WITH cells AS ({_MONTHLY_VALUES}), pairs AS (
+        SELECT month AS file_month, column_name,
+            lag(month) OVER (PARTITION BY column_name ORDER BY month) AS previous_month
+        FROM cells GROUP BY month, column_name QUALIFY previous_month IS NOT NULL
+    ), shares AS (
+        SELECT file_month, column_name, previous_month, x,
+            count(x) FILTER (month = file_month) OVER whole AS n,
+            count(x) FILTER (month < file_month) OVER whole AS m,
+            abs(count(x) FILTER (month = file_month) OVER (whole ORDER BY x) * m
+                - count(x) FILTER (month < file_month) OVER (whole ORDER BY x) * n) AS gap
+        FROM pairs JOIN cells USING (column_name) WHERE month IN (file_month, previous_month)
+        WINDOW whole AS (PARTITION BY file_month, column_name)
+    )
+    SELECT file_month, column_name, previous_month, n, m AS n_previous,
+        max(gap) / nullif(n * m, 0) AS distance,
+        first(x ORDER BY gap DESC, x) FILTER (n * m > 0) AS at_value
+    FROM shares GROUP BY 1, 2, 3, 4, 5
+"""
+
+
+def trip_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each measure's distribution moved from one monthly file to the next, and where."""
+    return distributions.distribution_drift(tables.filed_trips(spark, data_dir))

@@ -15,7 +15,8 @@ FOLDERS = ("medium_dir", "awkward_dir", "empty_dir")
 ADAPTIVE = """
     cumulative_exposure route_fare_outliers transfer_cashout_matches trips_late_upsert fraud_rings
     stolen_funds_trace account_risk_rank transfer_loops account_communities stream_cashout_alerts
-    sender_velocity flag_threshold_curve vendor_price_comparison top_fraud_exposure
+    sender_velocity flag_threshold_curve vendor_price_comparison top_fraud_exposure ledger_gaps
+    billing_reversal_matching trip_correlations trip_distribution_drift
 """.split()
 
 
