@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareledger.plans.full_run import full_run
 from fareledger.plans.incremental import IncrementalTripLoad
+from fareledger.plans.ingest import ingest_folder
 from fareledger.plans.upsert import ACTION, TripStore
 from fareledger.queries import all_queries
+from fareledger.schemas import FILED_TRIP_SCHEMA
 from fareledger.session import session_builder
 from fareledger.sources.drift import SchemaError
 from fareledger.sources.monthly import MonthlyTripFiles
-from fareledger.sources.parquet import read_parquet, write_parquet
+from fareledger.sources.parquet import read_parquet, read_parquet_set, write_parquet
 from fareledger.sources.sql import run_sql
 from fareledger.streaming.trips import CleanTripStream, ZoneDemandStream
 from fareledger.streaming.wallet import (
@@ -55,24 +57,30 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """load, audit, analyse, clean and save both data sets, or resume doing so"""
-    return full_run(spark, args.trips, args.wallet, args.out, resume=not args.afresh)
+    return full_run(spark, args.trips, args.wallet, args.out, not args.afresh, args.zone)
 
 
 def _load_months(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """clean and publish the monthly trip files that are not yet in the table"""
-    load = IncrementalTripLoad(MonthlyTripFiles(spark, args.source, args.file_name), args.table)
+    source = MonthlyTripFiles(spark, args.source, args.file_name, args.zone)
+    load = IncrementalTripLoad(source, args.table)
     for month in args.reload:
         load.reload(month)
     load.run()
     return load.summary()
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """publish a folder of trip deliveries as one table, rejecting incomplete ones"""
+    return ingest_folder(spark, args.source, args.out, args.zone)
+
+
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """merge a late delivery into the stored trips"""
     store = TripStore(spark, args.store)
     if args.start_from:
-        store.replace(read_parquet(spark, args.start_from))
-    store.upsert(read_parquet(spark, args.delivery))
+        store.replace(read_parquet_set(spark, args.start_from, FILED_TRIP_SCHEMA, args.zone))
+    store.upsert(read_parquet_set(spark, args.delivery, FILED_TRIP_SCHEMA, args.zone))
     return store.read().groupBy(ACTION).count()
 
 
@@ -121,6 +129,13 @@ def _parser() -> argparse.ArgumentParser:
     upsert.add_argument("--delivery", required=True)
     upsert.add_argument("--start-from", metavar="TRIPS", help="first make these the whole table")
 
+    ingest = add("ingest", _ingest)
+    ingest.add_argument("--source", required=True, help="the folder that holds the deliveries")
+    ingest.add_argument("--out", required=True)
+
+    for command in (run, load, upsert, ingest):
+        command.add_argument("--zone", default="UTC", help="for trip times stored as instants")
+
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--source", required=True, help="the folder in which Parquet files arrive")

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,3 +28,14 @@ def side_by_side(
             for name, action in actions.items()
         }
     return {name: future.result() for name, future in running.items()}
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """The action, run by the first thread that asks for its result while any others wait."""
+    lock, remembered = Lock(), cache(action)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

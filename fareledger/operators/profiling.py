@@ -10,6 +10,9 @@ from pyspark.sql.types import NumericType, StringType
 from fareledger.functions.columns import aliased, named
 from fareledger.functions.numbers import percentage, sum_or_zero
 from fareledger.sources.literal import literal_table
+from fareledger.workspace import checkpoint
+
+Figures = Mapping[str | int, Mapping[str, Column]]
 
 _NUMBER_FIGURES = {
     "count": F.count,
@@ -22,15 +25,17 @@ _SUMMARY_SCHEMA = """column_name string, count long, mean double, stddev double,
     min double, max double, min_text string, max_text string"""
 
 
-def figures_as_rows(
-    df: DataFrame, label: str, figures: Mapping[str | int, Mapping[str, Column]]
-) -> DataFrame:
+def _as_array(label: str, figures: Figures) -> Column:
+    rows = [F.struct(F.lit(key).alias(label), *aliased(row)) for key, row in figures.items()]
+    return F.array(*rows)
+
+
+def figures_as_rows(df: DataFrame, label: str, figures: Figures) -> DataFrame:
     """Aggregate `df` once and return a row per entry of `figures`, also if `df` is empty.
 
     The entry's key goes in the column `label`, and its aggregates in the columns after it.
     """
-    rows = [F.struct(F.lit(key).alias(label), *aliased(row)) for key, row in figures.items()]
-    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return df.agg(_as_array(label, figures).alias("rows")).select(F.inline("rows"))
 
 
 def union_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -53,11 +58,17 @@ def preview(df: DataFrame, n: int = 10, order_by: Sequence[Column | str] = ()) -
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
+def _null_figures(columns: Sequence[str]) -> Figures:
+    return {name: {"null_count": F.count("*") - F.count(named(name))} for name in columns}
+
+
+def _most_nulls_first(counts: DataFrame) -> DataFrame:
+    return counts.orderBy(F.desc("null_count"), "column_name")
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """The nulls in each column, most first. NaN and empty text are values, not nulls."""
-    figures = {name: {"null_count": F.count("*") - F.count(named(name))} for name in df.columns}
-    counts = figures_as_rows(df, "column_name", figures)
-    return counts.orderBy(F.desc("null_count"), "column_name")
+    return _most_nulls_first(figures_as_rows(df, "column_name", _null_figures(df.columns)))
 
 
 def count_columns_with_nulls(columns: Sequence[str]) -> Column:
@@ -70,14 +81,27 @@ def null_column_count(df: DataFrame) -> DataFrame:
     return df.agg(count_columns_with_nulls(df.columns).alias("n_columns"))
 
 
+def _number_figures(columns: Sequence[str]) -> Figures:
+    def figures(number: Column) -> dict[str, Column]:
+        return {name: aggregate(number) for name, aggregate in _NUMBER_FIGURES.items()}
+
+    return {name: figures(named(name).cast("double")) for name in columns}
+
+
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation and range of each of the numeric `columns`."""
+    return figures_as_rows(df, "column_name", _number_figures(columns))
 
-    def figures(number: Column) -> dict[str, Column]:
-        return {name: aggregate(number) for name, aggregate in _NUMBER_FIGURES.items()}
 
-    numbers = {name: figures(named(name).cast("double")) for name in columns}
-    return figures_as_rows(df, "column_name", numbers)
+def nulls_and_numbers(df: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+    """Both `null_counts` and the `numeric_summary` of `columns` from one pass, which is made now."""
+    nulls = _as_array("column_name", _null_figures(df.columns)).alias("nulls")
+    numbers = _as_array("column_name", _number_figures(columns)).alias("numbers")
+    both = checkpoint(df.agg(nulls, numbers)).coalesce(1)
+    return {
+        "null_counts": _most_nulls_first(both.select(F.inline("nulls"))),
+        "numeric_summary": both.select(F.inline("numbers")),
+    }
 
 
 def text_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -144,7 +168,11 @@ def length_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def value_shares(df: DataFrame, column: str, share_name: str = "pct") -> DataFrame:
     """Rows per value of `column` and their percentage of all rows, most frequent first."""
-    counts = df.groupBy(column).count()
+    return with_shares(df.groupBy(column).count(), column, share_name)
+
+
+def with_shares(counts: DataFrame, column: str, share_name: str = "pct") -> DataFrame:
+    """`value_shares` from the `count` per value."""
     shares = counts.withColumn(share_name, percentage("count", counts.agg(F.sum("count")).scalar()))
     return shares.orderBy(F.desc("count"), F.asc_nulls_last(column))
 

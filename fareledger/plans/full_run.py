@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareledger.concurrency import side_by_side
+from fareledger.concurrency import once, side_by_side
 from fareledger.plans import publish, reports
 from fareledger.plans.progress import Facts, Progress, fingerprint
 from fareledger.schemas import LINE_SCHEMA, TRIP_SCHEMA
@@ -13,6 +13,7 @@ from fareledger.sources import files
 from fareledger.sources.csv import read_lines
 from fareledger.sources.literal import literal_table
 from fareledger.sources.parquet import read_parquet, read_parquet_set
+from fareledger.trips import cleaning, totals
 
 Stage = Callable[[], DataFrame]
 
@@ -33,22 +34,33 @@ def _run_stages(progress: Progress, stages: Mapping[str, Stage]) -> dict[str, Fa
     return side_by_side(progress.spark, actions)
 
 
-def _progress(spark: SparkSession, source: str, folder: str, resume: bool) -> Progress:
+def _progress(
+    spark: SparkSession, source: str, folder: str, resume: bool, settings: str = ""
+) -> Progress:
     """The stages already finished for the files now at `source`; none unless the run resumes."""
-    progress = Progress(spark, f"{folder}/progress", fingerprint(spark, source))
+    progress = Progress(spark, f"{folder}/progress", fingerprint(spark, source) + settings)
     if not resume:
         for stage in progress.finished():
             progress.withdraw(stage)
     return progress
 
 
-def _run_trips(spark: SparkSession, source: str, folder: str, resume: bool) -> Facts:
-    progress = _progress(spark, source, folder, resume)
-    trips = read_parquet_set(spark, source, TRIP_SCHEMA)
+def _run_trips(spark: SparkSession, source: str, folder: str, resume: bool, zone: str) -> Facts:
+    """Four passes over the trips: to write them, sum them up, profile them and find the shortest."""
+    progress = _progress(spark, source, folder, resume, zone)
+    trips = read_parquet_set(spark, source, TRIP_SCHEMA, zone)
+    measures = [*totals.price_measures(), *totals.anomaly_measures(), *cleaning.audit_figures()]
+    summed = once(partial(totals.sum_up, trips, measures))
     stages = {
-        "trips_clean": partial(publish.publish_clean_trips, trips, folder),
-        "trips_quality": partial(reports.trip_quality_report, trips, f"{folder}/trips_quality"),
-        "trips_analysis": partial(reports.trip_analysis_report, trips, f"{folder}/trips_analysis"),
+        "trips_clean": lambda: publish.publish_clean_trips(
+            trips, folder, audit=lambda _: totals.cleaning_audit(summed())
+        ),
+        "trips_quality": lambda: reports.trip_quality_report(
+            trips, f"{folder}/trips_quality", summed=summed()
+        ),
+        "trips_analysis": lambda: reports.trip_analysis_report(
+            trips, f"{folder}/trips_analysis", summed=summed()
+        ),
     }
     written = _run_stages(progress, stages)["trips_clean"]
     audit = files.read_json(spark, f"{folder}/{publish.CLEANING_AUDIT}")
@@ -75,19 +87,25 @@ def _run_wallet(spark: SparkSession, source: str, folder: str, resume: bool) ->
 
 
 def full_run(
-    spark: SparkSession, trips_source: str, wallet_source: str, folder: str, resume: bool = True
+    spark: SparkSession,
+    trips_source: str,
+    wallet_source: str,
+    folder: str,
+    resume: bool = True,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Bring both data sets from raw input to reports and cleaned Parquet below `folder`.
 
     `trips_source` is a Parquet path or pattern. `wallet_source` names CSV files, or a `.parquet`
-    table of their numbered lines. The reports see the rows before cleaning.
+    table of their numbered lines. The reports see the rows before cleaning. Trip times that are
+    stored as instants are read as the clocks of `zone` showed them.
 
     Called again after a stop, it skips the stages that had finished. If an input's files have
     changed since, or without `resume`, the data set is redone and its earlier output replaced.
     Returns the rows read and the rows and columns written per data set.
     """
     runs = {
-        "trips": partial(_run_trips, spark, trips_source, folder, resume),
+        "trips": partial(_run_trips, spark, trips_source, folder, resume, zone),
         "wallet": partial(_run_wallet, spark, wallet_source, folder, resume),
     }
     rows = [{"dataset": name, **facts} for name, facts in side_by_side(spark, runs).items()]

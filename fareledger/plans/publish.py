@@ -1,21 +1,23 @@
 """From raw input to the cleaned Parquet tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareledger.concurrency import side_by_side
+from fareledger.functions.columns import present
 from fareledger.operators.profiling import union_labelled
+from fareledger.plans.outputs import deliver
 from fareledger.schemas import FILED_TRIP_SCHEMA, TRIP_COLUMNS, WALLET_COLUMNS, WALLET_SCHEMA
 from fareledger.sources import files
-from fareledger.sources.csv import parse_lines, read_lines
+from fareledger.sources.csv import diagnose, numbered, parse_lines, read_lines
 from fareledger.sources.drift import conform, schema_drift
 from fareledger.sources.parquet import write_parquet
 from fareledger.trips.cleaning import clean_trips, cleaning_audit
-from fareledger.wallet.cleaning import clean_transactions
+from fareledger.wallet.cleaning import clean_transactions, validated
 from fareledger.wallet.quality import odd_flag_values
 
 logger = logging.getLogger(__name__)
@@ -28,12 +30,18 @@ WALLET_RECORDS = "wallet_records"
 QUARANTINE = "wallet_quarantine"
 ODD_FLAGS = "wallet_odd_flags"
 CLEAN_WALLET = "wallet_clean"
+VALID_WALLET = "wallet_valid"
+REJECTED_WALLET = "wallet_rejected"
+VALIDATION_COUNTS = "wallet_validation.json"
 
 
-def publish_clean_trips(trips: DataFrame, folder: str) -> DataFrame:
+def publish_clean_trips(
+    trips: DataFrame, folder: str, audit: Callable[[DataFrame], DataFrame] = cleaning_audit
+) -> DataFrame:
     """Save the clean trips in place of earlier output, and return them as read back.
 
-    The counts before and after cleaning, and by failed rule, are logged and saved beside them.
+    The counts before and after cleaning, and by failed rule, are logged and saved beside them. A
+    caller that has them from another pass gives its own `audit`.
     """
     spark = trips.sparkSession
     done = side_by_side(
@@ -42,7 +50,7 @@ def publish_clean_trips(trips: DataFrame, folder: str) -> DataFrame:
             "table": lambda: write_parquet(
                 clean_trips(trips.select(*TRIP_COLUMNS)), f"{folder}/{CLEAN_TRIPS}"
             ),
-            "audit": lambda: cleaning_audit(trips).first().asDict(),
+            "audit": lambda: audit(trips).first().asDict(),
         },
     )
     logger.info("cleaned the trips: %s", done["audit"])
@@ -67,16 +75,21 @@ def union_deliveries(deliveries: Mapping[str, DataFrame], folder: str) -> DataFr
 
 
 def load_wallet_csv(lines: DataFrame, folder: str) -> DataFrame:
-    """A row per CSV record, well formed or not, with the bad lines' text set aside in quarantine.
+    """A row per CSV record, well formed or not, with the bad lines set aside in quarantine.
 
-    The text is parsed once. The quarantine and everything downstream read the stored records.
+    `lines` has `line_no` and `line`, or comes from `read_lines`. The quarantine says where each line
+    is, by file and line number, and what is wrong with it. The text is parsed once; the quarantine
+    and everything downstream read the stored records.
     """
-    records = write_parquet(parse_lines(lines, WALLET_SCHEMA), f"{folder}/{WALLET_RECORDS}")
-    rejected = records.where(~F.col("well_formed")).select("line_no", "rejected_line")
-    quarantine = write_parquet(rejected.toDF("line_no", "line"), f"{folder}/{QUARANTINE}")
+    from_files, is_bad = "line_no" not in lines.columns, ~F.col("well_formed")
+    parsed = parse_lines(lines, WALLET_SCHEMA, keep_all=from_files)
+    records = write_parquet(parsed, f"{folder}/{WALLET_RECORDS}")
+    rejected = numbered(records, is_bad) if from_files else records.where(is_bad)
+    rejected = rejected.drop("well_formed", *WALLET_COLUMNS).withColumnRenamed("rejected_line", "line")
+    quarantine = write_parquet(diagnose(rejected, WALLET_SCHEMA), f"{folder}/{QUARANTINE}")
     if n_rejected := quarantine.count():
         logger.warning("%d malformed lines are in %s/%s", n_rejected, folder, QUARANTINE)
-    return records.drop("rejected_line")
+    return records.where(present("well_formed")).drop("rejected_line")
 
 
 def well_formed_transactions(records: DataFrame) -> DataFrame:
@@ -93,6 +106,26 @@ def publish_clean_wallet(log: DataFrame, folder: str) -> DataFrame:
     return write_parquet(clean_transactions(log), f"{folder}/{CLEAN_WALLET}")
 
 
+def publish_valid_wallet(log: DataFrame, folder: str) -> DataFrame:
+    """Save the repaired transactions that keep the rules, and apart from them those that do not.
+
+    Returns both tables as read back. The counts of valid and repaired rows, and of rejected rows per
+    reason, are logged and saved beside them.
+    """
+    rows, is_rejected = validated(log.select(*WALLET_COLUMNS)), present("reject_reason")
+    parts = {VALID_WALLET: rows.where(~is_rejected), REJECTED_WALLET: rows.where(is_rejected)}
+    written = DataFrame.union(*deliver(parts, folder).values())
+    by_reason = written.groupBy("reject_reason").agg(F.count("*"), F.count_if("repaired")).collect()
+    counts = {
+        "valid": sum(n for reason, n, _ in by_reason if reason is None),
+        "repaired": sum(n_repaired for _, _, n_repaired in by_reason),
+        "rejected": {reason: n for reason, n, _ in by_reason if reason is not None},
+    }
+    logger.info("validated the log: %s", counts)
+    files.write_json(log.sparkSession, f"{folder}/{VALIDATION_COUNTS}", counts)
+    return written
+
+
 def lines_to_parquet(lines: DataFrame, folder: str) -> DataFrame:
     """Load numbered CSV lines and publish their well-formed records as the cleaned log."""
     return publish_clean_wallet(well_formed_transactions(load_wallet_csv(lines, folder)), folder)

@@ -15,8 +15,7 @@ from fareledger.operators import profiling
 from fareledger.plans.outputs import deliver
 from fareledger.schemas import ACCOUNT_NAMES, TRIP_COLUMNS, WALLET_COLUMNS, WALLET_FLAGS
 from fareledger.sources.literal import literal_table
-from fareledger.sources.parquet import write_parquet
-from fareledger.trips import analysis
+from fareledger.trips import analysis, totals
 from fareledger.trips import quality as trip_quality
 from fareledger.wallet import detection, exposure, fraud
 from fareledger.wallet import quality as wallet_quality
@@ -30,53 +29,53 @@ def _some(rows: DataFrame, n: int) -> DataFrame:
     return literal_table(rows.sparkSession, [row.asDict() for row in rows.take(n)], rows.schema)
 
 
-def trip_quality_report(trips: DataFrame, folder: str, examples: int = 10) -> DataFrame:
-    """How common each trip anomaly is, with example rows and two breakdowns."""
+def trip_quality_report(
+    trips: DataFrame, folder: str, examples: int = 10, summed: DataFrame | None = None
+) -> DataFrame:
+    """How common each trip anomaly is, with example rows and two breakdowns.
+
+    One pass sums up the trips, unless they come `summed` already, and one finds the shortest.
+    """
+    if summed is None:
+        summed = totals.sum_up(trips, totals.anomaly_measures())
     tables = {
-        SUMMARY: trip_quality.anomaly_shares(trips),
+        SUMMARY: totals.anomaly_shares(summed),
+        **totals.anomaly_tables(summed),
         "zero_distance_examples": _some(trip_quality.zero_distance_trips(trips), examples),
         "zero_fare_examples": _some(trip_quality.zero_fare_trips(trips), examples),
         "under_a_minute_examples": trip_quality.shortest_trips(trips, k=examples),
         "stationary_examples": _some(trip_quality.stationary_trips(trips), examples),
-        "zero_passenger_by_vendor": trip_quality.zero_passenger_by_vendor(trips),
-        "no_surcharge_by_hour": trip_quality.no_surcharge_by_hour(trips),
     }
     return deliver(tables, folder)[SUMMARY]
 
 
-def trip_analysis_report(trips: DataFrame, folder: str) -> DataFrame:
+def trip_analysis_report(
+    trips: DataFrame, folder: str, summed: DataFrame | None = None
+) -> DataFrame:
     """The profile of the trips and their price and time trends.
 
-    The trips are not cached: each table reads only its own few columns, which costs less than
-    copying all of them to the executors' disks.
+    One pass sums up the trips, unless they come `summed` already, and one profiles them.
     """
     trips = trips.select(*TRIP_COLUMNS)
-    tables = {
-        "null_counts": profiling.null_counts(trips),
-        "numeric_summary": analysis.trip_summary(trips),
-        "fare_per_mile_by_vendor": analysis.fare_per_mile_by_vendor(trips),
-        "payment_mix": analysis.payment_mix(trips),
-        "trips_by_vendor": analysis.trips_by_vendor(trips),
-        "trips_by_hour": analysis.trips_by_hour(trips),
-        "year_over_year": analysis.year_over_year(trips),
-        "monthly_trend": analysis.monthly_trend(trips),
-        "top_fare_hours": analysis.top_fare_hours(trips),
-    }
-    return write_parquet(_trip_headline(trips, deliver(tables, folder)), f"{folder}/{SUMMARY}")
+    if summed is None:
+        summed = totals.sum_up(trips, totals.price_measures())
+    tables = profiling.nulls_and_numbers(trips, analysis.SUMMARY_COLUMNS)
+    tables |= totals.price_tables(summed)
+    return deliver({SUMMARY: _trip_headline(summed, tables), **tables}, folder)[SUMMARY]
 
 
-def _trip_headline(trips: DataFrame, delivered: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of key figures, taken from the delivered tables wherever they hold them."""
+def _trip_headline(summed: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row of key figures, taken from the report's tables wherever they hold them."""
 
     def figure(table: str, aggregate: Column) -> Column:
-        return delivered[table].agg(aggregate).scalar()
+        return tables[table].agg(aggregate).scalar()
 
     def most_frequent(key: str) -> Column:
         return F.min_by(key, F.when(present(key), F.struct(-F.col("count"), key)))
 
     has_nulls = F.col("null_count") > 0
     figures = {
-        "trips": figure("trips_by_vendor", sum_or_zero("count")),
+        "trips": F.col("trips"),
         "columns_with_nulls": figure("null_counts", F.count_if(has_nulls).cast("int")),
         "fare_per_mile": F.col("fare_per_mile"),
         "top_payment_type": figure("payment_mix", most_frequent("payment_type")),
@@ -85,7 +84,8 @@ def _trip_headline(trips: DataFrame, delivered: Mapping[str, DataFrame]) -> Data
     for year in analysis.COMPARED_YEARS:
         in_january = sum_where(F.col("year") == year, "total_trips")
         figures[f"trips_jan_{year}"] = figure("year_over_year", in_january)
-    return analysis.overall_fare_per_mile(trips).select(*aliased(figures))
+    overall = {"trips": sum_or_zero("count"), "fare_per_mile": totals.takings_per_mile()}
+    return summed.agg(*aliased(overall)).select(*aliased(figures))
 
 
 def wallet_quality_report(log: DataFrame, folder: str, examples: int = 15) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queries that load, merge and publish the two data sets."""
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fareledger.plans import full_run as whole_work
@@ -8,10 +10,10 @@ from fareledger.plans.upsert import TripStore
 from fareledger.queries.sql_parts import CLEAN, CSV_RECORDS, TRIP_COLUMN_LIST
 from fareledger.queries.trip_cleaning import CLEAN_TRIPS_SQL
 from fareledger.queries.wallet_quality import MONEY_IN_TWO_PLACES
-from fareledger.schemas import TRIP_IDENTITY, TRIP_SCHEMA
+from fareledger.schemas import TRANSACTION_TYPES, TRIP_IDENTITY, TRIP_SCHEMA
 from fareledger.sources import tables
 from fareledger.sources.monthly import MonthlyTripFiles
-from fareledger.sources.parquet import read_parquet, read_parquet_set
+from fareledger.sources.parquet import read_parquet_set
 from fareledger.workspace import new_folder
 
 TRIPS_MONTHLY_LOAD_SQL = """
@@ -51,7 +53,7 @@ def trips_union_drifted(
 ) -> DataFrame:
     """The monthly and the late trips under one schema, with a report of how theirs differ."""
     deliveries = {
-        "monthly": read_parquet(spark, tables.path(data_dir, tables.TRIPS)),
+        "monthly": read_parquet_set(spark, tables.path(data_dir, tables.TRIPS)),
         "late": tables.late_trips(spark, data_dir),
     }
     return publish.union_deliveries(deliveries, out_dir or new_folder(spark, "trips_union_drifted"))
@@ -113,6 +115,37 @@ def wallet_csv_to_parquet(
     return publish.lines_to_parquet(tables.wallet_lines(spark, data_dir), folder)
 
 
+def _tidied(name: str) -> str:
+    return f"translate(trim({name}, ' '), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+
+
+WALLET_VALIDATE_PUBLISH_SQL = f"""
+    SELECT * EXCLUDE (spelled), spelled IS DISTINCT FROM [type, nameOrig, nameDest] AS repaired,
+        CASE WHEN (step BETWEEN 1 AND 744) IS NOT TRUE THEN 'step'
+            WHEN (type IN {TRANSACTION_TYPES}) IS NOT TRUE THEN 'type'
+            WHEN amount IS NULL THEN 'amount'
+            WHEN regexp_full_match(nameOrig, 'C[0-9]+') IS NOT TRUE THEN 'nameOrig'
+            WHEN regexp_full_match(nameDest, '[CM][0-9]+') IS NOT TRUE THEN 'nameDest'
+            WHEN (isFraud IN (0, 1) AND isFlaggedFraud IN (0, 1)) IS NOT TRUE THEN 'flags'
+        END AS reject_reason
+    FROM (
+        SELECT * REPLACE (
+            replace({_tidied("type")}, '-', '_') AS type,
+            {_tidied("nameOrig")} AS nameOrig, {_tidied("nameDest")} AS nameDest
+        ), [type, nameOrig, nameDest] AS spelled
+        FROM wallet_log
+    )
+"""
+
+
+def wallet_validate_publish(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Repair spellings, publish the valid transactions and quarantine the rest with a reason."""
+    folder = out_dir or new_folder(spark, "wallet_validate_publish")
+    return publish.publish_valid_wallet(tables.wallet_log(spark, data_dir), folder)
+
+
 FULL_RUN_SQL = f"""
     SELECT 'trips' AS dataset, count(*) AS rows_in, count(*) FILTER ({CLEAN}) AS rows_out,
         24 AS n_cols

@@ -40,16 +40,17 @@ def columns_with_nulls(columns: Iterable[str]) -> str:
 
 INTEGER_TEXT = "[+-]?[0-9]+"
 DECIMAL_TEXT = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-_CSV_FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'
+CSV_FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'
+CSV_HEADER = ",".join(WALLET_COLUMNS)
 
 # The records of the CSV text. `fields` is null unless there are exactly eleven.
 CSV_FIELDS = f"""
     SELECT line_no,
-        CASE WHEN regexp_full_match(line, '{_CSV_FIELD}(,{_CSV_FIELD}){{10}}') THEN [
+        CASE WHEN regexp_full_match(line, '{CSV_FIELD}(,{CSV_FIELD}){{10}}') THEN [
             CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
-            FOR field IN regexp_extract_all(line || ',', '({_CSV_FIELD}),', 1)
+            FOR field IN regexp_extract_all(line || ',', '({CSV_FIELD}),', 1)
         ] END AS fields
-    FROM wallet_csv WHERE line NOT IN ('', '{",".join(WALLET_COLUMNS)}')
+    FROM wallet_csv WHERE line NOT IN ('', '{CSV_HEADER}')
 """
 
 _CSV_VALUE = {
@@ -64,10 +65,11 @@ _CSV_VALUES = {
     )
     for position, column in enumerate(WALLET_SCHEMA, start=1)
 }
-_ALL_ACCEPTED = " AND ".join(
-    f"(fields[{position}] = '' OR {value} IS NOT NULL)"
-    for position, value in enumerate(_CSV_VALUES.values(), start=1)
-)
+CSV_ACCEPTED = {
+    name: f"(fields[{position}] = '' OR {value} IS NOT NULL)"
+    for position, (name, value) in enumerate(_CSV_VALUES.items(), start=1)
+}
+_ALL_ACCEPTED = " AND ".join(CSV_ACCEPTED.values())
 _VALUES_IF_WELL_FORMED = ", ".join(
     f"CASE WHEN well_formed THEN {value} END AS {name}" for name, value in _CSV_VALUES.items()
 )

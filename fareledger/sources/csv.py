@@ -7,7 +7,7 @@ are strict: every line is one record, and is either well formed or reported.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from fareledger.functions.columns import all_of, any_of, computed_once, first_match, is_true
+from fareledger.operators.joins import Lookup
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
@@ -39,13 +40,33 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as `line_no` and `line`.
+    """Each `line` of some text files with its `file`, its `split` of that, and a `serial` number.
 
-    The numbers are unique and rise within a file. They jump where Spark splits the input, because
-    numbering without gaps would take a second pass.
+    Serial numbers are consecutive within a split. Store them, and `numbered` gives line numbers.
     """
-    line_no = F.monotonically_increasing_id() + 1
-    return spark.read.text(path).select(line_no.alias("line_no"), F.col("value").alias("line"))
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
+    )
+
+
+def numbered(stored: DataFrame, wanted: Column) -> DataFrame:
+    """The `wanted` rows with `line_no`, their line's position in its file from 1.
+
+    `stored` must have a row for every line of `read_lines`. The text is not read again, since a
+    second scan might split it differently.
+    """
+    earlier = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
+    offsets = Lookup.of(
+        stored.groupBy("file", "split")
+        .agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
+        .select("file", "split", (earlier + 1 - F.col("first")).alias("offset"))
+    )
+    line_no = (F.col("serial") + F.col("offset")).alias("line_no")
+    others = stored.drop("file", "split", "serial").columns
+    return offsets.join(stored.where(wanted), ["file", "split"]).select("file", line_no, *others)
 
 
 def _unquote(field: Column) -> Column:
@@ -86,40 +107,63 @@ def _is_finite(number: Column) -> Column:
     return is_true(F.abs(number.cast("double")) < float("inf"))
 
 
-def _records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The lines that are neither empty nor a header, with their `fields`."""
-    line = F.col("line")
-    records = lines.where(~line.isin("", ",".join(names)))
-    return records.select("line_no", "line", computed_once(_split(line)).alias("fields"))
+def _is_record(names: Sequence[str]) -> Column:
+    """The line is neither empty nor a header."""
+    return ~F.col("line").isin("", ",".join(names))
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """A row per record: `line_no`, `well_formed`, the schema's columns and `rejected_line`.
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", computed_once(_split(F.col("line"))))
 
-    A record is well formed if it has one field per column, and each is empty (null) or a plain
-    value of the column's type. Otherwise all its columns are null and `rejected_line` holds its
-    text. Empty lines and repeats of the header give no row.
-    """
-    values, accepted = {}, [F.size("fields").eqNullSafe(len(schema))]
+
+def _with_values(lines: DataFrame, schema: StructType) -> tuple[DataFrame, dict[str, Column]]:
+    """The lines with their `fields` and the schema's columns, and a test of each number's field."""
+    values, accepted = {}, {}
     for position, column in enumerate(schema):
         field = F.get("fields", position)
         values[column.name] = _parse(field, column.dataType)
         if not isinstance(column.dataType, StringType):
-            accepted.append(_is_finite(F.col(column.name)) | (field == ""))
-    parsed = (
-        _records(lines, schema.names)
-        .withColumns(values)
-        .withColumn("well_formed", computed_once(all_of(accepted)))
-    )
+            accepted[column.name] = _is_finite(F.col(column.name)) | (field == "")
+    return _with_fields(lines).withColumns(values), accepted
+
+
+def parse_lines(lines: DataFrame, schema: StructType, keep_all: bool = False) -> DataFrame:
+    """A row per record: the columns beside `line`, `well_formed`, the schema's and `rejected_line`.
+
+    A record is well formed if it has one field per column, and each is empty (null) or a plain
+    value of the column's type. Otherwise all its columns are null and `rejected_line` holds its
+    text. Empty lines and repeats of the header give no row, or with `keep_all` a row of nulls.
+    """
+    is_record = _is_record(schema.names)
+    parsed, accepted = _with_values(lines if keep_all else lines.where(is_record), schema)
+    complete = all_of([F.size("fields").eqNullSafe(len(schema)), *accepted.values()])
     well_formed = F.col("well_formed")
-    return parsed.select(
-        "line_no",
+    return parsed.withColumn("well_formed", computed_once(F.when(is_record, complete))).select(
+        *lines.drop("line").columns,
         "well_formed",
         *(F.when(well_formed, F.col(name)).alias(name) for name in schema.names),
         F.when(~well_formed, F.col("line")).alias("rejected_line"),
     )
 
 
+def diagnose(rejected: DataFrame, schema: StructType) -> DataFrame:
+    """Add to each malformed `line` its `n_fields`, the `reason`, and the first bad `column_name`."""
+    parsed, accepted = _with_values(rejected, schema)
+    n_fields = F.array_size("fields")
+    reasons = {
+        "stray_quote": n_fields.isNull(),
+        "too_few_fields": n_fields < len(schema),
+        "too_many_fields": n_fields > len(schema),
+    }
+    first_bad = F.coalesce(*(F.when(~test, name) for name, test in accepted.items()), F.lit(None))
+    return parsed.select(
+        *rejected.columns,
+        n_fields.alias("n_fields"),
+        first_match(reasons, otherwise="bad_number").alias("reason"),
+        F.when(n_fields == len(schema), first_bad).alias("column_name"),
+    )
+
+
 def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each column's narrowest type over all complete records, with the evidence for it.
 
@@ -134,7 +178,7 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         "double": _is_finite(_parse(field, DoubleType())),
     }
     seen = (
-        _records(lines, names)
+        _with_fields(lines.where(_is_record(names)))
         .where(F.size("fields") == len(names))
         .select(F.posexplode("fields").alias("index", "field"))
         .groupBy("index", first_match(kinds, otherwise="string").alias("kind"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fareledger.functions.clock import within_month, within_year
 from fareledger.functions.columns import any_of, sums
+from fareledger.functions.numbers import round_total
 from fareledger.functions.trips import is_metered, is_paid_distance
 from fareledger.operators import profiling
 from fareledger.operators.ranks import quantile, running_totals
@@ -18,19 +19,17 @@ from fareledger.schemas import PICKUP
 
 SUMMARY_COLUMNS = ("fare_amount", "trip_distance", "passenger_count", "tip_amount", "total_amount")
 QUANTILE_COLUMNS = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
-COMPARED_YEARS = (2015, 2016)
+COMPARED_MONTH, COMPARED_YEARS = 1, (2015, 2016)
+TREND_YEAR = 2016
+TOP_HOURS = 5
 
 
 def _mean_fare() -> Column:
-    return F.round(F.avg("fare_amount"), 2).alias("avg_fare_usd")
+    return round_total(F.avg("fare_amount")).alias("avg_fare_usd")
 
 
 def _mean_distance() -> Column:
-    return F.round(F.avg("trip_distance"), 2).alias("avg_distance_miles")
-
-
-def _takings_per_mile() -> Column:
-    return F.sum("total_amount") / F.sum("trip_distance")
+    return round_total(F.avg("trip_distance")).alias("avg_distance_miles")
 
 
 def trip_summary(trips: DataFrame) -> DataFrame:
@@ -45,14 +44,9 @@ def monthly_quantiles(
     return approx_quantiles(trips, ["file_month"], QUANTILE_COLUMNS, percentiles)
 
 
-def overall_fare_per_mile(trips: DataFrame) -> DataFrame:
-    """One row: all takings over all miles, unrounded."""
-    return trips.where(is_paid_distance()).agg(_takings_per_mile().alias("fare_per_mile"))
-
-
 def fare_per_mile_by_vendor(trips: DataFrame) -> DataFrame:
     """Each vendor's total takings over its total miles: a ratio of sums, not a mean of ratios."""
-    price = F.round(_takings_per_mile(), 2)
+    price = round_total(F.sum("total_amount") / F.sum("trip_distance"))
     return trips.where(is_paid_distance()).groupBy("VendorID").agg(price.alias("fare_per_mile"))
 
 
@@ -72,7 +66,7 @@ def trips_by_hour(trips: DataFrame) -> DataFrame:
 
 
 def year_over_year(
-    trips: DataFrame, month: int = 1, years: Sequence[int] = COMPARED_YEARS
+    trips: DataFrame, month: int = COMPARED_MONTH, years: Sequence[int] = COMPARED_YEARS
 ) -> DataFrame:
     """Metered trips, distance, fare, tipping and revenue in the same month of several years.
 
@@ -88,14 +82,14 @@ def year_over_year(
             F.count("*").alias("total_trips"),
             _mean_distance(),
             _mean_fare(),
-            F.round(F.avg(tip_share) * 100, 2).alias("avg_tip_pct"),
-            F.round(F.sum("total_amount"), 2).alias("total_revenue_usd"),
+            round_total(F.avg(tip_share) * 100).alias("avg_tip_pct"),
+            round_total(F.sum("total_amount")).alias("total_revenue_usd"),
         )
         .orderBy("year")
     )
 
 
-def monthly_trend(trips: DataFrame, year: int = 2016) -> DataFrame:
+def monthly_trend(trips: DataFrame, year: int = TREND_YEAR) -> DataFrame:
     """Metered trips, mean fare and mean distance for each month of a year."""
     return (
         trips.where(is_metered() & within_year(PICKUP, year))
@@ -105,15 +99,15 @@ def monthly_trend(trips: DataFrame, year: int = 2016) -> DataFrame:
     )
 
 
-def top_fare_hours(trips: DataFrame, k: int = 5) -> DataFrame:
+def dearest_hours(hours: DataFrame, k: int = TOP_HOURS) -> DataFrame:
+    """The `k` rows with the highest `avg_fare_usd`. Ties go to the earlier `hour_of_day`."""
+    return hours.orderBy(F.desc("avg_fare_usd"), F.asc_nulls_last("hour_of_day")).limit(k)
+
+
+def top_fare_hours(trips: DataFrame, k: int = TOP_HOURS) -> DataFrame:
     """The `k` hours of the day with the highest rounded mean fare. Ties go to the earlier hour."""
-    return (
-        trips.where(is_metered())
-        .groupBy(F.hour(PICKUP).alias("hour_of_day"))
-        .agg(F.count("*").alias("trips"), _mean_fare(), _mean_distance())
-        .orderBy(F.desc("avg_fare_usd"), F.asc_nulls_last("hour_of_day"))
-        .limit(k)
-    )
+    hours = trips.where(is_metered()).groupBy(F.hour(PICKUP).alias("hour_of_day"))
+    return dearest_hours(hours.agg(F.count("*").alias("trips"), _mean_fare(), _mean_distance()), k)
 
 
 def vendor_price_comparison(

@@ -1,6 +1,6 @@
 """Audits of raw trips: the known meter anomalies, and codes that no list documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.functions.clock import month_start
@@ -14,12 +14,7 @@ from fareledger.functions.trips import (
     is_zero_fare_moving,
     lasts_under,
 )
-from fareledger.operators.profiling import (
-    count_per_column,
-    figures_as_rows,
-    match_figures,
-    match_share,
-)
+from fareledger.operators.profiling import count_per_column, match_share
 from fareledger.schemas import PICKUP, ROUTE
 from fareledger.trips.analysis import trips_by_hour, trips_by_vendor
 
@@ -83,9 +78,9 @@ def no_surcharge_by_hour(trips: DataFrame) -> DataFrame:
     return trips_by_hour(no_surcharge_trips(trips))
 
 
-def anomaly_shares(trips: DataFrame) -> DataFrame:
-    """How common each known anomaly is, from one pass. A trip may show several."""
-    checks = {
+def anomaly_checks() -> dict[str, Column]:
+    """The test for each known anomaly."""
+    return {
         "zero_distance_paid": is_zero_distance_paid(),
         "zero_fare_moving": is_zero_fare_moving(),
         "zero_passengers": has_zero_passengers(),
@@ -93,8 +88,6 @@ def anomaly_shares(trips: DataFrame) -> DataFrame:
         "stationary_occupied": is_stationary_occupied(),
         "no_surcharge": has_no_surcharge(),
     }
-    figures = {name: match_figures(check) for name, check in checks.items()}
-    return figures_as_rows(trips, "check_name", figures)
 
 
 def misfiled_trips(trips: DataFrame) -> DataFrame:

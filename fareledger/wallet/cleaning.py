@@ -1,10 +1,17 @@
 """Cleaning of the transaction log. Every row stays, and nulls stay null."""
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareledger.functions.columns import all_of, any_of, computed_once, is_true, present
 from fareledger.functions.numbers import round_half_up
-from fareledger.schemas import WALLET_FLAGS, WALLET_MONEY
+from fareledger.functions.wallet import CUSTOMER_PREFIX, MERCHANT_PREFIX
+from fareledger.schemas import ACCOUNT_NAMES, TRANSACTION_TYPES, WALLET_FLAGS, WALLET_MONEY
+
+# The log covers the hours of 31 days.
+LAST_STEP = 744
 
 
 def flags_to_boolean(log: DataFrame) -> DataFrame:
@@ -20,3 +27,27 @@ def round_money(log: DataFrame, scale: int = 2) -> DataFrame:
 def clean_transactions(log: DataFrame) -> DataFrame:
     """Boolean flags and money in whole cents."""
     return log.transform(flags_to_boolean).transform(round_money)
+
+
+def validated(log: DataFrame) -> DataFrame:
+    """Repair the spelling of types and names, and add `repaired` and the `reject_reason`.
+
+    Surrounding spaces go, ASCII letters become upper case, and hyphens in a type become underscores.
+    The reason names the first rule that the repaired row fails, as a null does; it is null if none.
+    """
+    lower, upper = string.ascii_lowercase, string.ascii_uppercase
+    repairs = {name: F.translate(F.trim(name), lower, upper) for name in ACCOUNT_NAMES}
+    repairs["type"] = F.translate(F.trim("type"), f"{lower}-", f"{upper}_")
+    repaired = any_of(~repair.eqNullSafe(F.col(name)) for name, repair in repairs.items())
+    rules = {
+        "step": F.col("step").between(1, LAST_STEP),
+        "type": F.col("type").isin(*TRANSACTION_TYPES),
+        "amount": present("amount"),
+        "nameOrig": F.col("nameOrig").rlike(rf"\A{CUSTOMER_PREFIX}[0-9]+\z"),
+        "nameDest": F.col("nameDest").rlike(rf"\A[{CUSTOMER_PREFIX}{MERCHANT_PREFIX}][0-9]+\z"),
+        "flags": all_of(F.col(flag).isin(0, 1) for flag in WALLET_FLAGS),
+    }
+    reason = F.coalesce(*(F.when(~is_true(rule), name) for name, rule in rules.items()))
+    return log.withColumns(repairs | {"repaired": repaired}).withColumn(
+        "reject_reason", computed_once(reason)
+    )

@@ -7,12 +7,14 @@ import re
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareledger.queries.sql_parts import DECIMAL_TEXT, INTEGER_TEXT
 from fareledger.schemas import WALLET_COLUMNS, WALLET_SCHEMA
 from fareledger.sources import csv
-from tests.compare import assert_same, column, rows_of
+from fareledger.workspace import stage
+from tests.compare import assert_same, column, rows_of, sorted_rows
 from tests.rows import HEADER, lines_table, log_table, transaction
 
 ORDINARY = "1,PAYMENT,9.5,C1,10,0.5,M2,0.0,0.0,0,0"
@@ -118,4 +120,5 @@ def test_csv_files_round_trip_with_inferred_and_declared_types(spark, tmp_path):
 
 def test_lines_are_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(b"first\r\n\r\nthird\r\n")
-    assert rows_of(csv.read_lines(spark, str(tmp_path))) == [(1, "first"), (2, ""), (3, "third")]
+    lines = csv.numbered(stage(csv.read_lines(spark, str(tmp_path))), F.lit(True))
+    assert sorted_rows(lines.drop("file")) == [(1, "first"), (2, ""), (3, "third")]

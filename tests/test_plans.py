@@ -1,20 +1,23 @@
 """Jobs of several steps: what they deliver, and what a second run or a stop leaves behind."""
 
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
-from fareledger.plans import incremental, publish, reports, upsert
+from fareledger.plans import incremental, ingest, publish, reports, upsert
 from fareledger.plans.full_run import full_run
 from fareledger.queries import all_queries
 from fareledger.schemas import TRIP_SCHEMA
-from fareledger.sources import files
+from fareledger.sources import files, tables
 from fareledger.sources.monthly import MonthlyTripFiles
-from fareledger.sources.parquet import write_parquet
+from fareledger.sources.parquet import REPLACED, write_parquet
 from tests.compare import assert_same, column, rows_of, sorted_rows
-from tests.rows import HEADER, arrow, lines_table, trip, trips_table
+from tests.rows import HEADER, arrow, lines_table, log_table, transaction, trip, trips_table
 
 JANUARY, FEBRUARY, MARCH = (date(2016, month, 1) for month in (1, 2, 3))
 
@@ -41,7 +44,25 @@ def write_one_row_and_stop(df, path, **options):
 
 
 def data_files(folder: Path) -> set[Path]:
-    return set(folder.rglob("part-*"))
+    return {path for path in folder.rglob("part-*") if REPLACED not in path.parts}
+
+
+@contextmanager
+def scans_of(spark, table: str):
+    """Gives a list that afterwards holds each scan of the table that was planned in the block."""
+    store, scans = spark._jsparkSession.sharedState().statusStore(), []
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in as_list(store.executionsList())}
+
+    earlier = executions()
+    yield scans
+    for execution in executions() - earlier:
+        for node in as_list(store.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan parquet") and table in node.desc():
+                scans.append(node.desc())
 
 
 @pytest.mark.parametrize(
@@ -79,9 +100,22 @@ def test_reports_deliver_their_tables(spark, awkward_dir, tmp_path, report, as_q
         assert_same(pq.read_table(tmp_path / name), queries[name](spark, awkward_dir))
     for name in others.split():
         assert 1 <= len(pq.read_table(tmp_path / name)) <= 19
+    if "null_counts" in others:
+        read = tables.trips if report.startswith("trips") else tables.wallet_log
+        raw = read(spark, awkward_dir).toArrow()
+        nulls = {name: raw[name].null_count for name in raw.column_names}
+        assert dict(rows_of(pq.read_table(tmp_path / "null_counts"))) == nulls
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+# Three of the scans of a quality report only fetch examples, and stop when they have enough.
+@pytest.mark.parametrize("name, n_scans", [("trips_analysis_report", 2), ("full_run", 4 + 3)])
+def test_reports_share_their_scans_of_the_trips(spark, small_dir, name, n_scans):
+    with scans_of(spark, "taxi_trips.parquet") as scans:
+        all_queries()[name](spark, small_dir).collect()
+    assert len(scans) == n_scans
+
+
 def test_publishing_trips_again_replaces_them_and_reports_the_counts(spark, tmp_path):
     publish.publish_clean_trips(trips_table(spark, [trip()] * 5), str(tmp_path))
     second = trips_table(spark, [trip(VendorID=2), trip(VendorID=2), trip(fare_amount=0.0)])
@@ -94,10 +128,74 @@ def test_csv_conversion_quarantines_lines_and_reports_odd_flags(spark, tmp_path)
     for _ in range(2):
         cleaned = publish.lines_to_parquet(lines_table(spark, CSV_LINES), str(tmp_path))
     assert sorted_rows(cleaned.select("amount", "isFraud")) == [(1.01, False), (3.0, True)]
-    assert rows_of(pq.read_table(tmp_path / publish.QUARANTINE)) == [(4, CSV_LINES[3])]
+    quarantined = rows_of(pq.read_table(tmp_path / publish.QUARANTINE))
+    assert quarantined == [(4, CSV_LINES[3], 3, "too_few_fields", None)]
     assert rows_of(pq.read_table(tmp_path / publish.ODD_FLAGS)) == [("isFraud", 2, 1)]
 
 
+def test_bad_lines_are_located_by_file_and_true_line_number(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    # The damage is made up for the test.
+    damaged = {
+        ("large.csv", 3): ('1,"a,b",n/a,C1,x,1,C2,0,1,0,0', 11, "bad_number", "amount"),
+        ("large.csv", 250): (f"{CSV_LINES[1]},", 12, "too_many_fields", None),
+        ("large.csv", 400): ('1,DE"BIT', None, "stray_quote", None),
+        ("small.csv", 3): ("cut", 1, "too_few_fields", None),
+    }
+    (tmp_path / "in").mkdir()
+    for name, repeats in ("large.csv", 100), ("small.csv", 1):
+        sound = enumerate([HEADER, CSV_LINES[1], CSV_LINES[2], ""] * repeats, start=1)
+        lines = [damaged.get((name, number), [line])[0] for number, line in sound]
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    publish.csv_to_parquet(session, f"{tmp_path}/in", str(tmp_path))
+    assert len(set(pq.read_table(tmp_path / publish.WALLET_RECORDS)["split"].to_pylist())) > 10
+    found = rows_of(pq.read_table(tmp_path / publish.QUARANTINE))
+    assert {(Path(row[0]).name, row[1]): row[2:] for row in found} == damaged
+
+
+def test_validation_repairs_rejects_counts_and_then_has_nothing_to_do(spark, tmp_path):
+    rows = [transaction(" c1 ", "m2", type="cash-out "), transaction(), transaction(step=745, type="x")]
+    rows += [transaction("C1\n"), transaction(recipient="\u04212"), transaction(isFraud=None)]
+    found = publish.publish_valid_wallet(log_table(spark, rows), str(tmp_path))
+    assert sorted_rows(found.select("reject_reason", "repaired", "type", "nameOrig")) == [
+        (None, False, "TRANSFER", "C1000"),
+        (None, True, "CASH_OUT", "C1"),
+        ("flags", False, "TRANSFER", "C1000"),
+        ("nameDest", False, "TRANSFER", "C1000"),
+        ("nameOrig", False, "TRANSFER", "C1\n"),
+        ("step", True, "X", "C1000"),
+    ]
+    report = f"{tmp_path}/{publish.VALIDATION_COUNTS}"
+    rejected = dict.fromkeys(["step", "nameOrig", "nameDest", "flags"], 1)
+    assert files.read_json(spark, report) == {"valid": 2, "repaired": 2, "rejected": rejected}
+
+    published = spark.createDataFrame(pq.read_table(tmp_path / publish.VALID_WALLET))
+    publish.publish_valid_wallet(published, str(tmp_path))
+    assert files.read_json(spark, report) == {"valid": 2, "repaired": 0, "rejected": {}}
+
+
+def test_a_folder_is_ingested_delivery_by_delivery(spark, tmp_path):
+    good = arrow([trip(), trip(passenger_count=0)], TRIP_SCHEMA)
+    drifted = good.set_column(3, "Passenger_count", pa.array([1.5, 0.5]))
+    deliveries = {"a b+.1": good, "b.1": good, "b.2": drifted, "c.1": good, "c.2": good.drop("extra")}
+    (tmp_path / "in").mkdir()
+    for name, rows in deliveries.items():
+        pq.write_table(rows, tmp_path / "in" / f"{name}.parquet")
+    assert sorted_rows(ingest.ingest_folder(spark, f"{tmp_path}/in", str(tmp_path))) == [
+        ("a b+", "unchanged", 0, 0, 0, 2, 2, 1),
+        ("b", "conformed", 0, 1, 1, 4, 4, 2),
+        ("c", "rejected", 1, 0, 0, 4, 0, 0),
+    ]
+    ((path, lacking),) = rows_of(pq.read_table(tmp_path / ingest.REJECTED_FILES))
+    assert (Path(path).name, lacking) == ("c.2.parquet", ["extra"])
+
+    (tmp_path / "in" / "d.parquet").write_text("made up, and not Parquet")
+    with pytest.raises(PythonException, match="d.parquet is not a Parquet file"):
+        ingest.ingest_folder(spark, f"{tmp_path}/in", str(tmp_path))
+    assert len(pq.read_table(tmp_path / ingest.INGESTED_TRIPS)) == 6
+
+
 def test_uniting_deliveries_reports_their_drift(spark, small_dir, tmp_path):
     all_queries()["trips_union_drifted"](spark, small_dir, str(tmp_path))
     report = files.read_json(spark, f"{tmp_path}/{publish.SCHEMA_DRIFT}")
