@@ -27,22 +27,30 @@ def parity_gap(one: Column, other: Column) -> Column:
     return F.bit_count(one.bitwiseXOR(other))
 
 
-def _common_length(texts: Column, limit: Column, end: Callable[..., Column]) -> Column:
-    """How many characters, up to `limit`, two texts share at one end; by binary search."""
+def common_length(one: Column, other: Column, end: Callable[..., Column]) -> Column:
+    """How many characters two texts share at one `end`, `F.left` or `F.right`; by binary search."""
 
-    def extend(known: Column, power: Column) -> Column:
-        tried = F.least(known + F.call_function("shiftleft", F.lit(1), power), limit)
-        return F.when(end(texts[0], tried) == end(texts[1], tried), tried).otherwise(known)
+    def search(limit: Column) -> Column:
+        def extend(known: Column, power: Column) -> Column:
+            tried = F.least(known + F.call_function("shiftleft", F.lit(1), power), limit)
+            return F.when(end(one, tried) == end(other, tried), tried).otherwise(known)
 
-    return F.aggregate(F.sequence(F.length(F.bin(limit)) - 1, F.lit(0)), F.lit(0), extend)
+        return F.aggregate(F.sequence(F.length(F.bin(limit)) - 1, F.lit(0)), F.lit(0), extend)
 
+    return let(F.least(F.length(one), F.length(other)), search)
 
-def _without_common(texts: Column, end: Callable[..., Column], rest: Callable[..., Column]) -> Column:
-    """An array of a longer and a shorter text, without what they share at one end."""
-    return let(
-        let(F.length(texts[1]), lambda limit: _common_length(texts, limit, end)),
-        lambda shared: F.transform(texts, lambda text: rest(text, F.length(text) - shared)),
-    )
+
+def _without_common_ends(texts: Column) -> Column:
+    """An array of two texts without their common start and end, which need no edits."""
+
+    def trim(pair: Column, end: Callable[..., Column], rest: Callable[..., Column]) -> Column:
+        return let(
+            common_length(pair[0], pair[1], end),
+            lambda shared: F.transform(pair, lambda text: rest(text, F.length(text) - shared)),
+        )
+
+    texts = let(texts, lambda pair: trim(pair, F.left, F.right))
+    return let(texts, lambda pair: trim(pair, F.right, F.left))
 
 
 def _walk_band(longer: Column, shorter: Column, max_edits: int) -> Column:
@@ -86,7 +94,7 @@ def _walk_band(longer: Column, shorter: Column, max_edits: int) -> Column:
 
 
 def edit_distance(one: Column, other: Column, max_edits: int) -> Column:
-    """The Levenshtein distance in code points, or `max_edits + 1` if it is more than `max_edits`."""
+    """The Levenshtein distance in code points, or `max_edits + 1` for any larger one."""
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}")
 
@@ -95,9 +103,8 @@ def edit_distance(one: Column, other: Column, max_edits: int) -> Column:
 
     excess = F.length(one) - F.length(other)
     texts = F.when(excess >= 0, F.array(one, other)).otherwise(F.array(other, one))
-    texts = let(texts, lambda pair: _without_common(pair, F.left, F.right))
-    texts = let(texts, lambda pair: _without_common(pair, F.right, F.left))
-    edits = let(F.transform(texts, characters), lambda pair: _walk_band(pair[0], pair[1], max_edits))
+    middles = F.transform(_without_common_ends(texts), characters)
+    edits = let(middles, lambda pair: _walk_band(pair[0], pair[1], max_edits))
     too_many = F.lit(max_edits + 1)
     return F.when(F.abs(excess) > max_edits, too_many).when(
         excess.isNotNull(), F.least(edits, too_many)

@@ -4,18 +4,26 @@ A segment-partition join (Li, Deng, Wang and Feng, 2011). A line is cut into one
 the edits allowed, so a similar line holds one of them untouched and nearly in place. The segments
 are indexed by their number, their text and the line's length, and each line probes the index with
 the few substrings that could be such a segment. Texts are fetched only for lines that find one.
+
+Lines made from one template all share a segment. Such a crowded bucket is not compared pair by
+pair: what is left of its lines is partitioned again, until the buckets are small.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareledger.functions.columns import computed_once
-from fareledger.llm.edit_distance import edit_distance, pair_parity, parity_gap
+from fareledger.functions.columns import aliased, computed_once
+from fareledger.llm.edit_distance import common_length, edit_distance, pair_parity, parity_gap
 from fareledger.llm.frames import let, packed, stored, tiled_join, unpacked
 from fareledger.operators.joins import Lookup, join_on_equal, salted_join
 
 # Wide segments are rounded down to a multiple of this, so that neighbouring lengths share probes.
 _WIDTH_STEP = 8
+# A bucket that indexes more lines than this is partitioned again.
+CROWDED_ABOVE = 2048
 
 # The hash of the text, `version`, tells apart rows that share an id. Places are ordered as listed.
 _DOCUMENT = ["doc_id", "version"]
@@ -28,38 +36,44 @@ def _trimmed(line: Column) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every `line` that is not blank, with its place."""
-    versions = docs.select("doc_id", F.hash("text").alias("version"), "text")
-    lines = versions.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
+    return (
+        docs.select("doc_id", F.hash("text").alias("version"), "text")
+        .select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .withColumn("line", _trimmed(F.col("line")))
+        .where(F.col("line") != "")
+    )
 
 
-def _segment_keys(line: Column, length: Column, max_edits: int) -> Column:
-    """The keys of the line's own segments, followed by those of its other probes.
+def _per_probe(
+    length: Column, max_edits: int, describe: Callable[[int, Column, Column], Column]
+) -> Column:
+    """`describe(number, start, width)` for a text's own segments, and then for its other probes.
 
     Some untouched segment `i` has at most `i` edits before it, and so has moved by `i` at most. If
     that is the last one, it has none after it and is found by counting from the end.
     """
 
     def width_at(length: Column) -> Column:
-        even = F.floor(length / (max_edits + 1)).cast("int")
+        even = F.greatest(F.floor(length / (max_edits + 1)), F.lit(0)).cast("int")
         return F.when(even >= _WIDTH_STEP, even - even % _WIDTH_STEP).otherwise(even)
 
-    def keys(width: Column) -> Column:
-        def key(segment: int, start: Column) -> Column:
-            return F.xxhash64(F.lit(segment), F.substring(line, start + 1, width))
-
-        own = [key(i, i * width) for i in range(max_edits)] + [key(max_edits, length - width)]
-        moved = [key(i, i * width + by) for i in range(max_edits) for by in range(-i, i + 1) if by]
-        return F.array(*own, *moved)
+    def probes(width: Column) -> Column:
+        own = [(i, i * width) for i in range(max_edits)] + [(max_edits, length - width)]
+        moved = [(i, i * width + by) for i in range(max_edits) for by in range(-i, i + 1) if by]
+        return F.array(*(describe(number, start, width) for number, start in own + moved))
 
     widths = F.array(*(width_at(length + by) for by in (0, -max_edits, max_edits)))
-    return F.array_distinct(F.flatten(F.transform(F.array_distinct(widths), keys)))
+    return F.array_distinct(F.flatten(F.transform(F.array_distinct(widths), probes)))
+
+
+def _key(text: str, number: int, start: Column, width: Column) -> Column:
+    return F.xxhash64(F.lit(number), width, F.substring(text, start + 1, width))
 
 
 def _first_occurrences(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The earliest place of each distinct line, with its `length` and its segment `keys`."""
     line, length = F.col("line"), F.col("length")
-    keys = F.when(length >= min_chars, _segment_keys(line, length, max_edits))
+    keys = F.when(length >= min_chars, _per_probe(length, max_edits, partial(_key, "line")))
     hashed = lines.withColumn("length", F.length(line)).select(
         F.xxhash64(line).alias("high"),
         F.xxhash64(F.lit("low"), line).alias("low"),
@@ -68,15 +82,59 @@ def _first_occurrences(lines: DataFrame, max_edits: int, min_chars: int) -> Data
     return hashed.groupBy("high", "low").agg(F.min("first").alias("first")).select("first.*")
 
 
+def _shared_buckets(entries: DataFrame, *figures: Column) -> Lookup:
+    """The sizes of the buckets in which a segment meets a probe of another line."""
+    sizes = F.count("*").alias("n_probes"), F.count_if("is_own").alias("n_targets")
+    buckets = entries.groupBy("key").agg(*sizes, *figures)
+    return Lookup.of(buckets.where((F.col("n_probes") > 1) & (F.col("n_targets") > 0)))
+
+
 def _index_hits(firsts: DataFrame, max_edits: int) -> DataFrame:
     """The segments (`is_own`) and probes whose `key` brings two different lines together."""
     entries = firsts.select(*_PLACE, "length", F.posexplode("keys").alias("number", "key"))
     entries = entries.withColumn("is_own", F.col("number") <= max_edits).drop("number")
-    buckets = entries.groupBy("key").agg(
-        F.count("*").alias("n_probes"), F.count_if("is_own").alias("n_targets")
+    return _shared_buckets(entries).join(entries, ["key"])
+
+
+def _partitioned_again(members: DataFrame, max_edits: int) -> DataFrame:
+    """The hits among the `rest` of each bucket's lines, each with the rest that is then left.
+
+    Two lines stay within `max_edits` of each other without their untouched segment, and without the
+    start and end that their whole bucket has in common.
+    """
+
+    def piece(number: int, start: Column, width: Column) -> Column:
+        key = F.xxhash64("key", _key("rest", number, start, width))
+        rest = F.concat(F.left("rest", start), F.right("rest", F.length("rest") - start - width))
+        return F.struct(key.alias("key"), rest.alias("rest"))
+
+    def in_common(texts: Column) -> Column:
+        return common_length(F.min(texts), F.max(texts), F.left)
+
+    pieces = F.posexplode(_per_probe(F.length("rest"), max_edits, piece)).alias("number", "piece")
+    is_own = (F.col("is_own") & (F.col("number") <= max_edits)).alias("is_own")
+    entries = members.select("*", pieces).select(*_PLACE, "length", "piece.*", is_own)
+    head = in_common(F.col("rest"))
+    tail = F.least(in_common(F.reverse("rest")), F.min(F.length("rest")) - head)
+    longest = F.max(F.length("rest")) - head - tail
+    buckets = _shared_buckets(entries, *aliased({"head": head, "tail": tail, "longest": longest}))
+    middle = F.substring("rest", F.col("head") + 1, F.length("rest") - F.col("head") - F.col("tail"))
+    return stored(buckets.join(entries, ["key"]).withColumn("rest", middle), "hits")
+
+
+def _in_small_buckets(hits: DataFrame, texts: DataFrame, max_edits: int) -> Iterator[DataFrame]:
+    """Tables of hits in which the crowded buckets are replaced by finer ones."""
+    crowded = F.col("n_targets") > CROWDED_ABOVE
+    yield hits.where(~crowded)
+    remaining = hits.where(crowded)
+    members = join_on_equal(texts, remaining, _PLACE, "left_semi").withColumns(
+        {"length": F.length("line"), "key": F.lit(0), "rest": F.col("line"), "is_own": F.lit(True)}
     )
-    shared = Lookup.of(buckets.where((F.col("n_probes") > 1) & (F.col("n_targets") > 0)))
-    return shared.join(entries, ["key"])
+    crowded &= F.col("longest") > 2 * max_edits
+    while not remaining.isEmpty():
+        finer = _partitioned_again(members, max_edits)
+        yield finer.where(~crowded).select(*hits.columns)
+        members = remaining = finer.where(crowded)
 
 
 def _candidates(probes: DataFrame, hits: DataFrame, max_edits: int) -> DataFrame:
@@ -109,6 +167,7 @@ def _near_repeats(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFr
     hits = stored(_index_hits(firsts, max_edits), "hits")
     wanted = Lookup.of(hits.select(*_PLACE).distinct()).join(lines, _PLACE, "left_semi")
     texts = stored(wanted.withColumn("parity", pair_parity(F.col("line"))), "lines")
+    hits = reduce(DataFrame.union, _in_small_buckets(hits, texts, max_edits))
     hits = join_on_equal(hits, texts.drop("line"), _PLACE)
 
     likeliest = F.min(F.struct("gap", "earlier"))["earlier"].alias("earlier")
@@ -147,10 +206,10 @@ def drop_similar_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 12)
     Lines of under `min_chars` characters, which a few edits turn into something else, match only
     when they are equal.
 
-    Adds `n_lines` (not blank, before the removal), `n_removed`, and the numbers from 0 of the removed
-    `exact_lines` and `near_lines`. Every row is returned, even if nothing is left of its text. Blank
-    lines stay, and a null text stays null. Rows with the same id and text are one document and all
-    get its result; different texts under one id are ordered by their hash.
+    Adds `n_lines` (not blank, before the removal), `n_removed`, and the numbers from 0 of the
+    removed `exact_lines` and `near_lines`. Every row is returned, even if nothing is left of its
+    text. Blank lines stay, and a null text stays null. Rows with the same id and text are one
+    document and all get its result; different texts under one id are ordered by their hash.
     """
     if min_chars <= max_edits:
         raise ValueError("min_chars must exceed max_edits, so that no segment is empty")

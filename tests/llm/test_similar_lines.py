@@ -2,15 +2,16 @@ import random
 import re
 from collections import defaultdict
 from os.path import commonprefix
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from fareledger import workspace
-from fareledger.llm import frames, queries, tables
+from fareledger.llm import frames, queries, similar_lines, tables
 from fareledger.llm.edit_distance import edit_distance, pair_parity, parity_gap
 from fareledger.llm.similar_lines import drop_similar_lines
-from tests.compare import physical_plan, sorted_rows
+from tests.compare import column, physical_plan, sorted_rows
 from tests.llm.corpus import by_id, documents, records, table, with_clashing_columns
 
 ALPHABET = "abé 😀"
@@ -88,11 +89,23 @@ def test_the_join_equals_brute_force(spark, max_edits, min_chars):
 @pytest.mark.usefixtures("as_if_large")
 def test_the_join_equals_brute_force_when_buckets_are_tiled_and_salted(spark, monkeypatch):
     monkeypatch.setattr(frames, "TILE_ROWS", 8)
+    monkeypatch.setattr(similar_lines, "CROWDED_ABOVE", 30)
     texts = variants(2)
     result = drop_similar_lines(documents(spark, texts))
     assert texts_of(result) == brute_force(dict(enumerate(texts)), 2, 12)
 
 
+def test_lines_of_one_template_are_partitioned_again_until_few_meet(spark, monkeypatch):
+    monkeypatch.setattr(similar_lines, "CROWDED_ABOVE", 10)
+    monkeypatch.setattr(similar_lines, "tiled_join", join := Mock(wraps=frames.tiled_join))
+    chance = random.Random(5)
+    numbers = [chance.randrange(10 ** chance.randrange(4, 9)) for _ in range(500)]
+    texts = [f"Your order number {number} has left our warehouse today" for number in numbers]
+    result = drop_similar_lines(documents(spark, texts))
+    assert texts_of(result) == brute_force(dict(enumerate(texts)), 2, 12)
+    assert max(column(join.call_args.args[1], "n_targets")) < 50
+
+
 def test_odd_rows_have_their_documented_fate(spark):
     line = "a line that is long enough"
     rows = [
