@@ -11,7 +11,6 @@ then still in different classes are looked at further. Every link is confirmed o
 """
 
 import hashlib
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -27,6 +26,9 @@ from fareledger.llm.frames import packed, stored, tiled_join, unpacked
 from fareledger.llm.tokens import scramble, slices, spaced_words
 from fareledger.operators.joins import Lookup, salted_join
 
+# A bucket with more documents than this outside its largest class is thinned out first.
+CROWDED_ABOVE = 1024
+
 # Each shingle flips one bit of a document's parity sketch, which has this many 64-bit words.
 _PARITY_WORDS = 16
 _SHINGLES_AT_ONCE = 2048
@@ -129,7 +131,7 @@ def _spell_out(batches: Iterable[pa.RecordBatch], n_words: int) -> Iterator[pa.R
 
 
 def _with_shared_halves(distinct: DataFrame, banding: Banding) -> DataFrame:
-    """The documents that can meet another, with their `left` and `right` halves that are not unique.
+    """The documents that can meet another, with their shared `left` and `right` halves.
 
     A table key collides only if both of its halves do, so most documents need no keys at all.
     """
@@ -167,20 +169,25 @@ def _in_tables(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _is_within(differing: Column, sizes: Column, threshold: Fraction) -> Column:
+    """Whether sets of that total size reach the threshold if they differ in so many members."""
+    slack = (1 - threshold) / (1 + threshold)
+    return differing * slack.denominator <= sizes * slack.numerator
+
+
 def _may_reach(threshold: Fraction) -> Column:
     """False only if the sets of `probe` and `target` are certainly less similar than that.
 
-    They differ in at least as many shingles as their sizes do, and as their parity sketches in bits.
+    They differ in no fewer shingles than their sizes do, or than their parity sketches do in bits.
     """
     one, other = F.col("probe"), F.col("target")
     flipped = sum(
         F.bit_count(one["parity"][word].bitwiseXOR(other["parity"][word]))
         for word in range(_PARITY_WORDS)
     )
-    slack = (1 - threshold) / (1 + threshold)
-    allowed = (one["n_shingles"] + other["n_shingles"]) * slack.numerator
+    sizes = one["n_shingles"] + other["n_shingles"]
     sizes_differ = F.abs(one["n_shingles"] - other["n_shingles"])
-    return (sizes_differ * slack.denominator <= allowed) & (flipped * slack.denominator <= allowed)
+    return _is_within(sizes_differ, sizes, threshold) & _is_within(flipped, sizes, threshold)
 
 
 def _ids() -> list[Column]:
@@ -203,15 +210,57 @@ def _pairs_with_leaders(sketches: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs.where(_may_reach(threshold)).select(*_ids())
 
 
-def _pairs_across_classes(
-    sketches: DataFrame, classes: DataFrame, threshold: Fraction
-) -> DataFrame:
-    """The pairs that share a bucket but not a class, each from the first table in which it meets.
+@dataclass(frozen=True)
+class _FullSets:
+    """Exact questions about the shingle sets of some of the `texts`, which are read anew."""
+
+    texts: DataFrame
+    n_words: int
+    threshold: Fraction
+
+    def _of(self, ids: DataFrame) -> DataFrame:
+        wanted = Lookup.of(ids.toDF("doc_id").distinct()).join(self.texts, ["doc_id"], "left_semi")
+        spell_out = partial(_spell_out, n_words=self.n_words)
+        return stored(wanted.mapInArrow(spell_out, "doc_id long, shingles array<long>"), "sets")
+
+    def confirmed(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose sets reach the threshold."""
+        pairs = stored(pairs, "candidates")
+        if pairs.isEmpty():
+            return pairs
+        sets = self._of(pairs.select(F.explode(F.array("one", "other"))))
+        both = salted_join(pairs, sets.toDF("other", "theirs"), ["other"])
+        both = both.join(sets.toDF("one", "ours"), "one")
+        shared = F.size(F.array_intersect("ours", "theirs")).cast("long")
+        sizes = F.size("ours").cast("long") + F.size("theirs")
+        similar = _is_within(sizes - 2 * shared, sizes, self.threshold)
+        return stored(both.where(similar).select("one", "other"), "links")
+
+    def aloof(self, ids: DataFrame) -> DataFrame:
+        """Those of some documents that cannot be linked with each other.
+
+        Each has more shingles that none of the others has than its half of what a link allows.
+        """
+        sets = self._of(ids)
+        sizes = sets.groupBy("doc_id").agg(
+            F.sum(F.size("shingles")).alias("size"), F.count("*").alias("n")
+        )
+        own = (
+            sets.select("doc_id", F.explode("shingles").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+            .where(F.col("n") == 1)
+            .groupBy("doc_id")
+            .count()
+        )
+        too_many = ~_is_within(F.col("count"), F.col("size"), self.threshold)
+        return own.join(sizes.where(F.col("n") == 1), "doc_id").where(too_many).select("doc_id")
 
-    Only documents outside a bucket's largest class probe it.
-    """
-    classed = sketches.join(classes.toDF("doc_id", "class"), "doc_id", "left")
-    members = _in_tables(classed.withColumn("class", F.coalesce("class", "doc_id")))
+
+def _in_mixed_buckets(sketches: DataFrame, classes: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The members of the buckets that hold more than one `class`, and those buckets' sizes."""
+    classed = sketches.join(classes.toDF("doc_id", "linked_to"), "doc_id", "left")
+    members = _in_tables(classed.withColumn("class", F.coalesce("linked_to", "doc_id")))
     mixed = Lookup.of(
         members.groupBy("key", "class")
         .count()
@@ -223,7 +272,23 @@ def _pairs_across_classes(
         )
         .where(F.col("n_probes") > 0)
     )
-    members = mixed.join(members, ["key"])
+    return mixed.join(members, ["key"]), mixed
+
+
+def _pairs_across_classes(sketches: DataFrame, classes: DataFrame, sets: _FullSets) -> DataFrame:
+    """The pairs that share a bucket but not a class, each from the first table in which it meets.
+
+    Only documents outside a bucket's largest class probe it. A template crowds its buckets with
+    documents that are otherwise unlike; they need no comparing either, and so pass for one class.
+    """
+    members, mixed = _in_mixed_buckets(sketches, classes)
+    crowded = F.col("n_probes") > CROWDED_ABOVE
+    if not mixed.table.where(crowded).isEmpty():
+        unlinked = members.where(crowded & F.col("linked_to").isNull()).select("doc_id")
+        aloof = stored(sets.aloof(unlinked), "aloof")
+        as_one_class = aloof.withColumn("class", aloof.agg(F.min("doc_id")).scalar())
+        members, _ = _in_mixed_buckets(sketches, classes.union(as_one_class))
+
     earlier = F.concat(F.slice("left", 1, F.col("i")), F.slice("right", 1, F.col("j")))
     outside = F.col("class") != F.col("largest")
     member = F.struct(
@@ -236,29 +301,10 @@ def _pairs_across_classes(
         members.where(outside).withColumn("probe", member),
         members.withColumn("target", member),
         ["key"],
-        one_way & _may_reach(threshold) & ~met_before,
+        one_way & _may_reach(sets.threshold) & ~met_before,
     ).select(*_ids())
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
-    pairs = stored(pairs, "candidates")
-    if pairs.isEmpty():
-        return pairs
-    wanted = Lookup.of(pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct())
-    sets = wanted.join(texts, ["doc_id"], "left_semi").mapInArrow(
-        partial(_spell_out, n_words=n_words), "doc_id long, shingles array<long>"
-    )
-    sets = stored(sets, "sets")
-    both = salted_join(pairs, sets.toDF("other", "theirs"), ["other"])
-    both = both.join(sets.toDF("one", "ours"), "one")
-    shared = F.size(F.array_intersect("ours", "theirs")).cast("long")
-    sizes = F.size("ours").cast("long") + F.size("theirs")
-    needed = threshold / (1 + threshold)
-    similar = shared * needed.denominator >= sizes * needed.numerator
-    return stored(both.where(similar).select("one", "other"), "links")
-
-
 def near_duplicate_classes(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, banding: Banding | None = None
 ) -> DataFrame:
@@ -269,14 +315,14 @@ def near_duplicate_classes(
     id that links lead to, and that document is `kept`. No link is false. With the default banding
     a pair right at the threshold is missed once in 10,000 times, and closer pairs far less often.
 
-    A null or wordless text is linked with nothing. So is a row with a null id, which is kept and has
-    a null component. Rows that repeat an id are one document with the links of all its texts, and
-    each gets a result row.
+    A null or wordless text is linked with nothing. So is a row with a null id, which is kept and
+    has a null component. Rows that repeat an id are one document with the links of all its texts,
+    and each gets a result row.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1 or not math.isclose(threshold, round(threshold, 4)):
+    exact = Fraction(str(threshold))
+    if shingle_words < 1 or not 0 < exact <= 1 or exact.denominator > 10_000:
         raise ValueError("shingles need a word, and the threshold up to four decimals in (0, 1]")
     banding = banding or Banding.for_threshold(threshold)
-    exact = Fraction(round(threshold * 10_000), 10_000)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     sign = partial(_sign, n_words=shingle_words, banding=banding)
     signed = stored(texts.mapInArrow(sign, _SIGNATURE), "signatures")
@@ -286,13 +332,14 @@ def near_duplicate_classes(
     distinct = stored(copies.agg(F.min("doc_id").alias("doc_id")), "distinct")
     sketches = stored(_with_shared_halves(distinct, banding), "sketches")
 
-    confirmed = partial(_confirmed, texts=texts, n_words=shingle_words, threshold=exact)
-    classes = components(confirmed(_pairs_with_leaders(sketches, exact)))
-    further = confirmed(_pairs_across_classes(sketches, classes, exact))
+    sets = _FullSets(texts, shingle_words, exact)
+    classes = components(sets.confirmed(_pairs_with_leaders(sketches, exact)))
+    further = sets.confirmed(_pairs_across_classes(sketches, classes, sets))
     if not further.isEmpty():
         classes = components(further.union(classes))
 
-    originals = distinct.select("digest", F.col("doc_id").alias("node")).join(classes, "node", "left")
+    originals = distinct.select("digest", F.col("doc_id").alias("node"))
+    originals = originals.join(classes, "node", "left")
     component = F.when(linkable, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
     return salted_join(signed.drop("halves", "parity"), originals, ["digest"], "left").select(
         "doc_id",

@@ -1,5 +1,6 @@
 import itertools
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 
 from fareledger.llm import components, frames, minhash, queries
 from fareledger.llm.minhash import Banding, drop_near_duplicates, near_duplicate_classes
-from tests.compare import assert_same, sorted_rows, sql_result
+from tests.compare import assert_same, column, sorted_rows, sql_result
 from tests.llm.corpus import documents, edited, prose, table, with_clashing_columns
 
 
@@ -58,10 +59,22 @@ def test_classes_equal_brute_force(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_classes_equal_brute_force_when_buckets_are_tiled_and_salted(spark, monkeypatch):
     monkeypatch.setattr(frames, "TILE_ROWS", 8)
+    monkeypatch.setattr(minhash, "CROWDED_ABOVE", 4)
     texts = tangled_corpus()
     assert sorted_rows(near_duplicate_classes(documents(spark, texts), 2)) == brute_force(texts, 2)
 
 
+def test_documents_that_share_only_a_template_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "CROWDED_ABOVE", 10)
+    monkeypatch.setattr(minhash, "tiled_join", join := Mock(wraps=minhash.tiled_join))
+    chance = random.Random(3)
+    template = prose(chance, 100)
+    texts = [f"{template} number{n} {prose(chance, 17)}" for n in range(300)]
+    texts.append(f"{texts[-1]} more")
+    assert sorted_rows(near_duplicate_classes(documents(spark, texts))) == brute_force(texts, 5)
+    assert set(column(join.call_args.args[0], "doc_id")) == {299, 300}
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
     start = prose(random.Random(1), 30_000)
     ends = [" ".join(f"{letter}{n}" for n in range(5000)) for letter in "pq"]
