@@ -22,7 +22,7 @@ from fareledger.llm.toxic_grammar import CLASSES, CLAUSE_ENDS, CUES
 from fareledger.llm.transducers import Cascade
 
 # An entry of the lexicon is a word, or a stem of one of these lengths followed by a star.
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(3, 9)
 MAX_ENTRIES = 5000
 
 # An entry is learned only if this share of its uses is in toxic documents, and if at least
