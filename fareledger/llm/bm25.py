@@ -1,7 +1,7 @@
 """A BM25 inverted index of short items, searched above a threshold with block-max WAND.
 
-Weights are scaled so that each item's add up to 1. A score is then the share of the item's BM25
-weight that a passage holds, and one threshold serves short and long items alike.
+Each item's weights are scaled by what the item scores against itself, so one threshold serves all
+items.
 """
 
 import math
@@ -24,17 +24,25 @@ POSTINGS_PER_BLOCK = 8
 _ROUNDING = 1e-9
 
 
-def term_weights(items: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
-    """`item`, `term` and `weight` for stored rows of `item` and its array of `words`."""
-    n_items, mean_length = items.agg(F.count("*"), F.avg(F.size("words"))).first()
-    occurrences = items.select("item", F.size("words").alias("length"), F.explode("words").alias("term"))
+def term_weights(
+    items: DataFrame, full_match_terms: int, k1: float = 1.2, b: float = 0.75
+) -> DataFrame:
+    """`item`, `term` and `weight` for stored rows of `item` and its array of `terms`.
+
+    An item's weights add up to 1. Those of an item of more than `full_match_terms` add up to more in
+    proportion, so that a stretch of that many terms still scores about 1.
+    """
+    length = F.size("terms").alias("length")
+    n_items, mean_length = items.agg(F.count("*"), F.avg(length)).first()
+    occurrences = items.select("item", length, F.explode("terms").alias("term"))
     postings = occurrences.groupBy("item", "length", "term").agg(F.count("*").alias("tf"))
     frequencies = postings.groupBy("term").agg(F.count("*").alias("df"))
     idf = F.log1p((n_items - F.col("df") + 0.5) / (F.col("df") + 0.5))
     damping = k1 * (1 - b + b * F.col("length") / (mean_length or 1))
     bm25 = idf * F.col("tf") * (k1 + 1) / (F.col("tf") + damping)
     share = bm25 / F.sum(bm25).over(Window.partitionBy("item"))
-    return salted_join(postings, frequencies, ["term"]).select("item", "term", share.alias("weight"))
+    weight = (share * F.greatest(F.col("length") / full_match_terms, F.lit(1))).alias("weight")
+    return salted_join(postings, frequencies, ["term"]).select("item", "term", weight)
 
 
 @dataclass(frozen=True)
@@ -79,9 +87,9 @@ class Index:
         self._telling = np.flatnonzero(~granted)
         self._telling_starts = np.searchsorted(self._telling, self._starts)
 
-    def term_numbers(self, words: np.ndarray) -> np.ndarray:
-        """Each word's number in the index, or -1."""
-        return self._vocabulary.get_indexer(words)
+    def term_numbers(self, terms: np.ndarray) -> np.ndarray:
+        """Each term's number in the index, or -1."""
+        return self._vocabulary.get_indexer(terms)
 
     def promising(self, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Which of the passages `terms[start:end]` have an item whose upper bound is high enough.

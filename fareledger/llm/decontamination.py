@@ -1,8 +1,9 @@
 """Finding training documents that give away items of a test set.
 
-The items are indexed and the index goes to the documents, which are never shuffled. Each document is
-cut into overlapping passages, and each passage is a query. BM25 retrieves the items that share much
-of their vocabulary with it; a retrieved item has leaked if it also shares much of its wording.
+The items are indexed and the index goes to the documents, which are never shuffled. Each document
+is cut into overlapping passages, and each passage is a query. BM25 retrieves the items that share
+many terms with it, and a retrieved item has leaked if its question and answer overlap with the
+passage word for word. Terms are pairs of adjacent words, since any two texts share single ones.
 """
 
 import math
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fareledger.llm import bm25
-from fareledger.llm.frames import packed, stored, text_or_empty, unpacked
-from fareledger.llm.tokens import plain_words, ranges, slices
+from fareledger.llm.frames import ids_and_texts, packed, stored, text_or_empty, unpacked
+from fareledger.llm.tokens import plain_words, ranges, scramble, slices
 from fareledger.operators.joins import Lookup, join_on_equal
 from fareledger.sources.literal import empty_table
 
@@ -34,12 +35,48 @@ _LEAKS = pa.schema(
     {
         "doc_id": pa.int64(),
         "item_id": pa.int64(),
-        "score": pa.float64(),
         "overlap": pa.float64(),
         "question_overlap": pa.float64(),
         "answer_overlap": pa.float64(),
+        "score": pa.float64(),
     }
 )
+_HASHED_ITEMS = "item_id long, question array<long>, answer array<long>, terms array<long>"
+
+
+@dataclass(frozen=True)
+class LeakRule:
+    """When a passage gives an item away.
+
+    Items that score `min_score` are verified; a whole item scores 1 or more, and a stretch of
+    `quote_words` about a half. A word overlaps if it lies in a run of `run_words` that the passage
+    has too. An item leaks if `min_overlap` of its words do, or if `quote_words` in a row are there.
+    """
+
+    min_score: float = 0.3
+    min_overlap: float = 0.5
+    run_words: int = 4
+    quote_words: int = 13
+
+    def __post_init__(self):
+        if min(self.min_score, self.min_overlap) <= 0 or min(self.run_words, self.quote_words) < 2:
+            raise ValueError("thresholds must be positive, and runs at least two words long")
+
+    def overlaps(self, parts: Sequence[list[int]], passage: list[int]) -> list[float | None] | None:
+        """The overlap of a whole item and of each of its parts, or None if it has not leaked."""
+        whole = [word for part in parts for word in part]
+        covered = [_covered(part, passage, min(self.run_words, len(part))) for part in parts]
+        overlap = sum(covered) / len(whole)
+        if overlap < self.min_overlap and not _covered(whole, passage, self.quote_words):
+            return None
+        return [overlap, *(n / len(part) if part else None for n, part in zip(covered, parts))]
+
+
+def _covered(words: Sequence[int], passage: Sequence[int], n: int) -> int:
+    """How many of the words lie in a run of `n` that the passage has too."""
+    runs = set(zip(*(passage[skip:] for skip in range(n))))
+    own = zip(*(words[skip:] for skip in range(n)))
+    return len({at + skip for at, run in enumerate(own) if run in runs for skip in range(n)})
 
 
 def as_questions(items: DataFrame) -> DataFrame:
@@ -63,49 +100,49 @@ def as_questions(items: DataFrame) -> DataFrame:
     )
 
 
+def _terms(words: np.ndarray) -> np.ndarray:
+    """The hash of each word with the next."""
+    words = words.view(np.uint64)
+    return (scramble(words[:-1]) + words[1:]).view(np.int64)
+
+
 def _hash_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def hashed(texts: pa.Array) -> pa.Array:
+    def hashed(texts: pa.Array) -> list[np.ndarray]:
         words = plain_words(texts)
-        return pa.ListArray.from_arrays(words.bounds.astype(np.int32), words.hashes().view(np.int64))
+        return np.split(words.hashes().view(np.int64), words.bounds[1:-1])
 
     for batch in slices(batches, "question"):
         parts = {name: hashed(batch[name]) for name in ("question", "answer")}
-        yield pa.record_batch({"item_id": batch["item_id"], **parts})
+        parts["terms"] = [_terms(np.concatenate(both)) for both in zip(*parts.values())]
+        lists = {name: pa.array(rows, pa.list_(pa.int64())) for name, rows in parts.items()}
+        yield pa.record_batch({"item_id": batch["item_id"], **lists})
 
 
-def _weighted_items(items: DataFrame) -> DataFrame:
-    """Each distinct item that has words, with its `postings`, `n_words` and passage `stride`."""
+def _weighted_items(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each distinct item that has terms, with its `postings`, `n_words` and passage `stride`."""
     texts = items.select(
         F.col("item_id").cast("long").alias("item_id"),
         *(text_or_empty(part).alias(part) for part in ("question", "answer")),
     )
     hashed = stored(
-        texts.mapInArrow(_hash_items, "item_id long, question array<long>, answer array<long>")
+        texts.mapInArrow(_hash_items, _HASHED_ITEMS)
+        .where(F.size("terms") > 0)
         .distinct()
-        .withColumn("item", F.xxhash64("item_id", F.size("question"), "question", "answer"))
-        .withColumn("words", F.concat("question", "answer"))
-        .where(F.size("words") > 0),
+        .withColumn("item", F.xxhash64("item_id", F.size("question"), "terms")),
         "items",
     )
+    weights = bm25.term_weights(hashed, full_match_terms=2 * (rule.quote_words - 1))
     postings = F.collect_list(F.struct("term", "weight")).alias("postings")
-    eightfolds = F.greatest(F.ceil(F.log2(F.size("words") / MIN_STRIDE) / 3), F.lit(0))
+    eightfolds = F.greatest(F.ceil(F.log2(F.col("n_words") / MIN_STRIDE) / 3), F.lit(0))
     return stored(
-        hashed.join(bm25.term_weights(hashed).groupBy("item").agg(postings), "item")
-        .withColumn("n_words", F.size("words"))
+        hashed.join(weights.groupBy("item").agg(postings), "item")
+        .withColumn("n_words", F.size("terms") + 1)
         .withColumn("stride", (MIN_STRIDE * F.pow(8, eightfolds)).cast("long"))
-        .drop("words"),
+        .drop("terms"),
         "weighted-items",
     )
 
 
-def _covered(part: Sequence[int], passage: Sequence[int], run_words: int) -> int:
-    """How many words of `part` lie in a run that the passage has too; a short part is one run."""
-    n = min(run_words, len(part))
-    runs = set(zip(*(passage[skip:] for skip in range(n))))
-    own = zip(*(part[skip:] for skip in range(n)))
-    return len({at + skip for at, run in enumerate(own) if run in runs for skip in range(n)})
-
-
 @dataclass(frozen=True)
 class _Shard:
     """Some `items`, none of more than `stride` words, and their index."""
@@ -115,94 +152,78 @@ class _Shard:
     stride: int
 
     @classmethod
-    def of(cls, items: DataFrame, stride: int, min_score: float) -> "_Shard":
-        table = items.toArrow()
-        postings = pc.list_flatten(table["postings"])
+    def of(cls, items: pa.Table, stride: int, min_score: float) -> "_Shard":
+        postings = pc.list_flatten(items["postings"])
         index = bm25.Index(
-            pc.list_parent_indices(table["postings"]).to_numpy(),
+            pc.list_parent_indices(items["postings"]).to_numpy(),
             pc.struct_field(postings, "term").to_numpy(),
             pc.struct_field(postings, "weight").to_numpy(),
             min_score,
         )
-        return cls(table.select(["item_id", "question", "answer"]), index, stride)
+        return cls(items.select(["item_id", "question", "answer"]), index, stride)
 
     def retrieve(self, texts: pa.Array) -> Iterator[tuple[int, list[int], int, float]]:
-        """The number of the text, the passage's words, the item's number and the score of each hit."""
+        """For each hit: the text's number, the passage's words, the item's number and its score."""
         tokens = plain_words(texts)
         words = tokens.hashes().view(np.int64)
-        terms = self.index.term_numbers(words)
-        n_passages = np.maximum((np.diff(tokens.bounds) - 1) // self.stride, 1)
+        terms = self.index.term_numbers(_terms(words))
+        lengths = np.diff(tokens.bounds)
+        n_passages = np.maximum((lengths - 1) // self.stride, lengths > 1)
         text = np.repeat(np.arange(len(texts)), n_passages)
-        starts = tokens.bounds[text] + ranges(0, n_passages) * self.stride
-        ends = np.minimum(starts + 2 * self.stride, tokens.bounds[text + 1])
-        for passage in self.index.promising(terms, starts, ends):
-            own = slice(starts[passage], ends[passage])
-            for item, score in self.index.search(terms[own].tolist()):
-                yield text[passage], words[own].tolist(), item, score
+        firsts = tokens.bounds[text] + ranges(0, n_passages) * self.stride
+        lasts = np.minimum(firsts + 2 * self.stride, tokens.bounds[text + 1]) - 1
+        for passage in self.index.promising(terms, firsts, lasts):
+            first, last = firsts[passage], lasts[passage]
+            for item, score in self.index.search(terms[first:last].tolist()):
+                yield text[passage], words[first : last + 1].tolist(), item, score
 
 
 def _shards(items: DataFrame, min_score: float) -> Iterator[_Shard]:
-    """The items in shards, fetched one at a time. There are at most ten different strides."""
+    """The items in shards of measured size, fetched one at a time."""
     for stride, n_words in sorted(items.groupBy("stride").sum("n_words").collect()):
         n_shards = math.ceil(n_words / WORDS_PER_INDEX)
         for number in range(n_shards):
-            own = items.where((F.col("stride") == stride) & (F.pmod("item", n_shards) == number))
-            if n_shards == 1 or not own.isEmpty():
+            is_own = (F.col("stride") == stride) & (F.pmod("item", n_shards) == number)
+            if len(own := items.where(is_own).toArrow()):
                 yield _Shard.of(own, stride, min_score)
 
 
 def _scan(
-    batches: Iterable[pa.RecordBatch], shared: Broadcast, min_overlap: float, run_words: int
+    batches: Iterable[pa.RecordBatch], shared: Broadcast, rule: LeakRule
 ) -> Iterator[pa.RecordBatch]:
     shard = cloudpickle.loads(shared.value)
     for batch in slices(batches):
         leaks = []
         for text, passage, number, score in shard.retrieve(batch["text"]):
             item_id, *parts = (column[number].as_py() for column in shard.items.columns)
-            covered = [_covered(part, passage, run_words) for part in parts]
-            overlap = sum(covered) / sum(map(len, parts))
-            if overlap >= min_overlap:
-                shares = [n / len(part) if part else None for n, part in zip(covered, parts)]
-                doc_id = batch["doc_id"][text].as_py()
-                leaks.append((doc_id, item_id, round(score, 9), overlap, *shares))
+            if overlaps := rule.overlaps(parts, passage):
+                leaks.append((batch["doc_id"][text].as_py(), item_id, *overlaps, round(score, 9)))
         if leaks:
             yield pa.record_batch(list(zip(*leaks)), _LEAKS)
 
 
-def find_leaks(
-    docs: DataFrame,
-    items: DataFrame,
-    min_score: float = 0.4,
-    min_overlap: float = 0.5,
-    run_words: int = 4,
-) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row per `doc_id` and `item_id` that it gives away, with the figures of the best passage.
 
     `docs` has `doc_id` and `text`; `items` has `item_id`, `question` and `answer`. Case and
-    punctuation are ignored. `score` is the share of the item's BM25 weight that the passage holds,
-    and all items with `min_score` or more are verified. `question_overlap` and `answer_overlap` are
-    the shares of each part's words that lie in runs of `run_words` found in the passage. `overlap`
-    is that share of both together, and must reach `min_overlap`.
-
-    Null texts, questions and answers are empty. An empty part has a null overlap, and an item
-    without words never leaks. Repeated items count once. Rows that share an id, or a null id, are
-    reported together.
+    punctuation are ignored. `overlap`, `question_overlap` and `answer_overlap` are the shares of the
+    words that overlap; a part shorter than a run must be there whole. `score` is that of BM25.
+
+    Null texts, questions and answers are empty. An empty part has a null overlap, and an item of
+    fewer than two words never leaks. Repeated items count once. Rows that share an id, or a null id,
+    are reported together.
     """
-    if not (0 < min_score <= 1 and 0 < min_overlap <= 1 and run_words >= 1):
-        raise ValueError("min_score and min_overlap must be in (0, 1], and run_words 1 or more")
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty("text").alias("text"))
-    schema = from_arrow_schema(_LEAKS)
+    spark, schema = docs.sparkSession, from_arrow_schema(_LEAKS)
     found = [empty_table(spark, schema)]
-    for shard in _shards(_weighted_items(items), min_score):
+    for shard in _shards(_weighted_items(items, rule), rule.min_score):
         # Pickled this way, the index brings its code along.
         shared = spark.sparkContext.broadcast(cloudpickle.dumps(shard))
-        scan = partial(_scan, shared=shared, min_overlap=min_overlap, run_words=run_words)
-        found.append(stored(texts.mapInArrow(scan, schema), "leaks"))
+        scan = partial(_scan, shared=shared, rule=rule)
+        found.append(stored(ids_and_texts(docs).mapInArrow(scan, schema), "leaks"))
         shared.unpersist()
-    best = F.max(F.struct("overlap", "score", "question_overlap", "answer_overlap")).alias("best")
-    passages = reduce(DataFrame.union, found)
-    return passages.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    pair, figures = schema.names[:2], schema.names[2:]
+    best = reduce(DataFrame.union, found).groupBy(*pair).agg(F.max(F.struct(*figures)).alias("best"))
+    return best.select(*pair, "best.*")
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -221,5 +242,6 @@ def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of `docs` whose id is not among the `leaks`."""
+    leaking = Lookup.of(leaks.select("doc_id").distinct())
     rows = packed(docs, doc_id=F.col("doc_id").cast("long"))
-    return unpacked(Lookup.of(leaks.select("doc_id").distinct()).join(rows, ["doc_id"], "left_anti"))
+    return unpacked(leaking.join(rows, ["doc_id"], "left_anti"))

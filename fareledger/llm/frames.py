@@ -35,6 +35,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(as_column(text)), F.lit(""))
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Only `doc_id`, as a bigint, and `text_or_empty`."""
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty("text")).toDF("doc_id", "text")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, even if `body` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

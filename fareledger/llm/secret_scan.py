@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fareledger.llm.automata import Automaton, infer_automaton
-from fareledger.llm.frames import stored, text_or_empty
+from fareledger.llm.frames import ids_and_texts, stored
 from fareledger.llm.tokens import slices
 
 # Each kind's pattern, whose last group is the credential, and that group's least length.
@@ -165,7 +165,7 @@ def find_secrets(
     All tokens of all texts are scored. A null text has no spans. Null ids and repeated rows are
     passed through.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty("text").alias("text"))
+    texts = ids_and_texts(docs)
     notes = stored(texts.mapInArrow(_take_notes, from_arrow_schema(_NOTES)), "finds")
     labelled = notes.select(F.inline("finds")).select("kind", "value")
     if credentials is not None:

@@ -44,9 +44,10 @@ def test_weights_are_shares_of_an_items_bm25_score(spark):
             df = sum(term in other for other in items.values())
             idf = math.log(1 + (3 - df + 0.5) / (df + 0.5))
             raw[term] = idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(words) / 3))
-        expected += [(item, term, pytest.approx(w / sum(raw.values()))) for term, w in raw.items()]
-    weights = bm25.term_weights(table(spark, list(items.items()), "item long, words array<long>"))
-    assert sorted_rows(weights) == expected
+        scale = max(1, len(words) / 4) / sum(raw.values())
+        expected += [(item, term, pytest.approx(weight * scale)) for term, weight in raw.items()]
+    stored = table(spark, list(items.items()), "item long, terms array<long>")
+    assert sorted_rows(bm25.term_weights(stored, full_match_terms=4)) == expected
 
 
 @pytest.mark.parametrize("words_per_index", [10**6, 500])
@@ -62,12 +63,15 @@ def test_planted_items_are_caught_and_clean_documents_left_alone(spark, monkeypa
         f"{prose(chance, 90)} {edited(chance, whole[2], 5)}",
         f"Question: {items[3][1]} {prose(chance, 50)}",
         f"{prose(chance, 333)} {whole[12]}",
+        f"{prose(chance, 80)} {' '.join(whole[5].split()[33:46])}",
+        f"{' '.join(whole[6].split()[:12])} and no more",
         " ".join(sorted(whole[4].split())),
         *(prose(chance, 300) for _ in range(50)),
     ]
     leaks = by_id(find_leaks(documents(spark, texts), table(spark, items, ITEMS)))
-    assert {at: row["item_id"] for at, row in leaks.items()} == dict(enumerate([0] * 130 + [1, 2, 3, 12]))
-    assert {(leaks[at]["score"], leaks[at]["overlap"]) for at in [*range(131), 133]} == {(1.0, 1.0)}
+    planted = dict(enumerate([0] * 130 + [1, 2, 3, 12, 5]))
+    assert {at: row["item_id"] for at, row in leaks.items()} == planted
+    assert {leaks[at]["overlap"] for at in [*range(131), 133]} == {1.0}
     assert (leaks[132]["question_overlap"], leaks[132]["answer_overlap"]) == (1.0, 0.0)
 
 
@@ -86,7 +90,7 @@ def test_odd_rows_have_their_documented_fate(spark):
     rows = [(None, "Lorem ipsum!"), (1, f"{question}? Answer: two"), (1, "clean"), (2, None), (3, "")]
     docs = with_clashing_columns(documents(spark, rows))
     leaks = find_leaks(docs, table(spark, items, ITEMS))
-    assert sorted_rows(leaks) == [(None, None, 1.0, 1.0, 1.0, None), (1, 1, 1.0, 1.0, 1.0, 1.0)]
+    assert sorted_rows(leaks.drop("score")) == [(None, None, 1.0, 1.0, None), (1, 1, 1.0, 1.0, 1.0)]
     flags = flag_leaks(docs, leaks).select("doc_id", "n_items")
     assert sorted_rows(flags) == [(None, 1), (1, 1), (1, 1), (2, 0), (3, 0)]
     assert sorted(column(drop_leaks(docs, leaks), "doc_id")) == [2, 3]
