@@ -65,9 +65,8 @@ def _compatible(kept: _State, new: _State, alpha: float) -> bool:
         allowed = margin * (one.visits**-0.5 + other.visits**-0.5)
         if allowed < 1 and one.gap_to(other) > allowed:
             return False
-        pairs += [
-            (one.following[on], state) for on, state in other.following.items() if on in one.following
-        ]
+        shared = one.following.keys() & other.following.keys()
+        pairs += [(one.following[on], other.following[on]) for on in shared]
     return True
 
 
@@ -96,7 +95,7 @@ class Automaton:
     states: tuple[Mapping[str, tuple[float, int]], ...]
 
     def bits(self, text: str) -> float:
-        """Minus the binary logarithm of the chance of exactly this text; infinite if it has none."""
+        """Minus the binary logarithm of the text's chance; infinite if it has none."""
         total, state = 0.0, 0
         for character in (*text, _END):
             if character not in self.states[state]:

@@ -29,8 +29,8 @@ def term_weights(
 ) -> DataFrame:
     """`item`, `term` and `weight` for stored rows of `item` and its array of `terms`.
 
-    An item's weights add up to 1. Those of an item of more than `full_match_terms` add up to more in
-    proportion, so that a stretch of that many terms still scores about 1.
+    An item's weights add up to 1. Those of an item of more than `full_match_terms` add up to more
+    in proportion, so that a stretch of that many terms still scores about 1.
     """
     length = F.size("terms").alias("length")
     n_items, mean_length = items.agg(F.count("*"), F.avg(length)).first()
@@ -139,8 +139,9 @@ class Index:
     def search(self, terms: Iterable[int]) -> Iterator[tuple[int, float]]:
         """Every item that the terms give the threshold or more, with its score.
 
-        Block-max WAND (Ding and Suel, 2011). The terms' highest weights pick a pivot. If the highest
-        weights of the blocks around it fall short, the rest of those blocks is skipped unread.
+        Block-max WAND (Ding and Suel, 2011). The terms' highest weights pick a pivot. If the
+        highest weights of the blocks around it fall short, the rest of those blocks is skipped
+        unread.
         """
         cursors = [self._open(term) for term in sorted(set(terms) - {-1})]
         while True:

@@ -206,12 +206,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     """One row per `doc_id` and `item_id` that it gives away, with the figures of the best passage.
 
     `docs` has `doc_id` and `text`; `items` has `item_id`, `question` and `answer`. Case and
-    punctuation are ignored. `overlap`, `question_overlap` and `answer_overlap` are the shares of the
-    words that overlap; a part shorter than a run must be there whole. `score` is that of BM25.
+    punctuation are ignored. `overlap`, `question_overlap` and `answer_overlap` are the shares of
+    the words that overlap; a part shorter than a run must be there whole. `score` is that of BM25.
 
     Null texts, questions and answers are empty. An empty part has a null overlap, and an item of
-    fewer than two words never leaks. Repeated items count once. Rows that share an id, or a null id,
-    are reported together.
+    fewer than two words never leaks. Repeated items count once. Rows that share an id, or a null
+    id, are reported together.
     """
     spark, schema = docs.sparkSession, from_arrow_schema(_LEAKS)
     found = [empty_table(spark, schema)]
@@ -222,7 +222,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
         found.append(stored(ids_and_texts(docs).mapInArrow(scan, schema), "leaks"))
         shared.unpersist()
     pair, figures = schema.names[:2], schema.names[2:]
-    best = reduce(DataFrame.union, found).groupBy(*pair).agg(F.max(F.struct(*figures)).alias("best"))
+    best = reduce(DataFrame.union, found).groupBy(*pair).agg(
+        F.max(F.struct(*figures)).alias("best")
+    )
     return best.select(*pair, "best.*")
 
 

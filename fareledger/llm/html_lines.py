@@ -23,8 +23,8 @@ _FURNITURE_TAGS = frozenset(
     """aside audio button canvas dialog footer form header label menu nav noscript object select svg
     template video""".split()
 )
-# An element of one of these groups ends an open one of the same group within the same list or table.
-_SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+# An element of one of these groups ends an open block of the same group.
+_SIBLINGS = {tag: group for group in (["li"], ["dd", "dt"], ["td", "th"], ["tr"]) for tag in group}
 
 # Words in a class, id or role that name a part of the site rather than of the article.
 _FURNITURE_WORDS = frozenset(
@@ -83,7 +83,9 @@ def _enter(parent: _Element, tag: str, markup: str) -> _Element:
         return _Element(tag, block, parent.zone, True)
     attributes = {}
     if _TELLING_ATTRIBUTE.search(markup) and tag not in ("html", "body", "main"):
-        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
+        attributes = {
+            name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)
+        }
     get, zone = attributes.get, parent.zone
     if tag == "article" or get("itemprop") == "articleBody":
         zone = _ARTICLE
@@ -172,8 +174,8 @@ def _role(line: _Line, article_zone: int) -> int:
 def page_lines(source: str) -> list[tuple[str, int]]:
     """The text and role of each block in page order. A `br` ends a block too.
 
-    Character references are decoded and white space becomes single spaces. Scripts, styles, comments
-    and the title are not visible.
+    Character references are decoded and white space becomes single spaces. Scripts, styles,
+    comments and the title are not visible.
     """
     page = _Page()
     parts = _MARKUP.split(source)

@@ -1,9 +1,9 @@
 """Mixing sources to target weights, by hash thresholds found from histograms.
 
 Every document has a fixed pseudo-random `draw`. A source's target is met by some whole epochs and
-then by its documents whose draw lies below a threshold. To find that, words are summed by source and
-bucket of draws, and only the bucket in which the target falls is looked at more finely. Documents
-are never sorted, and the mix for a smaller budget is part of the mix for any larger one.
+then by its documents whose draw lies below a threshold. To find that, words are summed by source
+and bucket of draws, and only the bucket in which the target falls is looked at more finely.
+Documents are never sorted, and the mix for a smaller budget is part of the mix for any larger one.
 """
 
 import math
@@ -63,8 +63,8 @@ def _words_per_weight(sources: DataFrame, budget: float, max_epochs: float) -> f
 def _boundary_buckets(sizes: DataFrame, searches: Lookup, bits: int) -> DataFrame:
     """Narrow each search from the draws with its `prefix` above `bits` to one bucket of them.
 
-    That is the bucket in which the `wanted` words run out. It comes with its `size`, its `first` and
-    `last` draw, and what is still `wanted` of it.
+    That is the bucket in which the `wanted` words run out. It comes with its `size`, its `first`
+    and `last` draw, and what is still `wanted` of it.
     """
     bucket = F.shiftright("draw", max(0, bits - BUCKET_BITS))
     so_far = F.sum("size").over(Window.partitionBy(*_QUOTA).orderBy("prefix"))
@@ -139,12 +139,12 @@ def plan_mix(
     """Share each budget, a multiple of the corpus's words, among the sources by their weight.
 
     `docs` has `doc_id`, `source` and `text`; `weights` has `source` and `weight`. A target stops at
-    `max_epochs` times its source's size, and the excess is shared out again by weight. Documents are
-    taken whole, so a source misses its target by half a document at most.
+    `max_epochs` times its source's size, and the excess is shared out again by weight. Documents
+    are taken whole, so a source misses its target by half a document at most.
 
-    Null is a source like any other, and a null text has no words. A source without a positive weight
-    or without words gets nothing; repeated weights add up. Repeated rows all count and are drawn
-    together. Rows with a null id are drawn by their text.
+    Null is a source like any other, and a null text has no words. A source without a positive
+    weight or without words gets nothing; repeated weights add up. Repeated rows all count and are
+    drawn together. Rows with a null id are drawn by their text.
     """
     if max_epochs < 1 or not budgets or not all(0 <= budget < math.inf for budget in budgets):
         raise ValueError("max_epochs must be 1 or more, and budgets finite and not negative")

@@ -30,9 +30,7 @@ PARTNERS = 2
 
 # Pages of one host with the same html are one page here.
 _PAGE = {"host": pa.string(), "version": pa.int64()}
-_OUTLINES = pa.schema(
-    {**_PAGE, "path": pa.string(), "hashes": pa.binary(), "roles": pa.binary()}
-)
+_OUTLINES = pa.schema({**_PAGE, "path": pa.string(), "hashes": pa.binary(), "roles": pa.binary()})
 _DELETIONS = pa.schema({**_PAGE, "shared": pa.string()})
 _LINES = pa.schema(
     {**_PAGE, "page_id": pa.int64(), "url": pa.string(), "lines": pa.list_(pa.string())}
@@ -48,7 +46,7 @@ def _lcs_lengths(one: Sequence[int], other: Sequence[int]) -> np.ndarray:
 
 
 def aligned_positions(one: Sequence[int], other: Sequence[int]) -> list[int]:
-    """The positions in `one` of a longest common subsequence, in linear space (Hirschberg, 1975)."""
+    """Where in `one` a longest common subsequence lies. Hirschberg's method, in linear space."""
     common = set(one) & set(other)
     positions = [at for at, value in enumerate(one) if value in common]
     one, other = [one[at] for at in positions], [value for value in other if value in common]
@@ -59,8 +57,8 @@ def aligned_positions(one: Sequence[int], other: Sequence[int]) -> list[int]:
     middle = [0] if len(one) == 1 and one[0] in other else []
     if len(one) > 1 and other:
         half = len(one) // 2
-        lengths = _lcs_lengths(one[:half], other) + _lcs_lengths(one[half:][::-1], other[::-1])[::-1]
-        cut = int(lengths.argmax())
+        from_the_end = _lcs_lengths(one[half:][::-1], other[::-1])[::-1]
+        cut = int(np.argmax(_lcs_lengths(one[:half], other) + from_the_end))
         middle = aligned_positions(one[:half], other[:cut])
         middle += [half + at for at in aligned_positions(one[half:], other[cut:])]
     return positions[:head] + [positions[head + at] for at in middle] + positions[head + len(one) :]
@@ -77,7 +75,8 @@ def _outline(batches: Iterable[pa.RecordBatch], use_markup: bool) -> Iterator[pa
     for batch in slices(batches, "html"):
         hashes, roles = [], []
         for lines in _lines_of(batch, use_markup):
-            hashes.append(np.array([zlib.crc32(text.encode()) for text, _ in lines], "<u4").tobytes())
+            checksums = [zlib.crc32(text.encode()) for text, _ in lines]
+            hashes.append(np.array(checksums, "<u4").tobytes())
             roles.append(bytes(role for _, role in lines))
         yield pa.record_batch([*batch.select([*_PAGE, "path"]).columns, hashes, roles], _OUTLINES)
 
@@ -100,7 +99,8 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
 
     in_range = Window.partitionBy("host", "range").orderBy(*order)
     number = F.row_number().over(in_range)
-    size = F.count("*").over(in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole_range = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.count("*").over(whole_range)
     placed = ranged.withColumn("depth", F.least(number, size + 1 - number))
     inner = look_around(placed, "host", "range").where(F.col("depth") > PARTNERS)
     edges = look_around(placed.where(F.col("depth") <= 2 * PARTNERS), "host")
@@ -144,8 +144,9 @@ def _read_lines(batches: Iterable[pa.RecordBatch], use_markup: bool) -> Iterator
 def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     """For each row of `page_id`, `url` and `html`: `page_id`, `url`, `text` and `n_chars`.
 
-    The text is the page's remaining blocks, joined by line feeds. `n_shared_lines` counts those that
-    differencing deleted. Without `use_markup` nothing else is deleted and nothing is protected.
+    The text is the page's remaining blocks, joined by line feeds. `n_shared_lines` counts those
+    that differencing deleted. Without `use_markup` nothing else is deleted and nothing is
+    protected.
 
     Null html gives an empty text. A page whose url is null or has no host, or that is alone on its
     host, has no partner and loses marked furniture only. Repeated rows each get the same result and
@@ -179,6 +180,7 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     salting = None if deletions.fits_broadcast else Salting.measure(outlines, list(_PAGE))
     return (
         deletions.join(lines, list(_PAGE), "left", salting)
-        .select("page_id", "url", text.alias("text"), F.size(shared).alias("n_shared_lines"))
-        .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared_lines")
+        .select("page_id", "url", text.alias("text"), "shared")
+        .withColumns({"n_chars": F.length("text").cast("long"), "n_shared_lines": F.size(shared)})
+        .drop("shared")
     )

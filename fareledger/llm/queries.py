@@ -115,7 +115,7 @@ FROM scores QUALIFY rank <= 10
 
 
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive the pages, each repeated payload once, and list what reading the archives back finds."""
+    """Archive the pages, each repeated payload once, and list the records as read back."""
     archives = warc.write_warc(tables.pages(spark, data_dir), out_dir or new_folder(spark, "warc"))
     records = warc.resolve_revisits(warc.read_warc(archives, with_payload=False))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
@@ -136,7 +136,7 @@ FROM payloads
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines and 50-word passages that came earlier, and where they were."""
+    """Each document without the lines and 50-word passages that came earlier, and their offsets."""
     docs = tables.documents(spark, data_dir).select("doc_id", "text")
     return repeated_units.drop_repeated_units(docs, unit="line", passage_words=50)
 
@@ -156,6 +156,6 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the labels of the ids that are not `held_out`."""
     docs = tables.documents(spark, data_dir).select("doc_id", "text")
-    model = toxicity.fit_toxicity(docs, tables.labels(spark, data_dir).where(~toxicity.is_held_out()))
     held_out = toxicity.is_held_out().alias("held_out")
+    model = toxicity.fit_toxicity(docs, tables.labels(spark, data_dir).where(~held_out))
     return model.score(docs).select("doc_id", held_out, "score", "predicted", "evidence")

@@ -1,9 +1,9 @@
 """Finding credentials in text, by fixed patterns and by formats inferred from what those find.
 
-One pass over the texts notes the patterns' matches, every long token, and how characters follow each
-other in the corpus. The matches are labelled credentials, from which an automaton per kind is
-inferred. A token that one of them explains much better than ordinary text or chance does is a secret
-too, even with no keyword beside it.
+One pass over the texts notes the patterns' matches, every long token, and how characters follow
+each other in the corpus. The matches are labelled credentials, from which an automaton per kind is
+inferred. A token that one of them explains much better than ordinary text or chance does is a
+secret too, even with no keyword beside it.
 """
 
 import math
@@ -28,7 +28,8 @@ from fareledger.llm.tokens import slices
 # Each kind's pattern, whose last group is the credential, and that group's least length.
 PATTERNS = {
     "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)"""
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         6,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
@@ -97,7 +98,9 @@ class FormatModel:
 
     def advantage(self, token: str) -> float:
         """By how many bits the best format beats both ordinary text and a random string."""
-        as_credential = min((automaton.bits(token) for automaton in self.automata), default=math.inf)
+        as_credential = min(
+            (automaton.bits(token) for automaton in self.automata), default=math.inf
+        )
         if as_credential == math.inf:
             return -math.inf
         codes = [0, *token.encode().translate(_CODES), 0]
@@ -155,15 +158,15 @@ def find_secrets(
 ) -> DataFrame:
     """For each row of `doc_id` and `text`: `doc_id` and the `spans` of its secrets.
 
-    A span has a `kind`, a `start` and an `end` (code points, end exclusive), and the `bits` by which
-    a credential format explains it better than anything else. Spans are ordered by start and then as
-    in `KINDS`. Every match of `PATTERNS` is one, and kinds may overlap. A token with `min_bits` or
-    more that no match covers is added as `inferred`.
+    A span has a `kind`, a `start` and an `end` (code points, end exclusive), and the `bits` by
+    which a credential format explains it better than anything else. Spans are ordered by start and
+    then as in `KINDS`. Every match of `PATTERNS` is one, and kinds may overlap. A token with
+    `min_bits` or more that no match covers is added as `inferred`.
 
-    The formats are learned from at most `max_examples` distinct values of up to `MAX_EXAMPLE_CHARS`,
-    a third of them at most from one kind: the matches, and any known `credentials` (`kind`, `value`).
-    All tokens of all texts are scored. A null text has no spans. Null ids and repeated rows are
-    passed through.
+    The formats are learned from at most `max_examples` distinct values of up to
+    `MAX_EXAMPLE_CHARS`, a third of them at most from one kind: the matches, and any known
+    `credentials` (`kind`, `value`). All tokens of all texts are scored. A null text has no spans.
+    Null ids and repeated rows are passed through.
     """
     texts = ids_and_texts(docs)
     notes = stored(texts.mapInArrow(_take_notes, from_arrow_schema(_NOTES)), "finds")
@@ -177,5 +180,7 @@ def find_secrets(
 
 def spelled(spans: Column) -> Column:
     """Spans as `kind:start:end`, joined by commas."""
-    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    each = F.transform(
+        spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+    )
     return F.array_join(each, ",")

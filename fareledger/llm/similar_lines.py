@@ -118,7 +118,8 @@ def _partitioned_again(members: DataFrame, max_edits: int) -> DataFrame:
     tail = F.least(in_common(F.reverse("rest")), F.min(F.length("rest")) - head)
     longest = F.max(F.length("rest")) - head - tail
     buckets = _shared_buckets(entries, *aliased({"head": head, "tail": tail, "longest": longest}))
-    middle = F.substring("rest", F.col("head") + 1, F.length("rest") - F.col("head") - F.col("tail"))
+    n_left = F.length("rest") - F.col("head") - F.col("tail")
+    middle = F.substring("rest", F.col("head") + 1, n_left)
     return stored(buckets.join(entries, ["key"]).withColumn("rest", middle), "hits")
 
 

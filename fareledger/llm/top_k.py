@@ -92,7 +92,9 @@ class _Scorer:
 
     def _unpack(self, members: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # Doubles multiply much faster, and hold whole numbers exactly up to 2 ** 53.
-        matrix = np.zeros((len(members), self.dimensions), float if self.bound < 2**53 else np.int64)
+        matrix = np.zeros(
+            (len(members), self.dimensions), float if self.bound < 2**53 else np.int64
+        )
         vectors = members.field("vector")
         filled = np.arange(self.dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]
         matrix[filled] = vectors.flatten().fill_null(0).to_numpy()
@@ -151,7 +153,9 @@ def _tiles(queries: _Blocks, candidates: _Blocks, floors: DataFrame | None) -> D
         asking = queries.table.withColumn("floors", F.lit(None).cast("map<long,long>"))
     else:
         asking = queries.table.join(floors, "block", "left")
-    offered = candidates.table.toDF("against", "candidates").withColumn("block", queries.each_number())
+    offered = candidates.table.toDF("against", "candidates").withColumn(
+        "block", queries.each_number()
+    )
     return (
         asking.withColumn("against", candidates.each_number())
         .join(offered.hint("merge"), ["block", "against"])

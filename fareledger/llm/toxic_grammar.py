@@ -32,9 +32,9 @@ CUES = {
 CLASSES = ("word", "insult", *CUES)
 
 # Words that are insults in nearly every use. All others are learned from labels.
-COMMON_INSULTS = """asshole bastard bitch cretin dickhead dimwit dumbass halfwit idiot idiots imbecile
-    jackass lowlife moron morons nitwit scumbag arschloch dummkopf vollidiot abruti connard crétin
-    imbécile salaud cabrón gilipollas idiota imbécil pendejo""".split()
+COMMON_INSULTS = """asshole bastard bitch cretin dickhead dimwit dumbass halfwit idiot idiots
+    imbecile jackass lowlife moron morons nitwit scumbag arschloch dummkopf vollidiot abruti connard
+    crétin imbécile salaud cabrón gilipollas idiota imbécil pendejo""".split()
 
 # The weight of an attack at its worst, and the factors for what weakens it.
 INSULT = 3.0

@@ -47,7 +47,7 @@ def _first_entries(words: pa.Array, entries: Sequence[str]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon of `insults`. The log-odds of a text are `intercept + slope * log(1 + evidence)`."""
+    """A lexicon of `insults`. A text's log-odds are `intercept + slope * log(1 + evidence)`."""
 
     insults: Sequence[str] = tuple(toxic_grammar.COMMON_INSULTS)
     intercept: float = -3.0
@@ -88,9 +88,10 @@ class ToxicityModel:
         return clause_evidence.asNondeterministic()(text_or_empty(text))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """`docs` with the `evidence` in its `text`, a `score` from 0 to 1, and `predicted` (1 from 0.5).
+        """`docs` with a `score` from 0 to 1, `predicted`, and the `evidence` in its `text`.
 
-        A null or empty text has no evidence and the lowest score. Every row is scored on its own.
+        `predicted` is 1 from a score of 0.5 on. A null or empty text has no evidence and the lowest
+        score. Every row is scored on its own.
         """
         rows = packed(docs, evidence=self.evidence("text"))
         score = 1 / (1 + F.exp(-self.intercept - self.slope * F.log1p("evidence")))
@@ -110,7 +111,7 @@ def is_held_out(doc_id: Column | str = "doc_id", folds: int = 5) -> Column:
 
 
 def _uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The vocabulary; and for each text and word of it, the text, the word and how often it is used."""
+    """The vocabulary; then the numbers of each text and word that meet, and how often they do."""
     tokens = plain_words(texts)
     words = tokens.strings().dictionary_encode()
     size = max(1, len(words.dictionary))
@@ -119,12 +120,14 @@ def _uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word's uses in all and in toxic texts. Two count per text, so that none decides alone."""
+    """Each word's uses in all and in toxic texts, counting two per text at most."""
     for batch in slices(batches, n_bytes=_COUNTING_BYTES):
         vocabulary, text, word, counts = _uses(batch["text"])
         uses = np.minimum(counts, 2)
         toxic_uses = uses * batch["toxic"].to_numpy()[text]
-        totals = [np.bincount(word, n, len(vocabulary)).astype(np.int64) for n in (uses, toxic_uses)]
+        totals = [
+            np.bincount(word, n, len(vocabulary)).astype(np.int64) for n in (uses, toxic_uses)
+        ]
         yield pa.record_batch([vocabulary, *totals], ["word", "uses", "toxic_uses"])
 
 
@@ -137,7 +140,10 @@ def _telling_entries(sample: DataFrame) -> list[str]:
     if not toxic_uses or toxic_uses == uses:
         return []
 
-    stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS]
+    stems = [
+        F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit("*")))
+        for length in STEM_LENGTHS
+    ]
     entry = F.explode(F.array_compact(F.array("word", *stems))).alias("entry")
     usual, share = toxic_uses / uses, F.col("toxic_uses") / F.col("uses")
     ratio = F.col("uses") * (
@@ -165,11 +171,13 @@ def _vote(batches: Iterable[pa.RecordBatch], entries: Sequence[str]) -> Iterator
 
 
 def _learn_insults(sample: DataFrame) -> list[str]:
-    """The telling entries that toxic texts vote for, and not those that merely keep them company."""
+    """The telling entries that toxic texts vote for, not those that merely keep them company."""
     entries = _telling_entries(sample)
     if not entries:
         return []
-    votes = sample.where(F.col("toxic") == 1).mapInArrow(partial(_vote, entries=entries), "position long")
+    votes = sample.where(F.col("toxic") == 1).mapInArrow(
+        partial(_vote, entries=entries), "position long"
+    )
     elected = votes.groupBy("position").count().where(F.col("count") >= _MIN_VOTES)
     return [entries[position] for position, _ in sorted(elected.collect())]
 

@@ -132,7 +132,9 @@ def write_warc(
         date=f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}",
         file_bytes=file_bytes,
     )
-    written = repeated.join(pages, ["digest"], "left").mapInArrow(write, "path string, n_records long")
+    written = repeated.join(pages, ["digest"], "left").mapInArrow(
+        write, "path string, n_records long"
+    )
     written.hint("rebalance").write.parquet(f"{folder}/_manifest/files")
     return manifest(spark, folder)
 

@@ -10,8 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Names that the operators use for working and result columns.
-CLASHING_NAMES = """row version key rank count first near new removed n_removed Score evidence size draw
-    epoch budget kept digest line leaks threshold payload host path vector block a.b""".split()
+CLASHING_NAMES = """row version key rank count first near new removed n_removed Score evidence
+    size draw epoch budget kept digest line leaks threshold payload host path block a.b""".split()
 
 
 def table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -27,7 +27,9 @@ def documents(spark: SparkSession, texts: Sequence[str | None | tuple]) -> DataF
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
-    return df.withColumns({name: F.lit("theirs") for name in CLASHING_NAMES if name not in df.columns})
+    return df.withColumns(
+        {name: F.lit("theirs") for name in CLASHING_NAMES if name not in df.columns}
+    )
 
 
 def records(df: DataFrame) -> list[dict]:

@@ -51,7 +51,9 @@ def test_weights_are_shares_of_an_items_bm25_score(spark):
 
 
 @pytest.mark.parametrize("words_per_index", [10**6, 500])
-def test_planted_items_are_caught_and_clean_documents_left_alone(spark, monkeypatch, words_per_index):
+def test_planted_items_are_caught_and_clean_documents_left_alone(
+    spark, monkeypatch, words_per_index
+):
     monkeypatch.setattr(decontamination, "WORDS_PER_INDEX", words_per_index)
     chance = random.Random(5)
     items = [(at, prose(chance, 40), prose(chance, 24)) for at in range(12)]
@@ -86,8 +88,12 @@ def test_a_text_is_split_at_its_question_mark_or_before_its_last_third(spark):
 
 def test_odd_rows_have_their_documented_fate(spark):
     question = "how many moons has the red planet"
-    items = [(1, question, "two"), (1, question, "two"), (2, None, None), (None, "lorem ipsum", None)]
-    rows = [(None, "Lorem ipsum!"), (1, f"{question}? Answer: two"), (1, "clean"), (2, None), (3, "")]
+    items = [
+        (1, question, "two"), (1, question, "two"), (2, None, None), (None, "lorem ipsum", None)
+    ]
+    rows = [
+        (None, "Lorem ipsum!"), (1, f"{question}? Answer: two"), (1, "clean"), (2, None), (3, "")
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     leaks = find_leaks(docs, table(spark, items, ITEMS))
     assert sorted_rows(leaks.drop("score")) == [(None, None, 1.0, 1.0, None), (1, 1, 1.0, 1.0, 1.0)]
@@ -107,7 +113,8 @@ def test_the_query_flags_the_documents_that_hold_an_item(spark, medium_dir):
 
     items = [plain(row["text"]) for row in records(tables.benchmark(spark, medium_dir))]
     halves = [half for item in items for half in (item[: len(item) // 2], item[len(item) // 2 :])]
-    docs = {at: plain(row["text"]) for at, row in by_id(tables.documents(spark, medium_dir)).items()}
-    flags = {at: row["contaminated"] for at, row in by_id(queries.benchmark_leaks(spark, medium_dir)).items()}
+    docs = records(tables.documents(spark, medium_dir))
+    docs = {row["doc_id"]: plain(row["text"]) for row in docs}
+    flags = dict(rows_of(queries.benchmark_leaks(spark, medium_dir)["doc_id", "contaminated"]))
     assert any(flags.values())
     assert flags == {at: any(half in text for half in halves) for at, text in docs.items()}

@@ -85,7 +85,9 @@ def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
 
 def test_odd_rows_have_their_documented_fate(spark):
     text, other = "the same five words here", "a text of quite other words"
-    rows = [(None, text), (3, text), (3, text), (4, text), (4, text), (5, None), (6, other), (6, text)]
+    rows = [
+        (None, text), (3, text), (3, text), (4, text), (4, text), (5, None), (6, other), (6, text)
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

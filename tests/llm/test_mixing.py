@@ -20,7 +20,9 @@ def targets(sizes: dict, budget: float = 1.0) -> dict:
         left = budget * sum(sizes.values()) - sum(full.values())
         weight = sum(weights[source] for source in sizes if source not in full)
         shares = {source: left * weights[source] / weight for source in sizes if source not in full}
-        above = {source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]}
+        above = {
+            source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]
+        }
         if not above:
             return shares | full
         full |= above
@@ -67,7 +69,9 @@ def test_the_mixed_corpus_holds_the_copies_of_the_ledger(spark, skewed):
 
 def test_odd_rows_have_their_documented_fate(spark):
     rows = [(None, "a", "x y"), (1, "a", "x\x0cy"), (1, "a", "x\x0cy"), (2, "b", "x\xa0y z " * 3)]
-    weights = table(spark, [("a", 1.0), ("a", 1.0), ("b", None), ("c", 5.0)], "source string, weight double")
+    weights = table(
+        spark, [("a", 1.0), ("a", 1.0), ("b", None), ("c", 5.0)], "source string, weight double"
+    )
     ledger = plan_mix(table(spark, rows, DOCUMENTS), weights).ledger()
     assert [row[:5] for row in sorted_rows(ledger)] == [
         (None, 2, 6, 12.0, 4),
@@ -95,4 +99,6 @@ def test_the_query_meets_its_targets_without_a_sort_and_reruns_agree(spark, medi
         longest[doc["source"]] = max(size, longest[doc["source"]])
     for source, target in targets(sizes).items():
         assert abs(taken[source] - target) <= longest[source] / 2 + 1
-    assert_same(result, plan_mix(docs.repartition(5), rotating_weights(docs)).ledger().drop("budget"))
+    assert_same(
+        result, plan_mix(docs.repartition(5), rotating_weights(docs)).ledger().drop("budget")
+    )

@@ -28,7 +28,9 @@ def test_the_alignment_is_a_longest_common_subsequence(one, other):
     def longest(i, j):
         if i == len(one) or j == len(other):
             return 0
-        return max(longest(i + 1, j), longest(i, j + 1), (one[i] == other[j]) + longest(i + 1, j + 1))
+        return max(
+            longest(i + 1, j), longest(i, j + 1), (one[i] == other[j]) + longest(i + 1, j + 1)
+        )
 
     positions = aligned_positions(one, other)
     remaining = iter(other)
@@ -41,11 +43,23 @@ def test_the_alignment_is_a_longest_common_subsequence(one, other):
     [
         ("<p>a &amp;amp; b&#x21;\n\t c<b>d</b> 1 < 2<br>e<p>f", ["a &amp; b! cd 1 < 2", "e", "f"]),
         ('<title>t</title><script>x="</p>"</script><STYLE>p{}</STYLE><!-- <p>c -->ok', ["ok"]),
-        ('<p title="a > b">shown</p><p hidden>no<p style="display: none">no<p>too', ["shown", "too"]),
-        ("<header>h</header><nav>n</nav><p>body</p><aside>s</aside><form>f</form><footer>f", ["body"]),
+        (
+            '<p title="a > b">shown</p><p hidden>no<p style="display: none">no<p>too',
+            ["shown", "too"],
+        ),
+        (
+            "<header>h</header><nav>n</nav><p>body</p><aside>s</aside><form>f</form><footer>f",
+            ["body"],
+        ),
         ('<body class="has-sidebar"><div id="cookieBanner">c</div><div class="shadow">x', ["x"]),
-        ("<ul><li class=ad>buy<li>item</ul><p>press <button>here</button>now", ["item", "press now"]),
-        ("<div><a href=/>Home</a> <a href=/b>Blog</a></div><p>see <a href=/c>this</a>", ["see this"]),
+        (
+            "<ul><li class=ad>buy<li>item</ul><p>press <button>here</button>now",
+            ["item", "press now"],
+        ),
+        (
+            "<div><a href=/>Home</a> <a href=/b>Blog</a></div><p>see <a href=/c>this</a>",
+            ["see this"],
+        ),
         (
             """<div>teaser</div><article><header><h1>Title</h1></header><p><a href=/>link</a>
             <div class="comments"><article><p>first!</article></div></article><p>after""",
@@ -101,7 +115,9 @@ def test_odd_rows_have_their_documented_fate(spark):
     ]
     result = sorted_rows(extract_main_text(with_clashing_columns(table(spark, rows, PAGES))))
     texts = ["zero", "", "no url", "no url", "alone", "alone", "\n".join(long)]
-    assert [row[:4] for row in result] == [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
+    assert [row[:4] for row in result] == [
+        (*row[:2], text, len(text)) for row, text in zip(rows, texts)
+    ]
 
 
 def test_an_empty_table_stays_empty(spark):

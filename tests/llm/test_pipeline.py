@@ -15,8 +15,12 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 def write_folder(spark, folder, docs, item: str) -> str:
     docs.write.parquet(f"{folder}/documents.parquet")
-    table(spark, [(1, 0), (2, 1)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    table(spark, [(0, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    table(spark, [(1, 0), (2, 1)], "doc_id long, toxic int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
+    table(spark, [(0, item)], "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 
@@ -50,7 +54,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         docs = kept
     assert gone == {"toxicity": [2], "line_dedup": [3], "near_dedup": [5], "decontamination": [6]}
     changed = [row for row in records(docs) if row["text"] != texts[row["doc_id"]]]
-    assert [(row["doc_id"], row["text"], row["n_chars"]) for row in changed] == [(4, fresh, len(fresh))]
+    assert [(row["doc_id"], row["text"], row["n_chars"]) for row in changed] == [
+        (4, fresh, len(fresh))
+    ]
 
     words = Counter()
     for row in records(corpus_pipeline.mix_sources(spark, docs, folder)):
@@ -60,6 +66,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
-    mixed = corpus_pipeline.run(spark, write_folder(spark, tmp_path, table(spark, [], DOCUMENTS), "a b"))
+    mixed = corpus_pipeline.run(
+        spark, write_folder(spark, tmp_path, table(spark, [], DOCUMENTS), "a b")
+    )
     assert mixed.count() == 0
     assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", "epoch", "budget"]

@@ -42,7 +42,9 @@ def test_merging_keeps_a_fixed_prefix_and_folds_the_random_rest():
 
 def test_every_state_is_a_probability_distribution():
     chance = random.Random(1)
-    examples = [made_up(chance, chance.choice(["k-", "K", ""]), chance.randrange(9)) for _ in range(500)]
+    examples = [
+        made_up(chance, chance.choice(["k-", "K", ""]), chance.randrange(9)) for _ in range(500)
+    ]
     automaton = infer_automaton(examples)
     assert all(automaton.bits(example) < math.inf for example in examples)
     for moves in automaton.states:
@@ -53,12 +55,15 @@ def test_every_state_is_a_probability_distribution():
 def test_held_out_credentials_are_found_by_their_format_alone(spark):
     chance = random.Random(2)
     labelled = [f"{prose(chance, 200)} token = '{made_up(chance, 'zqk_', 28)}'" for _ in range(80)]
-    known = table(spark, [("own", made_up(chance, "X9-Y-", 20)) for _ in range(80)], "kind string, value string")
+    own_format = [("own", made_up(chance, "X9-Y-", 20)) for _ in range(80)]
+    known = table(spark, own_format, "kind string, value string")
     bare = [f"use {made_up(chance, *shape)}. Then" for shape in [("zqk_", 28), ("X9-Y-", 27)] * 50]
     clean = [made_up(chance, "", 32) for _ in range(100)]
     clean += ["internationalization 4041894974608795 docs/getting_started/index.html"]
     found = by_id(find_secrets(documents(spark, bare + clean + labelled), known))
-    spans = {at: [(s["kind"], s["start"], s["end"]) for s in row["spans"]] for at, row in found.items()}
+    spans = {
+        at: [(s["kind"], s["start"], s["end"]) for s in row["spans"]] for at, row in found.items()
+    }
     assert sum(spans[at] == [("inferred", 4, 36)] for at in range(100)) >= 95
     assert not any(spans[at] for at in range(100, 201))
     assert all([kind for kind, _, _ in spans[at]] == ["assign"] for at in range(201, 281))

@@ -70,7 +70,9 @@ def variants(seed: int) -> list[str]:
 def test_the_bit_parallel_distance_equals_the_plain_one(spark, max_edits):
     chance = random.Random(max_edits)
     originals = [random_line(chance, 12 + 3 * max_edits) for _ in range(1500)]
-    pairs = [(text, mutated(chance, text, chance.randrange(2 * max_edits + 3))) for text in originals]
+    pairs = [
+        (text, mutated(chance, text, chance.randrange(2 * max_edits + 3))) for text in originals
+    ]
     df = table(spark, [*pairs, (None, "a"), ("", "")], "one string, other string")
     one, other = F.col("one"), F.col("other")
     plain = F.levenshtein(one, other)

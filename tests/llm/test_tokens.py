@@ -24,7 +24,9 @@ def test_spaced_words_lie_between_ascii_white_space(texts):
 
 @given(TEXTS)
 def test_plain_words_leave_out_punctuation_but_for_the_marks(texts):
-    expected = [re.findall(r'[\w😀]+|[."]', (text or "").lower().replace("«", '"')) for text in texts]
+    expected = [
+        re.findall(r'[\w😀]+|[."]', (text or "").lower().replace("«", '"')) for text in texts
+    ]
     assert by_text(plain_words(pa.array(texts, pa.string()), marks='."')) == expected
 
 

@@ -13,7 +13,9 @@ VECTORS = "vec_id long, vector array<long>"
 def brute_force(asking: list[tuple], offered: list[tuple], k: int) -> list[tuple]:
     rows = []
     for query_id, query in asking:
-        scores = [(-sum(a * b for a, b in zip(query, v)), at) for at, v in offered if at != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, v)), at) for at, v in offered if at != query_id
+        ]
         rows += [(query_id, n, at, -score) for n, (score, at) in enumerate(sorted(scores)[:k], 1)]
     return rows
 

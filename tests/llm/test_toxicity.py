@@ -39,7 +39,9 @@ def test_a_composition_weighs_what_its_parts_weigh_one_after_the_other():
     first, second = random_transducer(), random_transducer()
     cascade = Cascade.of([first, second], "ab")
     for text in itertools.product("ab", repeat=4):
-        paths = [a * b for between, a in outputs(first, text, 0) for _, b in outputs(second, between, 0)]
+        paths = [
+            a * b for between, a in outputs(first, text, 0) for _, b in outputs(second, between, 0)
+        ]
         assert cascade.weight(text) == pytest.approx(sum(paths))
 
 
@@ -95,7 +97,9 @@ def test_odd_rows_have_their_documented_fate(spark, labelled):
     docs = with_clashing_columns(documents(spark, rows))
     model = fit_toxicity(docs, table(spark, labelled, LABELS))
     scored = model.score(docs)
-    assert sorted_rows(scored.select("doc_id", "predicted")) == [(None, 1), (1, 1), (1, 1), (2, 0), (3, 0)]
+    assert sorted_rows(scored.select("doc_id", "predicted")) == [
+        (None, 1), (1, 1), (1, 1), (2, 0), (3, 0)
+    ]
     assert all(0 < score < 1 for score in column(scored, "score"))
     assert_same(model.drop_toxic(docs), docs.where("doc_id > 1"))
     assert physical_plan(model.drop_toxic(docs)).count("ArrowEvalPython") == 1
@@ -109,8 +113,8 @@ def test_an_empty_table_stays_empty(spark):
 def test_held_out_documents_are_judged_well(spark, large_dir):
     scores = by_id(queries.toxicity_scores(spark, large_dir))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % at) % 5 == 0) for at, row in scores.items())
-    labels = by_id(tables.labels(spark, large_dir))
-    pairs = [(row["toxic"], scores[at]["predicted"]) for at, row in labels.items() if scores[at]["held_out"]]
+    labels = by_id(tables.labels(spark, large_dir).where(is_held_out()))
+    pairs = [(row["toxic"], scores[at]["predicted"]) for at, row in labels.items()]
     hits = pairs.count((1, 1))
     # About one in twenty of the documents labelled toxic is junk that shows no sign of it.
     assert hits / (hits + pairs.count((1, 0))) >= 0.9
@@ -120,5 +124,9 @@ def test_held_out_documents_are_judged_well(spark, large_dir):
 def test_held_out_labels_do_not_move_a_score(spark, medium_dir, tmp_path):
     tables.documents(spark, medium_dir).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    tables.labels(spark, medium_dir).withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    assert_same(queries.toxicity_scores(spark, str(tmp_path)), queries.toxicity_scores(spark, medium_dir))
+    tables.labels(spark, medium_dir).withColumn("toxic", flipped).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
+    assert_same(
+        queries.toxicity_scores(spark, str(tmp_path)), queries.toxicity_scores(spark, medium_dir)
+    )

@@ -26,7 +26,9 @@ def by_hand(headers: str, block: bytes) -> bytes:
 @pytest.mark.parametrize("read_bytes", [1, 7, 2**16])
 def test_records_are_framed_by_length_whatever_the_size_of_a_read(monkeypatch, read_bytes):
     monkeypatch.setattr(warc_records, "READ_BYTES", read_bytes)
-    payloads = [b"", b"\r\n\r\nWARC/1.1\r\n\r\n", random.Random(0).randbytes(70_000), resource(b"x")]
+    payloads = [
+        b"", b"\r\n\r\nWARC/1.1\r\n\r\n", random.Random(0).randbytes(70_000), resource(b"x")
+    ]
     members = [resource(payload) for payload in payloads]
     archive = b"".join(members)
     found = list(read_records(io.BytesIO(archive)))
@@ -50,8 +52,14 @@ def test_a_record_of_another_writer_is_read():
     [
         (by_hand("Content-Length: 3", b"body"), "wrong content length"),
         (by_hand("Content-Length: many", b"body"), "wrong content length"),
-        (by_hand("Content-Length: 4\r\nWARC-Block-Digest: sha256:00", b"body"), "wrong block digest"),
-        (by_hand("Content-Length: 4\r\nWARC-Payload-Digest: md5:00", b"body"), "wrong payload digest"),
+        (
+            by_hand("Content-Length: 4\r\nWARC-Block-Digest: sha256:00", b"body"),
+            "wrong block digest",
+        ),
+        (
+            by_hand("Content-Length: 4\r\nWARC-Payload-Digest: md5:00", b"body"),
+            "wrong payload digest",
+        ),
         (gzip.compress(b"something else"), "not a WARC record"),
         (resource(b"body")[:-8] + bytes(8), "damaged gzip member"),
         (b"no gzip at all", "damaged gzip member"),
@@ -67,7 +75,9 @@ def test_damage_is_named_and_the_next_record_is_still_read(damaged, problem):
 def test_a_file_that_is_cut_short_stops_a_strict_read(spark, tmp_path):
     (tmp_path / "cut short.warc.gz").write_bytes(resource(b"a") + resource(b"b")[:-5])
     archives = warc.find_archives(spark, f"{tmp_path}/*.warc.gz")
-    assert column(warc.read_warc(archives, strict=False), "problem") == [None, "gzip member cut short"]
+    assert column(warc.read_warc(archives, strict=False), "problem") == [
+        None, "gzip member cut short"
+    ]
     with pytest.raises(PythonException, match="cut short at byte"):
         warc.read_warc(archives).collect()
 
@@ -86,7 +96,9 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
         (8, "http://a.example/", long),
     ]
     folder = str(tmp_path / "with space")
-    archives = warc.write_warc(with_clashing_columns(table(spark, rows, PAGES)), folder, file_bytes=1)
+    archives = warc.write_warc(
+        with_clashing_columns(table(spark, rows, PAGES)), folder, file_bytes=1
+    )
     assert column(archives, "n_records") == [1] * len(rows)
     (tmp_path / "with space" / "left-by-a-lost-task.warc.gz").write_bytes(resource(b"stale"))
 
