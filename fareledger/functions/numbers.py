@@ -39,7 +39,7 @@ def percentage(part: Column | str, whole: Column | str, places: int = 2) -> Colu
 
 
 def round_total(value: Column, places: int = 2) -> Column:
-    """Round a sum or mean. Its last bits depend on the order of adding, so they are dropped first."""
+    """Round a sum or mean, ignoring the last bits that depend on the order of adding."""
     return F.round(F.round(value, places + 7), places)
 
 
@@ -80,5 +80,7 @@ def sum_of_cents(amounts: Sequence[Column]) -> tuple[Column, Column]:
     any amounts too large for a decimal, and is 0 for all money that exists.
     """
     exact = sum(F.coalesce(_to_cents(amount), F.lit(0)) for amount in amounts)
-    beyond = sum(F.when(F.abs(amount) >= _DECIMAL_BELOW, amount).otherwise(0.0) for amount in amounts)
+    beyond = sum(
+        F.when(F.abs(amount) >= _DECIMAL_BELOW, amount).otherwise(0.0) for amount in amounts
+    )
     return exact, beyond * 100

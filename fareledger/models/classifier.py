@@ -20,7 +20,7 @@ from fareledger.workspace import checkpoint
 REPORTED_THRESHOLDS = (0.1, 0.25, 0.5)
 
 _PENALTY = 1e-4
-# The loss is convex, so the optimiser always stops on its tolerance. MLlib wants a limit regardless.
+# The loss is convex, so the optimiser always stops on its tolerance.
 _TOLERANCE = 1e-6
 _NO_ITERATION_LIMIT = 2**31 - 1
 

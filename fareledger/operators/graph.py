@@ -210,11 +210,13 @@ def _hop(graphs: Sequence[_Adjacency], reached: DataFrame) -> DataFrame:
 
 def _first_into_each(trails: DataFrame) -> DataFrame:
     first = F.min(F.struct("end", "src", "time")).alias("trail")
-    return stage(trails.groupBy("dst").agg(first).select("dst", "trail.*").select(*_TRAIL), "trails")
+    return stage(
+        trails.groupBy("dst").agg(first).select("dst", "trail.*").select(*_TRAIL), "trails"
+    )
 
 
 def _continuations(trails: DataFrame, first: DataFrame) -> DataFrame:
-    """The trails that can follow the `first` one into their source, with its origin and departure."""
+    """The trails that can follow the `first` into their source, with its origin and departure."""
     before = first.toDF("origin", "src", "departure", "handover")
     return salted_join(trails, before, ["src"]).where(F.col("handover") <= F.col("time"))
 

@@ -115,10 +115,8 @@ class Lookup:
         hashed = F.xxhash64(*keys)
         word = F.pmod(hashed, F.lit(min(self.n_rows // _KEYS_PER_BLOOM_WORD + 1, MAX_BLOOM_WORDS)))
         one = F.lit(1).cast("long")
-        bits = reduce(
-            Column.bitwiseOR,
-            (F.call_function("shiftleft", one, F.shiftright(hashed, at).cast("int")) for at in (40, 48, 56)),
-        )
+        places = (F.shiftright(hashed, at).cast("int") for at in (40, 48, 56))
+        bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
         bloom = self.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
         return rows.join(F.broadcast(bloom), is_set, "left_semi")

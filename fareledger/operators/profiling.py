@@ -94,7 +94,7 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def nulls_and_numbers(df: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
-    """Both `null_counts` and the `numeric_summary` of `columns` from one pass, which is made now."""
+    """Both `null_counts` and the `numeric_summary` of `columns`, computed now in one pass."""
     nulls = _as_array("column_name", _null_figures(df.columns)).alias("nulls")
     numbers = _as_array("column_name", _number_figures(columns)).alias("numbers")
     both = checkpoint(df.agg(nulls, numbers)).coalesce(1)

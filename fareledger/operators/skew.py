@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from fareledger.functions.columns import constants, named
 from fareledger.session import shuffle_partitions
 
-# A crowded slot is cut into parts that hold this fraction of a shuffle partition's fair share of the
-# table, so the parts follow the size of the cluster. No part has fewer than `MIN_PART_ROWS`.
+# A crowded slot is cut into parts that hold this fraction of a shuffle partition's fair share of
+# the table, so the parts follow the size of the cluster. No part has fewer than `MIN_PART_ROWS`.
 PARTS_PER_PARTITION = 2
 MIN_PART_ROWS = 500
 # Keys are counted by hash slot, so that the counts have a fixed size however many keys there are.

@@ -46,7 +46,7 @@ def _progress(
 
 
 def _run_trips(spark: SparkSession, source: str, folder: str, resume: bool, zone: str) -> Facts:
-    """Four passes over the trips: to write them, sum them up, profile them and find the shortest."""
+    """Four passes over the trips write them, sum them up, profile them and find the shortest."""
     progress = _progress(spark, source, folder, resume, zone)
     trips = read_parquet_set(spark, source, TRIP_SCHEMA, zone)
     measures = [*totals.price_measures(), *totals.anomaly_measures(), *cleaning.audit_figures()]

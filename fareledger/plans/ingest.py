@@ -47,15 +47,17 @@ def _report_incomplete(spark: SparkSession, layouts: Sequence[Layout], table: st
         if lacking := [drift.name for drift in drifts if drift.stored_name is None]:
             logger.warning("rejected %s for lack of %s", layout, ", ".join(lacking))
             rejected += [{"file": path, "missing_columns": lacking} for path in layout.paths]
-    write_parquet(literal_table(spark, rejected, "file string, missing_columns array<string>"), table)
+    write_parquet(
+        literal_table(spark, rejected, "file string, missing_columns array<string>"), table
+    )
 
 
 def ingest_folder(spark: SparkSession, source: str, folder: str, zone: str = "UTC") -> DataFrame:
     """Publish the complete deliveries at `source` as one table of raw trips with their `delivery`.
 
     A delivery is the files whose names agree up to the first full stop. If one of them lacks a trip
-    column, the whole delivery is rejected and that file is listed with what it lacks. Other drift is
-    conformed. An earlier table is replaced only once the new one is complete.
+    column, the whole delivery is rejected and that file is listed with what it lacks. Other drift
+    is conformed. An earlier table is replaced only once the new one is complete.
 
     Returns per delivery its status, how many columns are missing, respelled and retyped, its rows,
     and how many of them were published and had passengers.
@@ -73,7 +75,9 @@ def ingest_folder(spark: SparkSession, source: str, folder: str, zone: str = "UT
     arrived = accepted.select("delivery")
     for layout in layouts:
         reader = spark.read.schema(layout.schema)
-        arrived = arrived.union(reader.parquet(*map(files.escape_glob, layout.paths)).select(delivery))
+        arrived = arrived.union(
+            reader.parquet(*map(files.escape_glob, layout.paths)).select(delivery)
+        )
         if paths := [path for path in layout.paths if not verdicts[_delivery(path)]["missing"]]:
             rows = reader.parquet(*map(files.escape_glob, paths))
             columns = conformed_columns(layout.schema, TRIP_SCHEMA, zone)

@@ -77,15 +77,17 @@ def union_deliveries(deliveries: Mapping[str, DataFrame], folder: str) -> DataFr
 def load_wallet_csv(lines: DataFrame, folder: str) -> DataFrame:
     """A row per CSV record, well formed or not, with the bad lines set aside in quarantine.
 
-    `lines` has `line_no` and `line`, or comes from `read_lines`. The quarantine says where each line
-    is, by file and line number, and what is wrong with it. The text is parsed once; the quarantine
-    and everything downstream read the stored records.
+    `lines` has `line_no` and `line`, or comes from `read_lines`. The quarantine says where each
+    line is, by file and line number, and what is wrong with it. The text is parsed once; the
+    quarantine and everything downstream read the stored records.
     """
     from_files, is_bad = "line_no" not in lines.columns, ~F.col("well_formed")
     parsed = parse_lines(lines, WALLET_SCHEMA, keep_all=from_files)
     records = write_parquet(parsed, f"{folder}/{WALLET_RECORDS}")
     rejected = numbered(records, is_bad) if from_files else records.where(is_bad)
-    rejected = rejected.drop("well_formed", *WALLET_COLUMNS).withColumnRenamed("rejected_line", "line")
+    rejected = rejected.drop("well_formed", *WALLET_COLUMNS).withColumnRenamed(
+        "rejected_line", "line"
+    )
     quarantine = write_parquet(diagnose(rejected, WALLET_SCHEMA), f"{folder}/{QUARANTINE}")
     if n_rejected := quarantine.count():
         logger.warning("%d malformed lines are in %s/%s", n_rejected, folder, QUARANTINE)
@@ -109,8 +111,8 @@ def publish_clean_wallet(log: DataFrame, folder: str) -> DataFrame:
 def publish_valid_wallet(log: DataFrame, folder: str) -> DataFrame:
     """Save the repaired transactions that keep the rules, and apart from them those that do not.
 
-    Returns both tables as read back. The counts of valid and repaired rows, and of rejected rows per
-    reason, are logged and saved beside them.
+    Returns both tables as read back. The counts of valid and repaired rows, and of rejected rows
+    per reason, are logged and saved beside them.
     """
     rows, is_rejected = validated(log.select(*WALLET_COLUMNS)), present("reject_reason")
     parts = {VALID_WALLET: rows.where(~is_rejected), REJECTED_WALLET: rows.where(is_rejected)}

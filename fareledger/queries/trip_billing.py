@@ -63,7 +63,8 @@ CASH_TIP_ESTIMATE_SQL = f"""
         SELECT *, payment_type = 1 AS card FROM taxi_trips
         WHERE {CLEAN} AND (payment_type = 1 AND tip_amount IS NOT NULL OR payment_type = 2)
     ), months AS (
-        SELECT file_month, sum(tip_amount) / sum(fare_amount) AS rate FROM paid WHERE card GROUP BY 1
+        SELECT file_month, sum(tip_amount) / sum(fare_amount) AS rate
+        FROM paid WHERE card GROUP BY 1
     )
     SELECT *, cash_fares * tip_rate AS estimated_cash_tips FROM (
         SELECT file_month, PULocationID, count(*) FILTER (card) AS card_trips,

@@ -147,7 +147,7 @@ def parse_lines(lines: DataFrame, schema: StructType, keep_all: bool = False) ->
 
 
 def diagnose(rejected: DataFrame, schema: StructType) -> DataFrame:
-    """Add to each malformed `line` its `n_fields`, the `reason`, and the first bad `column_name`."""
+    """Add to each malformed `line` its `n_fields`, a `reason`, and the first bad `column_name`."""
     parsed, accepted = _with_values(rejected, schema)
     n_fields = F.array_size("fields")
     reasons = {

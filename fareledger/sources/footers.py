@@ -64,4 +64,6 @@ def stored_layouts(spark: SparkSession, pattern: str) -> list[Layout]:
         for uri, digest in _footer_digests(listing.select("_metadata.file_path")).collect():
             alike[bytes(digest)].append(uri)
     groups = sorted(sorted(map(unquote, uris)) for uris in alike.values())
-    return [Layout(spark.read.parquet(files.escape_glob(paths[0])).schema, paths) for paths in groups]
+    return [
+        Layout(spark.read.parquet(files.escape_glob(paths[0])).schema, paths) for paths in groups
+    ]

@@ -38,9 +38,9 @@ def read_parquet_set(
     """All files in the files and folders that match `pattern` as one table, repeated rows included.
 
     The stored schema of every file is checked first. Without `schema` they must all be alike. With
-    it, each file must have the schema's columns, in any order, letter case and convertible type, and
-    is brought to the schema by `conform`. The error names the file that is at fault. Files that are
-    stored alike share one scan.
+    it, each file must have the schema's columns, in any order, letter case and convertible type,
+    and is brought to the schema by `conform`. The error names the file that is at fault. Files that
+    are stored alike share one scan.
     """
     matches, layouts = files.matches(spark, pattern), stored_layouts(spark, pattern)
     if schema is None:

@@ -40,11 +40,13 @@ class AppendTable:
         write_parquet(rows.select(*self.schema.names), self._folder(batch_id))
 
     def next_batch(self) -> int:
-        """The first batch that is not complete. Batches have no gaps, so it is found by bisection."""
+        """The first batch that is not complete. As batches have no gaps, bisection finds it."""
         beyond = 1
         while self._is_complete(beyond - 1):
             beyond *= 2
-        return bisect_left(range(beyond), True, key=lambda batch_id: not self._is_complete(batch_id))
+        return bisect_left(
+            range(beyond), True, key=lambda batch_id: not self._is_complete(batch_id)
+        )
 
     def read(self) -> DataFrame:
         if not (end := self.next_batch()):

@@ -103,9 +103,10 @@ class SenderExposureStream(FileStream):
 class CashoutAlertStream(FileStream):
     """Appends an alert once a transfer and its recipient's matching cash-out have both arrived.
 
-    Either of these legs may come first, by any delay, so every distinct one is stored. They are filed
-    by account and amount and sorted by day, and a batch takes only those of its own accounts and
-    amounts on nearby days. An alert is raised by the batch that brings its second leg, so only once.
+    Either of these legs may come first, by any delay, so every distinct one is stored. They are
+    filed by account and amount and sorted by day, and a batch takes only those of its own accounts
+    and amounts on nearby days. An alert is raised by the batch that brings its second leg, so only
+    once.
     """
 
     schema = WALLET_SCHEMA

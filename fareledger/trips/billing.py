@@ -17,18 +17,22 @@ _CARD, _CASH = 1, 2
 def total_reconciliation(trips: DataFrame) -> DataFrame:
     """Per `file_month` and vendor, the trips whose total is not the sum of their charges.
 
-    Amounts are compared in whole cents. A null charge is 0, and only a null total cannot be checked.
-    A net gap of more cents than a bigint holds fails the job and names its group.
+    Amounts are compared in whole cents. A null charge is 0, and only a null total cannot be
+    checked. A net gap of more cents than a bigint holds fails the job and names its group.
     """
     exact, beyond = sum_of_cents([F.col("total_amount"), *(-F.col(name) for name in TRIP_CHARGES)])
     gap = F.when(present("total_amount"), F.col("exact").cast("double") + F.col("beyond"))
-    net_exact, net_beyond = (sum_where(present("total_amount"), part) for part in ("exact", "beyond"))
+    net_exact, net_beyond = (
+        sum_where(present("total_amount"), part) for part in ("exact", "beyond")
+    )
     too_large = F.format_string(
         "the net gap of month %s and vendor %s does not fit in a bigint of cents",
         F.col("file_month").cast("string"),
         "VendorID",
     )
-    net_gap = F.coalesce(F.when(net_beyond == 0, net_exact.try_cast("long")), F.raise_error(too_large))
+    net_gap = F.coalesce(
+        F.when(net_beyond == 0, net_exact.try_cast("long")), F.raise_error(too_large)
+    )
     return (
         trips.withColumns({"exact": exact, "beyond": beyond})
         .groupBy("file_month", "VendorID")
@@ -45,13 +49,15 @@ def total_reconciliation(trips: DataFrame) -> DataFrame:
 def reversal_matches(trips: DataFrame) -> DataFrame:
     """Per ride and amount with a negative adjustment, how many find a charge to cancel.
 
-    A reversal cancels one charge of the same ride with exactly the opposite total. The few reversals
-    are counted first, and only charges that may match one are shuffled. Counting both kinds in one
-    aggregation matches them without ever pairing rows.
+    A reversal cancels one charge of the same ride with exactly the opposite total. The few
+    reversals are counted first, and only charges that may match one are shuffled. Counting both
+    kinds in one aggregation matches them without ever pairing rows.
     """
     total, keys = F.col("total_amount"), [*TRIP_IDENTITY, "amount"]
     rides = trips.withColumn("amount", F.abs(total))
-    reversals = Lookup.of(rides.where(total < 0).groupBy(*keys).agg(F.count("*").alias("reversals")))
+    reversals = Lookup.of(
+        rides.where(total < 0).groupBy(*keys).agg(F.count("*").alias("reversals"))
+    )
     charges = reversals.narrow(rides.where(total > 0).select(*keys), keys)
     matched = F.least("charges", "reversals")
     return (

@@ -64,7 +64,9 @@ def correlations(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
 
     def figures(one: str, other: str) -> dict[str, Column]:
         return {"column_a": F.lit(one), "column_b": F.lit(other), "n": F.count("*")} | {
-            kind: F.try_divide(F.sum(F.col(f"{one}_{kind}") * F.col(f"{other}_{kind}")), F.count("*"))
+            kind: F.try_divide(
+                F.sum(F.col(f"{one}_{kind}") * F.col(f"{other}_{kind}")), F.count("*")
+            )
             for kind in ("pearson", "spearman")
         }
 
@@ -80,7 +82,7 @@ def trip_correlations(trips: DataFrame) -> DataFrame:
 
 
 def distribution_drift(trips: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS) -> DataFrame:
-    """The two-sample Kolmogorov-Smirnov `distance` of each column from one `file_month` to the next.
+    """The Kolmogorov-Smirnov `distance` of each column from one `file_month` to the next.
 
     `at_value` is the smallest value at which it is reached. Shares are compared as exact fractions.
     Both are null if a month has no value in the column.

@@ -67,13 +67,16 @@ def price_tables(totals: DataFrame) -> dict[str, DataFrame]:
     mean_fare = round_total(F.sum("fares") / n_trips).alias("avg_fare_usd")
     mean_distance = round_total(F.sum("miles") / n_trips).alias("avg_distance_miles")
     mean_tip = F.try_divide(F.sum("tip_shares"), F.sum("with_tip_share"))
-    compared = F.col("year").isin(*analysis.COMPARED_YEARS) & (F.col("month") == analysis.COMPARED_MONTH)
+    compared = F.col("year").isin(*analysis.COMPARED_YEARS)
+    compared &= F.col("month") == analysis.COMPARED_MONTH
     by_hour = metered.groupBy(F.col("hour").alias("hour_of_day"))
     return {
         "fare_per_mile_by_vendor": totals.where(F.col("paid") > 0)
         .groupBy("VendorID")
         .agg(round_total(takings_per_mile()).alias("fare_per_mile")),
-        "payment_mix": profiling.with_shares(_counts(totals, "count", "payment_type"), "payment_type"),
+        "payment_mix": profiling.with_shares(
+            _counts(totals, "count", "payment_type"), "payment_type"
+        ),
         "trips_by_vendor": _counts(totals, "count", "VendorID"),
         "trips_by_hour": _counts(totals, "count", "hour"),
         "year_over_year": metered.where(compared)

@@ -32,8 +32,9 @@ def clean_transactions(log: DataFrame) -> DataFrame:
 def validated(log: DataFrame) -> DataFrame:
     """Repair the spelling of types and names, and add `repaired` and the `reject_reason`.
 
-    Surrounding spaces go, ASCII letters become upper case, and hyphens in a type become underscores.
-    The reason names the first rule that the repaired row fails, as a null does; it is null if none.
+    Surrounding spaces go, ASCII letters become upper case, and hyphens in a type become
+    underscores. The reason names the first rule that the repaired row fails, as a null does; it is
+    null if none.
     """
     lower, upper = string.ascii_lowercase, string.ascii_uppercase
     repairs = {name: F.translate(F.trim(name), lower, upper) for name in ACCOUNT_NAMES}

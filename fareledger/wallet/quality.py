@@ -127,12 +127,10 @@ def ledger_gaps(log: DataFrame, tolerance: float = 0.01) -> DataFrame:
     Nothing orders the entries within a step, so the `gap` is the least between any opening balance
     and any closing balance of the `previous_step`. Merchants keep no balance and are left out.
     """
-    sides = [
-        F.struct(F.col(name).alias("account"), F.col(old).alias("opening"), F.col(new).alias("closing"))
-        for name, old, new in _SIDES
-    ]
+    entry = "account", "opening", "closing"
+    sides = [F.struct(*aliased(dict(zip(entry, map(F.col, side))))) for side in _SIDES]
     entries = log.select("step", is_true(is_fraud()).alias("fraud"), F.inline(F.array(*sides)))
-    entries = entries.where(present("account", "step", "opening", "closing") & ~is_merchant("account"))
+    entries = entries.where(present("step", *entry) & ~is_merchant("account"))
 
     in_order = Window.partitionBy("account").orderBy("step")
     steps = Lookup.of(
@@ -151,7 +149,9 @@ def ledger_gaps(log: DataFrame, tolerance: float = 0.01) -> DataFrame:
         F.struct(F.col(step).alias("step"), F.lit(side).alias("side"), F.col(side).alias("balance"))
         for step, side in (("step", "opening"), ("next_step", "closing"))
     ]
-    placed = steps.join(entries, ["account", "step"]).select("account", F.inline(F.array(*balances)))
+    placed = steps.join(entries, ["account", "step"]).select(
+        "account", F.inline(F.array(*balances))
+    )
     gaps = least_gaps(placed.where(present("step")), ["account", "step"], "side", "balance")
     return (
         gaps.where(F.col("gap") >= tolerance)

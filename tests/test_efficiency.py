@@ -91,7 +91,9 @@ def test_the_bulk_payers_running_total_is_cut_into_parts(spark, large_dir):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, -1])
-def test_charges_are_reduced_before_they_are_shuffled(spark, medium_dir, monkeypatch, broadcast_bytes):
+def test_charges_are_reduced_before_they_are_shuffled(
+    spark, medium_dir, monkeypatch, broadcast_bytes
+):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     matches = QUERIES["billing_reversal_matching"](spark, medium_dir)
     above_the_scan = physical_plan(matches).partition("taxi_trips")[0]

@@ -155,7 +155,9 @@ def test_bad_lines_are_located_by_file_and_true_line_number(spark, tmp_path):
 
 
 def test_validation_repairs_rejects_counts_and_then_has_nothing_to_do(spark, tmp_path):
-    rows = [transaction(" c1 ", "m2", type="cash-out "), transaction(), transaction(step=745, type="x")]
+    rows = [
+        transaction(" c1 ", "m2", type="cash-out "), transaction(), transaction(step=745, type="x")
+    ]
     rows += [transaction("C1\n"), transaction(recipient="\u04212"), transaction(isFraud=None)]
     found = publish.publish_valid_wallet(log_table(spark, rows), str(tmp_path))
     assert sorted_rows(found.select("reject_reason", "repaired", "type", "nameOrig")) == [
@@ -178,7 +180,9 @@ def test_validation_repairs_rejects_counts_and_then_has_nothing_to_do(spark, tmp
 def test_a_folder_is_ingested_delivery_by_delivery(spark, tmp_path):
     good = arrow([trip(), trip(passenger_count=0)], TRIP_SCHEMA)
     drifted = good.set_column(3, "Passenger_count", pa.array([1.5, 0.5]))
-    deliveries = {"a b+.1": good, "b.1": good, "b.2": drifted, "c.1": good, "c.2": good.drop("extra")}
+    deliveries = {
+        "a b+.1": good, "b.1": good, "b.2": drifted, "c.1": good, "c.2": good.drop("extra")
+    }
     (tmp_path / "in").mkdir()
     for name, rows in deliveries.items():
         pq.write_table(rows, tmp_path / "in" / f"{name}.parquet")

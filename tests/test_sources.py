@@ -42,8 +42,12 @@ def test_drifted_files_are_read_under_one_schema(spark, tmp_path, expected):
 def test_every_file_of_a_folder_is_checked(spark, tmp_path, expected):
     for number in range(12):
         riders = pa.array([number], "double" if number == 7 else "int64")
-        pq.write_table(pa.table({"riders": riders, "fee": [0.0]}), tmp_path / f"[{number}] %41.parquet")
-    assert sorted(column(read_parquet_set(spark, str(tmp_path), expected), "riders")) == [*range(12)]
+        pq.write_table(
+            pa.table({"riders": riders, "fee": [0.0]}), tmp_path / f"[{number}] %41.parquet"
+        )
+    assert (
+        sorted(column(read_parquet_set(spark, str(tmp_path), expected), "riders")) == [*range(12)]
+    )
     with pytest.raises(SchemaError, match=r"\[7\] %41.parquet: stored unlike"):
         read_parquet_set(spark, str(tmp_path))
 

@@ -231,7 +231,9 @@ def test_a_ledger_gap_is_the_least_between_two_steps(run):
         return transaction("A", "M1", step, **balances, **changes)
 
     rows = [entry(1, 100.0, 90.0, isFraud=1), entry(1, 90.0, 70.0), entry(4, 75.0, 60.0)]
-    rows += [entry(4, 88.0, 50.0), entry(5, None, 1.0), transaction(None, "A", 9), entry(10, 0.0, 0.0)]
+    rows += [
+        entry(4, 88.0, 50.0), entry(5, None, 1.0), transaction(None, "A", 9), entry(10, 0.0, 0.0)
+    ]
     assert run("ledger_gaps", rows) == [("A", 4, 1, 2.0, True), ("A", 10, 9, 150.0, False)]
 
 
@@ -249,7 +251,9 @@ def test_stolen_money_moves_only_with_later_transfers_that_went_through(run):
     rows += [transaction("b", "c", 9, isFlaggedFraud=None), transaction("a", "earlier", 4)]
     rows += [transaction("a", "stopped", 6, isFlaggedFraud=1), transaction("a", "unpaid", 6, 0.0)]
     rows += [transaction("a", "shop", 6, type="PAYMENT"), transaction("victim", "c", 20, isFraud=1)]
-    assert run("stolen_funds_trace", rows) == [("a", 5, True, 2), ("b", 5, False, 1), ("c", 9, True, 0)]
+    assert run("stolen_funds_trace", rows) == [
+        ("a", 5, True, 2), ("b", 5, False, 1), ("c", 9, True, 0)
+    ]
 
 
 def test_risk_follows_the_amounts_and_returns_to_the_mules(run):
