@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 Query = Callable[..., DataFrame]
 
 
-def _queries_in(module: ModuleType) -> dict[str, Query]:
+def queries_in(module: ModuleType) -> dict[str, Query]:
     """The public functions of a session and a data folder that the module itself defines."""
     return {
         name: function
@@ -34,5 +34,5 @@ def all_queries() -> dict[str, Query]:
     """Every query of this package by name."""
     found = {}
     for module in pkgutil.iter_modules(__path__, f"{__name__}."):
-        found |= _queries_in(importlib.import_module(module.name))
+        found |= queries_in(importlib.import_module(module.name))
     return found
