@@ -4,8 +4,10 @@ Real pages leave elements open and close others twice, so tags are followed on a
 """
 
 import html
+import itertools
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -35,10 +37,14 @@ _FURNITURE_WORDS = frozenset(
 )
 # A name with one of these describes the layout or the topic, as `has-sidebar` or `tag-social` does.
 _DESCRIBING_WORDS = frozenset("has with no category tag".split())
+# Names that usually, but less surely than the tags `main` and `article`, enclose the article.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 # The marked article is believed only if it holds this share of the text outside the furniture.
 _MIN_ARTICLE_SHARE = 0.2
-_OUTSIDE, _MAIN, _ARTICLE = range(3)
+_OUTSIDE, _NAMED, _MAIN, _ARTICLE = range(4)
+# Of more marks than this, an element keeps the outermost and the innermost.
+_MAX_MARKS = 8
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -56,12 +62,15 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits from those around it.
+
+    `marks` are the serial numbers of the elements among them that look like furniture.
+    """
 
     tag: str = ""
     block: str = ""
     zone: int = _OUTSIDE
-    is_furniture: bool = False
+    marks: tuple[int, ...] = ()
     is_link: bool = False
 
 
@@ -77,32 +86,28 @@ def _name_words(names: str) -> set[str]:
     return {word for words in each if words.isdisjoint(_DESCRIBING_WORDS) for word in words}
 
 
-def _enter(parent: _Element, tag: str, markup: str) -> _Element:
-    block = tag if tag in _BLOCK_TAGS else parent.block
-    if parent.is_furniture and tag != "main":
-        return _Element(tag, block, parent.zone, True)
-    attributes = {}
+def _enter(parent: _Element, tag: str, markup: str, serial: int) -> _Element:
+    zone, signs = parent.zone, {tag} & _FURNITURE_TAGS
     if _TELLING_ATTRIBUTE.search(markup) and tag not in ("html", "body", "main"):
-        attributes = {
-            name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)
-        }
-    get, zone = attributes.get, parent.zone
-    if tag == "article" or get("itemprop") == "articleBody":
-        zone = _ARTICLE
-    elif tag == "main" or get("role") == "main":
-        zone = max(zone, _MAIN)
-
-    signs = {tag} & _FURNITURE_TAGS
-    if attributes:
+        get = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}.get
         # The id of a heading repeats its text.
-        names = f"{get('class', '')} {get('role', '')} {'' if tag in _HEADINGS else get('id', '')}"
-        signs |= _name_words(names) & _FURNITURE_WORDS
-        if "hidden" in attributes or _HIDING_STYLE.search(get("style", "")):
+        own_id = "" if tag in _HEADINGS else get("id", "")
+        words = _name_words(f"{get('class', '')} {get('role', '')} {own_id}")
+        signs |= words & _FURNITURE_WORDS
+        if get("hidden") is not None or _HIDING_STYLE.search(get("style", "")):
             signs.add("hidden")
+        if get("role") == "main" or get("itemprop") == "articleBody":
+            zone = max(zone, _MAIN)
+        elif tag in ("div", "section", "td") and words & _CONTENT_WORDS:
+            zone = max(zone, _NAMED)
+    if tag in ("main", "article"):
+        zone = max(zone, _MAIN if tag == "main" else _ARTICLE)
     if zone != _OUTSIDE:
         # The article's own header holds its title.
         signs.discard("header")
-    return _Element(tag, block, zone, bool(signs), parent.is_link or tag == "a")
+    marks = (*parent.marks[: _MAX_MARKS - 1], serial) if signs else parent.marks
+    block = tag if tag in _BLOCK_TAGS else parent.block
+    return _Element(tag, block, zone, () if tag == "main" else marks, parent.is_link or tag == "a")
 
 
 class _Page:
@@ -111,6 +116,7 @@ class _Page:
     def __init__(self):
         self.lines: list[_Line] = []
         self._open, self._counts = [_Element()], Counter()
+        self._serials = itertools.count()
         self._pieces: list[tuple[str, _Element]] = []
 
     def text(self, text: str) -> None:
@@ -119,14 +125,13 @@ class _Page:
     def end_line(self) -> None:
         if not self._pieces:
             return
-        # Furniture within a line of other text, such as a button, is left out of it.
-        own = [piece for piece in self._pieces if not piece[1].is_furniture]
-        for pieces in own, self._pieces:
-            if visible := [element for text, element in pieces if text.strip()]:
-                words = "".join([text for text, _ in pieces]).split()
-                only_links = all(element.is_link for element in visible)
-                self.lines.append(_Line(" ".join(words), visible[0], only_links))
-                break
+        if visible := [element for text, element in self._pieces if text.strip()]:
+            # Furniture within a line of other text, such as a button, is left out of it.
+            depth = min([len(element.marks) for element in visible])
+            own = [element for element in visible if len(element.marks) == depth]
+            text = "".join([text for text, element in self._pieces if len(element.marks) <= depth])
+            only_links = all(element.is_link for element in own)
+            self.lines.append(_Line(" ".join(text.split()), own[0], only_links))
         self._pieces = []
 
     def start_tag(self, tag: str, markup: str) -> None:
@@ -139,7 +144,7 @@ class _Page:
             if self._open[-1].block in _SIBLINGS.get(tag, ()):
                 self.end_tag(self._open[-1].block)
         if tag not in _EMPTY_TAGS and not (markup.endswith("/") and tag != "a"):
-            self._open.append(_enter(self._open[-1], tag, markup))
+            self._open.append(_enter(self._open[-1], tag, markup, next(self._serials)))
             self._counts[tag] += 1
 
     def end_tag(self, tag: str) -> None:
@@ -152,21 +157,29 @@ class _Page:
                 break
 
 
-def _article_zone(lines: list[_Line]) -> int:
-    """The narrowest marked part of the page that holds a fair share of its text."""
-    sizes = [0, 0, 0]
+def _wrappers(lines: list[_Line]) -> set[int]:
+    """The marks that cannot mean furniture, as their element holds a title and most of the text."""
+    titled = {mark for line in lines if line.element.block == "h1" for mark in line.element.marks}
+    sizes = Counter()
+    for line in lines if titled else []:
+        sizes.update(dict.fromkeys((None, *line.element.marks), len(line.text)))
+    return {mark for mark in titled if 2 * sizes[mark] > sizes[None]}
+
+
+def _article_zone(lines: Iterable[_Line]) -> int:
+    """The narrowest marked part of the page that holds a fair share of these lines' text."""
+    sizes = [0] * (_ARTICLE + 1)
     for line in lines:
-        if not line.element.is_furniture:
-            sizes[line.element.zone] += len(line.text)
+        sizes[line.element.zone] += len(line.text)
     enough = _MIN_ARTICLE_SHARE * sum(sizes)
-    return next((zone for zone in (_ARTICLE, _MAIN) if sum(sizes[zone:]) > enough), _OUTSIDE)
+    return max((zone for zone in range(len(sizes)) if sum(sizes[zone:]) > enough), default=_OUTSIDE)
 
 
 def _role(line: _Line, article_zone: int) -> int:
     element = line.element
-    if element.is_furniture or (element.zone < article_zone and element.block != "h1"):
+    if element.zone < article_zone and element.block != "h1":
         return FURNITURE
-    if element.zone != _OUTSIDE and element.block in _PROSE_TAGS:
+    if element.zone >= _MAIN and element.block in _PROSE_TAGS:
         return PROSE
     return FURNITURE if line.only_links and element.block not in _HEADINGS else UNMARKED
 
@@ -188,5 +201,9 @@ def page_lines(source: str) -> list[tuple[str, int]]:
             page.start_tag(tag.lower(), markup)
     page.text(parts[-1])
     page.end_line()
-    zone = _article_zone(page.lines)
-    return [(line.text, _role(line, zone)) for line in page.lines]
+    is_free = _wrappers(page.lines).issuperset
+    zone = _article_zone(line for line in page.lines if is_free(line.element.marks))
+    return [
+        (line.text, _role(line, zone) if is_free(line.element.marks) else FURNITURE)
+        for line in page.lines
+    ]

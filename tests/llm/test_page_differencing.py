@@ -66,6 +66,13 @@ def test_the_alignment_is_a_longest_common_subsequence(one, other):
             ["Title", "link"],
         ),
         (f"<div>{'long ' * 20}</div><article>teaser</article>", [("long " * 20).strip(), "teaser"]),
+        ("<div>by the way</div><div class=post-body><p>the story</div>", ["the story"]),
+        (
+            "<form><div class=sidebar-layout><h1>Title</h1>body<div class=sidebar>more",
+            ["Title", "body"],
+        ),
+        ("<header><h1>Site</h1></header><p>a longer story", ["a longer story"]),
+        pytest.param("<nav>" * 50_000 + "deep", [], id="deep"),
         ("</div></p>text<p", ["text"]),
     ],
 )
