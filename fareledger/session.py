@@ -18,7 +18,7 @@ RECOMMENDED_SETTINGS = {
 def session_builder(app_name: str = "fareledger") -> SparkSession.Builder:
     """A builder with the recommended settings, which the caller may override.
 
-    The library gives the same results in any session and changes none of its settings.
+    The library gives the same results in any session and leaves its settings as they were.
     """
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 

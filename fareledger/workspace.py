@@ -18,14 +18,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="fareledger-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="fareledger-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a folder that lasts as long as the
+    process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -33,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _single_machine_folder()
+    return _single_machine_folder().name
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

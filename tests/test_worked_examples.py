@@ -259,7 +259,7 @@ def test_stolen_money_moves_only_with_later_transfers_that_went_through(run):
 def test_risk_follows_the_amounts_and_returns_to_the_mules(run):
     rows = [transaction("victim", "mule", isFraud=1), transaction("mule", "a", amount=300.0)]
     rows += [transaction("mule", "b"), transaction("mule", "unpaid", amount=0.0)]
-    # Each round takes the mule's risk r to 0.15 + 0.85 * (1 - r).
+    # Each iteration takes the mule's risk r to 0.15 + 0.85 * (1 - r).
     mule = (1 + 0.85**21) / 1.85
     assert run("account_risk_rank", rows) == [
         ("a", False, 0.75 * (1 - mule)),
