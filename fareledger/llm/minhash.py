@@ -26,8 +26,8 @@ from fareledger.llm.frames import packed, stored, tiled_join, unpacked
 from fareledger.llm.tokens import scramble, slices, spaced_words
 from fareledger.operators.joins import Lookup, salted_join
 
-# A bucket with more documents than this outside its largest class is thinned out first.
-CROWDED_ABOVE = 1024
+# Up to this many documents, comparing sketches within a bucket costs less than another shuffle.
+CROWDED_ABOVE = 2048
 
 # Each shingle flips one bit of a document's parity sketch, which has this many 64-bit words.
 _PARITY_WORDS = 16
@@ -35,6 +35,7 @@ _SHINGLES_AT_ONCE = 2048
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 _SIGNATURE = "doc_id long, n_shingles long, digest binary, halves array<long>, parity array<long>"
+_SKETCH = ["doc_id", "n_shingles", "parity", "right"]
 
 
 @dataclass(frozen=True)
@@ -156,17 +157,37 @@ def _with_shared_halves(distinct: DataFrame, banding: Banding) -> DataFrame:
         distinct.join(unique, "doc_id", "left")
         .withColumns({"left": shared(0), "right": shared(banding.halves)})
         .where((F.size("left") > 0) & (F.size("right") > 0))
-        .select("doc_id", "n_shingles", "parity", "left", "right")
+        .select(*_SKETCH, "left")
     )
 
 
-def _in_tables(sketches: DataFrame) -> DataFrame:
-    """Each row once per table `key`, which combines its left half `i` with its right half `j`."""
-    return (
-        sketches.select("*", F.posexplode("left").alias("i", "left_half"))
-        .select("*", F.posexplode("right").alias("j", "right_half"))
-        .withColumn("key", F.xxhash64("left_half", "right_half"))
-    )
+@dataclass(frozen=True)
+class _Tables:
+    """The stored `sketches`, and the left halves that are too `common` to be one bucket."""
+
+    sketches: DataFrame
+    common: Lookup
+
+    @classmethod
+    def of(cls, sketches: DataFrame) -> "_Tables":
+        sketches = stored(sketches, "sketches")
+        counts = sketches.select(F.explode("left").alias("left_half")).groupBy("left_half").count()
+        common = counts.where(F.col("count") > CROWDED_ABOVE).toDF("left_half", "holders")
+        return cls(sketches, Lookup.of(common))
+
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """Each sketch once for the `key` of each bucket, from its left half `i` and right half `j`.
+
+        The tables that begin with a rare left half travel as one bucket, so the shuffle too is
+        about the square root of plain banding's. Their right halves are compared in the task.
+        """
+        by_left = rows.select("*", F.posexplode("left").alias("i", "left_half"))
+        rights = F.when(F.col("holders").isNotNull(), F.col("right")).otherwise(F.array(F.lit(0)))
+        return (
+            self.common.join(by_left, ["left_half"], "left")
+            .select("*", F.posexplode(rights).alias("j", "right_half"))
+            .withColumn("key", F.xxhash64("left_half", "right_half"))
+        )
 
 
 def _is_within(differing: Column, sizes: Column, threshold: Fraction) -> Column:
@@ -175,10 +196,10 @@ def _is_within(differing: Column, sizes: Column, threshold: Fraction) -> Column:
     return differing * slack.denominator <= sizes * slack.numerator
 
 
-def _may_reach(threshold: Fraction) -> Column:
-    """False only if the sets of `probe` and `target` are certainly less similar than that.
+def _is_candidate(threshold: Fraction) -> Column:
+    """The `probe` and `target` of a bucket share a table key, and may be as similar as that.
 
-    They differ in no fewer shingles than their sizes do, or than their parity sketches do in bits.
+    Two sets differ in no fewer shingles than their sizes do, or than their parity sketches in bits.
     """
     one, other = F.col("probe"), F.col("target")
     flipped = sum(
@@ -187,16 +208,20 @@ def _may_reach(threshold: Fraction) -> Column:
     )
     sizes = one["n_shingles"] + other["n_shingles"]
     sizes_differ = F.abs(one["n_shingles"] - other["n_shingles"])
-    return _is_within(sizes_differ, sizes, threshold) & _is_within(flipped, sizes, threshold)
+    return (
+        _is_within(sizes_differ, sizes, threshold)
+        & _is_within(flipped, sizes, threshold)
+        & F.arrays_overlap(one["right"], other["right"])
+    )
 
 
 def _ids() -> list[Column]:
     return [F.col("probe.doc_id").alias("one"), F.col("target.doc_id").alias("other")]
 
 
-def _pairs_with_leaders(sketches: DataFrame, threshold: Fraction) -> DataFrame:
+def _pairs_with_leaders(tables: _Tables, threshold: Fraction) -> DataFrame:
     """Each document with the smallest id of each of its buckets."""
-    members = _in_tables(sketches).select("key", "doc_id")
+    members = tables.in_buckets(tables.sketches).select("key", "doc_id")
     leaders = (
         members.groupBy("key")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
@@ -204,10 +229,10 @@ def _pairs_with_leaders(sketches: DataFrame, threshold: Fraction) -> DataFrame:
     )
     led = salted_join(members, leaders, ["key"]).where(F.col("doc_id") != F.col("leader"))
     pairs = stored(led.select("doc_id", "leader").distinct(), "led")
-    sketch = sketches.select("doc_id", F.struct("doc_id", "n_shingles", "parity"))
+    sketch = tables.sketches.select("doc_id", F.struct(*_SKETCH))
     pairs = salted_join(pairs, sketch.toDF("leader", "target"), ["leader"])
     pairs = pairs.join(sketch.toDF("doc_id", "probe"), "doc_id")
-    return pairs.where(_may_reach(threshold)).select(*_ids())
+    return pairs.where(_is_candidate(threshold)).select(*_ids())
 
 
 @dataclass(frozen=True)
@@ -257,10 +282,10 @@ class _FullSets:
         return own.join(sizes.where(F.col("n") == 1), "doc_id").where(too_many).select("doc_id")
 
 
-def _in_mixed_buckets(sketches: DataFrame, classes: DataFrame) -> tuple[DataFrame, Lookup]:
+def _in_mixed_buckets(tables: _Tables, classes: DataFrame) -> tuple[DataFrame, Lookup]:
     """The members of the buckets that hold more than one `class`, and those buckets' sizes."""
-    classed = sketches.join(classes.toDF("doc_id", "linked_to"), "doc_id", "left")
-    members = _in_tables(classed.withColumn("class", F.coalesce("linked_to", "doc_id")))
+    classed = tables.sketches.join(classes.toDF("doc_id", "linked_to"), "doc_id", "left")
+    members = tables.in_buckets(classed.withColumn("class", F.coalesce("linked_to", "doc_id")))
     mixed = Lookup.of(
         members.groupBy("key", "class")
         .count()
@@ -275,25 +300,23 @@ def _in_mixed_buckets(sketches: DataFrame, classes: DataFrame) -> tuple[DataFram
     return mixed.join(members, ["key"]), mixed
 
 
-def _pairs_across_classes(sketches: DataFrame, classes: DataFrame, sets: _FullSets) -> DataFrame:
+def _pairs_across_classes(tables: _Tables, classes: DataFrame, sets: _FullSets) -> DataFrame:
     """The pairs that share a bucket but not a class, each from the first table in which it meets.
 
     Only documents outside a bucket's largest class probe it. A template crowds its buckets with
     documents that are otherwise unlike; they need no comparing either, and so pass for one class.
     """
-    members, mixed = _in_mixed_buckets(sketches, classes)
+    members, mixed = _in_mixed_buckets(tables, classes)
     crowded = F.col("n_probes") > CROWDED_ABOVE
     if not mixed.table.where(crowded).isEmpty():
         unlinked = members.where(crowded & F.col("linked_to").isNull()).select("doc_id")
         aloof = stored(sets.aloof(unlinked), "aloof")
         as_one_class = aloof.withColumn("class", aloof.agg(F.min("doc_id")).scalar())
-        members, _ = _in_mixed_buckets(sketches, classes.union(as_one_class))
+        members, _ = _in_mixed_buckets(tables, classes.union(as_one_class))
 
     earlier = F.concat(F.slice("left", 1, F.col("i")), F.slice("right", 1, F.col("j")))
     outside = F.col("class") != F.col("largest")
-    member = F.struct(
-        "doc_id", "class", "n_shingles", "parity", earlier.alias("earlier"), outside.alias("probes")
-    )
+    member = F.struct(*_SKETCH, "class", earlier.alias("earlier"), outside.alias("probes"))
     probe, target = F.col("probe"), F.col("target")
     one_way = ~target["probes"] | (probe["class"] > target["class"])
     met_before = F.arrays_overlap(probe["earlier"], target["earlier"])
@@ -301,7 +324,7 @@ def _pairs_across_classes(sketches: DataFrame, classes: DataFrame, sets: _FullSe
         members.where(outside).withColumn("probe", member),
         members.withColumn("target", member),
         ["key"],
-        one_way & _may_reach(sets.threshold) & ~met_before,
+        one_way & _is_candidate(sets.threshold) & ~met_before,
     ).select(*_ids())
 
 
@@ -330,11 +353,11 @@ def near_duplicate_classes(
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     copies = signed.where(linkable).groupBy("digest", "n_shingles", "halves", "parity")
     distinct = stored(copies.agg(F.min("doc_id").alias("doc_id")), "distinct")
-    sketches = stored(_with_shared_halves(distinct, banding), "sketches")
+    tables = _Tables.of(_with_shared_halves(distinct, banding))
 
     sets = _FullSets(texts, shingle_words, exact)
-    classes = components(sets.confirmed(_pairs_with_leaders(sketches, exact)))
-    further = sets.confirmed(_pairs_across_classes(sketches, classes, sets))
+    classes = components(sets.confirmed(_pairs_with_leaders(tables, exact)))
+    further = sets.confirmed(_pairs_across_classes(tables, classes, sets))
     if not further.isEmpty():
         classes = components(further.union(classes))
 
