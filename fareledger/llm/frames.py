@@ -59,6 +59,15 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*aliased(own | results))
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most `size` of some stored rows: those whose unique `key` has the lowest hashes.
+
+    A threshold on the hash comes first, so only about twice that many rows ever meet in one task.
+    """
+    draw = F.xxhash64(key) / 2.0**64 + 0.5
+    return rows.where(draw * rows.count() <= 2 * size).orderBy(draw, key).limit(size)
+
+
 def tiled_join(
     probes: DataFrame, targets: DataFrame, keys: Sequence[str], condition: Column
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.llm import toxic_grammar
-from fareledger.llm.frames import packed, stored, text_or_empty, unpacked
+from fareledger.llm.frames import bounded_sample, packed, stored, text_or_empty, unpacked
 from fareledger.llm.tokens import plain_words, ranges, slices
 from fareledger.llm.toxic_grammar import CLASSES, CLAUSE_ENDS, CUES
 from fareledger.llm.transducers import Cascade
@@ -217,14 +217,13 @@ def fit_toxicity(
     ids and labels are left out. An id with several labels is toxic if one says so, and of its texts
     the smallest counts. With no labels the model has the `known_insults` and the default scale.
     """
-    chosen = (
+    labels = (
         labels.select("doc_id", F.col("toxic").cast("boolean").cast("int").alias("toxic"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_labelled)
     )
+    chosen = bounded_sample(stored(labels, "labels"), "doc_id", max_labelled)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = labelled.groupBy("doc_id", "toxic").agg(text_or_empty(F.min("text")).alias("text"))
     sample = stored(sample.drop("doc_id"), "labelled")
