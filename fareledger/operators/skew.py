@@ -67,7 +67,7 @@ class Salting:
         if not self.parts_by_slot:
             return rows
         # The partition id separates exact copies. Unlike a random salt it is the same on a retry.
-        spread = F.xxhash64(F.spark_partition_id(), *map(named, by or rows.columns))
+        spread = F.hash(*map(named, by or rows.columns)).cast("long") + F.spark_partition_id()
         return rows.withColumn(SALT, F.pmod(spread, self._parts()).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:

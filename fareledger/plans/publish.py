@@ -85,9 +85,8 @@ def load_wallet_csv(lines: DataFrame, folder: str) -> DataFrame:
     parsed = parse_lines(lines, WALLET_SCHEMA, keep_all=from_files)
     records = write_parquet(parsed, f"{folder}/{WALLET_RECORDS}")
     rejected = numbered(records, is_bad) if from_files else records.where(is_bad)
-    rejected = rejected.drop("well_formed", *WALLET_COLUMNS).withColumnRenamed(
-        "rejected_line", "line"
-    )
+    rejected = rejected.drop("well_formed", *WALLET_COLUMNS)
+    rejected = rejected.withColumnRenamed("rejected_line", "line")
     quarantine = write_parquet(diagnose(rejected, WALLET_SCHEMA), f"{folder}/{QUARANTINE}")
     if n_rejected := quarantine.count():
         logger.warning("%d malformed lines are in %s/%s", n_rejected, folder, QUARANTINE)

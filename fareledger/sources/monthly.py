@@ -54,9 +54,9 @@ class MonthlyTripFiles:
 
     def read_all(self) -> DataFrame:
         """All months as one table in the trip schema."""
-        return self.read_month(_ANY_MONTH) if self.months() else empty_table(
-            self.spark, TRIP_SCHEMA
-        )
+        if not self.months():
+            return empty_table(self.spark, TRIP_SCHEMA)
+        return self.read_month(_ANY_MONTH)
 
     def shapes(self) -> DataFrame:
         """Rows and stored columns of each month, and those of the "merged" table.

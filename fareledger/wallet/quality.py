@@ -149,9 +149,8 @@ def ledger_gaps(log: DataFrame, tolerance: float = 0.01) -> DataFrame:
         F.struct(F.col(step).alias("step"), F.lit(side).alias("side"), F.col(side).alias("balance"))
         for step, side in (("step", "opening"), ("next_step", "closing"))
     ]
-    placed = steps.join(entries, ["account", "step"]).select(
-        "account", F.inline(F.array(*balances))
-    )
+    placed = steps.join(entries, ["account", "step"])
+    placed = placed.select("account", F.inline(F.array(*balances)))
     gaps = least_gaps(placed.where(present("step")), ["account", "step"], "side", "balance")
     return (
         gaps.where(F.col("gap") >= tolerance)
