@@ -69,23 +69,30 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
 
 
 def tiled_join(
-    probes: DataFrame, targets: DataFrame, keys: Sequence[str], condition: Column
+    probes: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    condition: Column,
+    how: str = "inner",
 ) -> DataFrame:
-    """The `probe` and `target` structs that share `keys` and meet `condition`.
+    """Join `probe` structs to the `target` structs that share `keys` and meet `condition`.
 
     Both sides carry their bucket's sizes, `n_probes` and `n_targets`. A large bucket is cut into a
-    grid of tiles, so no task holds more than a tile of it, and only the pairs that pass come out.
+    grid of tiles, so no task holds more than a tile of it, and only the pairs that pass come out. A
+    "left_semi" join stops at a probe's first match in each tile, and gives no pairs at all.
     """
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_tiles, other_tiles = (F.ceil(F.col(f"n_{side}s") / TILE_ROWS) for side in (own, other))
         return rows.select(
-            *keys,
-            own,
+            "*",
             F.pmod(F.xxhash64(own), own_tiles).alias(f"{own}_tile"),
             F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"{other}_tile"),
         )
 
     tile = [*keys, "probe_tile", "target_tile"]
-    met = in_tiles(probes, "probe", "target").join(in_tiles(targets, "target", "probe"), tile)
-    return met.where(condition).select("probe", "target")
+    theirs = [F.col(name).alias(f"their_{name}") for name in tile]
+    targets = in_tiles(targets, "target", "probe").select("target", *theirs)
+    same_tile = [F.col(name) == F.col(f"their_{name}") for name in tile]
+    met = in_tiles(probes, "probe", "target").join(targets, [*same_tile, condition], how)
+    return met.select(*probes.columns, *({"target"} & set(met.columns)))

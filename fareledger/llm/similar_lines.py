@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fareledger.functions.columns import aliased, computed_once
 from fareledger.llm.edit_distance import common_length, edit_distance, pair_parity, parity_gap
 from fareledger.llm.frames import let, packed, stored, tiled_join, unpacked
-from fareledger.operators.joins import Lookup, join_on_equal, salted_join
+from fareledger.operators.joins import Lookup, join_on_equal
 
 # Wide segments are rounded down to a multiple of this, so that neighbouring lengths share probes.
 _WIDTH_STEP = 8
@@ -28,6 +28,7 @@ CROWDED_ABOVE = 2048
 # The hash of the text, `version`, tells apart rows that share an id. Places are ordered as listed.
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
+_INDEX = ["key", "length"]
 
 
 def _trimmed(line: Column) -> Column:
@@ -138,32 +139,21 @@ def _in_small_buckets(hits: DataFrame, texts: DataFrame, max_edits: int) -> Iter
         members = remaining = finer.where(crowded)
 
 
-def _candidates(probes: DataFrame, hits: DataFrame, max_edits: int) -> DataFrame:
-    """The place of a probing line, an `earlier` place, and the `gap` between their parities."""
-    line = F.struct(F.struct(*_PLACE).alias("place"), "parity")
-    lengths = F.explode(F.sequence(F.col("length") - max_edits, F.col("length") + max_edits))
-    gap = parity_gap(F.col("probe.parity"), F.col("target.parity"))
-    return tiled_join(
-        probes.withColumn("probe", line).withColumn("length", lengths),
-        hits.where("is_own").withColumn("target", line),
-        ["key", "length"],
-        (gap <= 4 * max_edits) & (F.col("target.place") < F.col("probe.place")),
-    ).select("probe.place.*", F.col("target.place").alias("earlier"), gap.alias("gap"))
-
-
-def _verified(candidates: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """Each stored candidate's place, and whether its line `is_near` the earlier one."""
-    earlier = texts.select(F.struct(*_PLACE).alias("earlier"), F.col("line").alias("earlier_line"))
-    pairs = join_on_equal(salted_join(candidates, earlier, ["earlier"]), texts, _PLACE)
-    edits = edit_distance(F.col("line"), F.col("earlier_line"), max_edits)
-    return stored(pairs.select(*_PLACE, (edits <= max_edits).alias("is_near")), "verified")
+def _with_earlier_match(probes: DataFrame, targets: DataFrame, is_match: Column) -> DataFrame:
+    """The probes that find, under their `key` and `length`, an earlier line that `is_match`."""
+    line = F.struct(
+        F.struct(*_PLACE).alias("place"), *sorted({"parity", "line"} & {*probes.columns})
+    )
+    is_earlier = F.col("target.place") < F.col("probe.place")
+    sides = probes.withColumn("probe", line), targets.withColumn("target", line)
+    return tiled_join(*sides, _INDEX, is_earlier & is_match, "left_semi").drop("probe")
 
 
 def _near_repeats(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
     """The places of the first occurrences that are within `max_edits` of an earlier line.
 
-    One such line is proof enough. So each line's likeliest candidate is verified first, and all its
-    others only if that fails; a group of variants of one line is never written out as pairs.
+    One such line is proof enough, so a group of variants of one line is never written out as pairs.
+    Probes are first tried with a 64-bit parity of each line, and only then with the lines.
     """
     hits = stored(_index_hits(firsts, max_edits), "hits")
     wanted = Lookup.of(hits.select(*_PLACE).distinct()).join(lines, _PLACE, "left_semi")
@@ -171,12 +161,17 @@ def _near_repeats(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFr
     hits = reduce(DataFrame.union, _in_small_buckets(hits, texts, max_edits))
     hits = join_on_equal(hits, texts.drop("line"), _PLACE)
 
-    likeliest = F.min(F.struct("gap", "earlier"))["earlier"].alias("earlier")
-    best = stored(_candidates(hits, hits, max_edits).groupBy(*_PLACE).agg(likeliest), "likeliest")
-    verdicts = _verified(best, texts, max_edits)
-    unproven = join_on_equal(hits, verdicts.where(~F.col("is_near")), _PLACE, "left_semi")
-    others = stored(_candidates(unproven, hits, max_edits).drop("gap").distinct(), "others")
-    return verdicts.union(_verified(others, texts, max_edits)).where("is_near").drop("is_near")
+    lengths = F.explode(F.sequence(F.col("length") - max_edits, F.col("length") + max_edits))
+    probes, targets = hits.withColumn("length", lengths), hits.where("is_own")
+    may_be_near = parity_gap(F.col("probe.parity"), F.col("target.parity")) <= 4 * max_edits
+    probes = stored(_with_earlier_match(probes, targets, may_be_near).distinct(), "probes")
+    targets = targets.join(probes.select(*_INDEX).distinct(), _INDEX, "left_semi")
+
+    probes, targets = (
+        join_on_equal(side, texts.drop("parity"), _PLACE) for side in (probes, targets)
+    )
+    is_near = edit_distance(F.col("probe.line"), F.col("target.line"), max_edits) <= max_edits
+    return _with_earlier_match(probes, targets, may_be_near & is_near).select(*_PLACE)
 
 
 def _rewritten(text: Column, first: Column, near: Column) -> Column:
