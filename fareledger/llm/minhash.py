@@ -5,7 +5,7 @@ collections of *half keys*, and every pair of a left and a right half is the key
 (Andoni and Indyk, 2006; Christiani, 2019). At a similarity of 0.8 that makes 361 tables of eight
 minhashes out of 152 minhashes, not 2,888.
 
-Documents that share a key form a bucket. They are first compared with the bucket's smallest id
+Documents that share a key form a bucket. They are first compared with the bucket's leader
 alone, which joins up a group of copies with work in proportion to its size. Only pairs that are
 then still in different classes are looked at further. Every link is confirmed on the full sets.
 """
@@ -220,14 +220,18 @@ def _ids() -> list[Column]:
 
 
 def _pairs_with_leaders(tables: _Tables, threshold: Fraction) -> DataFrame:
-    """Each document with the smallest id of each of its buckets."""
-    members = tables.in_buckets(tables.sketches).select("key", "doc_id")
+    """Each document with the leader of each of its buckets.
+
+    That is the member with the most shared halves, which in a group of copies is the least edited.
+    """
+    standing = F.struct(F.size("left") + F.size("right"), F.xxhash64("doc_id")).alias("standing")
+    members = tables.in_buckets(tables.sketches).select("key", "doc_id", standing)
     leaders = (
         members.groupBy("key")
-        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+        .agg(F.max_by("doc_id", "standing").alias("leader"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
-    led = salted_join(members, leaders, ["key"]).where(F.col("doc_id") != F.col("leader"))
+    led = salted_join(members.drop("standing"), leaders, ["key"]).where("doc_id <> leader")
     pairs = stored(led.select("doc_id", "leader").distinct(), "led")
     sketch = tables.sketches.select("doc_id", F.struct(*_SKETCH))
     pairs = salted_join(pairs, sketch.toDF("leader", "target"), ["leader"])
