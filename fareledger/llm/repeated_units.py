@@ -47,7 +47,9 @@ def _prefix_sums(values: np.ndarray) -> np.ndarray:
 def _run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A polynomial hash of each `words[start:end]`, which does not depend on where it stands."""
     powers, inverses = (
-        np.cumprod(np.full(len(words) + 1, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))
+        np.cumprod(np.full(len(words) + 1, base, np.uint64)) for base in (
+            _BASE, pow(_BASE, -1, 2**64)
+        )
     )
     sums = _prefix_sums(words * powers[:-1])
     return ((sums[ends] - sums[starts]) * inverses[starts]).view(np.int64)
@@ -111,7 +113,9 @@ def _windows(batch: pa.RecordBatch, size: int) -> _Rows:
     return owner[wanted], [starts[window], ends[window + size - 1], *digest]
 
 
-def _per_text(texts: DataFrame, rows_of: Callable[[pa.RecordBatch], _Rows], *names: str) -> DataFrame:
+def _per_text(
+    texts: DataFrame, rows_of: Callable[[pa.RecordBatch], _Rows], *names: str
+) -> DataFrame:
     """The stored rows that a function makes of the texts, each with its document and rank."""
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +124,9 @@ def _per_text(texts: DataFrame, rows_of: Callable[[pa.RecordBatch], _Rows], *nam
             own = batch.select(_RANKED).take(owner).columns
             yield pa.record_batch([*own, *columns], [*_RANKED, *names])
 
-    schema = texts.select(*_RANKED, *(F.lit(None).cast("long").alias(name) for name in names)).schema
+    schema = texts.select(
+        *_RANKED, *(F.lit(None).cast("long").alias(name) for name in names)
+    ).schema
     return stored(texts.mapInArrow(apply, schema), "units")
 
 
@@ -156,15 +162,16 @@ def repeated_units(
     rank: Column | str | None = None,
     passage_words: int | None = 50,
 ) -> DataFrame:
-    """Every occurrence of a line or paragraph but its earliest, and the windows of repeated passages.
+    """Every occurrence of a line or paragraph but its earliest, and of repeated passages.
 
     Units are equal if they have the same words, whatever their case, punctuation and spacing. The
-    earliest has the lowest `rank`, if one is given, then the lowest `doc_id`, then the lowest offset;
-    nulls come first. A window of `passage_words` words is a repeat if an earlier document has it;
-    windows that lie wholly in repeated units are not counted. With None, only whole units are found.
+    earliest has the lowest `rank`, if one is given, then the lowest `doc_id`, then the lowest
+    offset; nulls come first. A window of `passage_words` words is a repeat if an earlier document
+    has it; windows that lie wholly in repeated units are not counted. With None, only whole units
+    are found.
 
-    Returns `doc_id`, `version` (a hash of the text), `start` and `end` (code points, end exclusive),
-    and the earliest occurrence's `kept_doc_id` and `kept_start`.
+    Returns `doc_id`, `version` (a hash of the text), `start` and `end` (code points, end
+    exclusive), and the earliest occurrence's `kept_doc_id` and `kept_start`.
     """
     if unit not in SEPARATORS:
         raise ValueError(f"unit must be one of {list(SEPARATORS)}")

@@ -61,13 +61,17 @@ def test_texts_full_of_chance_repeats_equal_brute_force(spark):
 
 def test_a_passage_inside_a_line_goes_from_fifty_words_on(spark):
     passage = prose(random.Random(1), 50)
-    texts = [f"one {passage} two", f"three {passage} four", f"five {passage.rpartition(' ')[0]} six"]
+    texts = [
+        f"one {passage} two", f"three {passage} four", f"five {passage.rpartition(' ')[0]} six"
+    ]
     rows = sorted_rows(drop_repeated_units(documents(spark, texts)).select("doc_id", "text"))
     assert [text for _, text in rows] == [texts[0], "three  four", texts[2]]
 
 
 def test_units_are_normalised_and_offsets_count_code_points(spark):
-    texts = ["Café au lait, please!", "😀\n  CAFÉ  au lait — please\r\nlait au café please\n***\n***"]
+    texts = [
+        "Café au lait, please!", "😀\n  CAFÉ  au lait — please\r\nlait au café please\n***\n***"
+    ]
     row = by_id(drop_repeated_units(documents(spark, texts), passage_words=None))[1]
     assert row["text"] == "😀\nlait au café please\n***\n***"
     assert row["removed"] == [{"start": 2, "end": 28, "kept_doc_id": 0, "kept_start": 0}]
