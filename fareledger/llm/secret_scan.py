@@ -9,7 +9,6 @@ secret too, even with no keyword beside it.
 import math
 import re
 import string
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -17,12 +16,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fareledger.llm.automata import Automaton, infer_automaton
-from fareledger.llm.frames import ids_and_texts, stored
+from fareledger.llm.frames import bounded_sample, ids_and_texts, stored
 from fareledger.llm.tokens import slices
 
 # Each kind's pattern, whose last group is the credential, and that group's least length.
@@ -118,27 +117,22 @@ class FormatModel:
                 covered_to = max(covered_to, find["end"])
         return spans
 
-    def judge(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_spans(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = [self._spans(finds.as_py()) for finds in batch["finds"]]
             yield pa.record_batch([batch["doc_id"], spans], _RESULT)
 
 
 def _infer_formats(labelled: DataFrame, max_examples: int) -> list[Automaton]:
-    """One automaton per `kind`. The kinds take turns in filling the sample, in hash order."""
-    in_kind = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    sample = (
-        labelled.where(F.col("kind").isNotNull() & F.length("value").between(1, MAX_EXAMPLE_CHARS))
-        .distinct()
-        .withColumn("turn", F.row_number().over(in_kind))
-        .where(F.col("turn") <= max(1, max_examples // len(PATTERNS)))
-        .orderBy("turn", "kind")
-        .limit(max_examples)
+    """One automaton per `kind`, each from an equal share of the examples."""
+    usable = F.col("kind").isNotNull() & F.length("value").between(1, MAX_EXAMPLE_CHARS)
+    values = stored(labelled.where(usable).distinct(), "credentials")
+    kinds = values.select("kind").distinct().orderBy("kind").take(max_examples)
+    samples = (
+        bounded_sample(values.where(F.col("kind") == kind), "value", max_examples // len(kinds))
+        for (kind,) in kinds
     )
-    examples = defaultdict(list)
-    for kind, value, _ in sample.collect():
-        examples[kind].append(value)
-    return [infer_automaton(values) for values in examples.values()]
+    return [infer_automaton(row["value"] for row in sample.collect()) for sample in samples]
 
 
 def _pair_bits(notes: DataFrame) -> list[list[float]]:
@@ -164,9 +158,8 @@ def find_secrets(
     `min_bits` or more that no match covers is added as `inferred`.
 
     The formats are learned from at most `max_examples` distinct values of up to
-    `MAX_EXAMPLE_CHARS`, a third of them at most from one kind: the matches, and any known
-    `credentials` (`kind`, `value`). All tokens of all texts are scored. A null text has no spans.
-    Null ids and repeated rows are passed through.
+    `MAX_EXAMPLE_CHARS`: the matches, and any known `credentials` (`kind`, `value`). All tokens of
+    all texts are scored. A null text has no spans. Null ids and repeated rows are passed through.
     """
     texts = ids_and_texts(docs)
     notes = stored(texts.mapInArrow(_take_notes, from_arrow_schema(_NOTES)), "finds")
@@ -175,7 +168,7 @@ def find_secrets(
         labelled = labelled.union(credentials.select("kind", "value"))
     model = FormatModel(_infer_formats(labelled, max_examples), _pair_bits(notes), min_bits)
     by_document = notes.where(F.col("finds").isNotNull()).select("doc_id", "finds")
-    return by_document.mapInArrow(model.judge, from_arrow_schema(_RESULT))
+    return by_document.mapInArrow(model.find_spans, from_arrow_schema(_RESULT))
 
 
 def spelled(spans: Column) -> Column:
