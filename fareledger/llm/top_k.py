@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from fareledger.functions.columns import present
 from fareledger.llm.frames import stored
 
-QUERIES_PER_BLOCK = 512
+# A block is shuffled once for each block of the other side, so both are large.
+QUERIES_PER_BLOCK = 4096
 CANDIDATES_PER_BLOCK = 4096
 
+_QUERIES_AT_ONCE = 128
 _BIN_BITS = 11
 _BINS = 2**_BIN_BITS
 _MAX_SCORE = 2**60
@@ -73,7 +75,7 @@ class _Blocks:
 
 @dataclass(frozen=True)
 class _Tile:
-    """The `scores` of a block of queries, a row each, and the `floors` of their ranges."""
+    """The `scores` of some queries of a block, a row each, and the `floors` of their ranges."""
 
     block: int
     query_ids: np.ndarray
@@ -101,15 +103,17 @@ class _Scorer:
         return members.field("vec_id").to_numpy(), matrix
 
     def _tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Tile]:
-        for batch in batches:
-            for block, queries, candidates, floors in zip(*batch.columns):
-                query_ids, left = self._unpack(queries.values)
-                candidate_ids, right = self._unpack(candidates.values)
-                scores = (left @ right.T).astype(np.int64)
-                scores[query_ids[:, None] == candidate_ids] = _NO_SCORE
-                known = dict(floors.as_py() or [])
-                floors = np.array([known.get(query, -self.bound) for query in query_ids.tolist()])
-                yield _Tile(block.as_py(), query_ids, candidate_ids, scores, floors[:, None])
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for block, queries, candidates, floors in rows:
+            query_ids, left = self._unpack(queries.values)
+            candidate_ids, right = self._unpack(candidates.values)
+            known = dict(floors.as_py() or [])
+            floors = np.array([[known.get(query, -self.bound)] for query in query_ids.tolist()])
+            for start in range(0, len(left), _QUERIES_AT_ONCE):
+                some = slice(start, start + _QUERIES_AT_ONCE)
+                scores = (left[some] @ right.T).astype(np.int64)
+                scores[query_ids[some, None] == candidate_ids] = _NO_SCORE
+                yield _Tile(block.as_py(), query_ids[some], candidate_ids, scores, floors[some])
 
     def histograms(self, batches: Iterable[pa.RecordBatch], shift: int) -> Iterator[pa.RecordBatch]:
         """Counts in bins of width `2 ** shift`, with one more bin for all above the range.
@@ -153,9 +157,8 @@ def _tiles(queries: _Blocks, candidates: _Blocks, floors: DataFrame | None) -> D
         asking = queries.table.withColumn("floors", F.lit(None).cast("map<long,long>"))
     else:
         asking = queries.table.join(floors, "block", "left")
-    offered = candidates.table.toDF("against", "candidates").withColumn(
-        "block", queries.each_number()
-    )
+    offered = candidates.table.toDF("against", "candidates")
+    offered = offered.withColumn("block", queries.each_number())
     return (
         asking.withColumn("against", candidates.each_number())
         .join(offered.hint("merge"), ["block", "against"])
