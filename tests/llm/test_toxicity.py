@@ -110,7 +110,7 @@ def test_an_empty_table_stays_empty(spark):
     assert fit_toxicity(docs, table(spark, [(1, 1)], LABELS)).score(docs).toArrow().num_rows == 0
 
 
-def test_held_out_documents_are_judged_well(spark, large_dir):
+def test_held_out_documents_are_predicted_well(spark, large_dir):
     scores = by_id(queries.toxicity_scores(spark, large_dir))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % at) % 5 == 0) for at, row in scores.items())
     labels = by_id(tables.labels(spark, large_dir).where(is_held_out()))
