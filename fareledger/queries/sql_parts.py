@@ -30,6 +30,11 @@ def two_place_decimal(value: str) -> str:
     return f"round(TRY_CAST(CAST({value} AS VARCHAR) AS DECIMAL(38, 20)), 2)"
 
 
+def rounded_total(total: str) -> str:
+    """A sum or mean to two places, ignoring the last bits that depend on the order of adding."""
+    return f"CAST(round(CAST({total} AS DECIMAL(38, 9)), 2) AS DOUBLE)"
+
+
 def two_places(value: str) -> str:
     return f"coalesce(CAST({two_place_decimal(value)} AS DOUBLE), {value})"
 

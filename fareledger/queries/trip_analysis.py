@@ -4,12 +4,12 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareledger.queries.sql_parts import CLEAN, METERED, SECONDS, union_all
+from fareledger.queries.sql_parts import CLEAN, METERED, SECONDS, rounded_total, union_all
 from fareledger.sources import tables
 from fareledger.trips import analysis, distributions
 
-FARE_PER_MILE_BY_VENDOR_SQL = """
-    SELECT VendorID, round(sum(total_amount) / sum(trip_distance), 2) AS fare_per_mile
+FARE_PER_MILE_BY_VENDOR_SQL = f"""
+    SELECT VendorID, {rounded_total("sum(total_amount) / sum(trip_distance)")} AS fare_per_mile
     FROM taxi_trips WHERE trip_distance > 0 AND total_amount > 0 GROUP BY ALL
 """
 
@@ -52,10 +52,10 @@ def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 YEAR_OVER_YEAR_SQL = f"""
     SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS year, count(*) AS total_trips,
-        round(avg(trip_distance), 2) AS avg_distance_miles,
-        round(avg(fare_amount), 2) AS avg_fare_usd,
-        round(100 * avg(tip_amount / fare_amount), 2) AS avg_tip_pct,
-        round(sum(total_amount), 2) AS total_revenue_usd
+        {rounded_total("avg(trip_distance)")} AS avg_distance_miles,
+        {rounded_total("avg(fare_amount)")} AS avg_fare_usd,
+        {rounded_total("100 * avg(tip_amount / fare_amount)")} AS avg_tip_pct,
+        {rounded_total("sum(total_amount)")} AS total_revenue_usd
     FROM taxi_trips
     WHERE {METERED} AND strftime(tpep_pickup_datetime, '%Y-%m') IN ('2015-01', '2016-01')
     GROUP BY ALL
@@ -69,8 +69,8 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTHLY_TREND_SQL = f"""
     SELECT CAST(month(tpep_pickup_datetime) AS INTEGER) AS month, count(*) AS total_trips,
-        round(avg(fare_amount), 2) AS avg_fare_usd,
-        round(avg(trip_distance), 2) AS avg_distance_miles
+        {rounded_total("avg(fare_amount)")} AS avg_fare_usd,
+        {rounded_total("avg(trip_distance)")} AS avg_distance_miles
     FROM taxi_trips WHERE {METERED} AND year(tpep_pickup_datetime) = 2016 GROUP BY ALL
 """
 
@@ -82,8 +82,8 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_FARE_HOURS_SQL = f"""
     SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour_of_day, count(*) AS trips,
-        round(avg(fare_amount), 2) AS avg_fare_usd,
-        round(avg(trip_distance), 2) AS avg_distance_miles
+        {rounded_total("avg(fare_amount)")} AS avg_fare_usd,
+        {rounded_total("avg(trip_distance)")} AS avg_distance_miles
     FROM taxi_trips WHERE {METERED} GROUP BY ALL
     ORDER BY avg_fare_usd DESC, hour_of_day NULLS LAST LIMIT 5
 """
