@@ -8,11 +8,16 @@ from dataclasses import dataclass, field
 from typing import BinaryIO
 
 READ_BYTES = 2**16
+# A member is inflated this much at a time, however well it is compressed.
+INFLATE_BYTES = 2**20
+# A member whose headers have not ended by then holds no record.
+MAX_HEAD_BYTES = 2**24
 
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_MAX_DIGITS = 32
 
 
 @dataclass(frozen=True)
@@ -57,19 +62,38 @@ def _digest_problem(declared: str | None, content: bytes, what: str) -> str | No
     return None if value.rstrip("=") == in_base_32.rstrip("=") else f"wrong {what} digest"
 
 
-def _parse(offset: int, length: int, member: bytes) -> Record:
-    head, _, rest = member.partition(_BLANK_LINE)
+def _headers(head: bytes | bytearray) -> dict[str, str] | None:
+    """The fields of a record's head, or None if it is not one."""
     unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
     version, *lines = unfolded.split("\r\n")
     if not version.startswith("WARC/"):
-        return Record(offset, length, problem="not a WARC record")
+        return None
     fields = (line.partition(":") for line in lines)
-    headers = {name.strip().lower(): value.strip() for name, _, value in fields}
+    return {name.strip().lower(): value.strip() for name, _, value in fields}
+
 
+def _content_length(headers: Mapping[str, str]) -> int | None:
     declared = headers.get("content-length", "")
-    if not declared.isdecimal() or rest[int(declared) :] != _BLANK_LINE:
+    return int(declared) if declared.isdecimal() and len(declared) <= _MAX_DIGITS else None
+
+
+def _overruns(member: bytearray) -> bool:
+    """Whether the start of a member already shows that it is not one well-framed record."""
+    head_end = member.find(_BLANK_LINE)
+    if head_end < 0:
+        return len(member) > MAX_HEAD_BYTES
+    declared = _content_length(_headers(member[:head_end]) or {})
+    return declared is None or len(member) > head_end + declared + 2 * len(_BLANK_LINE)
+
+
+def _parse(offset: int, length: int, member: bytes) -> Record:
+    head, _, rest = member.partition(_BLANK_LINE)
+    if (headers := _headers(head)) is None:
+        return Record(offset, length, problem="not a WARC record")
+    declared = _content_length(headers)
+    if declared is None or rest[declared:] != _BLANK_LINE:
         return Record(offset, length, headers, problem="wrong content length")
-    block = payload = rest[: int(declared)]
+    block = payload = rest[:declared]
     if headers.get("content-type", "").startswith("application/http"):
         payload = block.partition(_BLANK_LINE)[2]
     problem = _digest_problem(headers.get("warc-block-digest"), block, "block")
@@ -95,15 +119,20 @@ def read_records(archive: BinaryIO) -> Iterator[Record]:
     """The records of an archive from first to last, holding one in memory at a time.
 
     A damaged stretch becomes a record with a `problem`, and reading goes on at the next member.
+    What a member holds beyond its declared length is inflated to find its end, but not kept.
     """
     offset, unread = 0, b""
     while unread := unread or archive.read(READ_BYTES):
-        inflater, parts, end = zlib.decompressobj(_GZIP), [], offset
+        inflater, member, end = zlib.decompressobj(_GZIP), bytearray(), offset
         try:
             while not inflater.eof and (unread := unread or archive.read(READ_BYTES)):
-                parts.append(inflater.decompress(unread))
-                end += len(unread) - len(inflater.unused_data)
+                end += len(unread)
+                while not inflater.eof and (piece := inflater.decompress(unread, INFLATE_BYTES)):
+                    unread = inflater.unconsumed_tail
+                    if not _overruns(member):
+                        member += piece
                 unread = inflater.unused_data
+                end -= len(unread)
             problem = None if inflater.eof else "gzip member cut short"
         except zlib.error:
             problem = "damaged gzip member"
@@ -112,5 +141,5 @@ def read_records(archive: BinaryIO) -> Iterator[Record]:
             archive.seek(end)
             yield Record(offset, end - offset, problem=problem)
         else:
-            yield _parse(offset, end - offset, b"".join(parts))
+            yield _parse(offset, end - offset, bytes(member))
         offset = end

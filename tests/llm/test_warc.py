@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 
 import pytest
 from pyspark.errors import PythonException
@@ -23,9 +24,13 @@ def by_hand(headers: str, block: bytes) -> bytes:
     return gzip.compress(f"WARC/1.0\r\n{headers}\r\n\r\n".encode() + block + b"\r\n\r\n")
 
 
+@pytest.mark.parametrize("inflate_bytes", [3, 2**20])
 @pytest.mark.parametrize("read_bytes", [1, 7, 2**16])
-def test_records_are_framed_by_length_whatever_the_size_of_a_read(monkeypatch, read_bytes):
+def test_records_are_framed_by_length_whatever_the_size_of_a_read(
+    monkeypatch, read_bytes, inflate_bytes
+):
     monkeypatch.setattr(warc_records, "READ_BYTES", read_bytes)
+    monkeypatch.setattr(warc_records, "INFLATE_BYTES", inflate_bytes)
     payloads = [
         b"", b"\r\n\r\nWARC/1.1\r\n\r\n", random.Random(0).randbytes(70_000), resource(b"x")
     ]
@@ -52,6 +57,7 @@ def test_a_record_of_another_writer_is_read():
     [
         (by_hand("Content-Length: 3", b"body"), "wrong content length"),
         (by_hand("Content-Length: many", b"body"), "wrong content length"),
+        (by_hand("Content-Length: " + "9" * 5000, b"body"), "wrong content length"),
         (
             by_hand("Content-Length: 4\r\nWARC-Block-Digest: sha256:00", b"body"),
             "wrong block digest",
@@ -72,6 +78,29 @@ def test_damage_is_named_and_the_next_record_is_still_read(damaged, problem):
     assert found[1].length == len(damaged) and found[2].payload == b"b"
 
 
+# These members, a thousand times smaller than their content, are made up for the test.
+@pytest.mark.parametrize(
+    "start, problem",
+    [
+        (b"WARC/1.1\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n", "wrong content length"),
+        (b"no head\r\n\r\n", "not a WARC record"),
+        (b"no end of the head", "not a WARC record"),
+    ],
+    ids=["overlong", "headless", "endless"],
+)
+def test_a_member_that_overruns_its_record_is_not_held_in_memory(monkeypatch, start, problem):
+    monkeypatch.setattr(warc_records, "MAX_HEAD_BYTES", 2**10)
+    archive = io.BytesIO(gzip.compress(start + bytes(2**26)) + resource(b"next"))
+    tracemalloc.start()
+    try:
+        found = list(read_records(archive))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [record.problem for record in found] == [problem, None]
+    assert found[1].payload == b"next" and peak < 2**24
+
+
 def test_a_file_that_is_cut_short_stops_a_strict_read(spark, tmp_path):
     (tmp_path / "cut short.warc.gz").write_bytes(resource(b"a") + resource(b"b")[:-5])
     archives = warc.find_archives(spark, f"{tmp_path}/*.warc.gz")
