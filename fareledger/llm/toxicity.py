@@ -7,23 +7,22 @@ how the evidence of a document's clauses turns into a chance. A score depends on
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareledger.llm import toxic_grammar
 from fareledger.llm.frames import bounded_sample, packed, stored, text_or_empty, unpacked
-from fareledger.llm.tokens import plain_words, ranges, slices
+from fareledger.llm.tokens import plain_words, slices
 from fareledger.llm.toxic_grammar import CLASSES, CLAUSE_ENDS, CUES
 from fareledger.llm.transducers import Cascade
+from fareledger.operators.joins import Lookup
 
 # An entry of the lexicon is a word, or a stem of one of these lengths followed by a star.
 STEM_LENGTHS = range(3, 9)
-MAX_ENTRIES = 5000
 
 # An entry is learned only if this share of its uses is in toxic documents, and if at least
 # `_MIN_VOTES` of them count it among their `_VOTES_PER_DOCUMENT` most telling words.
@@ -131,55 +130,76 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([vocabulary, *totals], ["word", "uses", "toxic_uses"])
 
 
-def _telling_entries(sample: DataFrame) -> list[str]:
-    """The words and stems that lean to toxic texts beyond chance, by falling likelihood ratio."""
+def _entries_of_word() -> Column:
+    """A row for each `entry` that the `word` matches: itself and its stems."""
+    stems = [
+        F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit("*")))
+        for length in STEM_LENGTHS
+    ]
+    return F.explode(F.array_compact(F.array("word", *stems))).alias("entry")
+
+
+def _telling_entries(texts: DataFrame) -> DataFrame | None:
+    """Every `entry` that leans to toxic texts beyond chance, with its likelihood `ratio`.
+
+    None if the toxic texts or the others have no words.
+    """
     totals = [F.sum(name).alias(name) for name in ("uses", "toxic_uses")]
-    counted = sample.mapInArrow(_count_words, "word string, uses long, toxic_uses long")
+    counted = texts.mapInArrow(_count_words, "word string, uses long, toxic_uses long")
     words = stored(counted.groupBy("word").agg(*totals), "words")
     n_words, uses, toxic_uses = words.agg(F.count("*"), *totals).first()
     if not toxic_uses or toxic_uses == uses:
-        return []
+        return None
 
-    stems = [
-        F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit("*")))
-        for length in STEM_LENGTHS
-    ]
-    entry = F.explode(F.array_compact(F.array("word", *stems))).alias("entry")
     usual, share = toxic_uses / uses, F.col("toxic_uses") / F.col("uses")
     ratio = F.col("uses") * (
         share * F.log(share / usual) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - usual)))
     )
-    telling = (
-        words.select(entry, "uses", "toxic_uses")
+    return (
+        words.select(_entries_of_word(), "uses", "toxic_uses")
         .groupBy("entry")
         .agg(*totals)
         .where((share >= max(_MIN_TOXIC_SHARE, usual)) & (ratio >= math.log(n_words)))
-        .orderBy(ratio.desc(), F.col("entry").endswith("*"), F.length("entry").desc(), "entry")
+        .select("entry", ratio.alias("ratio"))
     )
-    return [row["entry"] for row in telling.limit(MAX_ENTRIES).collect()]
 
 
-def _vote(batches: Iterable[pa.RecordBatch], entries: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """For each text, the positions of the entries that its most telling words match first."""
+def _list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's `digest` with each of its distinct words."""
     for batch in slices(batches):
         vocabulary, text, word, _ = _uses(batch["text"])
-        entry = _first_entries(vocabulary, entries)[word]
-        matched = entry < len(entries)
-        ballots = np.sort(text[matched] * len(entries) + entry[matched])
-        ballots = ballots[ranges(0, np.bincount(text[matched])) < _VOTES_PER_DOCUMENT]
-        yield pa.record_batch({"position": np.unique(ballots) % len(entries)})
+        yield pa.record_batch({"digest": batch["digest"].take(text), "word": vocabulary.take(word)})
 
 
 def _learn_insults(sample: DataFrame) -> list[str]:
-    """The telling entries that toxic texts vote for, not those that merely keep them company."""
-    entries = _telling_entries(sample)
-    if not entries:
+    """The telling entries that toxic texts vote for, not those that merely keep them company.
+
+    A word stands for the most telling entry that it matches. However many entries are telling, all
+    take part in the vote, and only the elected are collected.
+    """
+    texts = stored(sample.distinct(), "texts")
+    telling = _telling_entries(texts)
+    if telling is None:
         return []
-    votes = sample.where(F.col("toxic") == 1).mapInArrow(
-        partial(_vote, entries=entries), "position long"
+    entries = (
+        texts.where(F.col("toxic") == 1)
+        .select(F.xxhash64("text").alias("digest"), "text")
+        .mapInArrow(_list_words, "digest long, word string")
+        .select("digest", "word", _entries_of_word())
     )
-    elected = votes.groupBy("position").count().where(F.col("count") >= _MIN_VOTES)
-    return [entries[position] for position, _ in sorted(elected.collect())]
+    rank = F.struct(-F.col("ratio"), F.col("entry").endswith("*"), -F.length("entry"), "entry")
+    votes = (
+        Lookup.measure(stored(telling, "telling"))
+        .join(entries, ["entry"])
+        .groupBy("digest", "word")
+        .agg(F.min(rank).alias("rank"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("digest").orderBy("rank")))
+        .where(F.col("place") <= _VOTES_PER_DOCUMENT)
+        .select("digest", "rank")
+        .distinct()
+    )
+    elected = votes.groupBy("rank").count().where(F.col("count") >= _MIN_VOTES)
+    return [rank["entry"] for rank, _ in sorted(elected.collect())]
 
 
 def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
@@ -216,6 +236,9 @@ def fit_toxicity(
     At most `max_labelled` documents are learned from: those whose ids have the lowest hashes. Null
     ids and labels are left out. An id with several labels is toxic if one says so, and of its texts
     the smallest counts. With no labels the model has the `known_insults` and the default scale.
+
+    Identical texts with the same label count once when insults are learned, so copies cannot make
+    their ordinary words look telling. The scale is fitted to all the documents, copies included.
     """
     labels = (
         labels.select("doc_id", F.col("toxic").cast("boolean").cast("int").alias("toxic"))

@@ -90,6 +90,26 @@ def test_insults_are_learned_by_their_stem_and_bystanders_are_not(spark):
     assert column(model.score(documents(spark, unseen)), "predicted") == [1, 0]
 
 
+def insults_beside_a_rant(spark, endings: list[str]) -> tuple[str, ...]:
+    """What is learned from six uses of "grumbel" and a rant of 1,000 words with each ending."""
+    chance = random.Random(2)
+    ordinary = [f"w{at}" for at in range(200)]
+    rant = " ".join("".join(chance.choices("bcdfhjklmnpqstvxz", k=10)) for _ in range(1000))
+    toxic = [f"{rant} {ending}" for ending in endings]
+    toxic += [" ".join(["grumbel", *chance.sample(ordinary, 20)]) for _ in range(6)]
+    texts = toxic + [" ".join(chance.sample(ordinary, 100)) for _ in range(1000)]
+    labels = table(spark, [(at, int(at < len(toxic))) for at in range(len(texts))], LABELS)
+    return fit_toxicity(documents(spark, texts), labels, known_insults=[]).insults
+
+
+def test_a_rare_insult_is_learned_behind_thousands_of_more_telling_entries(spark):
+    assert "grumbel" in insults_beside_a_rant(spark, [f"w{at}" for at in range(10)])
+
+
+def test_copies_of_one_text_do_not_elect_its_words(spark):
+    assert insults_beside_a_rant(spark, [""] * 30) == ("grumbel",)
+
+
 @pytest.mark.parametrize("labelled", [[], [(1, 1), (1, 0), (None, 1), (2, None), (3, 0), (99, 1)]])
 def test_odd_rows_have_their_documented_fate(spark, labelled):
     long = "all is well. " * 100_000 + "you idiot"
