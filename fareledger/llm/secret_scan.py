@@ -1,16 +1,17 @@
 """Finding credentials in text, by fixed patterns and by formats inferred from what those find.
 
-One pass over the texts notes the patterns' matches, every long token, and how characters follow
-each other in the corpus. The matches are labelled credentials, from which an automaton per kind is
-inferred. A token that one of them explains much better than ordinary text or chance does is a
-secret too, even with no keyword beside it.
+One pass over the texts notes the patterns' matches and how characters follow each other in the
+corpus. The matches are labelled credentials, from which an automaton per kind is inferred. A second
+pass scores the tokens. One that an automaton explains much better than ordinary text or chance does
+is a secret too, even with no keyword beside it.
 """
 
 import math
 import re
 import string
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -37,11 +38,13 @@ PATTERNS = {
 INFERRED = "inferred"
 KINDS = (*PATTERNS, INFERRED)
 
-# A shorter token says too little for its format to set it apart from a word or a number.
-MIN_CANDIDATE_CHARS = 16
+# A token this long is scored even if every labelled credential is longer.
+ALWAYS_SCORED_CHARS = 16
 MAX_EXAMPLE_CHARS = 256
 
-_TOKEN = re.compile(rf"[A-Za-z0-9+/_.-]{{{MIN_CANDIDATE_CHARS},}}=*")
+# A token that recurs within this much text is scored once.
+_SCORING_BYTES = 2**22
+
 _GROUPS = string.digits, string.ascii_lowercase, string.ascii_uppercase, "+/_.=-"
 _ALPHABET = "".join(_GROUPS)
 # Characters outside the alphabet share the code 0, which so marks the start and end of a token.
@@ -54,12 +57,12 @@ _SPANS = pa.list_(
 _FINDS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value": pa.string()})
 )
-_NOTES = pa.schema({"doc_id": pa.int64(), "finds": _FINDS, "pair_counts": pa.list_(pa.int64())})
+_NOTES = pa.schema({"finds": _FINDS, "pair_counts": pa.list_(pa.int64())})
 _RESULT = pa.schema({"doc_id": pa.int64(), "spans": _SPANS})
 
 
 def _finds(texts: pa.Array) -> list[list[tuple]]:
-    """For each text the matches of the patterns, and its long tokens, whose kind is None."""
+    """For each text the matches of the patterns."""
     strings = texts.to_pylist()
     finds = [[] for _ in strings]
     for kind, (pattern, min_chars) in PATTERNS.items():
@@ -69,10 +72,6 @@ def _finds(texts: pa.Array) -> list[list[tuple]]:
                 for match in re.finditer(pattern, strings[row], re.ASCII)
                 if len(match[match.lastindex]) >= min_chars
             ]
-    for found, text in zip(finds, strings):
-        for match in _TOKEN.finditer(text):
-            if len(token := match[0].rstrip(".")) >= MIN_CANDIDATE_CHARS:
-                found.append((None, match.start(), match.start() + len(token), token))
     return finds
 
 
@@ -83,8 +82,8 @@ def _take_notes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         joined = b" ".join(batch["text"].cast(pa.binary()).to_pylist())
         codes = np.frombuffer(b"\0" + joined.translate(_CODES) + b"\0", np.uint8).astype(np.int16)
         pair_counts += np.bincount(codes[:-1] * _N_CODES + codes[1:], minlength=_N_CODES**2)
-        yield pa.record_batch([batch["doc_id"], _finds(batch["text"]), [None] * len(batch)], _NOTES)
-    yield pa.record_batch([[None], [None], [pair_counts]], _NOTES)
+        yield pa.record_batch([_finds(batch["text"]), [None] * len(batch)], _NOTES)
+    yield pa.record_batch([[None], [pair_counts]], _NOTES)
 
 
 @dataclass(frozen=True)
@@ -94,6 +93,7 @@ class FormatModel:
     automata: Sequence[Automaton]
     pair_bits: Sequence[Sequence[float]]
     min_bits: float
+    min_chars: int
 
     def advantage(self, token: str) -> float:
         """By how many bits the best format beats both ordinary text and a random string."""
@@ -108,21 +108,36 @@ class FormatModel:
         as_noise = len(token) * math.log2(choices or 1) + math.log2(math.e * (len(token) + 1))
         return min(as_text, as_noise) - as_credential
 
-    def _spans(self, finds: list[dict]) -> list[tuple]:
-        spans, covered_to = [], 0
-        for find in sorted(finds, key=lambda f: (f["start"], KINDS.index(f["kind"] or INFERRED))):
-            bits = self.advantage(find["value"])
-            if find["kind"] or (bits >= self.min_bits and find["end"] > covered_to):
-                spans.append((find["kind"] or INFERRED, find["start"], find["end"], bits))
-                covered_to = max(covered_to, find["end"])
-        return spans
+    def _inferred(self, text: str, advantage: Callable[[str], float]) -> Iterator[tuple]:
+        """The tokens with `min_bits` or more, in the form of `_finds`."""
+        for match in re.finditer(rf"[A-Za-z0-9+/_.-]{{{self.min_chars},}}=*", text):
+            token = match[0].rstrip(".")
+            if len(token) >= self.min_chars and advantage(token) >= self.min_bits:
+                yield INFERRED, match.start(), match.start() + len(token), token
+
+    def _spans(self, texts: pa.Array, advantage: Callable[[str], float]) -> Iterator[list[tuple]]:
+        for text, finds in zip(texts.to_pylist(), _finds(texts)):
+            finds += self._inferred(text, advantage)
+            spans, covered_to = [], 0
+            for kind, start, end, value in sorted(finds, key=lambda f: (f[1], KINDS.index(f[0]))):
+                if kind != INFERRED or end > covered_to:
+                    spans.append((kind, start, end, advantage(value)))
+                    covered_to = max(covered_to, end)
+            yield spans
 
     def find_spans(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = [self._spans(finds.as_py()) for finds in batch["finds"]]
+        for batch in slices(batches, n_bytes=_SCORING_BYTES):
+            spans = list(self._spans(batch["text"], cache(self.advantage)))
             yield pa.record_batch([batch["doc_id"], spans], _RESULT)
 
 
+def _min_chars(labelled: DataFrame) -> int:
+    """The length of the shortest credential without its padding, up to `ALWAYS_SCORED_CHARS`."""
+    length = F.length(F.rtrim("value", F.lit("=")))
+    usable = labelled.where(F.col("kind").isNotNull() & (length > 0))
+    return usable.agg(F.least(F.min(length), F.lit(ALWAYS_SCORED_CHARS))).first()[0]
+
+
 def _infer_formats(labelled: DataFrame, max_examples: int) -> list[Automaton]:
     """One automaton per `kind`, each from an equal share of the examples."""
     usable = F.col("kind").isNotNull() & F.length("value").between(1, MAX_EXAMPLE_CHARS)
@@ -158,17 +173,21 @@ def find_secrets(
     `min_bits` or more that no match covers is added as `inferred`.
 
     The formats are learned from at most `max_examples` distinct values of up to
-    `MAX_EXAMPLE_CHARS`: the matches, and any known `credentials` (`kind`, `value`). All tokens of
-    all texts are scored. A null text has no spans. Null ids and repeated rows are passed through.
+    `MAX_EXAMPLE_CHARS`: the matches, and any known `credentials` (`kind`, `value`). In all texts,
+    every token is scored that is as long as the shortest of all those values, sampled or not, or
+    has `ALWAYS_SCORED_CHARS`. Shorter ones are not, as the automata forget lengths and would take a
+    format's bare prefix for a credential.
+
+    A null text has no spans. Null ids and repeated rows are passed through.
     """
     texts = ids_and_texts(docs)
     notes = stored(texts.mapInArrow(_take_notes, from_arrow_schema(_NOTES)), "finds")
     labelled = notes.select(F.inline("finds")).select("kind", "value")
     if credentials is not None:
         labelled = labelled.union(credentials.select("kind", "value"))
-    model = FormatModel(_infer_formats(labelled, max_examples), _pair_bits(notes), min_bits)
-    by_document = notes.where(F.col("finds").isNotNull()).select("doc_id", "finds")
-    return by_document.mapInArrow(model.find_spans, from_arrow_schema(_RESULT))
+    automata = _infer_formats(labelled, max_examples)
+    model = FormatModel(automata, _pair_bits(notes), min_bits, _min_chars(labelled))
+    return texts.mapInArrow(model.find_spans, from_arrow_schema(_RESULT))
 
 
 def spelled(spans: Column) -> Column:

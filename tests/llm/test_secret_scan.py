@@ -69,6 +69,33 @@ def test_held_out_credentials_are_found_by_their_format_alone(spark):
     assert all([kind for kind, _, _ in spans[at]] == ["assign"] for at in range(201, 281))
 
 
+@pytest.mark.parametrize(
+    "length, padding, in_text", [(10, "", True), (2, "", True), (6, "==", False)]
+)
+def test_short_credentials_are_found_by_their_format(spark, length, padding, in_text):
+    chance = random.Random(3)
+    keys = [made_up(chance, "zqk_", length) + padding for _ in range(350)]
+    # The other texts use all letters, or the keys alone would define what usually follows a "z".
+    plain = ["".join(chance.choices(string.ascii_lowercase + " " * 5, k=1000)) for _ in range(100)]
+    texts = [f"use {key}. Then" for key in keys[:50]] + plain
+    if in_text:
+        found = find_secrets(documents(spark, texts + [f"token: {key}" for key in keys[50:]]))
+    else:
+        known = table(spark, [("own", key) for key in keys[50:]], "kind string, value string")
+        found = find_secrets(documents(spark, texts), known)
+    spans = dict(sorted_rows(found.select("doc_id", spelled(found["spans"]))))
+    assert sum(spans[at] == f"inferred:4:{4 + len(keys[at])}" for at in range(50)) >= 45
+    assert not any(spans[at] for at in range(50, 150))
+
+
+def test_a_long_token_is_scored_even_if_every_example_is_longer(spark):
+    chance = random.Random(4)
+    examples = [("own", made_up(chance, "zqk_", 36)) for _ in range(300)]
+    docs = documents(spark, [f"{made_up(chance, 'zqk_', 12)} {prose(chance, 5000)}"])
+    found = find_secrets(docs, table(spark, examples, "kind string, value string"))
+    assert sorted_rows(found.select(spelled(found["spans"]))) == [("inferred:0:16",)]
+
+
 def test_fixed_patterns_and_odd_rows(spark):
     texts = [
         "😀 PassWord\"  :  'hunter2' token=short ſecret=abcdefg toKen=abcdefg",
