@@ -111,6 +111,22 @@ class Lookup:
         """
         if self.fits_broadcast:
             return self.join(rows, keys, "left_semi")
+        return self._bloom_join(rows, keys, "left_semi")
+
+    def matched(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Exactly the rows whose key is in the table. Only what `narrow` keeps is shuffled."""
+        likely = self.narrow(rows, keys)
+        return likely if self.fits_broadcast else self.join(likely, keys, "left_semi")
+
+    def unmatched(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Exactly the rows whose key is not in the table. Only what `narrow` keeps is shuffled."""
+        if self.fits_broadcast:
+            return self.join(rows, keys, "left_anti")
+        false_alarms = self.join(self.narrow(rows, keys), keys, "left_anti")
+        return self._bloom_join(rows, keys, "left_anti").union(false_alarms)
+
+    def _bloom_join(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """The rows that pass ("left_semi") or fail ("left_anti") a Bloom filter of the keys."""
         _require_same_types(rows, self.table, keys)
         hashed = F.xxhash64(*keys)
         word = F.pmod(hashed, F.lit(min(self.n_rows // _KEYS_PER_BLOOM_WORD + 1, MAX_BLOOM_WORDS)))
@@ -119,4 +135,4 @@ class Lookup:
         bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
         bloom = self.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-        return rows.join(F.broadcast(bloom), is_set, "left_semi")
+        return rows.join(F.broadcast(bloom), is_set, how)

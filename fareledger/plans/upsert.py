@@ -102,13 +102,13 @@ class TripStore:
 
         # A ride may be stored under any month. Finding out takes only the identifying columns.
         stored = self._read_months(latest, latest.holders).select(*ride, "file_month")
-        hits = Lookup.of(delivered.select(*ride).distinct()).join(stored, ride, "left_semi")
+        hits = Lookup.of(delivered.select(*ride).distinct()).matched(stored, ride)
         hits = stage(hits.distinct(), "hits")
         known = Lookup.of(hits.select(*ride, F.lit(REPLACED).alias(ACTION)).distinct())
 
         months = hits.select("file_month").union(delivered.select("file_month")).distinct()
         touched = {str(month) for (month,) in months.collect()}
         rewritten = self._read_months(latest, latest.holders.keys() & touched)
-        survivors = known.join(rewritten, ride, "left_anti").withColumn(ACTION, F.lit(KEPT))
+        survivors = known.unmatched(rewritten, ride).withColumn(ACTION, F.lit(KEPT))
         arrivals = known.join(delivered.distinct(), ride, "left").fillna({ACTION: INSERTED})
         self._commit(survivors.unionByName(arrivals), latest, latest.holders.keys() - touched)

@@ -2,10 +2,12 @@
 
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext, suppress
 from datetime import datetime, timezone
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,6 +28,10 @@ REPLACED = "_replaced"
 # Mark a complete write, whatever the cluster's default is.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# A task keeps at most this many partitions' files open, each with one compressed row group.
+MAX_OPEN_FILES = 16
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """One file or folder, with its stored schema unless one is declared."""
@@ -83,25 +89,54 @@ def read_partitions(
     return rows.select(*schema.names)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+@contextmanager
+def _with_open_files(df: DataFrame) -> Iterator[DataFrame]:
+    """`df` in a copy of its session whose tasks write `MAX_OPEN_FILES` at once by default.
+
+    Spark reads that setting when it plans a write and again when it runs it, so changing it in the
+    caller's session would break the writes of other threads.
+    """
+    spark, view = df.sparkSession, f"rows_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    settings = {_OPEN_FILES_SETTING: MAX_OPEN_FILES} | spark.conf.getAll
+    for name, value in settings.items() - session.conf.getAll.items():
+        # What a session refuses to set belongs to the application, which both share.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    # Without the filter, dropping the view would also release a cached `df`.
+    df.where("true").createGlobalTempView(view)
+    try:
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def write_parquet(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), presorted: bool = False
+) -> DataFrame:
     """Save `df` in place of the table that an earlier run wrote there, and read it back.
 
     An earlier table stays readable until the new one is complete, and after a failure. It is then
     moved to `REPLACED` beside it, not removed. A location whose contents do not look like a table
     written by Spark is refused, to protect unrelated files from a mistyped path.
+
+    Rows go straight to their partition's file, where Spark would first sort all rows of a task,
+    uncompressed. Only a task that meets `MAX_OPEN_FILES` partitions sorts its remaining rows. Rows
+    that are `presorted` by `partition_by` are written one file after the other.
     """
     spark = df.sparkSession
     if not _is_free_or_table(spark, path):
         raise FileExistsError(f"{path} holds something other than earlier output")
-    writer = df.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
-    if files.exists(spark, path):
-        place = files.qualified(spark, path)
-        parent, _, name = place.rpartition("/")
-        version = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        writer.parquet(f"{parent}/{INCOMING}/{version}")
-        _swap(spark, place, f"{parent}/{INCOMING}/{version}", f"{parent}/{REPLACED}/{version}")
-    else:
-        writer.parquet(path)
+    with _with_open_files(df) if partition_by and not presorted else nullcontext(df) as rows:
+        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
+        if files.exists(spark, path):
+            place = files.qualified(spark, path)
+            parent, _, name = place.rpartition("/")
+            version = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            writer.parquet(f"{parent}/{INCOMING}/{version}")
+            _swap(spark, place, f"{parent}/{INCOMING}/{version}", f"{parent}/{REPLACED}/{version}")
+        else:
+            writer.parquet(path)
     return read_parquet(spark, files.escape_glob(path), df.schema)
 
 

@@ -122,7 +122,7 @@ class UpsertTable(AppendTable):
                 changed = self._latest(newest.unionByName(self._versions(holders, full)))
             filed = changed.withColumn(BUCKET, self._bucket(holders)).hint("rebalance", BUCKET)
             filed = filed.sortWithinPartitions(BUCKET, *self.keys)
-            write_parquet(filed, self._folder(batch_id), partition_by=[BUCKET])
+            write_parquet(filed, self._folder(batch_id), partition_by=[BUCKET], presorted=True)
         for bucket in touched:
             holders[bucket] = [batch_id] if bucket in full else [*holders[bucket], batch_id]
         files.write_json(self.spark, self._note(batch_id), {"holders": holders})

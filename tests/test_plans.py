@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
+from fareledger.operators import joins
 from fareledger.plans import incremental, ingest, publish, reports, upsert
 from fareledger.plans.full_run import full_run
 from fareledger.queries import all_queries
@@ -48,9 +49,9 @@ def data_files(folder: Path) -> set[Path]:
 
 
 @contextmanager
-def scans_of(spark, table: str):
-    """Gives a list that afterwards holds each scan of the table that was planned in the block."""
-    store, scans = spark._jsparkSession.sharedState().statusStore(), []
+def planned(spark, operator: str, naming: str):
+    """Gives a list that afterwards holds each such operator of the block that names something."""
+    store, found = spark._jsparkSession.sharedState().statusStore(), []
     as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
     def executions():
@@ -58,11 +59,16 @@ def scans_of(spark, table: str):
         return {execution.executionId() for execution in as_list(store.executionsList())}
 
     earlier = executions()
-    yield scans
+    yield found
     for execution in executions() - earlier:
         for node in as_list(store.planGraph(execution).allNodes()):
-            if node.name().startswith("Scan parquet") and table in node.desc():
-                scans.append(node.desc())
+            if node.name().startswith(operator) and naming in node.desc():
+                found.append(node.desc())
+
+
+def scans_of(spark, table: str):
+    """Gives a list that afterwards holds each scan of the table that was planned in the block."""
+    return planned(spark, "Scan parquet", table)
 
 
 @pytest.mark.parametrize(
@@ -330,3 +336,28 @@ class TestTripStore:
         assert self.contents(store) == before
         store.upsert(trips_table(spark, self.DELIVERY))
         assert self.contents(store) == self.MERGED
+
+    def test_trips_are_not_sorted_to_be_filed_by_month(self, spark, store, tmp_path):
+        trips = trips_table(spark, [trip(), trip(VendorID=7, file_month=MARCH)])
+        with planned(spark, "Sort", "month") as sorts:
+            store.replace(trips)
+            store.upsert(trips_table(spark, self.DELIVERY))
+            MonthlyTripFiles.export(store.read(), f"{tmp_path}/exported")
+        assert sorts == []
+
+    @pytest.mark.usefixtures("as_if_large")
+    def test_a_large_delivery_shuffles_few_of_the_untouched_trips(self, spark, store, monkeypatch):
+        salted_join, shuffled = joins.salted_join, []
+
+        def watched(rows, *others):
+            shuffled.append(rows.count())
+            return salted_join(rows, *others)
+
+        monkeypatch.setattr(joins, "salted_join", watched)
+        store.replace(trips_table(spark, [trip(VendorID=n) for n in range(2000)]))
+        store.upsert(trips_table(spark, [trip(VendorID=n, tip_amount=5.0) for n in range(100)]))
+        assert self.contents(store) == [
+            (n, 5.0, JANUARY, "replaced") if n < 100 else (n, 2.0, JANUARY, "kept")
+            for n in range(2000)
+        ]
+        assert max(shuffled) < 200

@@ -127,3 +127,14 @@ def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark):
     kept = set(column(wanted.narrow(spark.range(200_000), ["id"]), "id"))
     assert kept >= set(range(0, 200_000, 100))
     assert len(kept) < 2000 + 0.02 * 200_000
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("null_is_wanted", [False, True])
+def test_rows_that_pass_a_bloom_filter_by_chance_are_still_unmatched(spark, null_is_wanted):
+    rows = skewed(spark, None, copies=True, rows=9000).coalesce(4)
+    is_wanted = F.col("value").between(-1 if null_is_wanted else 0, 600)
+    wanted = Lookup.of(rows.where(is_wanted).select("key").distinct())
+    assert not wanted.narrow(rows.where(~is_wanted), ["key"]).isEmpty()
+    assert_same(wanted.matched(rows, ["key"]), rows.where(is_wanted))
+    assert_same(wanted.unmatched(rows, ["key"]), rows.where(~is_wanted))

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from fareledger.plans.incremental import IncrementalTripLoad
@@ -13,7 +14,7 @@ from fareledger.schemas import PICKUP, TRIP_SCHEMA
 from fareledger.sources import files, tables
 from fareledger.sources.drift import ColumnDrift, SchemaError, conform, schema_drift
 from fareledger.sources.monthly import MonthlyTripFiles
-from fareledger.sources.parquet import read_parquet_set, write_parquet
+from fareledger.sources.parquet import MAX_OPEN_FILES, read_parquet_set, write_parquet
 from fareledger.sources.sql import run_sql
 from fareledger.workspace import cached
 from tests.compare import assert_same, column, sorted_rows
@@ -111,6 +112,42 @@ def test_writing_replaces_all_earlier_output(spark, tmp_path):
     assert sorted_rows(write(1)) == [(0, 0)]
 
 
+def test_a_task_writes_more_partitions_than_it_keeps_open(spark, tmp_path):
+    rows = spark.range(0, 500, 1, 1).selectExpr("id", f"nullif(id % {3 * MAX_OPEN_FILES}, 1) part")
+    assert_same(write_parquet(rows, f"{tmp_path}/table", partition_by=["part"]), rows)
+
+
+@pytest.mark.parametrize("chosen", [None, "0", "3"])
+def test_a_partitioned_write_leaves_the_settings_as_they_were(spark, tmp_path, chosen):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if chosen:
+        session.conf.set(setting, chosen)
+    rows = session.range(4).selectExpr("id", "id % 2 AS part")
+    write_parquet(rows, f"{tmp_path}/table", partition_by=["part"])
+    assert session.conf.get(setting, None) == chosen
+    failing = rows.selectExpr("if(id = 3, raise_error('halfway'), id) AS id", "part")
+    with pytest.raises(Exception, match="halfway"):
+        write_parquet(failing, f"{tmp_path}/table", partition_by=["part"])
+    assert session.conf.get(setting, None) == chosen
+
+
+def test_other_work_in_the_session_is_unaffected_by_a_write(spark, tmp_path, monkeypatch):
+    parquet, meanwhile = DataFrameWriter.parquet, []
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.compression.codec", "gzip")
+
+    def watched(writer, path):
+        meanwhile.append(session.conf.getAll)
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    with cached(session.range(0, 4, 1, 1).selectExpr("id", "id % 2 AS part")) as rows:
+        write_parquet(rows, f"{tmp_path}/table", partition_by=["part"])
+        assert rows.storageLevel.useMemory
+    assert meanwhile == [session.conf.getAll]
+    assert len(list(tmp_path.glob("table/part=*/part-*.gz.parquet"))) == 2
+
+
 def test_a_failed_write_leaves_the_earlier_table_readable(spark, tmp_path):
     path = f"{tmp_path}/table"
     write_parquet(spark.range(3), path)
