ledger_gaps: shuffle an account's entries once

Symptom: ledger_gaps wrote and read 423 MB of shuffle for a log of 0.04 GB.
Evidence: 13 exchanges moved the entries or their balances to list the steps, join them back, drop repeats, sort into ranges and join again, although all of that stays within one account.
Fix: Ordinary accounts are shuffled once; their steps are numbered and their balances compared in place. Only hot accounts still use the lookup of steps, and least_gaps cuts only hot groups into ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 696 -> 347 s, shuffle 4.41 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.07 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 706 -> 134 MB; at 6 GB of input CPU 3061 -> 910 s, shuffle 26.60 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 6.42 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 638 -> 268 MB; with hot keys, at 1 GB of input CPU 726 -> 417 s, shuffle 3.96 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.18 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 604 -> 134 MB.

@@ -6,12 +6,14 @@ Spark combine equal values before the shuffle, however many rows share them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fareledger.functions.columns import present, sums
+from fareledger.operators.skew import Salting
 from fareledger.workspace import checkpoint
 
+_PLACE = "_place"
 _RANGE = "_range"
 
 
@@ -59,29 +61,74 @@ def window_totals(
     )
 
 
-def least_gaps(points: DataFrame, keys: Sequence[str], side: str, value: str) -> DataFrame:
+def least_gaps(
+    points: DataFrame,
+    keys: Sequence[str],
+    side: str,
+    value: str,
+    carried: Sequence[str] = (),
+    salting: Salting | None = None,
+) -> DataFrame:
     """Per group, the least `gap` between a value of one `side` and a value of the other.
 
-    It lies between neighbours in sorted order, so the sides are never paired. The distinct points
-    are cut into even ranges, and only the two ends of each range meet those of the others.
+    It lies between neighbours in sorted order, so the sides are never paired. The group's extremes
+    of the side and of each `carried` column come along, as `min_<name>` and `max_<name>`.
+
+    An ordinary group is sorted in one task, without a shuffle if it is already there. The distinct
+    points of hot groups are cut into even ranges, and only the two ends of each range meet those of
+    the others. Hot groups are measured first, unless a `salting` is already known.
     """
+    hot = (salting or Salting.measure(points, keys)).is_hot()
+    points = points.select(*keys, value, side, *carried)
     point = F.struct(value, side)
+    extremes = [
+        (f"{prefix}_{column}", extreme, column)
+        for column in (side, *carried)
+        for prefix, extreme in (("min", F.min), ("max", F.max))
+    ]
 
     def gap(lower: Column, upper: Column) -> Column:
-        return F.when(lower[side] != upper[side], upper[value] - lower[value])
+        return F.when(lower[side] != upper[side], F.abs(upper[value] - lower[value]))
+
+    def gap_to_neighbour(in_order: WindowSpec) -> Column:
+        return gap(F.struct(*(F.lag(c).over(in_order).alias(c) for c in (value, side))), point)
+
+    # A window reuses the sorted rows, where `groupBy` would add a hash table of all the groups.
+    in_group = Window.partitionBy(*keys).orderBy(value, side)
+    whole = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordinary = (
+        points.where(~hot)
+        .withColumns({"gap": gap_to_neighbour(in_group), _PLACE: F.row_number().over(in_group)})
+        .select(
+            *keys,
+            _PLACE,
+            F.min("gap").over(whole).alias("gap"),
+            *(extreme(column).over(whole).alias(name) for name, extreme, column in extremes),
+        )
+        .where(F.col(_PLACE) == 1)
+        .drop(_PLACE)
+    )
 
-    distinct = checkpoint(points.select(*keys, value, side).distinct())
-    in_range = Window.partitionBy(*keys, _RANGE).orderBy(point)
+    distinct = checkpoint(points.where(hot).distinct())
+    in_range = Window.partitionBy(*keys, _RANGE).orderBy(value, side)
     range_by_range = Window.partitionBy(*keys).orderBy(_RANGE)
-    return (
-        distinct.repartitionByRange(*distinct.columns)
+    return ordinary.unionByName(
+        distinct.repartitionByRange(*keys, value, side)
         .withColumn(_RANGE, F.spark_partition_id())
-        .withColumn("gap", gap(F.lag(point).over(in_range), point))
+        .withColumn("gap", gap_to_neighbour(in_range))
         .groupBy(*keys, _RANGE)
-        .agg(F.min("gap").alias("inside"), F.min(point).alias("first"), F.max(point).alias("last"))
+        .agg(
+            F.min("gap").alias("inside"),
+            F.min(point).alias("first"),
+            F.max(point).alias("last"),
+            *(extreme(column).alias(name) for name, extreme, column in extremes),
+        )
         .withColumn("across", gap(F.lag("last").over(range_by_range), F.col("first")))
         .groupBy(*keys)
-        .agg(F.min(F.least("inside", "across")).alias("gap"))
+        .agg(
+            F.min(F.least("inside", "across")).alias("gap"),
+            *(extreme(name).alias(name) for name, extreme, _ in extremes),
+        )
     )
 
 

@@ -24,13 +24,18 @@ from fareledger.operators.profiling import (
     figures_as_rows,
 )
 from fareledger.operators.ranks import least_gaps
+from fareledger.operators.skew import Salting
 from fareledger.schemas import WALLET_FLAGS
+from fareledger.session import shuffle_partitions
+from fareledger.workspace import stage
 
 # Each side of a transaction: the account, and its balance before and after.
 _SIDES = (
     ("nameOrig", "oldbalanceOrg", "newbalanceOrig"),
     ("nameDest", "oldbalanceDest", "newbalanceDest"),
 )
+# An account's turns are its recorded steps, numbered in order.
+_ACCOUNT_TURN = ("account", "turn")
 
 
 def _is_odd_flag(flag: str) -> Column:
@@ -121,6 +126,23 @@ def balance_audit(log: DataFrame) -> DataFrame:
     )
 
 
+def _gaps_between_turns(entries: DataFrame, salting: Salting | None = None) -> DataFrame:
+    """Per turn, the least gap between its opening balances and the last turn's closing ones."""
+    both = [
+        F.struct(turn.alias("turn"), F.col(balance).alias("balance"))
+        for turn, balance in ((F.col("turn"), "opening"), (F.col("turn") + 1, "closing"))
+    ]
+    balances = entries.select("account", "step", "fraud", F.inline(F.array(*both)))
+    balances = balances.where(F.col("turn") > 1)
+    return least_gaps(balances, _ACCOUNT_TURN, "step", "balance", ["fraud"], salting).select(
+        "account",
+        F.col("max_step").alias("step"),
+        F.col("min_step").alias("previous_step"),
+        "gap",
+        F.col("max_fraud").alias("near_fraud"),
+    )
+
+
 def ledger_gaps(log: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Accounts whose balance moved by `tolerance` or more between two of their recorded steps.
 
@@ -132,30 +154,18 @@ def ledger_gaps(log: DataFrame, tolerance: float = 0.01) -> DataFrame:
     entries = log.select("step", is_true(is_fraud()).alias("fraud"), F.inline(F.array(*sides)))
     entries = entries.where(present("step", *entry) & ~is_merchant("account"))
 
-    in_order = Window.partitionBy("account").orderBy("step")
-    steps = Lookup.of(
-        entries.groupBy("account", "step")
-        .agg(F.bool_or("fraud").alias("fraud"))
-        .select(
-            "account",
-            "step",
-            F.lag("step").over(in_order).alias("previous_step"),
-            F.lead("step").over(in_order).alias("next_step"),
-            (F.col("fraud") | F.lag("fraud").over(in_order)).alias("near_fraud"),
-        )
-        .where(present("previous_step") | present("next_step"))
-    )
-    balances = [
-        F.struct(F.col(step).alias("step"), F.lit(side).alias("side"), F.col(side).alias("balance"))
-        for step, side in (("step", "opening"), ("next_step", "closing"))
-    ]
-    placed = steps.join(entries, ["account", "step"])
-    placed = placed.select("account", F.inline(F.array(*balances)))
-    gaps = least_gaps(placed.where(present("step")), ["account", "step"], "side", "balance")
+    turn = F.dense_rank().over(Window.partitionBy("account").orderBy("step"))
+    hot = Salting.measure(entries, ["account"]).is_hot()
+    # An ordinary account is shuffled once, and has no hot turn. Its task sorts two balances for
+    # each entry, so there are twice the usual partitions, and Spark is not left to merge them.
+    ordinary = entries.where(~hot).repartition(2 * shuffle_partitions(log.sparkSession), "account")
+    # Of a hot account, only the distinct steps meet in one task.
+    busy = stage(entries.where(hot), "entries")
+    turns = Lookup.of(busy.select("account", "step").distinct().withColumn("turn", turn))
     return (
-        gaps.where(F.col("gap") >= tolerance)
-        .join(steps.table, ["account", "step"])
-        .select("account", "step", "previous_step", "gap", "near_fraud")
+        _gaps_between_turns(ordinary.withColumn("turn", turn), Salting(_ACCOUNT_TURN))
+        .union(_gaps_between_turns(turns.join(busy, ["account", "step"])))
+        .where(F.col("gap") >= tolerance)
     )
 
 

@@ -8,7 +8,9 @@ from fareledger.operators import joins
 from fareledger.operators.skew import SALT
 from fareledger.queries import all_queries
 from fareledger.queries.trip_billing import BILLING_REVERSAL_MATCHING_SQL
+from fareledger.wallet import quality
 from tests.compare import assert_same, physical_plan, sql_result
+from tests.rows import log_table, transaction
 
 QUERIES = all_queries()
 
@@ -99,3 +101,12 @@ def test_charges_are_reduced_before_they_are_shuffled(
     above_the_scan = physical_plan(matches).partition("taxi_trips")[0]
     assert "LeftSemi" in above_the_scan.rpartition("Exchange hashpartitioning")[2]
     assert_same(matches, sql_result(BILLING_REVERSAL_MATCHING_SQL, medium_dir))
+
+
+def test_the_entries_of_ordinary_accounts_are_shuffled_once(spark):
+    rows = [transaction(f"C{n}", "M1", step) for n in range(50) for step in (1, 2, 5)]
+    gaps = quality.ledger_gaps(log_table(spark, rows))
+    assert len(gaps.collect()) == 100
+    as_run = physical_plan(gaps).partition("Initial Plan")[0]
+    assert as_run.count("Exchange") == 1
+    assert "Join" not in as_run

@@ -5,8 +5,8 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from fareledger.operators.ranks import quantile, running_totals, window_totals
-from tests.compare import rows_of
+from fareledger.operators.ranks import least_gaps, quantile, running_totals, window_totals
+from tests.compare import physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -47,3 +47,19 @@ def test_running_totals_over_a_whole_table(samples, counts):
     ranked = running_totals(counts.where("group = 'wide'"), [], "value", ["count"])
     rows = rows_of(ranked.select("value", "count_so_far", "count_total"))
     assert sorted(rows) == [(x, (values <= x).sum(), len(values)) for x in np.unique(values)]
+
+
+def test_least_gaps_equal_those_of_all_pairs_in_hot_and_ordinary_groups(spark, samples):
+    rows = pd.concat(
+        pd.DataFrame({"group": group, "value": values, "number": range(len(values))})
+        for group, values in samples.items()
+    )
+    points = spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
+    points = points.withColumn("side", points["number"] % 2)
+    gaps = least_gaps(points, ["group"], "side", "value", ["number"])
+    gaps = gaps.select("group", "gap", "max_number")
+    assert {group: found for group, *found in rows_of(gaps)} == {
+        group: [min(abs(values[::2, None] - values[1::2]).flat, default=None), len(values) - 1]
+        for group, values in samples.items()
+    }
+    assert "rangepartitioning" in physical_plan(gaps).partition("Initial Plan")[0]

@@ -1,7 +1,10 @@
 """Transaction operators on hand-made rows: boundaries, ties, order and parameters."""
 
+import math
+
 import pytest
 
+from fareledger.operators import skew
 from fareledger.sources import tables
 from fareledger.wallet import accounts, cleaning, detection, exposure, fraud, patterns, quality
 from tests.compare import assert_same, column, rows_of, sorted_rows
@@ -179,3 +182,22 @@ def test_a_payment_to_oneself_counts_on_both_sides(log):
     assert rows_of(accounts.account_profiles(table)) == [
         ("M1", True, 2, 200.0, 1, 1, 1, 100.0, 1, 1, 4, 4)
     ]
+
+
+@pytest.mark.parametrize("min_part_rows", [skew.MIN_PART_ROWS, 1])
+def test_odd_entries_give_the_same_ledger_gaps_in_hot_accounts(log, monkeypatch, min_part_rows):
+    def entry(account, step, opening, closing, label=0):
+        balances = {"oldbalanceOrg": opening, "newbalanceOrig": closing}
+        return transaction(account, "M1", step, **balances, isFraud=label)
+
+    monkeypatch.setattr(skew, "MIN_PART_ROWS", min_part_rows)
+    first, last = -(2**31), 2**31 - 1
+    rows = [entry("", first, 1.0, 2.0, None), entry("", last, 5.0, 6.0, 2)] * 3
+    rows += [entry("A", 1, 9.0, 0.0, 1), entry("A", 2, -0.0, 4.0), entry("A", 3, None, 7.0, 1)]
+    rows += [entry("A", None, 1.0, 1.0), entry("A", 4, 8.0, math.inf), entry("A", 5, 1.0, 1.0, 1)]
+    rows += [entry(None, 1, 1.0, 2.0), entry(None, 2, 3.0, 4.0), entry("B", 1, 1.0, 2.0)]
+    assert sorted_rows(quality.ledger_gaps(log(rows))) == [
+        ("", last, first, 3.0, False),
+        ("A", 4, 2, 4.0, False),
+        ("A", 5, 4, math.inf, True),
+    ]
