substring_dedup: shuffle fewer digests, and each of them once

Symptom: substring_dedup wrote and read 3,040 MB of shuffle for 0.51 GB of documents.
Evidence: Line digests, anchors and window digests were each shuffled to be counted and again to be joined back, 1,618 MB in all. Of 17.6 million hashed windows only 3.8 million were repeats; many others lay in text whose copies had already been cut line by line.
Fix: Ordinary digests are grouped by a window in one shuffle, and only hot ones are still aggregated and joined with salt. An anchor that always stands in the same lines no longer has its windows hashed.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 710 -> 571 s, shuffle 3.45 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.60 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 172 -> 134 MB; at 6 GB of input CPU 3514 -> 2772 s, shuffle 35.57 -> 23.96 GB, spill 0.00 -> 0.00 GB, read 38.63 -> 36.46 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 671 -> 405 MB; with hot keys, at 0.6 GB of input CPU 423 -> 404 s, shuffle 1.25 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.35 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 136 -> 168 MB.

@@ -6,7 +6,9 @@ earliest occurrence of each are cut out. Only digests and offsets are grouped, n
 A passage that was pasted into the middle of a line changes that line's digest. To catch it, every
 window of `passage_words` words is a unit too. Few windows need to be hashed: each has an *anchor*,
 the lowest hash among its runs of half as many words, which neighbouring windows mostly share
-(winnowing; Schleimer, Wilkerson and Aiken, 2003). A window can only repeat if its anchor does.
+(winnowing; Schleimer, Wilkerson and Aiken, 2003). A window can only repeat if its anchor does. And
+if an anchor always stands in the same units, its *setting*, then every later document loses those
+units whole, and the windows have nothing to add.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -15,14 +17,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from fareledger.functions.columns import as_column
+from fareledger.functions.columns import aliased, as_column
 from fareledger.llm.frames import packed, stored, text_or_empty, unpacked
-from fareledger.llm.tokens import plain_words, ranges, scramble, slices
+from fareledger.llm.tokens import Tokens, plain_words, ranges, scramble, slices
 from fareledger.operators.joins import join_on_equal, salted_join
+from fareledger.operators.skew import Salting
 
 SEPARATORS = {"line": "\n", "paragraph": "\n\n"}
 
@@ -55,6 +58,11 @@ def _run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return ((sums[ends] - sums[starts]) * inverses[starts]).view(np.int64)
 
 
+def _placed(words: Tokens, hashes: np.ndarray) -> np.ndarray:
+    """The words' hashes mixed with their places in the unit. A unit's digest is their sum."""
+    return scramble(hashes + ranges(0, np.diff(words.bounds)).astype(np.uint64))
+
+
 def _whole_units(batch: pa.RecordBatch, separator: str) -> _Rows:
     """The start, end and digest of each unit that has words. Its separator belongs to it."""
     by_text = pc.split_pattern(batch["text"], separator)
@@ -65,27 +73,41 @@ def _whole_units(batch: pa.RecordBatch, separator: str) -> _Rows:
 
     words = plain_words(units)
     n_words = np.diff(words.bounds)
-    placed = scramble(words.hashes() + ranges(0, n_words).astype(np.uint64))
+    placed = _placed(words, words.hashes())
     digest = [np.diff(_prefix_sums(half)[words.bounds]) for half in (placed, scramble(placed))]
     columns = so_far[:-1] - origin, end, *(half.view(np.int64) for half in digest)
     return owner[n_words > 0], [column[n_words > 0] for column in columns]
 
 
-def _anchors(batch: pa.RecordBatch, size: int) -> _Rows:
-    """Each stretch of windows with one anchor: its first window, their number, and the anchor."""
-    words = plain_words(batch["text"])
+def _anchored_windows(hashes: np.ndarray, bounds: np.ndarray, size: int) -> _Rows:
+    """The first word and the anchor of each window, for texts with the words between `bounds`."""
     run_words = (size + 1) // 2
-    runs = np.arange(len(words.starts) - run_words + 1)
-    lowest, covered = _run_hashes(words.hashes(), runs, runs + run_words), run_words
+    runs = np.arange(len(hashes) - run_words + 1)
+    lowest, covered = _run_hashes(hashes, runs, runs + run_words), run_words
     while covered < size:
         step = min(covered - run_words + 1, size - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
 
-    n_windows = np.maximum(np.diff(words.bounds) - size + 1, 0)
-    owner, number = np.repeat(np.arange(len(batch)), n_windows), ranges(0, n_windows)
-    anchor = lowest[words.bounds[owner] + number]
-    opens = np.flatnonzero((number == 0) | (anchor != np.roll(anchor, 1)))
-    return owner[opens], [number[opens], np.diff(opens, append=len(anchor)), anchor[opens]]
+    n_windows = np.maximum(np.diff(bounds) - size + 1, 0)
+    window = ranges(bounds[:-1], n_windows)
+    return np.repeat(np.arange(len(n_windows)), n_windows), [window, lowest[window]]
+
+
+def _anchors(batch: pa.RecordBatch, separator: str, size: int) -> _Rows:
+    """Each stretch of windows with one anchor: the anchor, and a digest of the units it touches."""
+    by_text = pc.split_pattern(batch["text"], separator)
+    words = plain_words(by_text.flatten())
+    hashes, bounds = words.hashes(), words.bounds[by_text.offsets.to_numpy()]
+    owner, (window, anchor) = _anchored_windows(hashes, bounds, size)
+    opens = np.flatnonzero((window == bounds[owner]) | (anchor != np.roll(anchor, 1)))
+    starts = window[opens]
+    ends = starts + np.diff(opens, append=len(anchor)) + size - 1
+
+    digests = np.diff(_prefix_sums(_placed(words, hashes))[words.bounds])
+    first = np.searchsorted(words.bounds, starts, "right") - 1
+    so_far = _prefix_sums(scramble(digests))
+    setting = so_far[np.searchsorted(words.bounds, ends)] - so_far[first]
+    return owner[opens], [anchor[opens], setting.view(np.int64)]
 
 
 def _listed(lists: pa.Array) -> list[np.ndarray]:
@@ -95,7 +117,7 @@ def _listed(lists: pa.Array) -> list[np.ndarray]:
 
 
 def _windows(batch: pa.RecordBatch, size: int) -> _Rows:
-    """The start, end and digest of each `suspect` window that is not wholly `gone` already."""
+    """The start, end and digest of each window with a `suspect` anchor, unless wholly `gone`."""
     words = plain_words(batch["text"])
     starts, ends = words.places()
     places = (words.owners() << 32) + starts
@@ -104,11 +126,12 @@ def _windows(batch: pa.RecordBatch, size: int) -> _Rows:
     stays = np.ones(len(starts), np.int64)
     stays[ranges(first, last - first)] = 0
 
-    text, number, count = _listed(batch["suspect"])
-    owner, window = np.repeat(text, count), ranges(words.bounds[text] + number, count)
+    hashes = words.hashes()
+    owner, (window, anchor) = _anchored_windows(hashes, words.bounds, size)
+    suspect = pc.is_in(anchor, batch["suspect"].flatten()).to_numpy(zero_copy_only=False)
     staying = _prefix_sums(stays)
-    wanted = staying[window + size] > staying[window]
-    window, hashes = window[wanted], words.hashes()
+    wanted = suspect & (staying[window + size] > staying[window])
+    window = window[wanted]
     digest = [_run_hashes(half, window, window + size) for half in (hashes, scramble(hashes))]
     return owner[wanted], [starts[window], ends[window + size - 1], *digest]
 
@@ -130,27 +153,47 @@ def _per_text(
     return stored(texts.mapInArrow(apply, schema), "units")
 
 
+def _in_groups(rows: DataFrame, keys: list[str], having: str, **aggregates: Column) -> DataFrame:
+    """The stored rows whose key has `aggregates` that meet `having`, each with those aggregates.
+
+    Rows of ordinary keys are shuffled once. Only hot keys are aggregated apart and joined back,
+    which spreads their rows over many tasks.
+    """
+    salting = Salting.measure(rows, keys)
+    ordinary, hot = rows.where(~salting.is_hot()), rows.where(salting.is_hot())
+    same_key = Window.partitionBy(*keys)
+    hot_groups = hot.groupBy(*keys).agg(*aliased(aggregates)).where(having)
+    return (
+        ordinary.withColumns({name: value.over(same_key) for name, value in aggregates.items()})
+        .where(having)
+        .unionByName(salted_join(hot, hot_groups.hint("merge"), keys, salting=salting))
+    )
+
+
 def _later_occurrences(units: DataFrame, place: list[str]) -> DataFrame:
     """The units whose digest first occurs at another `place`, and where that is."""
-    earliest = F.min(F.struct(*_RANKED, "start")).alias("kept")
-    repeated = units.groupBy("high", "low").agg(earliest, F.count("*").alias("n")).where("n > 1")
+    earliest = F.min(F.struct(*_RANKED, "start"))
     later = (
-        salted_join(units, repeated, ["high", "low"])
+        _in_groups(units, ["high", "low"], "n > 1", kept=earliest, n=F.count("*"))
         .where(F.struct(*place) != F.struct(*(f"kept.{name}" for name in place)))
         .withColumns({"kept_doc_id": F.col("kept.doc_id"), "kept_start": F.col("kept.start")})
     )
     return stored(later.select(*_DOCUMENT, *_SPAN), "repeats")
 
 
-def _repeated_passages(texts: DataFrame, gone: DataFrame, size: int) -> DataFrame:
-    anchors = _per_text(texts, partial(_anchors, size=size), "number", "count", "anchor")
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+def _repeated_passages(texts: DataFrame, gone: DataFrame, separator: str, size: int) -> DataFrame:
+    stretches = partial(_anchors, separator=separator, size=size)
+    anchors = _per_text(texts, stretches, "anchor", "setting")
+    shared = _in_groups(
+        anchors, ["anchor"], "lowest < highest", lowest=F.min("setting"), highest=F.max("setting")
+    )
 
-    def by_document(rows: DataFrame, name: str, *fields: str) -> DataFrame:
-        return rows.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct(*fields)).alias(name))
+    def by_document(rows: DataFrame, name: str, item: Column | str) -> DataFrame:
+        return rows.groupBy(*_DOCUMENT).agg(F.collect_set(item).alias(name))
 
-    suspect = by_document(salted_join(anchors, shared, ["anchor"]), "suspect", "number", "count")
-    notes = join_on_equal(suspect, by_document(gone, "gone", "start", "end"), _DOCUMENT, "left")
+    suspect = by_document(shared, "suspect", "anchor")
+    cuts = by_document(gone, "gone", F.struct("start", "end"))
+    notes = join_on_equal(suspect, cuts, _DOCUMENT, "left")
     noted = join_on_equal(texts, stored(notes, "suspects").hint("shuffle_hash"), _DOCUMENT)
     windows = _per_text(noted, partial(_windows, size=size), "start", "end", "high", "low")
     return _later_occurrences(windows, _DOCUMENT)
@@ -186,7 +229,7 @@ def repeated_units(
     repeats = _later_occurrences(units, [*_DOCUMENT, "start"])
     if not passage_words:
         return repeats
-    return repeats.union(_repeated_passages(texts, repeats, passage_words))
+    return repeats.union(_repeated_passages(texts, repeats, SEPARATORS[unit], passage_words))
 
 
 def _cut_out(text: str, repeats: Iterable[list]) -> tuple[str, list[tuple]]:

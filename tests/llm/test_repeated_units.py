@@ -4,9 +4,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fareledger.llm import queries, tables
+from fareledger.llm import frames, queries, repeated_units, tables
 from fareledger.llm.repeated_units import drop_repeated_units
-from tests.compare import sorted_rows
+from tests.compare import physical_plan, sorted_rows
 from tests.llm.corpus import by_id, documents, prose, table, with_clashing_columns
 
 WORD = re.compile(r"[^\W_]+")
@@ -101,3 +101,63 @@ def test_odd_rows_have_their_documented_fate(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_units(documents(spark, [])).toArrow().num_rows == 0
+
+
+@pytest.fixture
+def steps(monkeypatch) -> list[tuple[str, int]]:
+    """The plan and the number of rows of each table that is stored along the way."""
+    noted = []
+
+    def store_and_note(df, label):
+        rows = frames.stored(df, label)
+        noted.append((physical_plan(df), rows.count()))
+        return rows
+
+    monkeypatch.setattr(repeated_units, "stored", store_and_note)
+    return noted
+
+
+def test_ordinary_digests_and_anchors_are_shuffled_once(spark, steps):
+    passage = prose(random.Random(2), 60)
+    drop_repeated_units(documents(spark, [f"one {passage}\nend", f"two {passage}\nend"]))
+    _, lines, _, suspects, _, windows = (plan for plan, _ in steps)
+    for plan in lines, windows:
+        assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+    assert len(re.findall(r"FileScan parquet \S*anchor#", suspects)) == 1
+
+
+def test_copies_that_go_line_by_line_have_no_windows_hashed(spark, steps):
+    chance = random.Random(3)
+    text = "\n".join(prose(chance, 30) for _ in range(6))
+    result = drop_repeated_units(documents(spark, [text, text, text.upper()]))
+    assert sorted_rows(result.select("doc_id", "text")) == [(0, text), (1, ""), (2, "")]
+    assert [n_rows for plan, n_rows in steps if "MapInArrow" in plan][-1] == 0
+
+
+def test_a_passage_goes_when_its_lines_are_broken_or_continued_otherwise(spark):
+    chance = random.Random(4)
+    a, b, c, d, e, f = (prose(chance, 40) for _ in range(6))
+    texts = [f"{a}\n{b}", f"{a} {b}", f"{c}\n\n{d}", f"{c}\n{d} more"]
+    texts += [f"one {e}\ntwo {f}", f"two {e}\none {f}"]
+    for size in 1, 20, 50:
+        result = drop_repeated_units(documents(spark, texts), passage_words=size)
+        assert_cut_as_by_brute_force(result, dict(enumerate(texts)), size)
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_passages_go_alike_with_null_and_repeated_ids(spark, request, hot):
+    if hot:
+        request.getfixturevalue("as_if_large")
+    rows = [(None, "a b c d x"), (None, None), (1, "y a b c d"), (1, "y a b c d"), (1, "a b c d z")]
+    rows += [(2, ""), (3, "e f g h, e f g h"), (3, "e f g h, e f g h")]
+    result = drop_repeated_units(documents(spark, rows), rank="doc_id", passage_words=4)
+    assert sorted_rows(result.select("doc_id", "text", F.col("removed").cast("string"))) == [
+        (None, None, "[]"),
+        (None, "a b c d x", "[]"),
+        (1, " z", "[{0, 7, null, 0}]"),
+        (1, "y ", "[{2, 9, null, 0}]"),
+        (1, "y ", "[{2, 9, null, 0}]"),
+        (2, "", "[]"),
+        (3, "e f g h, e f g h", "[]"),
+        (3, "e f g h, e f g h", "[]"),
+    ]
