trips_late_upsert: read a delivered month's stored trips once

Symptom: trips_late_upsert read 13.6 million rows to store 3.0 million trips and merge 0.2 million more.
Evidence: The stored trips were scanned to find the delivered rides and again to rewrite their months, and more often when the delivery was too large to broadcast.
Fix: The pass that copies the touched months also sets aside the trips that may have been delivered again. Only those are joined with the delivery, whose rows are appended before the new version is noted. Months that the delivery does not name are still searched first.
Effect: at 1 GB of input CPU 726 -> 681 s, shuffle 0.62 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.21 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 175 -> 175 MB; at 6 GB of input CPU 2974 -> 2402 s, shuffle 4.14 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 23.98 -> 13.20 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 252 -> 302 MB; with hot keys, at 1 GB of input CPU 562 -> 587 s, shuffle 0.30 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.06 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -113,6 +113,14 @@ class Lookup:
             return self.join(rows, keys, "left_semi")
         return self._bloom_join(rows, keys, "left_semi")
 
+    def flag(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """All the rows, with a column `name` that is true for those that `narrow` keeps."""
+        if self.fits_broadcast:
+            flags = self.table.select(*keys, F.lit(True).alias(name))
+            return join_on_equal(rows, F.broadcast(flags), keys, "left").fillna({name: False})
+        tested = self._bloom_join(rows, keys, "left")
+        return tested.withColumn(name, F.col("_word").isNotNull()).drop("_word", "_bits")
+
     def matched(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Exactly the rows whose key is in the table. Only what `narrow` keeps is shuffled."""
         likely = self.narrow(rows, keys)
@@ -126,7 +134,7 @@ class Lookup:
         return self._bloom_join(rows, keys, "left_anti").union(false_alarms)
 
     def _bloom_join(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        """The rows that pass ("left_semi") or fail ("left_anti") a Bloom filter of the keys."""
+        """Join with a Bloom filter of the keys: a row that passes matches one `_word` of it."""
         _require_same_types(rows, self.table, keys)
         hashed = F.xxhash64(*keys)
         word = F.pmod(hashed, F.lit(min(self.n_rows // _KEYS_PER_BLOOM_WORD + 1, MAX_BLOOM_WORDS)))

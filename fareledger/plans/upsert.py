@@ -11,17 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fareledger.operators.joins import Lookup
-from fareledger.plans.progress import Facts, Progress
+from fareledger.plans.progress import Progress
 from fareledger.schemas import FILED_TRIP_SCHEMA, TRIP_IDENTITY
 from fareledger.sources.drift import conform
 from fareledger.sources.literal import empty_table
-from fareledger.sources.parquet import partition_values, read_partitions, write_parquet
+from fareledger.sources.parquet import (
+    append_partitions,
+    partition_values,
+    read_partitions,
+    write_parquet,
+)
 from fareledger.workspace import stage
 
 ACTION = "merge_action"
 KEPT, REPLACED, INSERTED = "kept", "replaced", "inserted"
 
 _STORED_SCHEMA = StructType([*FILED_TRIP_SCHEMA.fields, StructField(ACTION, StringType())])
+_SET_ASIDE = "set_aside"
 
 
 @dataclass(frozen=True)
@@ -32,6 +38,10 @@ class _Version:
     name: str
     holders: dict[str, str]
 
+    def next_name(self) -> str:
+        """An unused folder for the next change."""
+        return f"v{self.number + 1}-{uuid.uuid4().hex}"
+
 
 def _filed(trips: DataFrame) -> DataFrame:
     """The trips in the stored schema. One without a `file_month` has no place and fails the job."""
@@ -39,6 +49,10 @@ def _filed(trips: DataFrame) -> DataFrame:
     return conform(trips, FILED_TRIP_SCHEMA).withColumn("file_month", month)
 
 
+def _months(trips: DataFrame) -> set[str]:
+    return {str(month) for (month,) in trips.select("file_month").distinct().collect()}
+
+
 class TripStore:
     """Raw trips as Parquet partitioned by `file_month`, for one writer at a time.
 
@@ -56,23 +70,17 @@ class TripStore:
         versions = [_Version(**facts) for facts in self._versions.finished().values()]
         return max(versions, key=attrgetter("number"), default=_Version(0, "", {}))
 
-    def _commit(self, rows: DataFrame, after: _Version, unchanged: Collection[str]) -> None:
-        """Make `rows` and the `unchanged` months of the version `after` the next version."""
-        number = after.number + 1
-        name = f"v{number}-{uuid.uuid4().hex}"
-
-        def write() -> Facts:
-            folder = f"{self.folder}/{name}"
-            write_parquet(rows, folder, partition_by=["file_month"])
-            holders = {month: after.holders[month] for month in unchanged}
-            holders |= dict.fromkeys(partition_values(self.spark, folder, "file_month"), name)
-            return asdict(_Version(number, name, holders))
-
-        self._versions.run(str(number), write)
+    def _commit(self, name: str, after: _Version, unchanged: Collection[str]) -> None:
+        """Make the folder `name` and the `unchanged` months of the version `after` the next one."""
+        written = partition_values(self.spark, f"{self.folder}/{name}", "file_month")
+        holders = {month: after.holders[month] for month in unchanged}
+        version = _Version(after.number + 1, name, holders | dict.fromkeys(written, name))
+        self._versions.run(str(version.number), lambda: asdict(version))
 
     def _read_months(self, version: _Version, months: Collection[str]) -> DataFrame:
         if not months:
-            return empty_table(self.spark, _STORED_SCHEMA)
+            # The limit tells the planner that joins with this table need not run.
+            return empty_table(self.spark, _STORED_SCHEMA).limit(0)
         parts = []
         for name in sorted({version.holders[month] for month in months}):
             folder = f"{self.folder}/{name}"
@@ -89,7 +97,10 @@ class TripStore:
     def replace(self, trips: DataFrame) -> None:
         """Make `trips` the whole table."""
         rows = _filed(trips).withColumn(ACTION, F.lit(KEPT))
-        self._commit(rows, self._latest(), unchanged=())
+        latest = self._latest()
+        name = latest.next_name()
+        write_parquet(rows, f"{self.folder}/{name}", partition_by=["file_month"])
+        self._commit(name, latest, unchanged=())
 
     def upsert(self, delivery: DataFrame) -> None:
         """Let the delivery's distinct rows take the place of all stored rows of the same rides.
@@ -99,16 +110,30 @@ class TripStore:
         """
         latest, ride = self._latest(), TRIP_IDENTITY
         delivered = _filed(delivery)
-
-        # A ride may be stored under any month. Finding out takes only the identifying columns.
-        stored = self._read_months(latest, latest.holders).select(*ride, "file_month")
-        hits = Lookup.of(delivered.select(*ride).distinct()).matched(stored, ride)
-        hits = stage(hits.distinct(), "hits")
-        known = Lookup.of(hits.select(*ride, F.lit(REPLACED).alias(ACTION)).distinct())
-
-        months = hits.select("file_month").union(delivered.select("file_month")).distinct()
-        touched = {str(month) for (month,) in months.collect()}
-        rewritten = self._read_months(latest, latest.holders.keys() & touched)
-        survivors = known.unmatched(rewritten, ride).withColumn(ACTION, F.lit(KEPT))
+        rides = Lookup.of(delivered.select(*ride).distinct())
+
+        # The delivery's own months are rewritten anyway, but a ride may be stored under any other.
+        # Finding out takes only the identifying columns.
+        touched = _months(delivered)
+        elsewhere = self._read_months(latest, latest.holders.keys() - touched)
+        touched |= _months(rides.matched(elsewhere.select(*ride, "file_month"), ride))
+
+        # One pass copies the touched months and sets aside the trips that may have been delivered
+        # again. Only those are then joined with the delivery.
+        name = latest.next_name()
+        stored = self._read_months(latest, latest.holders.keys() & touched)
+        stored = rides.flag(stored.withColumn(ACTION, F.lit(KEPT)), ride, _SET_ASIDE)
+        write_parquet(stored, f"{self.folder}/{name}", partition_by=[_SET_ASIDE, "file_month"])
+        merged, aside = f"{name}/{_SET_ASIDE}=false", f"{self.folder}/{name}/{_SET_ASIDE}=true"
+        months = partition_values(self.spark, aside, "file_month")
+        likely = read_partitions(self.spark, aside, _STORED_SCHEMA, "file_month", months)
+
+        # Only the Bloom filter that stands in for a large delivery sets trips aside by mistake.
+        hits, doubtful = likely.select(*ride).distinct(), likely.limit(0)
+        if not rides.fits_broadcast:
+            hits, doubtful = rides.join(stage(hits, "hits"), ride, "left_semi"), likely
+        known = Lookup.of(hits.withColumn(ACTION, F.lit(REPLACED)))
         arrivals = known.join(delivered.distinct(), ride, "left").fillna({ACTION: INSERTED})
-        self._commit(survivors.unionByName(arrivals), latest, latest.holders.keys() - touched)
+        rest = known.unmatched(doubtful, ride).unionByName(arrivals)
+        append_partitions(rest, f"{self.folder}/{merged}", ["file_month"])
+        self._commit(merged, latest, latest.holders.keys() - touched)

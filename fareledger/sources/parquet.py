@@ -140,6 +140,12 @@ def write_parquet(
     return read_parquet(spark, files.escape_glob(path), df.schema)
 
 
+def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Add rows to a partitioned table that nobody reads yet. A failure can leave some of them."""
+    with _with_open_files(df) as rows:
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path, mode="append")
+
+
 def _swap(spark: SparkSession, place: str, incoming: str, retired: str) -> None:
     files.move(spark, place, retired)
     try:

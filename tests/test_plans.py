@@ -13,7 +13,7 @@ from fareledger.operators import joins
 from fareledger.plans import incremental, ingest, publish, reports, upsert
 from fareledger.plans.full_run import full_run
 from fareledger.queries import all_queries
-from fareledger.schemas import TRIP_SCHEMA
+from fareledger.schemas import TRIP_IDENTITY, TRIP_SCHEMA
 from fareledger.sources import files, tables
 from fareledger.sources.monthly import MonthlyTripFiles
 from fareledger.sources.parquet import REPLACED, write_parquet
@@ -337,6 +337,42 @@ class TestTripStore:
         store.upsert(trips_table(spark, self.DELIVERY))
         assert self.contents(store) == self.MERGED
 
+    @pytest.mark.parametrize("stops_at", ["append_partitions", "TripStore._commit"])
+    def test_a_stop_after_the_months_are_copied_doubles_nothing(
+        self, spark, store, monkeypatch, stops_at
+    ):
+        before = self.contents(store)
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(f"{upsert.__name__}.{stops_at}", stop)
+            store.upsert(trips_table(spark, self.DELIVERY))
+        assert self.contents(store) == before
+        store.upsert(trips_table(spark, self.DELIVERY))
+        assert self.contents(store) == self.MERGED
+
+    @pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, -1])
+    def test_the_stored_trips_of_a_delivered_month_are_read_once(
+        self, spark, store, tmp_path, monkeypatch, broadcast_bytes
+    ):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+        (february,) = tmp_path.glob(f"*/file_month={FEBRUARY}")
+        with scans_of(spark, str(february)) as scans:
+            store.upsert(trips_table(spark, self.DELIVERY))
+        assert len(scans) == 1
+        assert self.contents(store) == self.MERGED
+        assert len(list(tmp_path.rglob(f"file_month={MARCH}"))) == 1
+
+    @pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, -1])
+    def test_null_and_repeated_rides_can_empty_a_month(
+        self, spark, store, monkeypatch, broadcast_bytes
+    ):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+        blank = dict.fromkeys(TRIP_IDENTITY)
+        store.replace(trips_table(spark, [trip(**blank)] * 2))
+        store.upsert(trips_table(spark, [trip(**blank, tip_amount=5.0, file_month=MARCH)] * 2))
+        assert self.contents(store) == [(None, 5.0, MARCH, "replaced")]
+        store.upsert(trips_table(spark, []))
+        assert self.contents(store) == [(None, 5.0, MARCH, "kept")]
+
     def test_trips_are_not_sorted_to_be_filed_by_month(self, spark, store, tmp_path):
         trips = trips_table(spark, [trip(), trip(VendorID=7, file_month=MARCH)])
         with planned(spark, "Sort", "month") as sorts:
